@@ -1,0 +1,47 @@
+"""Quantile bins for the features of boosted trees.
+
+Values are first counted on a fixed logarithmic ladder. Counts add up exactly, so unlike a quantile sketch
+the bins do not depend on how the rows are partitioned.
+"""
+
+import numpy as np
+
+N_BINS = 32
+
+# Rungs are 1.6% apart, down to an absolute distance of 0.000016, and reach beyond 1e17 on either side.
+_RUNGS_PER_SIDE = 3_072
+N_RUNGS = 2 * _RUNGS_PER_SIDE + 1
+
+
+def rungs(values: np.ndarray) -> np.ndarray:
+    """The rung of each value of a rows-by-features matrix, as features by rows."""
+    signed = np.clip(np.rint(np.arcsinh(values.T * 1_000) * 64), -_RUNGS_PER_SIDE, _RUNGS_PER_SIDE)
+    return np.ascontiguousarray(signed + _RUNGS_PER_SIDE, dtype=np.int16)
+
+
+def count_rungs(ladder: np.ndarray) -> np.ndarray:
+    """How many rows each feature has on each rung."""
+    return np.stack([np.bincount(feature, minlength=N_RUNGS) for feature in ladder])
+
+
+def bin_edges(counts: np.ndarray) -> list[np.ndarray]:
+    """Per feature, the last rung of every bin but the highest.
+
+    A rung weighs at most one bin, so a feature that is nearly always 0 keeps bins for its other values.
+    """
+    edges = []
+    for feature in counts:
+        used = np.flatnonzero(feature)
+        if len(used) <= N_BINS:
+            edges.append(used[:-1].astype(np.int16))
+            continue
+        weight = np.cumsum(np.minimum(feature, feature.sum() / N_BINS))
+        quantiles = np.searchsorted(weight, weight[-1] * np.arange(1, N_BINS) / N_BINS)
+        edges.append(np.unique(quantiles).astype(np.int16))
+    return edges
+
+
+def to_bins(ladder: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+    """The bin of each rung, as features by rows."""
+    binned = [np.searchsorted(cuts, feature) for cuts, feature in zip(edges, ladder, strict=True)]
+    return np.array(binned, dtype=np.uint8)

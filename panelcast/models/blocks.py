@@ -1,0 +1,144 @@
+"""Repeated matrix arithmetic over a distributed table.
+
+An iterative fit reads the same rows many times. They are packed once into NumPy blocks of bounded size and
+cached; each pass then maps every block to a few small arrays, which Spark adds up. A lost executor costs
+only the repacking of its partitions.
+"""
+
+import pickle
+from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
+from datetime import date
+from typing import Any, Self
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
+
+from panelcast.functions.dates import month_index, month_index_of
+from panelcast.functions.expressions import array, project
+
+# A fresh block has `months` (month indexes, ascending) and `values` (one row of doubles for each).
+Block = dict[str, Any]
+Sums = dict[Hashable, Any]
+
+BLOCK_ROWS = 50_000
+
+# At most this many partial sums are collected; beyond it, tasks add them up first.
+MAX_PARTIALS = 32
+
+_PAYLOAD = StructType().add("payload", BinaryType())
+
+
+class Blocks:
+    """A cached, distributed collection of blocks. Use it as a context manager to release the cache."""
+
+    def __init__(self, payloads: DataFrame, n_partitions: int):
+        self._payloads = payloads.persist()
+        self._n_partitions = n_partitions
+
+    @classmethod
+    def pack(cls, rows: DataFrame, columns: Iterable[str]) -> Self:
+        """Pack the `month` and the numeric expressions `columns` of each partition of `rows`."""
+        numbers = project(rows, months=month_index("month"), values=_vector(columns))
+        return cls(numbers.mapInArrow(_pack, _PAYLOAD), rows.rdd.getNumPartitions())
+
+    def map(self, transform: Callable[[Block], Block]) -> "Blocks":
+        """A separately cached collection of the transformed blocks."""
+
+        def transform_all(batches):
+            return (_encode(transform(block)) for block in _decode(batches))
+
+        return Blocks(self._payloads.mapInArrow(transform_all, _PAYLOAD), self._n_partitions)
+
+    def total(self, summarize: Callable[[Block], Sums]) -> Sums:
+        """The summaries of all blocks, added up key by key. Their size must not depend on the blocks'."""
+
+        def summarize_all(batches):
+            yield _encode(_add_up(map(summarize, _decode(batches))))
+
+        def merge(batches):
+            yield _encode(_add_up(_decode(batches)))
+
+        partials = self._payloads.mapInArrow(summarize_all, _PAYLOAD)
+        if self._n_partitions > MAX_PARTIALS:
+            partials = partials.repartition(MAX_PARTIALS).mapInArrow(merge, _PAYLOAD)
+        return _add_up(pickle.loads(row.payload) for row in partials.collect())
+
+    def release(self) -> None:
+        """Drop the cache."""
+        self._payloads.unpersist()
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self.release()
+
+
+def rows_before(block: Block, month: date) -> int:
+    """How many of a block's rows are earlier than `month`. They are its first rows."""
+    return int(np.searchsorted(block["months"], month_index_of(month)))
+
+
+def with_predictions(
+    rows: DataFrame,
+    inputs: Iterable[str],
+    outputs: Sequence[str],
+    predict: Callable[[date, np.ndarray], np.ndarray],
+) -> DataFrame:
+    """Add the columns `outputs`, which `predict` computes from a month and a matrix of its rows' `inputs`."""
+
+    @F.arrow_udf(ArrayType(DoubleType()))
+    def score(months: pa.Array, vectors: pa.Array) -> pa.Array:
+        days, values = months.to_numpy(zero_copy_only=False), _matrix(vectors)
+        predictions = np.empty((len(days), len(outputs)))
+        for month in np.unique(days):
+            predictions[days == month] = predict(month.item(), values[days == month])
+        offsets = np.arange(len(days) + 1, dtype=np.int32) * len(outputs)
+        return pa.ListArray.from_arrays(offsets, predictions.ravel())
+
+    scored = rows.withColumn("predictions", score(F.expr("month"), F.expr(_vector(inputs))))
+    columns = {name: f"predictions[{position}]" for position, name in enumerate(outputs)}
+    return project(scored, "* EXCEPT (predictions)", **columns)
+
+
+def _vector(columns: Iterable[str]) -> str:
+    return array(f"double({column})" for column in columns)
+
+
+def _matrix(vectors: pa.Array) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1)
+
+
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in batches:
+        pending.append(batch)
+        if sum(map(len, pending)) >= BLOCK_ROWS:
+            yield _encode(_block(pending))
+            pending = []
+    if sum(map(len, pending)):
+        yield _encode(_block(pending))
+
+
+def _block(batches: list[pa.RecordBatch]) -> Block:
+    table = pa.Table.from_batches(batches).sort_by("months")
+    return {"months": table["months"].to_numpy(), "values": _matrix(table["values"].combine_chunks())}
+
+
+def _encode(item: Block | Sums) -> pa.RecordBatch:
+    return pa.record_batch({"payload": pa.array([pickle.dumps(item, pickle.HIGHEST_PROTOCOL)], pa.binary())})
+
+
+def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
+    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+
+
+def _add_up(parts: Iterable[Sums]) -> Sums:
+    total = {}
+    for part in parts:
+        for key, value in part.items():
+            total[key] = total[key] + value if key in total else value
+    return total

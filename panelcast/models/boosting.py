@@ -1,0 +1,258 @@
+"""Gradient boosting in which every model of a job shares one pass over the data per tree.
+
+MLlib's `GBTRegressor` has no Poisson loss and no patient early stopping, and it takes a pass for each level of
+each tree of each model: more than 8,000 for one backtest of one model. Here trees are decision tables, which
+ask the same question throughout a level (Lou and Obukhov, "BDT", KDD 2017). Each tree keeps the questions of
+the one before, except the oldest, and adds the best new one. One histogram of gradients, which Spark sums over
+all training rows, decides that question and all leaf values, so all folds and targets need 250 passes in all.
+"""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
+from datetime import date
+from functools import partial
+from typing import Literal
+
+import numpy as np
+
+from panelcast.models import binning
+from panelcast.models.binning import N_BINS
+from panelcast.models.blocks import Block, Blocks, Sums, rows_before
+from panelcast.settings import TARGETS
+
+# Scores are cached again after this many trees; in between, tasks apply the newer trees themselves.
+_REFRESH_INTERVAL = 50
+
+# The absolute error is rounded off within this many meals of zero, so that exact fits do not oscillate.
+_SMOOTHING = 0.05
+
+# The most by which a Poisson leaf may change the log of a rate, before the learning rate.
+_MAX_LOG_STEP = 1.0
+
+# Gradients are multiples of this, so their sums are exact and do not depend on the partitioning.
+_RESOLUTION = 2.0**-16
+
+
+@dataclass(frozen=True)
+class Booster:
+    """The settings of one boosted model. `min_leaf` counts rows; under Poisson loss, expected meals."""
+
+    target: str
+    loss: Literal["absolute", "poisson", "squared"]
+    learning_rate: float
+    depth: int
+    n_rounds: int = 250
+    min_leaf: float = 1.0
+    l2: float = 3.0
+    feature_share: float = 1.0
+    seed: int = 42
+
+
+@dataclass
+class Ensemble:
+    """A booster fitted on the rows before `cutoff`. Tree i asks the last `depth` of `splits[: i + 1]`."""
+
+    booster: Booster
+    cutoff: date
+    edges: list[np.ndarray]
+    base_score: float
+    splits: list[tuple[int, int]] = field(default_factory=list)
+    leaves: list[np.ndarray] = field(default_factory=list)
+
+    def first(self, n_trees: int) -> "Ensemble":
+        """The model as it was after `n_trees` trees."""
+        return replace(self, splits=self.splits[:n_trees], leaves=self.leaves[:n_trees])
+
+    def predict(self, features: np.ndarray) -> np.ndarray:
+        """The forecast for each row of a feature matrix."""
+        bins = binning.to_bins(binning.rungs(features), self.edges)
+        return self.counts(self.advance(bins, self.base_score, 0)[0])
+
+    def counts(self, scores: np.ndarray) -> np.ndarray:
+        """Raw scores as meal counts."""
+        return np.exp(scores) if self.booster.loss == "poisson" else scores
+
+    def advance(self, bins: np.ndarray, scores: np.ndarray | float, start: int) -> tuple[np.ndarray, np.ndarray]:
+        """`scores` plus the trees from `start` on, and each row's cell under the questions that stay."""
+        depth = self.booster.depth
+        scores, cells = scores + np.zeros(bins.shape[1]), np.zeros(bins.shape[1], np.uint16)
+        for tree in range(max(start - depth, 0), len(self.splits)):
+            feature, threshold = self.splits[tree]
+            cells = cells + cells + (bins[feature] > threshold)
+            if tree >= start:
+                scores += self.leaves[tree].take(cells)
+            cells &= 2 ** (depth - 1) - 1
+        return scores, cells
+
+
+@dataclass
+class Fit:
+    """A model with its MAE after each tree, on its training rows and, if it was validated, on later rows."""
+
+    model: Ensemble
+    train_mae: list[float] = field(default_factory=list)
+    validation_mae: list[float] = field(default_factory=list)
+
+    @property
+    def best_n_rounds(self) -> int:
+        """The fewest trees that give the lowest validation error."""
+        return int(np.argmin(self.validation_mae)) + 1
+
+
+def fit_boosters(
+    blocks: Blocks, tasks: Sequence[tuple[Booster, date]], patience: int | None = None
+) -> dict[tuple[Booster, date], Fit]:
+    """Fit each booster on the rows before its cutoff month; one without such rows is left out.
+
+    The values of `blocks` are the features followed by the targets. With `patience`, the rows from a model's
+    cutoff on validate it, and it stops once that many trees in a row bring no new lowest error on them.
+    """
+    fits = _start(blocks, tasks)
+    growing = dict(enumerate(fits.values()))
+    while growing:
+        with blocks.map(partial(_score, models=_models(growing))) as scored:
+            for _ in range(_REFRESH_INTERVAL):
+                sums = scored.total(partial(_summarize, models=_models(growing), validate=patience is not None))
+                for number, fit in list(growing.items()):
+                    if _is_finished(fit, sums[number, "errors"], patience):
+                        del growing[number]
+                    else:
+                        _grow(fit.model, sums[number, "histogram"], sums[number, "log_error"])
+                if not growing:
+                    break
+    return fits
+
+
+def _models(fits: Mapping[int, Fit]) -> dict[int, Ensemble]:
+    return {number: fit.model for number, fit in fits.items()}
+
+
+def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
+    """Record the errors of the present trees, and tell whether the model needs no more."""
+    train_error, n_train, later_error, n_later = errors.tolist()
+    n_trees = len(fit.model.splits)
+    if patience is not None and not n_later:
+        return True
+    if n_trees:
+        fit.train_mae.append(train_error / n_train)
+    if n_trees and patience is not None:
+        fit.validation_mae.append(later_error / n_later)
+        if n_trees - fit.best_n_rounds >= patience:
+            return True
+    return n_trees >= fit.model.booster.n_rounds
+
+
+def _start(blocks: Blocks, tasks: Sequence[tuple[Booster, date]]) -> dict[tuple[Booster, date], Fit]:
+    """Models without trees, whose bins and starting score come from their own training rows."""
+    cutoffs = {cutoff for _, cutoff in tasks}
+
+    def count(block: Block) -> Sums:
+        features, targets = np.hsplit(block["values"], [-len(TARGETS)])
+        ladder, sums = binning.rungs(features), {}
+        for cutoff in cutoffs:
+            if n_rows := rows_before(block, cutoff):
+                sums[cutoff, "rungs"] = binning.count_rungs(ladder[:, :n_rows])
+                sums[cutoff, "targets"] = targets[:n_rows].sum(axis=0)
+                sums[cutoff, "rows"] = n_rows
+        return sums
+
+    sums = blocks.total(count)
+    edges = {cutoff: binning.bin_edges(sums[cutoff, "rungs"]) for cutoff in cutoffs if (cutoff, "rows") in sums}
+    fits = {}
+    for booster, cutoff in tasks:
+        if cutoff in edges:
+            mean = sums[cutoff, "targets"][list(TARGETS).index(booster.target)] / sums[cutoff, "rows"]
+            base_score = np.log(max(mean, _RESOLUTION)) if booster.loss == "poisson" else mean
+            fits[booster, cutoff] = Fit(Ensemble(booster, cutoff, edges[cutoff], float(base_score)))
+    return fits
+
+
+def _score(block: Block, models: dict[int, Ensemble]) -> Block:
+    """A block as bins per cutoff, targets, and each model's present scores."""
+    features, targets = np.hsplit(block["values"], [-len(TARGETS)])
+    ladder = binning.rungs(features)
+    edges = {model.cutoff: model.edges for model in models.values()}
+    bins = {cutoff: binning.to_bins(ladder, cuts) for cutoff, cuts in edges.items()}
+    return {
+        "months": block["months"],
+        "targets": dict(zip(TARGETS, targets.T.copy(), strict=True)),
+        "bins": bins,
+        "scores": {
+            number: (model.advance(bins[model.cutoff], model.base_score, 0)[0], len(model.splits))
+            for number, model in models.items()
+        },
+    }
+
+
+def _summarize(block: Block, models: dict[int, Ensemble], validate: bool) -> Sums:
+    """Per model, its summed errors, and its gradients and weights by feature, cell and bin."""
+    sums = {}
+    for number, model in models.items():
+        n_train = rows_before(block, model.cutoff)
+        used = slice(None if validate else n_train)
+        bins = block["bins"][model.cutoff][:, used]
+        cached, n_cached_trees = block["scores"][number]
+        scores, cells = model.advance(bins, cached[used], n_cached_trees)
+        forecasts = model.counts(scores)
+        residuals = _exact(block["targets"][model.booster.target][used] - forecasts)
+        errors = np.abs(residuals)
+        sums[number, "errors"] = np.array(
+            [errors[:n_train].sum(), n_train, errors[n_train:].sum(), len(errors) - n_train]
+        )
+
+        n_cells = 2 ** min(len(model.splits), model.booster.depth - 1)
+        cells, gradients, weights = cells[:n_train].astype(np.intp), residuals[:n_train], None
+        log_errors = np.zeros(n_cells)
+        if model.booster.loss == "absolute":
+            gradients = _exact(np.clip(gradients / _SMOOTHING, -1, 1))
+            log_errors = np.bincount(cells, _exact(np.log(errors[:n_train] + _SMOOTHING)), n_cells)
+        elif model.booster.loss == "poisson":
+            weights = _exact(forecasts[:n_train])
+        offsets, size = cells * N_BINS, n_cells * N_BINS
+        slots = (offsets + bins[feature, :n_train] for feature in _offered_features(model))
+        counted = [(np.bincount(slot, gradients, size), np.bincount(slot, weights, size)) for slot in slots]
+        sums[number, "histogram"] = np.array(counted, dtype=float).reshape(-1, 2, n_cells, N_BINS)
+        sums[number, "log_error"] = log_errors
+    return sums
+
+
+def _grow(model: Ensemble, histogram: np.ndarray, log_errors: np.ndarray) -> None:
+    """Add the tree that the summed histogram calls for."""
+    booster = model.booster
+    left = histogram.cumsum(axis=-1).swapaxes(0, 1)
+    whole = left[..., -1:]
+    right = whole - left
+
+    def worth(side: np.ndarray) -> np.ndarray:
+        return side[0] ** 2 / (side[1] + booster.l2)
+
+    allowed = np.minimum(left[1], right[1]) >= booster.min_leaf
+    gains = ((worth(left) + worth(right) - worth(whole)) * allowed).sum(axis=1)
+    choice, threshold = np.unravel_index(np.argmax(gains), gains.shape)
+
+    gradient, weight = np.stack([left[:, choice, :, threshold], right[:, choice, :, threshold]], axis=-1)
+    typical_error = log_errors / np.maximum(weight.sum(axis=1), 1)
+    totals = np.stack([gradient, weight, weight * typical_error[:, None]]).reshape(3, -1)
+    # A node does not ask a question that would leave it too small a child: both sides share their totals.
+    for level in range(min(len(model.splits) + 1, booster.depth)):
+        sides = totals.reshape(3, 2**level, 2, -1)
+        too_small = sides[1].sum(axis=-1).min(axis=-1) < booster.min_leaf
+        sides[:, too_small] = sides[:, too_small].sum(axis=2, keepdims=True)
+    gradient, weight, log_error = totals
+    # Signs say only which way to go; the geometric mean of the errors says how far, whatever the outliers.
+    steps = gradient / (weight + booster.l2) * np.exp(log_error / np.maximum(weight, 1))
+    if booster.loss == "poisson":
+        steps = np.minimum(steps, _MAX_LOG_STEP)
+    model.splits.append((int(_offered_features(model)[choice]), int(threshold)))
+    model.leaves.append(booster.learning_rate * steps)
+
+
+def _offered_features(model: Ensemble) -> np.ndarray:
+    """The features among which the next tree chooses its new question."""
+    n_features = len(model.edges)
+    draw = np.random.default_rng([model.booster.seed, len(model.splits)]).permutation(n_features)
+    return np.sort(draw[: max(1, round(model.booster.feature_share * n_features))])
+
+
+def _exact(values: np.ndarray) -> np.ndarray:
+    return np.rint(values / _RESOLUTION) * _RESOLUTION

@@ -1,0 +1,21 @@
+"""Partitioning of training rows."""
+
+from math import ceil
+
+from pyspark.sql import DataFrame
+
+from panelcast.settings import PANEL_KEY
+
+# A task should have enough rows to be worth scheduling, and few enough to be cheap to redo.
+MIN_PARTITION_ROWS = 5_000
+MAX_PARTITION_ROWS = 1_000_000
+
+
+def spread_evenly(rows: DataFrame, n_rows: int) -> DataFrame:
+    """Hash `n_rows` employee-months into equal partitions, in an order that depends on their keys alone.
+
+    A seeded learner then draws the same rows however the table was stored, and again if a task is redone.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(1, min(cores, ceil(n_rows / MIN_PARTITION_ROWS)), ceil(n_rows / MAX_PARTITION_ROWS))
+    return rows.repartition(n_partitions, *PANEL_KEY).sortWithinPartitions(*PANEL_KEY)

@@ -1,0 +1,76 @@
+"""Means and covariances per month.
+
+They add up across months, so one pass over a table serves every expanding window, target and penalty.
+"""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import reduce
+from itertools import groupby
+from operator import add, attrgetter
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from panelcast.functions.expressions import aggregate, array, project
+
+# Added to a standard deviation before dividing by it, so that constant columns can be scaled too.
+SCALING_EPSILON = 1e-6
+
+
+@dataclass(frozen=True)
+class Moments:
+    """The row count, column means and summed products of deviations of some rows."""
+
+    columns: tuple[str, ...]
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    def __add__(self, other: "Moments") -> "Moments":
+        count = self.count + other.count
+        shift = other.mean - self.mean
+        between = np.outer(shift, shift) * (self.count * other.count / count)
+        mean = self.mean + shift * (other.count / count)
+        return Moments(self.columns, count, mean, self.scatter + other.scatter + between)
+
+    @property
+    def scale(self) -> np.ndarray:
+        """What each column is divided by to standardise it."""
+        return np.sqrt(np.diag(self.scatter) / self.count) + SCALING_EPSILON
+
+    def select(self, columns: Iterable[str]) -> "Moments":
+        """The moments of some of the columns, in the given order."""
+        columns = tuple(columns)
+        chosen = [self.columns.index(name) for name in columns]
+        return Moments(columns, self.count, self.mean[chosen], self.scatter[np.ix_(chosen, chosen)])
+
+
+def monthly_moments(rows: DataFrame, columns: Sequence[str], covariances: bool = True) -> dict[date, Moments]:
+    """The moments of `columns`, which must hold no nulls, in each `month`.
+
+    Without `covariances` only the diagonal of the scatter matrix is computed.
+    """
+    numbers = project(rows, "month", **{name: f"double({name})" for name in columns})
+    values = numbers.selectExpr("*", f"posexplode({array(columns)}) AS (position, value)")
+    spread = array(f"covar_pop(value, {name})" for name in columns) if covariances else "var_pop(value)"
+    summary = aggregate(
+        values, "month", "position", n="count(*)", mean="avg(value)", low="min(value)", high="max(value)", spread=spread
+    )
+    moments = {}
+    for month, group in groupby(sorted(summary.collect()), attrgetter("month")):
+        lines = list(group)
+        # Rounding noise in a constant column would be magnified a million times by scaling.
+        varies = np.array([line.low < line.high for line in lines])
+        mean = np.where(varies, [line.mean for line in lines], [line.low for line in lines])
+        spreads = np.array([line.spread for line in lines])
+        covariance = (spreads if covariances else np.diag(spreads)) * np.outer(varies, varies)
+        moments[month] = Moments(tuple(columns), lines[0].n, mean, covariance * lines[0].n)
+    return moments
+
+
+def training_moments(monthly: Mapping[date, Moments], test_months: Iterable[date]) -> dict[date, Moments]:
+    """For each test month that has earlier months, the moments of all of those."""
+    earlier = {test: [moments for month, moments in monthly.items() if month < test] for test in test_months}
+    return {test: reduce(add, parts) for test, parts in earlier.items() if parts}

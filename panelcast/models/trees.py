@@ -1,0 +1,94 @@
+"""MLlib's regression tree and random forest, refitted for each month."""
+
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import partial
+
+from pyspark.ml import Estimator, PipelineModel
+from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from panelcast.functions.expressions import literal, one_of, project
+from panelcast.models.layout import spread_evenly
+from panelcast.runtime.concurrency import run_together
+from panelcast.settings import PANEL_KEY, TARGETS
+
+
+@dataclass(frozen=True)
+class Forest:
+    """The settings of a squared-error forest. Rows are drawn per tree and features per node."""
+
+    n_trees: int = 100
+    depth: int = 5
+    min_leaf: int = 5
+    row_share: float = 0.8
+    feature_share: float = 0.8
+    with_replacement: bool = False
+    n_bins: int = 32
+    seed: int = 42
+
+    def estimators(self, name: str) -> dict[str, Estimator]:
+        """A forest for each count, by the column that it forecasts."""
+        return _per_count(
+            RandomForestRegressor,
+            name,
+            numTrees=self.n_trees,
+            maxDepth=self.depth,
+            minInstancesPerNode=self.min_leaf,
+            subsamplingRate=self.row_share,
+            featureSubsetStrategy=str(float(self.feature_share)),
+            bootstrap=self.with_replacement,
+            maxBins=self.n_bins,
+            seed=self.seed,
+        )
+
+
+def shallow_trees(name: str = "shallow_tree") -> dict[str, Estimator]:
+    """A tree of depth four for each count, by the column that it forecasts."""
+    # MLlib has no setting for the size of a node that may split. With five rows per child, none under ten does.
+    return _per_count(DecisionTreeRegressor, name, maxDepth=4, minInstancesPerNode=5, seed=42)
+
+
+def fit_each(
+    rows: DataFrame, cutoffs: Iterable[date], inputs: Sequence[str], estimators: Mapping[str, Estimator]
+) -> dict[date, PipelineModel]:
+    """For each cutoff month that has earlier rows, all the estimators fitted on those.
+
+    `rows` is read once per cutoff, so it should be a stored table.
+    """
+    cutoffs = sorted(set(cutoffs))
+    models = run_together(rows.sparkSession, (partial(_fit, rows, month, inputs, estimators) for month in cutoffs))
+    return {cutoff: model for cutoff, model in zip(cutoffs, models, strict=True) if model}
+
+
+def with_forecasts(rows: DataFrame, models: Mapping[date, PipelineModel], outputs: Iterable[str]) -> DataFrame:
+    """Add the `outputs` of the model for each row's `month`; null where there is no model."""
+    unserved = rows.filter(f"NOT {one_of('month', models)}")
+    result = project(unserved, "*", **dict.fromkeys(outputs, "double(NULL)"))
+    for model in dict.fromkeys(models.values()):
+        served = rows.filter(one_of("month", (month for month in models if models[month] is model)))
+        result = result.unionByName(model.transform(served).drop("features"))
+    return result
+
+
+def _fit(
+    rows: DataFrame, cutoff: date, inputs: Sequence[str], estimators: Mapping[str, Estimator]
+) -> PipelineModel | None:
+    earlier = rows.filter(f"month < {literal(cutoff)}").selectExpr(*PANEL_KEY, *TARGETS, *inputs)
+    n_rows = earlier.count()
+    if not n_rows:
+        return None
+    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    training = assembler.transform(spread_evenly(earlier, n_rows)).selectExpr("features", *TARGETS).persist()
+    try:
+        fits = (partial(estimator.fit, training) for estimator in estimators.values())
+        return PipelineModel([assembler, *run_together(rows.sparkSession, fits)])
+    finally:
+        training.unpersist()
+
+
+def _per_count(learner: type[Estimator], name: str, **settings) -> dict[str, Estimator]:
+    outputs = {count: f"{name}_{forecast}" for count, forecast in TARGETS.items()}
+    return {output: learner(labelCol=count, predictionCol=output, **settings) for count, output in outputs.items()}

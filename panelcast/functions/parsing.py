@@ -71,9 +71,15 @@ def local_time(text: str) -> str:
 
 def bracketed_label(text: str, meanings: Mapping[str, str]) -> str:
     """The meaning of the first non-empty `(label)` in `text`. White space is stripped; case matters."""
-    label = f"btrim(regexp_extract({text}, {literal(_BRACKETED)}, 1), {literal(_WHITE_SPACE)})"
-    entries = ", ".join(f"{literal(key)}, {literal(value)}" for key, value in meanings.items())
-    return f"try_element_at(map({entries}), {label})"
+
+    def look_up(key: str, spelling: str) -> str:
+        entries = (f"{literal(spelling.format(label))}, {literal(meaning)}" for label, meaning in meanings.items())
+        return f"try_element_at(map({', '.join(entries)}), {key})"
+
+    # Nearly every text ends with its label written exactly, and then needs no pattern matching.
+    from_first_bracket = f"substr({text}, instr({text}, '('))"
+    stripped = f"btrim(regexp_extract({text}, {literal(_BRACKETED)}, 1), {literal(_WHITE_SPACE)})"
+    return f"coalesce({look_up(from_first_bracket, '({})')}, {look_up(stripped, '{}')})"
 
 
 def _matches(text: str, pattern: str) -> str:

@@ -24,9 +24,15 @@ HAS_FULL_HISTORY = f"n44_lag_{LAG_STEPS[-1]} IS NOT NULL"
 _ROLLING_MEASURES = ("n44", "n70", "total_meals")
 
 
+def lag_count(measure: str) -> str:
+    """How many lags of `measure` exist."""
+    return "({})".format(" + ".join(f"int({measure}_lag_{step} IS NOT NULL)" for step in LAG_STEPS))
+
+
 def recent_mean(measure: str) -> str:
     """The mean of those lags of `measure` that exist; null if none does."""
-    return f"try_divide({_lag_total(measure)}, {_lag_count(measure)})"
+    total = " + ".join(f"coalesce({measure}_lag_{step}, 0)" for step in LAG_STEPS)
+    return f"try_divide({total}, {lag_count(measure)})"
 
 
 def recent_deviation(measure: str) -> str:
@@ -37,7 +43,7 @@ def recent_deviation(measure: str) -> str:
         for b in LAG_STEPS
         if a < b
     )
-    count = _lag_count(measure)
+    count = lag_count(measure)
     return f"sqrt({ratio_or_zero(squared_gaps, f'{count} * ({count} - 1)')})"
 
 
@@ -115,11 +121,3 @@ def checkin_hour_features(meals: DataFrame) -> DataFrame:
         hour_mean="try_divide(total, n) / 3600",
         hour_std=f"sqrt({ratio_or_zero(spread, 'double(n) * (n - 1)')}) / 3600",
     )
-
-
-def _lag_total(measure: str) -> str:
-    return "({})".format(" + ".join(f"coalesce({measure}_lag_{step}, 0)" for step in LAG_STEPS))
-
-
-def _lag_count(measure: str) -> str:
-    return "({})".format(" + ".join(f"int({measure}_lag_{step} IS NOT NULL)" for step in LAG_STEPS))

@@ -4,13 +4,15 @@ A fold is named by its test month and trains on every earlier month. Scaling use
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import date
 from functools import reduce
 from operator import add
 
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import array, by_month, literal, project
+from panelcast.functions.dates import month_at, month_index_of
+from panelcast.functions.expressions import aggregate, array, by_month, literal, project
 from panelcast.models.moments import Moments, monthly_moments, training_moments
 from panelcast.operators.timeline import over_history
 from panelcast.settings import BASELINE_START, PANEL_KEY
@@ -22,6 +24,28 @@ FOLD_KEY = ("fold_month", *PANEL_KEY, "role")
 SEQUENCE_STEPS = [[f"{measure}_lag_{step}" for measure in LAGGED_MEASURES] for step in reversed(LAG_STEPS)]
 
 
+@dataclass(frozen=True)
+class Calendar:
+    """The months that a backtest trains its baselines from, tunes on and tests on."""
+
+    baseline_start: date
+    validation_months: Sequence[date]
+    test_months: Sequence[date]
+
+
+def default_calendar(totals: DataFrame, n_validation: int = 2, n_test: int = 3) -> Calendar:
+    """A calendar that ends with the last complete month and starts once all lags can exist.
+
+    The latest month is complete if someone was active on all its days. Scoring an unfinished month would make
+    every forecast look too high.
+    """
+    covered = dict(aggregate(totals, "month", is_full="max(calendar_days) >= day(last_day(month))").collect())
+    months = sorted(covered)
+    complete = [month for month in months if covered[month] or month < months[-1]]
+    start = month_at(month_index_of(months[0]) + len(LAG_STEPS)) if months else date.min
+    return Calendar(start, complete[-n_test - n_validation : -n_test], complete[-n_test:])
+
+
 def with_folds(rows: DataFrame, test_months: Sequence[date]) -> DataFrame:
     """Each row once for every fold that it belongs to, with `fold_month` and its `role` there."""
     months = f"CAST({array(map(literal, sorted(set(test_months))))} AS array<date>)"

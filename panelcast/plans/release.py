@@ -14,9 +14,9 @@ from panelcast.sources.schemas import Schema
 from panelcast.sources.tables import InputError, conform, is_csv, literal_table, open_table, require_columns
 
 
-def run_release_checks(spark: SparkSession, run_folder: str) -> JobResult:
+def run_release_checks(spark: SparkSession, folder: str) -> JobResult:
     """Check the tables, features, metrics and budget error of a finished run."""
-    out = RunFolder(run_folder)
+    out = RunFolder(folder)
     keyed = {
         "panel": (out.panel, schemas.MONTHLY_TOTALS),
         "tree_forecasts": (out.tree_forecasts, schemas.TREE_FORECASTS),

@@ -2,13 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.functions.expressions import distinct_values
 from panelcast.operators import baselines, metrics, planning
 from panelcast.plans import backtests
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
-from panelcast.settings import PANEL_KEY, TARGETS, TEST_MONTHS, TREE_MODELS
-from panelcast.sources.schemas import forecast_columns
+from panelcast.settings import BASELINE_START, PANEL_KEY, TARGETS, TEST_MONTHS
 
 
 def log_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,23 +48,25 @@ def forecast_workday_scaled(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The baseline job: the five simple forecasters ranked by their mean monthly errors."""
     panel = inputs.path(data_dir, "employee_months")
-    return backtests.run_baselines(spark, panel, scratch_folder(spark, "baselines")).table
+    return backtests.run_baselines(spark, panel, scratch_folder(spark, "baselines"), TEST_MONTHS, BASELINE_START).table
 
 
 def gain_over_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much the best stored tree model improves on the best baseline, on the very same employee-months."""
-    rivals = [name for name in baselines.BASELINES if name != "shallow_tree"]
     stored = inputs.table(spark, data_dir, "tree_forecasts")
-    simple = baselines.baseline_forecasts(inputs.monthly_totals(spark, data_dir), distinct_values(stored, "month"), rivals)
-    complete = simple.selectExpr(*PANEL_KEY, *forecast_columns(rivals)).dropna()
-    shared = stored.dropDuplicates(list(PANEL_KEY)).join(complete, list(PANEL_KEY))
-    return metrics.gain_over_baseline(metrics.leaderboard(shared, [*rivals, *TREE_MODELS]), rivals)
+    return baselines.gain_of_stored_models(stored, inputs.monthly_totals(spark, data_dir))
+
+
+def cold_start_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The moving average's errors by the months of history it had, to show what a newcomer's forecast is worth."""
+    forecasts = baselines.single_baseline(inputs.monthly_totals(spark, data_dir), "moving_average", TEST_MONTHS)
+    return metrics.monthly_metrics(forecasts, "n_lags")
 
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee's meals and spend in the coming month, for payroll deduction or card top-up."""
     output = f"{scratch_folder(spark, 'next-month')}/forecasts.parquet"
-    return backtests.run_next_month(spark, inputs.path(data_dir, "employee_months"), output).table
+    return backtests.run_next_month(spark, inputs.path(data_dir, "employee_months"), output, BASELINE_START).table
 
 
 def department_portion_plan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from panelcast.plans import backtests, preparation
 from panelcast.plans.full_run import RunFolder, run_all
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
-from panelcast.settings import PANEL_KEY, TARGETS, TEST_MONTHS, VALIDATION_MONTHS
+from panelcast.settings import BASELINE_START, PANEL_KEY, TARGETS, TEST_MONTHS, VALIDATION_MONTHS
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,22 +46,29 @@ def forecast_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def backtest_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree-model job: the stored out-of-fold forecasts of the forest and both boosted models."""
     out = _with_stored_features(spark, data_dir)
-    return backtests.run_tree_models(spark, out.features, out.tree_forecasts, out.reports).table
+    return backtests.run_tree_models(spark, out.features, out.tree_forecasts, out.reports, TEST_MONTHS).table
 
 
 def backtest_neural_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """The neural-model job: the stored out-of-fold forecasts of the recurrent and the residual network."""
     out = _with_stored_features(spark, data_dir)
-    return backtests.run_neural_models(spark, out.features, out.neural_forecasts, out.reports).table
+    return backtests.run_neural_models(spark, out.features, out.neural_forecasts, out.reports, TEST_MONTHS).table
 
 
 def full_forecast_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stage in order, from the raw log through five trained models to the final blend of the test months."""
     log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    evaluated = run_all(spark, log, scratch_folder(spark, "full-run"), holidays).table
+    evaluated = run_all(spark, log, scratch_folder(spark, "full-run"), holidays, TEST_MONTHS, BASELINE_START).table
     return evaluated.selectExpr(*PANEL_KEY, "department", *TARGETS, "pred_n44", "pred_n70", "actual_cost", "pred_cost")
 
 
+def forecast_next_month_blend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The coming month forecast by all five models, blended with the weights that their backtest earned."""
+    panel, holidays = inputs.path(data_dir, "employee_months"), inputs.path(data_dir, "company_holidays")
+    output = f"{scratch_folder(spark, 'outlook')}/forecasts.parquet"
+    return backtests.run_next_month_blend(spark, panel, output, holidays).table
+
+
 def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of the user's own network for every employee-month that has a full history."""
     return score_with_network(inputs.monthly_totals(spark, data_dir), inputs.table(spark, data_dir, "network_units"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import daily, distributions, history, profiling, sketches
+from panelcast.operators import daily, disruptions, distributions, history, profiling, sketches
 from panelcast.plans import exploration, preparation
 from panelcast.plans.full_run import RunFolder
 from panelcast.queries import inputs
@@ -78,6 +78,21 @@ def tenure_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.tenure_cohorts(inputs.activity(spark, data_dir))
 
 
+def department_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The departments that each employee has passed through, which the panel replaces by the latest one."""
+    return disruptions.department_spells(daily.roll_up_days(inputs.meals(spark, data_dir)))
+
+
+def long_absences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Absences of two weeks or more that ended in a return. They explain low months that are not a habit."""
+    return disruptions.long_absences(daily.roll_up_days(inputs.meals(spark, data_dir)))
+
+
+def delivery_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late meals reach the log, to decide how long to wait before a month is closed."""
+    return disruptions.delivery_delays(inputs.meals(spark, data_dir))
+
+
 def approx_spend_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated quantiles of monthly spend for each department and for the company."""
     return sketches.spend_quantiles(inputs.monthly_totals(spark, data_dir))

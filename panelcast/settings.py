@@ -55,7 +55,7 @@ TREE_MODELS = ("m1", "m2", "m3")
 NEURAL_MODELS = ("m4", "m5")
 MODELS = TREE_MODELS + NEURAL_MODELS
 
-# The default backtest calendar. Baselines train from the first month in which three lags can exist.
+# The calendar of the ready-made queries. Baselines train from the first month in which three lags can exist.
 BASELINE_START = date(2025, 10, 1)
 VALIDATION_MONTHS = (date(2026, 5, 1), date(2026, 6, 1))
 TEST_MONTHS = (date(2026, 7, 1), date(2026, 8, 1), date(2026, 9, 1))

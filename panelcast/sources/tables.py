@@ -6,9 +6,10 @@ from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
@@ -102,7 +103,8 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
 
     Arrays and structs are written as JSON.
     """
-    flat = table.selectExpr(*(f"to_json({name}) AS {name}" if "<" in kind else name for name, kind in table.dtypes))
+    nested = {field.name for field in table.schema if isinstance(field.dataType, ArrayType | StructType)}
+    flat = table.withColumns({name: F.to_json(name) for name in nested}) if nested else table
     flat.write.mode("overwrite").csv(path, lineSep="\n", **_CSV_OPTIONS)
     return table.sparkSession.read.schema(flat.schema).csv(path, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
 

@@ -15,6 +15,7 @@ from panelcast.plans.result import JobResult
 from panelcast.runtime import files
 from panelcast.settings import PANEL_KEY
 from panelcast.sources import schemas
+from panelcast.sources.log import on_all_cores
 from panelcast.sources.tables import read_table
 from panelcast.streaming import sinks
 from panelcast.streaming.sinks import KeyedTable
@@ -62,6 +63,6 @@ def run_export_merge(
             load = raw.filter(f"export_date < add_months({literal(month)}, 1)")
             if month >= first_merged_month:
                 load = load.filter(f"export_date >= {literal(month)}")
-            merge_load(load, month_index_of(month), folder, n_buckets)
+            merge_load(on_all_cores(load), month_index_of(month), folder, n_buckets)
             files.write_text(spark, receipt, str(n_rows))
     return JobResult(stored_panel(folder, n_buckets).read(spark))

@@ -35,8 +35,10 @@ class AppendLog:
     def add(self, rows: DataFrame, months: Collection[date], batch: int) -> DataFrame:
         """Store those `rows`, all of them from `months`, that no other batch has brought, and return them."""
         spark = rows.sparkSession
-        stored = self.read(spark, months).filter(f"batch != {batch}")
-        new = rows.alias("new").join(stored.alias("stored"), F.expr(self.is_repeat), "left_anti")
+        rows, stored = rows.alias("new"), self.read(spark, months).filter(f"batch != {batch}").alias("stored")
+        # Narrowing the stored side first lets Spark ship a small batch to it, rather than shuffle whole months.
+        repeated = stored.join(rows, F.expr(self.is_repeat), "left_semi")
+        new = rows.join(repeated, F.expr(self.is_repeat), "left_anti")
         replace_partitions(project(new, *self.schema, batch=f"{batch}L"), self.path, "month", "batch")
         return self.read(spark, months).filter(f"batch = {batch}")
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.functions.dates import day_of, month_of
 from panelcast.functions.expressions import distinct_values, one_of, project
 from panelcast.operators import cleaning, daily, profiling
+from panelcast.runtime.concurrency import run_together
 from panelcast.sources import exports, schemas
 from panelcast.sources.schemas import Schema
 from panelcast.sources.tables import watch_table
@@ -88,10 +89,15 @@ def start_export_ingest(
 
     def handle(deliveries: DataFrame, batch: int) -> None:
         with sinks.cached(deliveries), sinks.cached(exports.as_log(exports.export_records(deliveries))) as raw:
-            _store_batch(exports.refused_files(deliveries), f"{folder}/refused", batch)
             new, affected = _ingest(raw, batch, meal_log(folder, schemas.EXPORTED_MEALS))
-            _store_batch(cleaning.rejected_rows(raw, new), f"{folder}/quarantine", batch)
-        _revise(DAILY_PORTIONS, folder, new, affected)
+            run_together(
+                raw.sparkSession,
+                [
+                    lambda: _store_batch(exports.refused_files(deliveries), f"{folder}/refused", batch),
+                    lambda: _store_batch(cleaning.rejected_rows(raw, new), f"{folder}/quarantine", batch),
+                    lambda: _revise(DAILY_PORTIONS, folder, new, affected),
+                ],
+            )
 
     return sinks.start(exports.watch_deliveries(spark, inbox, files_per_batch), handle, folder, every)
 

@@ -1,7 +1,8 @@
 """Comparing results, and building small input tables."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -36,6 +37,17 @@ def local_session(shared_folder: Path) -> SparkSession:
     return start_session("local[*]", settings)
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """A session setting changed for the length of a block."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
 def run_sql(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements, computed by DuckDB."""
     with duckdb.connect() as connection:

@@ -83,12 +83,19 @@ def _fit(
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     training = assembler.transform(spread_evenly(earlier, n_rows)).selectExpr("features", *TARGETS).persist()
     try:
-        fits = (partial(estimator.fit, training) for estimator in estimators.values())
+        fits = (partial(each.fit, training, _sampling_for(each, n_rows)) for each in estimators.values())
         return PipelineModel([assembler, *run_together(rows.sparkSession, fits)])
     finally:
         training.unpersist()
 
 
+def _sampling_for(estimator: Estimator, n_rows: int) -> dict:
+    """Turns row sampling off for a handful of rows, where a tree could draw none and would then forecast 0."""
+    if isinstance(estimator, RandomForestRegressor) and (1 - estimator.getSubsamplingRate()) ** n_rows > 1e-9:
+        return {estimator.subsamplingRate: 1.0, estimator.bootstrap: False}
+    return {}
+
+
 def _per_count(learner: type[Estimator], name: str, **settings) -> dict[str, Estimator]:
     outputs = {count: f"{name}_{forecast}" for count, forecast in TARGETS.items()}
     return {output: learner(labelCol=count, predictionCol=output, **settings) for count, output in outputs.items()}

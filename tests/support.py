@@ -15,6 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from panelcast.models.backtest import BoostedPair
+from panelcast.models.boosting import Booster
+from panelcast.models.networks import Network
+from panelcast.models.trees import Forest
 from panelcast.queries import inputs, sql
 from panelcast.runtime.session import start_session
 from panelcast.settings import VALID_STATUS
@@ -23,6 +27,15 @@ from panelcast.sources.schemas import Schema
 
 VIET, CHAY, AU = "Cơm (Vietnamese Meal)", "Rau (Vegetarian Meal)", "Nướng (Western Meal)"
 
+# Small versions of the five models, for tests of how they are wired in rather than of how well they forecast.
+QUICK_MODELS = {
+    "m1": Forest(n_trees=5),
+    "m2": BoostedPair(Booster("n44", "poisson", 0.5, 4, n_rounds=6), Booster("n70", "absolute", 0.5, 3, n_rounds=6)),
+    "m3": BoostedPair(Booster("n44", "absolute", 0.5, 6, n_rounds=6), Booster("n70", "absolute", 0.5, 5, n_rounds=6)),
+    "m4": Network("recurrent", width=8, max_passes=3),
+    "m5": Network("residual", width=8, max_passes=3),
+}
+
 
 def local_session(shared_folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""

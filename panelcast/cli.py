@@ -94,6 +94,7 @@ OPTIONS = {
     "validation_months": ("--validation-months", {"type": month, "nargs": "+", "help": "default: the two before"}),
     "start": ("--baseline-start", {"type": month, "help": "the baselines' first training month"}),
     "first_merged_month": ("--merge-from", {"type": month, "help": "the first export month that is its own load"}),
+    "models": ("--models", {"help": "a JSON file of model settings, such as the one that tune writes"}),
     "salt": ("--salt-file", {"type": secret, "help": "a local file that holds the secret salt"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "default: all that have arrived"}),
     "every": ("--every", {"help": "an interval such as '5 minutes' (default: drain the inbox and stop)"}),
@@ -124,6 +125,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("panelcast").setLevel(logging.INFO)
     job, spark = JOBS[options.pop("job")], start_session(options.pop("master"))
     try:
+        if "models" in options:
+            options["models"] = backtests.read_models(spark, options["models"])
         outcome = job(spark, **options)
     except InputError as problem:
         print(f"panelcast: {problem}", file=sys.stderr)

@@ -24,24 +24,22 @@ def count_rungs(ladder: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(feature, minlength=N_RUNGS) for feature in ladder])
 
 
-def bin_edges(counts: np.ndarray) -> list[np.ndarray]:
-    """Per feature, the last rung of every bin but the highest.
+def bin_edges(counts: np.ndarray) -> np.ndarray:
+    """Per feature, the last rung of every bin but the highest. Edges that it does not need lie above the ladder.
 
     A rung weighs at most one bin, so a feature that is nearly always 0 keeps bins for its other values.
     """
-    edges = []
-    for feature in counts:
-        used = np.flatnonzero(feature)
-        if len(used) <= N_BINS:
-            edges.append(used[:-1].astype(np.int16))
-            continue
-        weight = np.cumsum(np.minimum(feature, feature.sum() / N_BINS))
-        quantiles = np.searchsorted(weight, weight[-1] * np.arange(1, N_BINS) / N_BINS)
-        edges.append(np.unique(quantiles).astype(np.int16))
+    edges = np.full((len(counts), N_BINS - 1), N_RUNGS, dtype=np.int16)
+    for feature, row in zip(counts, edges, strict=True):
+        cuts = np.flatnonzero(feature)[:-1]
+        if len(cuts) >= N_BINS:
+            weight = np.cumsum(np.minimum(feature, feature.sum() / N_BINS))
+            cuts = np.unique(np.searchsorted(weight, weight[-1] * np.arange(1, N_BINS) / N_BINS))
+        row[: len(cuts)] = cuts
     return edges
 
 
-def to_bins(ladder: np.ndarray, edges: list[np.ndarray]) -> np.ndarray:
+def to_bins(ladder: np.ndarray, edges: np.ndarray) -> np.ndarray:
     """The bin of each rung, as features by rows."""
     binned = [np.searchsorted(cuts, feature) for cuts, feature in zip(edges, ladder, strict=True)]
     return np.array(binned, dtype=np.uint8)

@@ -8,13 +8,14 @@ only the repacking of its partitions.
 import pickle
 from collections.abc import Callable, Hashable, Iterable, Iterator, Sequence
 from datetime import date
+from math import ceil
 from typing import Any, Self
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DoubleType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, StructType
 
 from panelcast.functions.dates import month_index, month_index_of
 from panelcast.functions.expressions import array, project
@@ -25,24 +26,25 @@ Sums = dict[Hashable, Any]
 
 BLOCK_ROWS = 50_000
 
-# At most this many partial sums are collected; beyond it, tasks add them up first.
+# About this many partial sums are added in one place. More than that are reduced in a tree of tasks.
 MAX_PARTIALS = 32
 
-_PAYLOAD = StructType().add("payload", BinaryType())
+_PAYLOAD = StructType().add("payload", BinaryType()).add("size", LongType())
+_CODEC = "lz4"
 
 
 class Blocks:
     """A cached, distributed collection of blocks. Use it as a context manager to release the cache."""
 
-    def __init__(self, payloads: DataFrame, n_partitions: int):
+    def __init__(self, payloads: DataFrame):
         self._payloads = payloads.persist()
-        self._n_partitions = n_partitions
+        self._n_partitions = self._payloads.rdd.getNumPartitions()
 
     @classmethod
     def pack(cls, rows: DataFrame, columns: Iterable[str]) -> Self:
         """Pack the `month` and the numeric expressions `columns` of each partition of `rows`."""
         numbers = project(rows, months=month_index("month"), values=_vector(columns))
-        return cls(numbers.mapInArrow(_pack, _PAYLOAD), rows.rdd.getNumPartitions())
+        return cls(numbers.mapInArrow(_pack, _PAYLOAD))
 
     def map(self, transform: Callable[[Block], Block]) -> "Blocks":
         """A separately cached collection of the transformed blocks."""
@@ -50,7 +52,7 @@ class Blocks:
         def transform_all(batches):
             return (_encode(transform(block)) for block in _decode(batches))
 
-        return Blocks(self._payloads.mapInArrow(transform_all, _PAYLOAD), self._n_partitions)
+        return Blocks(self._payloads.mapInArrow(transform_all, _PAYLOAD))
 
     def total(self, summarize: Callable[[Block], Sums]) -> Sums:
         """The summaries of all blocks, added up key by key. Their size must not depend on the blocks'."""
@@ -61,10 +63,11 @@ class Blocks:
         def merge(batches):
             yield _encode(_add_up(_decode(batches)))
 
-        partials = self._payloads.mapInArrow(summarize_all, _PAYLOAD)
-        if self._n_partitions > MAX_PARTIALS:
-            partials = partials.repartition(MAX_PARTIALS).mapInArrow(merge, _PAYLOAD)
-        return _add_up(pickle.loads(row.payload) for row in partials.collect())
+        partials, n_partials = self._payloads.mapInArrow(summarize_all, _PAYLOAD), self._n_partitions
+        while n_partials > MAX_PARTIALS:
+            n_partials = ceil(n_partials / MAX_PARTIALS)
+            partials = partials.repartition(n_partials).mapInArrow(merge, _PAYLOAD)
+        return _add_up(_unpack(*row) for row in partials.collect())
 
     def release(self) -> None:
         """Drop the cache."""
@@ -129,11 +132,17 @@ def _block(batches: list[pa.RecordBatch]) -> Block:
 
 
 def _encode(item: Block | Sums) -> pa.RecordBatch:
-    return pa.record_batch({"payload": pa.array([pickle.dumps(item, pickle.HIGHEST_PROTOCOL)], pa.binary())})
+    # Histograms are mostly zeros, and moving them costs more than compressing them.
+    pickled = pickle.dumps(item, pickle.HIGHEST_PROTOCOL)
+    return pa.record_batch({"payload": [pa.compress(pickled, _CODEC, asbytes=True)], "size": [len(pickled)]})
 
 
 def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    return (pickle.loads(payload.as_buffer()) for batch in batches for payload in batch["payload"])
+    return (_unpack(**row) for batch in batches for row in batch.to_pylist())
+
+
+def _unpack(payload: bytes, size: int) -> Any:
+    return pickle.loads(pa.decompress(payload, size, _CODEC))
 
 
 def _add_up(parts: Iterable[Sums]) -> Sums:

@@ -15,9 +15,9 @@ from typing import Literal
 
 import numpy as np
 
-from panelcast.models import binning
-from panelcast.models.binning import N_BINS
-from panelcast.models.blocks import Block, Blocks, Sums, rows_before
+from panelcast.learners import binning
+from panelcast.learners.binning import N_BINS
+from panelcast.learners.blocks import Block, Blocks, Sums, rows_before
 from panelcast.settings import TARGETS
 
 # Scores are cached again after this many trees; in between, tasks apply the newer trees themselves.
@@ -54,32 +54,36 @@ class Ensemble:
 
     booster: Booster
     cutoff: date
-    edges: list[np.ndarray]
+    edges: np.ndarray
     base_score: float
     splits: list[tuple[int, int]] = field(default_factory=list)
-    leaves: list[np.ndarray] = field(default_factory=list)
+    leaves: dict[int, np.ndarray] = field(default_factory=dict)
 
     def first(self, n_trees: int) -> "Ensemble":
         """The model as it was after `n_trees` trees."""
-        return replace(self, splits=self.splits[:n_trees], leaves=self.leaves[:n_trees])
+        return replace(self, splits=self.splits[:n_trees])
+
+    def since(self, n_trees: int) -> "Ensemble":
+        """The trees that were added after the first `n_trees`."""
+        return replace(self, leaves={tree: values for tree, values in self.leaves.items() if tree >= n_trees})
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The forecast for each row of a feature matrix."""
-        bins = binning.to_bins(binning.rungs(features), self.edges)
-        return self.counts(self.advance(bins, self.base_score, 0)[0])
+        return self.counts(self.advance(binning.to_bins(binning.rungs(features), self.edges), self.base_score)[0])
 
     def counts(self, scores: np.ndarray) -> np.ndarray:
         """Raw scores as meal counts."""
         return np.exp(scores) if self.booster.loss == "poisson" else scores
 
-    def advance(self, bins: np.ndarray, scores: np.ndarray | float, start: int) -> tuple[np.ndarray, np.ndarray]:
-        """`scores` plus the trees from `start` on, and each row's cell under the questions that stay."""
+    def advance(self, bins: np.ndarray, scores: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
+        """`scores` plus those of the trees, and each row's cell under the questions that the next tree keeps."""
         depth = self.booster.depth
         scores, cells = scores + np.zeros(bins.shape[1]), np.zeros(bins.shape[1], np.uint16)
-        for tree in range(max(start - depth, 0), len(self.splits)):
+        oldest = min(self.leaves, default=len(self.splits))
+        for tree in range(max(oldest - depth, 0), len(self.splits)):
             feature, threshold = self.splits[tree]
-            cells = cells + cells + (bins[feature] > threshold)
-            if tree >= start:
+            cells = 2 * cells + (bins[feature] > threshold)
+            if tree in self.leaves:
                 scores += self.leaves[tree].take(cells)
             cells &= 2 ** (depth - 1) - 1
         return scores, cells
@@ -109,24 +113,23 @@ def fit_boosters(
     """
     fits = _start(blocks, tasks)
     growing = dict(enumerate(fits.values()))
+    n_scored = 0
     while growing:
-        with blocks.map(partial(_score, models=_models(growing))) as scored:
+        with blocks.map(partial(_score, models={number: fit.model for number, fit in growing.items()})) as scored:
             for _ in range(_REFRESH_INTERVAL):
-                sums = scored.total(partial(_summarize, models=_models(growing), validate=patience is not None))
-                for number, fit in list(growing.items()):
-                    if _is_finished(fit, sums[number, "errors"], patience):
+                recent = {number: fit.model.since(n_scored) for number, fit in growing.items()}
+                sums = scored.total(partial(_summarize, recent=recent, validate=patience is not None))
+                for number in recent:
+                    if _is_finished(growing[number], sums[number, "errors"], patience):
                         del growing[number]
                     else:
-                        _grow(fit.model, sums[number, "histogram"], sums[number, "log_error"])
+                        _grow(growing[number].model, sums[number, "histogram"], sums[number, "log_error"])
                 if not growing:
                     break
+        n_scored += _REFRESH_INTERVAL
     return fits
 
 
-def _models(fits: Mapping[int, Fit]) -> dict[int, Ensemble]:
-    return {number: fit.model for number, fit in fits.items()}
-
-
 def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     """Record the errors of the present trees, and tell whether the model needs no more."""
     train_error, n_train, later_error, n_later = errors.tolist()
@@ -167,7 +170,7 @@ def _start(blocks: Blocks, tasks: Sequence[tuple[Booster, date]]) -> dict[tuple[
     return fits
 
 
-def _score(block: Block, models: dict[int, Ensemble]) -> Block:
+def _score(block: Block, models: Mapping[int, Ensemble]) -> Block:
     """A block as bins per cutoff, targets, and each model's present scores."""
     features, targets = np.hsplit(block["values"], [-len(TARGETS)])
     ladder = binning.rungs(features)
@@ -178,21 +181,19 @@ def _score(block: Block, models: dict[int, Ensemble]) -> Block:
         "targets": dict(zip(TARGETS, targets.T.copy(), strict=True)),
         "bins": bins,
         "scores": {
-            number: (model.advance(bins[model.cutoff], model.base_score, 0)[0], len(model.splits))
-            for number, model in models.items()
+            number: model.advance(bins[model.cutoff], model.base_score)[0] for number, model in models.items()
         },
     }
 
 
-def _summarize(block: Block, models: dict[int, Ensemble], validate: bool) -> Sums:
+def _summarize(block: Block, recent: Mapping[int, Ensemble], validate: bool) -> Sums:
     """Per model, its summed errors, and its gradients and weights by feature, cell and bin."""
     sums = {}
-    for number, model in models.items():
+    for number, model in recent.items():
         n_train = rows_before(block, model.cutoff)
         used = slice(None if validate else n_train)
         bins = block["bins"][model.cutoff][:, used]
-        cached, n_cached_trees = block["scores"][number]
-        scores, cells = model.advance(bins, cached[used], n_cached_trees)
+        scores, cells = model.advance(bins, block["scores"][number][used])
         forecasts = model.counts(scores)
         residuals = _exact(block["targets"][model.booster.target][used] - forecasts)
         errors = np.abs(residuals)
@@ -243,8 +244,8 @@ def _grow(model: Ensemble, histogram: np.ndarray, log_errors: np.ndarray) -> Non
     steps = gradient / (weight + booster.l2) * np.exp(log_error / np.maximum(weight, 1))
     if booster.loss == "poisson":
         steps = np.minimum(steps, _MAX_LOG_STEP)
+    model.leaves[len(model.splits)] = booster.learning_rate * steps
     model.splits.append((int(_offered_features(model)[choice]), int(threshold)))
-    model.leaves.append(booster.learning_rate * steps)
 
 
 def _offered_features(model: Ensemble) -> np.ndarray:

@@ -11,7 +11,7 @@ from itertools import groupby
 from operator import add, attrgetter
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from panelcast.functions.expressions import aggregate, array, project
 
@@ -52,25 +52,36 @@ def monthly_moments(rows: DataFrame, columns: Sequence[str], covariances: bool =
 
     Without `covariances` only the diagonal of the scatter matrix is computed.
     """
+    # One row per column keeps the aggregate narrow enough for Spark to compile, however many columns there are.
     numbers = project(rows, "month", **{name: f"double({name})" for name in columns})
-    values = numbers.selectExpr("*", f"posexplode({array(columns)}) AS (position, value)")
-    spread = array(f"covar_pop(value, {name})" for name in columns) if covariances else "var_pop(value)"
     summary = aggregate(
-        values, "month", "position", n="count(*)", mean="avg(value)", low="min(value)", high="max(value)", spread=spread
+        numbers.selectExpr("*", f"posexplode({array(columns)}) AS (position, value)"),
+        "month",
+        "position",
+        n="count(*)",
+        low="min(value)",
+        high="max(value)",
+        mean="avg(value)",
+        variance="var_pop(value)",
+        products=array(f"sum(value * {name})" for name in columns) if covariances else "NULL",
     )
-    moments = {}
-    for month, group in groupby(sorted(summary.collect()), attrgetter("month")):
-        lines = list(group)
-        # Rounding noise in a constant column would be magnified a million times by scaling.
-        varies = np.array([line.low < line.high for line in lines])
-        mean = np.where(varies, [line.mean for line in lines], [line.low for line in lines])
-        spreads = np.array([line.spread for line in lines])
-        covariance = (spreads if covariances else np.diag(spreads)) * np.outer(varies, varies)
-        moments[month] = Moments(tuple(columns), lines[0].n, mean, covariance * lines[0].n)
-    return moments
+    months = groupby(sorted(summary.collect()), attrgetter("month"))
+    return {month: _from_summary(tuple(columns), list(lines)) for month, lines in months}
 
 
 def training_moments(monthly: Mapping[date, Moments], test_months: Iterable[date]) -> dict[date, Moments]:
     """For each test month that has earlier months, the moments of all of those."""
     earlier = {test: [moments for month, moments in monthly.items() if month < test] for test in test_months}
     return {test: reduce(add, parts) for test, parts in earlier.items() if parts}
+
+
+def _from_summary(columns: tuple[str, ...], lines: list[Row]) -> Moments:
+    count = lines[0].n
+    # Rounding noise in a constant column would be magnified a million times by scaling.
+    varies = np.array([line.low < line.high for line in lines])
+    mean = np.where(varies, [line.mean for line in lines], [line.low for line in lines])
+    scatter = np.zeros((len(columns), len(columns)))
+    if lines[0].products:
+        scatter = np.array([line.products for line in lines]) - count * np.outer(mean, mean)
+    np.fill_diagonal(scatter, [count * line.variance for line in lines])
+    return Moments(columns, count, mean, scatter * np.outer(varies, varies))

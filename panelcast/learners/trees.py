@@ -11,10 +11,13 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import literal, one_of, project
-from panelcast.models.layout import spread_evenly
+from panelcast.learners.layout import spread_evenly
 from panelcast.runtime.concurrency import run_together
 from panelcast.settings import PANEL_KEY, TARGETS
 
+# Each task sends statistics for every node of every tree, which outweighs its work on fewer rows than this.
+_ROWS_WORTH_A_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -81,7 +84,8 @@ def _fit(
     if not n_rows:
         return None
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    training = assembler.transform(spread_evenly(earlier, n_rows)).selectExpr("features", *TARGETS).persist()
+    training = assembler.transform(spread_evenly(earlier, n_rows, _ROWS_WORTH_A_TASK))
+    training = training.selectExpr("features", *TARGETS).persist()
     try:
         fits = (partial(each.fit, training, _sampling_for(each, n_rows)) for each in estimators.values())
         return PipelineModel([assembler, *run_together(rows.sparkSession, fits)])

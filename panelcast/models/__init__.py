@@ -1 +1 @@
-"""Learned models. Every fit aggregates over distributed rows; only fixed-size summaries are collected."""
+"""The five learned forecasters: their settings, backtests, tuning and use."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import project
 from panelcast.functions.numeric import cost, non_negative
-from panelcast.models.blocks import with_predictions
+from panelcast.learners.blocks import with_predictions
 from panelcast.operators.features import HAS_FULL_HISTORY, with_lags
 from panelcast.runtime.workspace import materialize
 from panelcast.settings import PANEL_KEY

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import aggregate, array, by_month, literal, project, struct, unfold
 from panelcast.functions.numeric import cost, mean_of, non_negative, weighted_sum
-from panelcast.models.blend_weights import fit_convex_weights, select_greedily
-from panelcast.models.linear import LinearModel, fit_ridge, with_linear_forecast
-from panelcast.models.moments import monthly_moments, training_moments
-from panelcast.operators.metrics import mean_over_months, monthly_metrics
+from panelcast.learners.blend_weights import fit_convex_weights, select_greedily
+from panelcast.learners.linear import LinearModel, fit_ridge, with_linear_forecast
+from panelcast.learners.moments import monthly_moments, training_moments
+from panelcast.operators.metrics import SCORE_DECIMALS, mean_over_months, monthly_metrics
 from panelcast.operators.pair_weights import PAIRS, cost_weights
 from panelcast.operators.workdays import with_working_days
 from panelcast.runtime.concurrency import run_together
@@ -61,8 +61,8 @@ def with_weighted_blend(aligned: DataFrame, weights: Mapping[date, Sequence[floa
 
 def bias_corrected_blend(aligned: DataFrame, holidays: DataFrame) -> DataFrame:
     """The equal-weight blend less its mean past error, kept between 0 and the month's working days."""
-    raw = project(aligned, *PANEL_KEY, *TARGETS, raw44=_mean_forecast(MODELS, "p44"), raw70=_mean_forecast(MODELS, "p70"))
-    raw = materialize(raw, "mean-blend")
+    means = {"raw44": _mean_forecast(MODELS, "p44"), "raw70": _mean_forecast(MODELS, "p70")}
+    raw = materialize(project(aligned, *PANEL_KEY, *TARGETS, **means), "mean-blend")
     months = aggregate(raw, "month", n="count(*)", excess44="sum(raw44 - n44)", excess70="sum(raw70 - n70)")
     earlier = "OVER (ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     corrections = project(
@@ -157,15 +157,14 @@ def win_months(aligned: DataFrame) -> DataFrame:
         for number, members in enumerate(entrants.values())
     )
     # From here on there is one row per entrant and calendar month.
-    monthly = monthly_metrics(aligned.selectExpr("month", *TARGETS, forecasts), "entrant").repartition(1)
-    all_months = "PARTITION BY entrant ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
+    monthly = monthly_metrics(aligned.selectExpr("month", *TARGETS, forecasts), "entrant")
     scored = project(
         monthly,
         "month",
         "mae_cost",
         members=f"{array(map(literal, entrants))}[entrant]",
         is_single=f"entrant < {len(MODELS)}",
-        score=f"avg(mae_cost) OVER ({all_months})",
+        score=f"round(avg(mae_cost) OVER (PARTITION BY entrant), {SCORE_DECIMALS})",
     )
     best_single = "min(if(is_single, struct(score, members, mae_cost), NULL)) OVER (PARTITION BY month)"
     return aggregate(

@@ -20,15 +20,16 @@ def earlier_rates(history: DataFrame, amounts: Mapping[str, str], exposure: str
     """
     summed = {**amounts, "exposure": exposure}
     sums = {name: f"sum({value})" for name, value in summed.items()}
+    monthly = aggregate(history, "department", "month", **sums, group_rows="sum(1)")
     departments = project(
-        aggregate(history, "department", "month", group_rows="count(*)", **sums),
+        monthly,
         "department",
         "month",
         "group_rows",
         **{f"own_{name}": f"sum({name}) OVER (PARTITION BY department {_EARLIER})" for name in summed},
     )
     company = project(
-        aggregate(history, "month", **sums),
+        aggregate(monthly, "month", **{name: f"sum({name})" for name in summed}),
         "month",
         **{f"all_{name}": f"sum({name}) OVER ({_EARLIER})" for name in summed},
     )

@@ -20,9 +20,8 @@ def department_spells(daily: DataFrame) -> DataFrame:
         has_moved=f"NOT department <=> lag(department) {over_history('date')}",
     )
     numbered = project(days, "*", spell=f"count_if(has_moved) {over_history('date')}")
-    return aggregate(
-        numbered, "employee_id", "spell", "department", first_date="min(date)", last_date="max(date)", n_meals="sum(n_meals)"
-    )
+    measures = {"first_date": "min(date)", "last_date": "max(date)", "n_meals": "sum(n_meals)"}
+    return aggregate(numbered, "employee_id", "spell", "department", **measures)
 
 
 def long_absences(daily: DataFrame, min_days: int = LONG_ABSENCE_DAYS) -> DataFrame:
@@ -38,6 +37,7 @@ def long_absences(daily: DataFrame, min_days: int = LONG_ABSENCE_DAYS) -> DataFr
 
 def delivery_delays(meals: DataFrame) -> DataFrame:
     """Meals by the days from eating to delivery, and the share of all meals delivered by then."""
-    delays = aggregate(meals, f"bigint(datediff(export_date, {day_of('checkin_time')})) AS days_late", n_meals="count(*)")
+    days_late = f"bigint(datediff(export_date, {day_of('checkin_time')})) AS days_late"
+    delays = aggregate(meals, days_late, n_meals="count(*)")
     # There is one row per length of delay, which the calendar bounds.
     return project(delays, "*", delivered_share="sum(n_meals) OVER (ORDER BY days_late) / sum(n_meals) OVER ()")

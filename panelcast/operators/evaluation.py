@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import aggregate, literal, named, project
 from panelcast.functions.numeric import cost, non_negative, percent_or_zero
-from panelcast.models.blend_weights import fit_convex_weights
+from panelcast.learners.blend_weights import fit_convex_weights
 from panelcast.operators.blending import with_weighted_blend
 from panelcast.operators.metrics import BIAS_PCT, COST_ERROR, FORECAST_COST, by_model
 from panelcast.runtime.workspace import materialize

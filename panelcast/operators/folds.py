@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.dates import month_at, month_index_of
 from panelcast.functions.expressions import aggregate, array, by_month, literal, project
-from panelcast.models.moments import Moments, monthly_moments, training_moments
+from panelcast.learners.moments import Moments, monthly_moments, training_moments
 from panelcast.operators.timeline import over_history
 from panelcast.settings import BASELINE_START, PANEL_KEY
 from panelcast.sources.schemas import LAG_FEATURES, LAG_STEPS, LAGGED_MEASURES, MODEL_FEATURES

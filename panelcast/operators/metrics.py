@@ -15,6 +15,9 @@ from panelcast.sources.schemas import METRICS
 
 FAMILIES = {"tree": TREE_MODELS, "neural": NEURAL_MODELS}
 
+# Models are ranked by scores rounded to a millionth of a dong, so the order of summation cannot break a tie.
+SCORE_DECIMALS = 6
+
 FORECAST_COST = cost(non_negative("p44"), non_negative("p70"))
 COST_ERROR = f"({FORECAST_COST} - {cost()})"
 
@@ -46,9 +49,8 @@ def monthly_metrics(forecasts: DataFrame, *keys: str) -> DataFrame:
 def mean_over_months(monthly: DataFrame, *keys: str, **extra: str) -> DataFrame:
     """The unweighted means of `monthly_metrics`: a small month counts as much as a large one."""
     means = {name: f"avg({name})" for name in METRICS}
-    # The few rows are added in month order, so that equal models get equal means and tie exactly.
-    ordered = monthly.repartition(1).sortWithinPartitions("month")
-    return aggregate(ordered, *keys, n_months="count(*)", n_rows="sum(n_rows)", **means, **extra)
+    means["mae_cost"] = f"round(avg(mae_cost), {SCORE_DECIMALS})"
+    return aggregate(monthly, *keys, n_months="count(*)", n_rows="sum(n_rows)", **means, **extra)
 
 
 def leaderboard(forecasts: DataFrame, models: Iterable[str]) -> DataFrame:
@@ -88,7 +90,6 @@ def gain_over_baseline(board: DataFrame, baselines: Iterable[str]) -> DataFrame:
 
 def budget_by_month(priced: DataFrame, **extra: str) -> DataFrame:
     """Per month, the summed `actual_cost` and `pred_cost` of the rows, and how far apart they are."""
-    months = aggregate(
-        priced, "month", n_employees="count(actual_cost)", actual_cost="sum(actual_cost)", pred_cost="sum(pred_cost)", **extra
-    )
+    sums = {name: f"sum({name})" for name in ("actual_cost", "pred_cost")}
+    months = aggregate(priced, "month", n_employees="count(actual_cost)", **sums, **extra)
     return project(months, "*", bias="pred_cost - actual_cost", bias_pct=BIAS_PCT, within_tolerance=WITHIN_TOLERANCE)

@@ -79,7 +79,7 @@ def check_release(
     reports = {
         "checks": verdicts,
         "row_counts": union_all(aggregate(t, subject=literal(name), n_rows="count(*)") for name, t in sized.items()),
-        "best_models": aggregate(scores, "family", model="min(struct(mae_cost, model)).model", mae_cost="min(mae_cost)"),
+        "best_models": aggregate(scores, "family", best="min(struct(mae_cost, model))").select("family", "best.*"),
         "budget": aggregate(budget, largest_error_pct="max(abs(bias_pct))"),
     }
     return JobResult(verdicts, reports, ok=all(row.passed for row in rows))

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.models import ablation, studies
-from panelcast.models.backtest import DEFAULT_MODELS, backtest
+from panelcast.models.backtest import backtest
+from panelcast.models.lineup import DEFAULT_MODELS
 from panelcast.models.supplied import score_with_network
 from panelcast.plans import backtests, preparation
 from panelcast.plans.full_run import RunFolder, run_all

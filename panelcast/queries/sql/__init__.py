@@ -11,7 +11,8 @@ _USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
 
 def names() -> set[str]:
     """The names of all statements."""
-    return {file.name.removesuffix(".sql") for file in resources.files(__name__).iterdir() if file.name.endswith(".sql")}
+    files = resources.files(__name__).iterdir()
+    return {file.name.removesuffix(".sql") for file in files if file.name.endswith(".sql")}
 
 
 def statement(name: str) -> str:

@@ -21,6 +21,7 @@ def forecast_columns(models: Iterable[str]) -> list[str]:
 LOG_FIELDS = dict.fromkeys(EXPORT_HEADERS, "string")
 RAW_LOG = {"row_seq": "bigint", "export_date": "date", **LOG_FIELDS}
 EXPORT_FILES = {"file_id": "bigint", "file_name": "string", "csv_text": "string"}
+EXPORT_RECORDS = {"file_id": "bigint", "record_no": "bigint", **LOG_FIELDS}
 HOLIDAYS = {"holiday_date": "date"}
 
 MEALS = {

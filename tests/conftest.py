@@ -4,8 +4,6 @@ import os
 
 import pytest
 
-pytest.register_assert_rewrite("tests.support")
-
 from tests import odd_tables
 from tests.support import local_session, make_data_dir
 

@@ -15,10 +15,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.models.backtest import BoostedPair
-from panelcast.models.boosting import Booster
-from panelcast.models.networks import Network
-from panelcast.models.trees import Forest
+from panelcast.learners.boosting import Booster
+from panelcast.learners.networks import Network
+from panelcast.learners.trees import Forest
+from panelcast.models.lineup import BoostedPair
 from panelcast.queries import inputs, sql
 from panelcast.runtime.session import start_session
 from panelcast.settings import VALID_STATUS
@@ -62,12 +62,16 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 
 def run_sql(data_dir: str, name: str) -> pa.Table:
-    """The result of one of the library's SQL statements, computed by DuckDB."""
+    """The result of one of the library's SQL statements."""
+    return run_statement(data_dir, sql.statement(name))
+
+
+def run_statement(data_dir: str, statement: str) -> pa.Table:
+    """The result of SQL over the standard tables, computed by DuckDB."""
     with duckdb.connect() as connection:
         for table in inputs.TABLES:
-            if Path(inputs.path(data_dir, table)).exists():
-                connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{inputs.path(data_dir, table)}'")
-        return connection.sql(sql.statement(name)).to_arrow_table()
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{inputs.path(data_dir, table)}'")
+        return connection.sql(statement).to_arrow_table()
 
 
 def sql_frame(data_dir: str, name: str) -> pd.DataFrame:
@@ -95,8 +99,8 @@ def assert_same_rows(actual, expected, rel: float = 1e-9, tolerance: float = 1e-
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
     for got, wanted in zip(actual, expected, strict=True):
         assert list(got) == list(wanted), f"columns {list(got)} instead of {list(wanted)}"
-        different = {name: (got[name], wanted[name]) for name in got if not _close(got[name], wanted[name], rel, tolerance)}
-        assert not different, f"{different} in {got}"
+        for name, value in wanted.items():
+            assert _close(got[name], value, rel, tolerance), f"{name} should be {value!r} in {got}"
 
 
 def month(text: str) -> date:

@@ -69,7 +69,8 @@ def test_gain_over_baseline(spark, data_dir):
         return brute_force.mean_metrics(rows)["mae_cost"]
 
     baseline_mae, baseline = min((score(shared.merge(rows[KEY + FORECASTS])), name) for name, rows in simple.items())
-    model_mae, model = min((score(shared.assign(p44=shared[f"{m}_p44"], p70=shared[f"{m}_p70"])), m) for m in TREE_MODELS)
+    learned = {name: brute_force.with_forecasts(shared, shared[[f"{name}_p44", f"{name}_p70"]]) for name in TREE_MODELS}
+    model_mae, model = min((score(rows), name) for name, rows in learned.items())
     expected = {
         "best_baseline": baseline,
         "baseline_mae": baseline_mae,

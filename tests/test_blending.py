@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.models.blend_weights import fit_convex_weights
+from panelcast.learners.blend_weights import fit_convex_weights
 from panelcast.operators import evaluation, metrics
 from panelcast.operators.pair_weights import PAIRS
 from panelcast.queries import accuracy, blends, inputs
@@ -105,9 +105,8 @@ def test_pair_blends(spark, data_dir, usable, pair_fits):
     for a, b in PAIRS:
         weight = monthly_weights(pair_fits, a, b, usable)
         (mean44, mean70), (p44, p70) = (blend(usable, pair_vector(a, b, w)).T for w in (0.5, weight))
-        expected.append(
-            usable[KEY].assign(model_a=a, model_b=b, mean_p44=mean44, mean_p70=mean70, weight_a=weight, p44=p44, p70=p70)
-        )
+        pair = usable[KEY].assign(model_a=a, model_b=b)
+        expected.append(pair.assign(mean_p44=mean44, mean_p70=mean70, weight_a=weight, p44=p44, p70=p70))
     assert_same_rows(blends.blend_pairs(spark, data_dir), pd.concat(expected))
 
 

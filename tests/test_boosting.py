@@ -5,9 +5,9 @@ from datetime import date
 import numpy as np
 import pytest
 
-from panelcast.models import binning
-from panelcast.models.blocks import MAX_PARTIALS, Blocks
-from panelcast.models.boosting import Booster, fit_boosters
+from panelcast.learners import binning
+from panelcast.learners.blocks import MAX_PARTIALS, Blocks
+from panelcast.learners.boosting import Booster, fit_boosters
 from tests.support import frame
 
 CUTOFF = date(2026, 2, 1)
@@ -68,7 +68,7 @@ def test_model_does_not_depend_on_partitioning(rows):
     booster = Booster("n70", "absolute", learning_rate=0.3, depth=3, n_rounds=3, feature_share=0.7)
     (few,), (many,) = fit(rows, booster, n_partitions=1), fit(rows, booster, n_partitions=MAX_PARTIALS + 1)
     assert many.model.splits == few.model.splits
-    assert all(map(np.array_equal, many.model.leaves, few.model.leaves))
+    assert all(map(np.array_equal, many.model.leaves.values(), few.model.leaves.values()))
 
 
 def test_a_mostly_zero_feature_keeps_bins_for_its_other_values():

@@ -98,10 +98,8 @@ def test_labels(spark):
 
 def test_weekdays_in_month(spark):
     months = [date(year, number, 1) for year in range(2000, 2029) for number in range(1, 13)]
-    expected = {
-        first: sum(1 for day, weekday in calendar.Calendar().itermonthdays2(first.year, first.month) if day and weekday < 5)
-        for first in months
-    }
+    weeks = {first: calendar.monthcalendar(first.year, first.month) for first in months}
+    expected = {first: sum(day > 0 for week in weeks[first] for day in week[:5]) for first in months}
     assert evaluate(spark, dates.weekdays_in_month("x"), months, "date") == expected
 
 

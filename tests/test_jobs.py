@@ -157,13 +157,24 @@ def test_command_line_from_a_csv_log_through_a_csv_grid_to_the_panel(spark, tmp_
     assert cli.main(["grid", "--log", log, "--grid", grid, "--quarantine", rejects]) == 0
     assert cli.main(["panel", "--grid", grid, "--panel", panel]) == 0
     assert_same_rows(spark.read.parquet(panel), run_sql(odd_dir, "build_monthly_panel"))
-    columns = ["row_seq", "reason", "drop_reason"]
+    columns = ["checkin_time", "reason", "drop_reason"]
     assert_same_rows(read_report(rejects)[columns], sql_frame(odd_dir, "quarantine_checkins")[columns])
     assert all(months.is_monotonic_increasing for _, months in pd.read_parquet(panel).groupby("employee_id").month)
     printed = capsys.readouterr().out
     assert "bad_timestamp" in printed and "n_unreconciled" in printed
 
 
+def test_command_line_from_a_folder_of_exports_to_the_grid(spark, tmp_path):
+    inbox, loaded, refused, grid = (tmp_path / name for name in ("inbox", "loaded", "refused.csv", "grid"))
+    inbox.mkdir()
+    for file in odd_tables.EXPORTS:
+        (inbox / f"{file['file_id']}_{file['file_name']}").write_bytes((file["csv_text"] or "").encode())
+    assert cli.main(["load-exports", f"--inbox={inbox}", f"--output={loaded}", f"--refused={refused}"]) == 0
+    assert cli.main(["grid", f"--log={loaded}", f"--grid={grid}", f"--quarantine={tmp_path}/rejects"]) == 0
+    assert sorted(read_report(refused).file_id) == [40, 50, 60]
+    assert dict(pd.read_parquet(grid).set_index("employee_id").total_amount) == {7: 44_000, 8: 70_000}
+
+
 def test_command_line_reports_bad_input_without_a_traceback(spark, tmp_path, capsys):
     assert cli.main(["history", "--panel", str(tmp_path / "absent")]) == cli.EXIT_BAD_INPUT
     assert "absent does not exist" in capsys.readouterr().err

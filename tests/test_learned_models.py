@@ -8,8 +8,9 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from panelcast.models import ablation, studies
-from panelcast.models.backtest import DEFAULT_MODELS, backtest
+from panelcast.models import ablation, lineup, studies
+from panelcast.models.backtest import backtest
+from panelcast.models.lineup import DEFAULT_MODELS
 from panelcast.models.outlook import blended_outlook
 from panelcast.models.supplied import score_with_network
 from panelcast.operators.evaluation import evaluate_final_blend
@@ -148,6 +149,11 @@ def test_ablation_builds_on_the_best_version_and_reports_its_real_error(spark, f
     assert depths[3] == depths[4] == depths[np.argmin(table.mae_cost[table.model == "m1"][:3])]
 
 
+def test_settings_survive_a_json_file():
+    tuned = {name: QUICK_MODELS[name] for name in ("m1", "m2", "m4")}
+    assert lineup.from_json(lineup.to_json(tuned)) == {**DEFAULT_MODELS, **tuned}
+
+
 def test_outlook_equals_what_the_backtest_later_finds(spark, sample_dir):
     totals, holidays = inputs.monthly_totals(spark, sample_dir), inputs.holidays(spark, sample_dir)
     known = totals.selectExpr("* EXCEPT (department)", "'all' AS department")

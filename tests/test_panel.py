@@ -94,8 +94,9 @@ def test_no_feature_sees_its_own_or_a_later_month(spark, sample_dir):
             for name in totals.columns
         )
     )
+    columns = [*PANEL_KEY, *schemas.MODEL_FEATURES]
     original, changed = (
-        features.feature_table(rows, holidays).filter("month <= '2026-04-01'").select(*PANEL_KEY, *schemas.MODEL_FEATURES)
+        features.feature_table(rows, holidays).filter("month <= '2026-04-01'").select(columns)
         for rows in (totals, tampered)
     )
     assert_same_rows(changed, original, rel=0, tolerance=0)

@@ -3,6 +3,7 @@
 import csv
 import io
 import random
+from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -20,7 +21,11 @@ FIELDS = list(EXPORT_HEADERS)
 def garbled_rows(n_rows: int, seed: int) -> list[dict]:
     draw = random.Random(seed)
     pieces = ["a", "ệ", " ", ",", '"', "\\", "\n", "\r\n", "\n\n", "x" * 30]
-    return [{name: "".join(draw.choices(pieces, k=draw.randint(0, 3))) or None for name in FIELDS} for _ in range(n_rows)]
+
+    def text() -> str | None:
+        return "".join(draw.choices(pieces, k=draw.randint(0, 3))) or None
+
+    return [{name: text() for name in FIELDS} for _ in range(n_rows)]
 
 
 def as_csv(rows: list[dict], order: list[str], line_end: str = "\r\n") -> str:
@@ -38,7 +43,9 @@ def test_csv_log_is_exact_across_splits_and_files(spark, tmp_path):
     (tmp_path / "b.csv").write_bytes(("\n\n" + as_csv(second, FIELDS[::-1], "\n").removesuffix("\n")).encode())
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         log = read_log(spark, str(tmp_path))
-    expected = [{"row_seq": n, "export_date": None, **row} for n, row in enumerate(first + second, start=1)]
+    heights = (1 + sum((text or "").count("\n") for text in row.values()) for row in first + second)
+    starts = accumulate(heights, initial=1)
+    expected = [{"row_seq": next(starts), "export_date": None, **row} for row in first + second]
     assert_same_rows(log, expected)
 
 

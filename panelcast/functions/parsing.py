@@ -15,12 +15,7 @@ _MINUTES_AND_SECONDS = r":[0-5]\d(?::[0-5]\d)?"
 _TIME_24_HOUR = rf"{_DATE} (?:[01]?\d|2[0-3]){_MINUTES_AND_SECONDS}"
 _TIME_12_HOUR = rf"{_DATE} (?:0?[1-9]|1[0-2]){_MINUTES_AND_SECONDS} [AP]M"
 _BRACKETED = r"\(([^)]+)\)"
-
-# The characters with the Unicode White_Space property.
-_WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
-    "\u2028\u2029\u202f\u205f\u3000"
-)
+_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
 
 
 def whole_number(text: str) -> str:
@@ -78,7 +73,7 @@ def bracketed_label(text: str, meanings: Mapping[str, str]) -> str:
 
     # Nearly every text ends with its label written exactly, and then needs no pattern matching.
     from_first_bracket = f"substr({text}, instr({text}, '('))"
-    stripped = f"btrim(regexp_extract({text}, {literal(_BRACKETED)}, 1), {literal(_WHITE_SPACE)})"
+    stripped = f"regexp_replace(regexp_extract({text}, {literal(_BRACKETED)}, 1), {literal(_OUTER_WHITE_SPACE)}, '')"
     return f"coalesce({look_up(from_first_bracket, '({})')}, {look_up(stripped, '{}')})"
 
 

@@ -132,7 +132,7 @@ def fit_boosters(
 
 def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     """Record the errors of the present trees, and tell whether the model needs no more."""
-    train_error, n_train, later_error, n_later = errors.tolist()
+    (train_error, n_train), (later_error, n_later) = errors.tolist()
     n_trees = len(fit.model.splits)
     if patience is not None and not n_later:
         return True
@@ -180,72 +180,78 @@ def _score(block: Block, models: Mapping[int, Ensemble]) -> Block:
         "months": block["months"],
         "targets": dict(zip(TARGETS, targets.T.copy(), strict=True)),
         "bins": bins,
-        "scores": {
-            number: model.advance(bins[model.cutoff], model.base_score)[0] for number, model in models.items()
-        },
+        "scores": {number: model.advance(bins[model.cutoff], model.base_score)[0] for number, model in models.items()},
     }
 
 
 def _summarize(block: Block, recent: Mapping[int, Ensemble], validate: bool) -> Sums:
-    """Per model, its summed errors, and its gradients and weights by feature, cell and bin."""
+    """Per model, the summed errors and row counts before and from its cutoff, and its training histogram."""
     sums = {}
     for number, model in recent.items():
         n_train = rows_before(block, model.cutoff)
-        used = slice(None if validate else n_train)
+        used, train = slice(None if validate else n_train), slice(n_train)
         bins = block["bins"][model.cutoff][:, used]
         scores, cells = model.advance(bins, block["scores"][number][used])
         forecasts = model.counts(scores)
         residuals = _exact(block["targets"][model.booster.target][used] - forecasts)
-        errors = np.abs(residuals)
-        sums[number, "errors"] = np.array(
-            [errors[:n_train].sum(), n_train, errors[n_train:].sum(), len(errors) - n_train]
+        sums[number, "errors"] = np.array([(part.sum(), len(part)) for part in np.split(np.abs(residuals), [n_train])])
+        sums[number, "histogram"], sums[number, "log_error"] = _histogram(
+            model, bins[:, train], cells[train], forecasts[train], residuals[train]
         )
-
-        n_cells = 2 ** min(len(model.splits), model.booster.depth - 1)
-        cells, gradients, weights = cells[:n_train].astype(np.intp), residuals[:n_train], None
-        log_errors = np.zeros(n_cells)
-        if model.booster.loss == "absolute":
-            gradients = _exact(np.clip(gradients / _SMOOTHING, -1, 1))
-            log_errors = np.bincount(cells, _exact(np.log(errors[:n_train] + _SMOOTHING)), n_cells)
-        elif model.booster.loss == "poisson":
-            weights = _exact(forecasts[:n_train])
-        offsets, size = cells * N_BINS, n_cells * N_BINS
-        slots = (offsets + bins[feature, :n_train] for feature in _offered_features(model))
-        counted = [(np.bincount(slot, gradients, size), np.bincount(slot, weights, size)) for slot in slots]
-        sums[number, "histogram"] = np.array(counted, dtype=float).reshape(-1, 2, n_cells, N_BINS)
-        sums[number, "log_error"] = log_errors
     return sums
 
 
+def _histogram(
+    model: Ensemble, bins: np.ndarray, cells: np.ndarray, forecasts: np.ndarray, residuals: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
+    """The summed gradients and weights by offered feature, cell and bin, and each cell's summed log error.
+
+    The gradient of the absolute error says only which way to go. How far is told by the geometric mean of a
+    cell's errors, which outliers hardly move. The other losses need no such scale, so their log errors are 0.
+    """
+    n_cells = 2 ** min(len(model.splits), model.booster.depth - 1)
+    gradients, weights, log_errors = residuals, None, np.zeros(n_cells)
+    if model.booster.loss == "absolute":
+        gradients = _exact(np.clip(residuals / _SMOOTHING, -1, 1))
+        log_errors = np.bincount(cells, _exact(np.log(np.abs(residuals) + _SMOOTHING)), n_cells)
+    elif model.booster.loss == "poisson":
+        weights = _exact(forecasts)
+    offsets, size = cells.astype(np.intp) * N_BINS, n_cells * N_BINS
+    slots = (offsets + bins[feature] for feature in _offered_features(model))
+    counted = [(np.bincount(slot, gradients, size), np.bincount(slot, weights, size)) for slot in slots]
+    return np.array(counted, dtype=float).reshape(-1, 2, n_cells, N_BINS), log_errors
+
+
 def _grow(model: Ensemble, histogram: np.ndarray, log_errors: np.ndarray) -> None:
-    """Add the tree that the summed histogram calls for."""
+    """Add the tree whose new question gains the most over all cells."""
     booster = model.booster
     left = histogram.cumsum(axis=-1).swapaxes(0, 1)
     whole = left[..., -1:]
     right = whole - left
 
-    def worth(side: np.ndarray) -> np.ndarray:
-        return side[0] ** 2 / (side[1] + booster.l2)
+    def worth(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
+        return gradient**2 / (weight + booster.l2)
 
     allowed = np.minimum(left[1], right[1]) >= booster.min_leaf
-    gains = ((worth(left) + worth(right) - worth(whole)) * allowed).sum(axis=1)
+    gains = ((worth(*left) + worth(*right) - worth(*whole)) * allowed).sum(axis=1)
     choice, threshold = np.unravel_index(np.argmax(gains), gains.shape)
-
     gradient, weight = np.stack([left[:, choice, :, threshold], right[:, choice, :, threshold]], axis=-1)
-    typical_error = log_errors / np.maximum(weight.sum(axis=1), 1)
-    totals = np.stack([gradient, weight, weight * typical_error[:, None]]).reshape(3, -1)
+    model.leaves[len(model.splits)] = booster.learning_rate * _leaf_steps(booster, gradient, weight, log_errors)
+    model.splits.append((int(_offered_features(model)[choice]), int(threshold)))
+
+
+def _leaf_steps(booster: Booster, gradient: np.ndarray, weight: np.ndarray, log_errors: np.ndarray) -> np.ndarray:
+    """The Newton step of each leaf, from the sums by cell and by answer to the new question."""
+    mean_log_error = log_errors / np.maximum(weight.sum(axis=1), 1)
+    totals = np.stack([gradient, weight, weight * mean_log_error[:, None]]).reshape(3, -1)
     # A node does not ask a question that would leave it too small a child: both sides share their totals.
-    for level in range(min(len(model.splits) + 1, booster.depth)):
+    for level in range(int(np.log2(weight.size))):
         sides = totals.reshape(3, 2**level, 2, -1)
         too_small = sides[1].sum(axis=-1).min(axis=-1) < booster.min_leaf
         sides[:, too_small] = sides[:, too_small].sum(axis=2, keepdims=True)
     gradient, weight, log_error = totals
-    # Signs say only which way to go; the geometric mean of the errors says how far, whatever the outliers.
     steps = gradient / (weight + booster.l2) * np.exp(log_error / np.maximum(weight, 1))
-    if booster.loss == "poisson":
-        steps = np.minimum(steps, _MAX_LOG_STEP)
-    model.leaves[len(model.splits)] = booster.learning_rate * steps
-    model.splits.append((int(_offered_features(model)[choice]), int(threshold)))
+    return np.minimum(steps, _MAX_LOG_STEP) if booster.loss == "poisson" else steps
 
 
 def _offered_features(model: Ensemble) -> np.ndarray:

@@ -78,16 +78,13 @@ def audit(raw: DataFrame) -> DataFrame:
     judged = project(_parse(raw), "parsed", failed=_FAILED_RULE)
     meal = (f"if(failed IS NULL, parsed.{name}, NULL) AS {name}" for name in SWIPE_KEY)
     groups = aggregate(judged, "failed", *meal, n="count(*)")
-    outcomes = {
-        "raw": "n",
-        "kept": "if(failed IS NULL, 1, 0)",
-        "removed": "if(failed IS NULL, n - 1, n)",
-        **{reason: f"if(failed = '{reason}', n, 0)" for reason in _RULES},
-        DUPLICATE: "if(failed IS NULL, n - 1, 0)",
-    }
-    totals = aggregate(groups, **{name: f"coalesce(sum({rows}), 0)" for name, rows in outcomes.items()})
-    rows = ({"outcome": literal(name), "n_rows": name, "share": ratio_or_zero(name, "raw")} for name in outcomes)
-    return totals.selectExpr(unfold(rows))
+    return _tally(project(groups, "n", drop_reason=f"coalesce(failed, '{DUPLICATE}')", n_kept="int(failed IS NULL)"))
+
+
+def audit_outputs(meals: DataFrame, rejected: DataFrame) -> DataFrame:
+    """As `audit`, from the stored results of cleaning, so that nothing is parsed again."""
+    kept = project(meals, n="1", drop_reason="string(NULL)", n_kept="1")
+    return _tally(kept.unionByName(project(rejected, "drop_reason", n="1", n_kept="0")))
 
 
 def price_check(swipes: DataFrame, n_examples: int = 5) -> DataFrame:
@@ -112,6 +109,15 @@ def price_check(swipes: DataFrame, n_examples: int = 5) -> DataFrame:
     return totals.withColumn("example_rows", example_rows)
 
 
+def _tally(groups: DataFrame) -> DataFrame:
+    """The audit of groups of `n` rows, of which `n_kept` stay and the rest go for `drop_reason`."""
+    outcomes = {"raw": "n", "kept": "n_kept", "removed": "n - n_kept"}
+    outcomes |= {reason: f"if(drop_reason = '{reason}', n - n_kept, 0)" for reason in (*_RULES, DUPLICATE)}
+    totals = aggregate(groups, **{name: f"coalesce(sum({rows}), 0)" for name, rows in outcomes.items()})
+    rows = ({"outcome": literal(name), "n_rows": name, "share": ratio_or_zero(name, "raw")} for name in outcomes)
+    return totals.selectExpr(unfold(rows))
+
+
 def _parse(raw: DataFrame) -> DataFrame:
     # A generator is evaluated once per row; plain columns would be parsed again by each filter on them.
     return project(raw, "*", parsed=f"explode(array({struct(**_PARSERS)}))")

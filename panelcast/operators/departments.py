@@ -18,7 +18,7 @@ def earlier_rates(history: DataFrame, amounts: Mapping[str, str], exposure: str
     company's rates and `used_fallback`; if the company has none either they are 0. `has_history` is false in
     the first month. The running sums see one row per department and month, never the rows themselves.
     """
-    summed = {**amounts, "exposure": exposure}
+    summed = {"exposure": exposure, **amounts}
     sums = {name: f"sum({value})" for name, value in summed.items()}
     monthly = aggregate(history, "department", "month", **sums, group_rows="sum(1)")
     departments = project(

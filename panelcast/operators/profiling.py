@@ -16,7 +16,7 @@ SHORT_TENURE_DAYS = 90
 
 _SHIFT = f"coalesce(shift, {literal(UNKNOWN_SHIFT)}) AS shift"
 _WEEKDAYS = range(7)
-_SUNDAY = 6
+_SUNDAY_MEALS = f"count_if(weekday({day_of('checkin_time')}) = 6)"
 
 
 def overview(activity: DataFrame) -> DataFrame:
@@ -94,7 +94,7 @@ def weekday_rates(days: DataFrame) -> DataFrame:
 
 def sunday_meals(meals: DataFrame) -> DataFrame:
     """The number of meals eaten on Sundays, in one row."""
-    return aggregate(meals, n_sunday_meals=f"count_if(weekday({day_of('checkin_time')}) = {_SUNDAY})")
+    return aggregate(meals, n_sunday_meals=_SUNDAY_MEALS)
 
 
 def price_mismatches(meals: DataFrame) -> DataFrame:
@@ -134,13 +134,14 @@ def department_meal_mix(meals: DataFrame) -> DataFrame:
 
 
 def department_profile(meals: DataFrame) -> DataFrame:
-    """Each department's diners, meals and share of Western meals."""
+    """Diners, meals, Western share and Sunday meals of each department, and of the meals without one."""
     return aggregate(
-        meals.filter("department IS NOT NULL"),
+        meals,
         "department",
         n_employees="count(DISTINCT employee_id)",
         n_meals="count(*)",
         au_share=f"{TYPE_COUNTS['n_au']} / count(*)",
+        n_sunday_meals=_SUNDAY_MEALS,
     )
 
 

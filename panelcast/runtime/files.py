@@ -51,13 +51,14 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
-def create_session_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must not exist yet, and have it removed when the application ends."""
+def create_session_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, to be removed when the application ends. Returns its full path."""
     system, location = _resolve(spark, path)
     if system.exists(location):
         raise FileExistsError(path)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return system.makeQualified(location).toString()
 
 
 def _resolve(spark: SparkSession, path: str):

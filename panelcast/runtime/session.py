@@ -4,14 +4,19 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+STREAMING_DEFAULTS = {
+    # Lets a small cached batch be merged into few partitions, like any other result.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    # Listing a folder of many small exports otherwise takes a task per file.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+}
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    # Listing a folder of many small exports otherwise takes a task per file.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
     # Recording a Python call site for every expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    **STREAMING_DEFAULTS,
 }
 
 

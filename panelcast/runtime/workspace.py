@@ -26,9 +26,7 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    path = f"{shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}"
-    files.create_session_folder(spark, path)
-    return path
+    return files.create_session_folder(spark, f"{shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:

@@ -41,7 +41,7 @@ def merge_load(raw: DataFrame, load: int, folder: str, n_buckets: int = sinks.EM
             return
         touched = log.add(meals, months, load).select("employee_id").distinct()
     revised = monthly.eaten_months(cleaning.first_swipes(log.read(spark, months).drop("month")))
-    sinks.replace_partitions(revised, f"{folder}/eaten_months", "month")
+    sinks.replace_partitions(revised.hint("rebalance", "month"), f"{folder}/eaten_months", "month")
     eaten = spark.read.schema(revised.schema).parquet(f"{folder}/eaten_months")
     activity = monthly.activity_from_eaten_months(eaten.join(touched, "employee_id", "left_semi"))
     stored_panel(folder, n_buckets).upsert(monthly.monthly_panel(activity))

@@ -67,7 +67,7 @@ class KeyedTable:
         with cached(project(changes, *self.schema, part=f"string({self.partition_by})")) as rows:
             parts = distinct_values(rows, "part")
             if not _partition_folders(spark, self.path, "part", parts):
-                replace_partitions(rows, self.path, "part")
+                self._replace(rows)
                 return
             kept = self._read(spark, parts).join(rows, list(self.key), "left_anti")
             kept.unionByName(rows).write.mode("overwrite").parquet(f"{self.path}/_staging/rows")
@@ -77,10 +77,14 @@ class KeyedTable:
     def _read(self, spark: SparkSession, parts: Collection[str] | None) -> DataFrame:
         return _read_partitions(spark, self.path, {**self.schema, "part": "string"}, "part", parts)
 
+    def _replace(self, rows: DataFrame) -> None:
+        # Rebalancing keeps files from fragmenting over many rewrites, and splits a large partition over many tasks.
+        replace_partitions(rows.hint("rebalance", "part"), self.path, "part")
+
     def _publish_staged(self, spark: SparkSession) -> None:
         if files.read_text(spark, f"{self.path}/_staging/state") == "staged":
             staged = spark.read.schema(ddl({**self.schema, "part": "string"})).parquet(f"{self.path}/_staging/rows")
-            replace_partitions(staged, self.path, "part")
+            self._replace(staged)
             files.write_text(spark, f"{self.path}/_staging/state", "published")
 
 
@@ -90,9 +94,8 @@ def employee_bucket(n_buckets: int) -> str:
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
-    """Replace the partitions that `rows` has rows for. Large ones are written by several tasks."""
-    writer = rows.hint("rebalance", columns[0]).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.partitionBy(*columns).parquet(path)
+    """Replace the partitions that `rows` has rows for, and leave the others alone."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
 @contextmanager

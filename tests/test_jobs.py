@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from panelcast import cli
-from panelcast.plans import assessment, backtests, preparation, release
+from panelcast.plans import assessment, backtests, exploration, preparation, release
 from panelcast.plans.full_run import RunFolder, Stage, run_all, run_stages
 from panelcast.queries import accuracy, inputs
 from panelcast.settings import EXPORT_HEADERS, TEST_MONTHS
@@ -17,7 +17,7 @@ from panelcast.sources import schemas
 from panelcast.sources.tables import InputError
 from tests import odd_tables
 from tests.brute_force import COUNTS, KEY, PRICES
-from tests.support import QUICK_MODELS, assert_same_rows, in_order, run_sql, sql_frame, swipe, write_file
+from tests.support import QUICK_MODELS, assert_same_rows, frame, in_order, run_sql, sql_frame, swipe, write_file
 
 
 def read_report(path: str) -> pd.DataFrame:
@@ -186,6 +186,12 @@ def test_every_required_job_parameter_has_an_option():
         assert {p.name for p in parameters if p.default is p.empty} <= {"spark", *cli.OPTIONS}
 
 
+def test_department_check_orders_by_western_share_and_counts_all_sundays(spark, data_dir):
+    result = exploration.run_department_check(spark, inputs.path(data_dir, "meal_checkins"))
+    assert frame(result.table).au_share.is_monotonic_increasing
+    assert_same_rows(result.reports["sundays"], run_sql(data_dir, "sunday_checkins"))
+
+
 def test_no_quarantine_is_written_for_a_clean_log(spark, tmp_path):
     log = write_file(tmp_path / "log.parquet", in_order([swipe()]), schemas.RAW_LOG)
     preparation.run_daily_grid(spark, log, str(tmp_path / "grid"), str(tmp_path / "rejects"))

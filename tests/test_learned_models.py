@@ -80,7 +80,7 @@ def test_networks_learn_an_interaction_that_no_linear_model_can(spark, model):
     rows = spark.range(4_000).selectExpr(
         "id AS employee_id",
         "if(id < 3000, DATE '2026-01-01', DATE '2026-02-01') AS month",
-        *(f"{varying.get(name, '0')} AS {name}" for name in FEATURES),
+        *(f"{varying.get(name, 'double(NULL)')} AS {name}" for name in FEATURES),
         "25 + (n44_lag_1 - 5) * (n70_lag_2 - 5) AS n44",
         "0L AS n70",
     )

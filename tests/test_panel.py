@@ -30,6 +30,12 @@ def test_each_row_is_charged_to_the_first_rule_it_fails(spark):
     }
 
 
+def test_audit_is_the_same_from_the_log_and_from_the_outputs(spark):
+    raw = make_log(spark, odd_tables.SWIPES)
+    meals = cleaning.clean_log(raw)
+    assert_same_rows(cleaning.audit_outputs(meals, cleaning.rejected_rows(raw, meals)), cleaning.audit(raw))
+
+
 def test_a_rejected_row_does_not_make_a_later_one_a_duplicate(spark):
     meals = cleaning.clean_log(make_log(spark, [swipe(amount="NaN"), swipe(department=None), swipe()]))
     assert records(meals.select("row_seq", "department")) == [{"row_seq": 2, "department": None}]

@@ -71,8 +71,12 @@ def fold_moments(
     """The moments of `columns` over the training rows of each fold that has any."""
     if not test_months:
         return {}
-    training = rows.filter(f"month < {literal(max(test_months))}")
-    return training_moments(monthly_moments(training, columns, covariances), test_months)
+    # All months between two test months serve the same folds, so they are summarised together.
+    months = sorted(set(test_months), reverse=True)
+    period = " ".join(f"WHEN month >= {literal(month)} THEN {literal(month)}" for month in months)
+    training = rows.filter(f"month < {literal(months[0])}")
+    periods = project(training, *columns, month=f"CASE {period} ELSE {literal(date.min)} END")
+    return training_moments(monthly_moments(periods, columns, covariances), test_months)
 
 
 def channel_moments(moments: Moments) -> Moments:

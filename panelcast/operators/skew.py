@@ -32,7 +32,7 @@ def join_group_stats(
     )
     size = aggregate(stats, n_bytes=f"coalesce(sum({row_bytes}), 0)", n_rows="sum(group_rows)").first()
     if size.n_bytes <= max_broadcast_bytes:
-        return rows.join(F.broadcast(stats.drop("group_rows")), list(keys))
+        return _join(rows, F.broadcast(stats.drop("group_rows")), keys)
 
     # Large groups are looked up by hash, which bounds the broadcast's bytes as well as its rows.
     rows_per_salt = size.n_rows // _SHARES + 1
@@ -46,4 +46,11 @@ def join_group_stats(
 
     spread = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(n_salts, 1))")
     repeated = salted(stats.drop("group_rows"), "explode(sequence(0L, coalesce(n_salts, 1) - 1))")
-    return spread.join(repeated, [*keys, "salt"]).drop("salt")
+    return _join(spread, repeated, [*keys, "salt"]).drop("salt")
+
+
+def _join(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join on `keys`, with null as a key like any other."""
+    renamed = {key: f"stats_{key}" for key in keys}
+    same_group = F.expr(" AND ".join(f"{key} <=> {other}" for key, other in renamed.items()))
+    return rows.join(stats.withColumnsRenamed(renamed), same_group).drop(*renamed.values())

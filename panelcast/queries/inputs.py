@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import alignment, cleaning, features, monthly
+from panelcast.runtime.concurrency import on_all_cores
 from panelcast.runtime.workspace import materialize
 from panelcast.sources import schemas
-from panelcast.sources.log import on_all_cores
 
 TABLES = {
     "meal_checkins": schemas.RAW_LOG,
@@ -30,7 +30,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw swipe log."""
-    return on_all_cores(table(spark, data_dir, "meal_checkins"))
+    return on_all_cores(table(spark, data_dir, "meal_checkins"), "row_seq")
 
 
 def holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""Independent Spark actions submitted side by side, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy when single inputs or actions are small."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
@@ -17,3 +17,12 @@ def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         pending = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in pending]
+
+
+def on_all_cores(stored: DataFrame, unique_key: str) -> DataFrame:
+    """Spread a stored table that has too few splits for half the cores. A larger one is left as it is.
+
+    This pays off before parsing text, which costs several times as much as moving it.
+    """
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores, unique_key) if stored.select().rdd.getNumPartitions() * 2 < cores else stored

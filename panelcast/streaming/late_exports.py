@@ -13,9 +13,8 @@ from panelcast.functions.expressions import distinct_values, literal, project
 from panelcast.operators import cleaning, monthly
 from panelcast.plans.result import JobResult
 from panelcast.runtime import files
-from panelcast.settings import PANEL_KEY
+from panelcast.runtime.concurrency import on_all_cores
 from panelcast.sources import schemas
-from panelcast.sources.log import on_all_cores
 from panelcast.sources.tables import read_table
 from panelcast.streaming import sinks
 from panelcast.streaming.sinks import KeyedTable
@@ -27,7 +26,7 @@ _IS_LATER_REPEAT = f"{IS_SAME_MEAL} AND new.row_seq >= stored.row_seq"
 
 def stored_panel(folder: str, n_buckets: int = sinks.EMPLOYEE_BUCKETS) -> KeyedTable:
     """The panel in `folder`."""
-    return KeyedTable(f"{folder}/panel", schemas.PANEL, PANEL_KEY, sinks.employee_bucket(n_buckets))
+    return KeyedTable(f"{folder}/panel", schemas.PANEL, ("employee_id",), sinks.employee_bucket(n_buckets))
 
 
 def merge_load(raw: DataFrame, load: int, folder: str, n_buckets: int = sinks.EMPLOYEE_BUCKETS) -> None:
@@ -44,7 +43,7 @@ def merge_load(raw: DataFrame, load: int, folder: str, n_buckets: int = sinks.EM
     sinks.replace_partitions(revised.hint("rebalance", "month"), f"{folder}/eaten_months", "month")
     eaten = spark.read.schema(revised.schema).parquet(f"{folder}/eaten_months")
     activity = monthly.activity_from_eaten_months(eaten.join(touched, "employee_id", "left_semi"))
-    stored_panel(folder, n_buckets).upsert(monthly.monthly_panel(activity))
+    stored_panel(folder, n_buckets).upsert(monthly.monthly_panel(activity), stale=touched)
 
 
 def run_export_merge(
@@ -63,6 +62,6 @@ def run_export_merge(
             load = raw.filter(f"export_date < add_months({literal(month)}, 1)")
             if month >= first_merged_month:
                 load = load.filter(f"export_date >= {literal(month)}")
-            merge_load(on_all_cores(load), month_index_of(month), folder, n_buckets)
+            merge_load(on_all_cores(load, "row_seq"), month_index_of(month), folder, n_buckets)
             files.write_text(spark, receipt, str(n_rows))
     return JobResult(stored_panel(folder, n_buckets).read(spark))

@@ -16,6 +16,8 @@ from panelcast.sources.tables import literal_table
 
 EMPLOYEE_BUCKETS = 8
 
+_STAGED, _PUBLISHED = "staged", "published"
+
 
 @dataclass(frozen=True)
 class AppendLog:
@@ -45,7 +47,7 @@ class AppendLog:
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table with one row per `key`, partitioned by a column that the expression `partition_by` derives."""
+    """A table whose rows are replaced by `key`. It is partitioned by `partition_by`, an expression of the key."""
 
     path: str
     schema: Schema
@@ -56,24 +58,35 @@ class KeyedTable:
         """All rows."""
         return self._read(spark, None).selectExpr(*self.schema)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Insert the `changes`, replacing the rows that have their keys.
+    def upsert(self, changes: DataFrame, stale: DataFrame | None = None) -> None:
+        """Insert the `changes` in place of the rows that have their keys.
 
-        Replacing a partition is not atomic. The merged partitions are therefore staged in full first, and a
-        replacement that was cut short is finished before the table is read again here.
+        `stale` may list those keys together with others, whose rows are then removed. Replacing a partition is
+        not atomic, so the merged partitions are staged in full first, and a replacement that was cut short is
+        finished before the next one starts.
         """
-        spark = changes.sparkSession
+        spark, part = changes.sparkSession, f"string({self.partition_by})"
         self._publish_staged(spark)
-        with cached(project(changes, *self.schema, part=f"string({self.partition_by})")) as rows:
-            parts = distinct_values(rows, "part")
-            if not _partition_folders(spark, self.path, "part", parts):
+        with cached(project(changes, *self.schema, part=part)) as rows:
+            replaced = rows if stale is None else stale
+            parts = _stored_values(spark, self.path, "part", distinct_values(replaced, part))
+            if not parts:
                 self._replace(rows)
                 return
-            kept = self._read(spark, parts).join(rows, list(self.key), "left_anti")
-            kept.unionByName(rows).write.mode("overwrite").parquet(f"{self.path}/_staging/rows")
-        files.write_text(spark, f"{self.path}/_staging/state", "staged")
+            kept = self._read(spark, parts).join(replaced, list(self.key), "left_anti")
+            kept.unionByName(rows).write.mode("overwrite").parquet(f"{self._staging}/rows")
+        filled = parts if stale is None else distinct_values(self._staged(spark), "part")
+        emptied = [value for value in parts if value not in filled]
+        files.write_text(spark, f"{self._staging}/state", " ".join([*emptied, _STAGED]))
         self._publish_staged(spark)
 
+    @property
+    def _staging(self) -> str:
+        return f"{self.path}/_staging"
+
+    def _staged(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(ddl({**self.schema, "part": "string"})).parquet(f"{self._staging}/rows")
+
     def _read(self, spark: SparkSession, parts: Collection[str] | None) -> DataFrame:
         return _read_partitions(spark, self.path, {**self.schema, "part": "string"}, "part", parts)
 
@@ -82,10 +95,12 @@ class KeyedTable:
         replace_partitions(rows.hint("rebalance", "part"), self.path, "part")
 
     def _publish_staged(self, spark: SparkSession) -> None:
-        if files.read_text(spark, f"{self.path}/_staging/state") == "staged":
-            staged = spark.read.schema(ddl({**self.schema, "part": "string"})).parquet(f"{self.path}/_staging/rows")
-            self._replace(staged)
-            files.write_text(spark, f"{self.path}/_staging/state", "published")
+        *emptied, state = (files.read_text(spark, f"{self._staging}/state") or _PUBLISHED).split()
+        if state == _STAGED:
+            self._replace(self._staged(spark))
+            for value in emptied:
+                literal_table(spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/part={value}")
+            files.write_text(spark, f"{self._staging}/state", _PUBLISHED)
 
 
 def employee_bucket(n_buckets: int) -> str:
@@ -116,16 +131,17 @@ def start(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def _partition_folders(spark: SparkSession, path: str, column: str, values: Collection | None) -> list[str]:
-    present = [name for name in files.list_names(spark, path) if name.startswith(f"{column}=")]
-    wanted = present if values is None else {f"{column}={value}" for value in values}
-    return [f"{path}/{name}" for name in present if name in wanted]
+def _stored_values(spark: SparkSession, path: str, column: str, values: Collection | None) -> list[str]:
+    """The values of the partition column that have a folder: those among `values`, or all."""
+    names = files.list_names(spark, path)
+    stored = [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    return stored if values is None else sorted(set(stored) & set(map(str, values)))
 
 
 def _read_partitions(
     spark: SparkSession, path: str, schema: Schema, column: str, values: Collection | None
 ) -> DataFrame:
-    folders = _partition_folders(spark, path, column, values)
+    folders = [f"{path}/{column}={value}" for value in _stored_values(spark, path, column, values)]
     if not folders:
         return literal_table(spark, [], schema)
     return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*folders)

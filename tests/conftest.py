@@ -26,13 +26,13 @@ def larger_dir() -> str:
 
 
 @pytest.fixture(scope="session")
-def odd_dir(tmp_path_factory) -> str:
+def odd_dir(spark, tmp_path_factory) -> str:
     """A few hand-made rows that cover the awkward cases."""
     return make_data_dir(tmp_path_factory.mktemp("odd"), **odd_tables.TABLES)
 
 
 @pytest.fixture(scope="session")
-def empty_dir(tmp_path_factory) -> str:
+def empty_dir(spark, tmp_path_factory) -> str:
     """All tables without rows."""
     return make_data_dir(tmp_path_factory.mktemp("empty"))
 

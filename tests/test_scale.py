@@ -58,7 +58,7 @@ def test_copies_of_a_swipe_are_merged_before_the_shuffle(spark, capsys):
 
 
 def test_statistics_too_large_to_broadcast_are_joined_with_the_hot_group_spread_out(spark):
-    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, 'hot', string(id % 20001)) AS department")
+    rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, NULL, string(id % 20001)) AS department")
     stats = rows.groupBy("department").count().selectExpr("department", "count AS group_rows", "count AS size")
     with (
         setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
@@ -66,6 +66,7 @@ def test_statistics_too_large_to_broadcast_are_joined_with_the_hot_group_spread_
     ):
         salted = join_group_stats(rows, stats, ["department"], "id", max_broadcast_bytes=0)
         task_sizes = salted.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+        assert sum(size for _, size in task_sizes) == 60_000
         assert max(size for _, size in task_sizes) < 0.2 * 60_000
         assert_same_rows(salted, join_group_stats(rows, stats, ["department"], "id"))
 

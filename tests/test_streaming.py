@@ -12,7 +12,7 @@ from panelcast.sources import schemas
 from panelcast.streaming import forecasts, late_exports, sinks, swipes
 from panelcast.streaming.sinks import KeyedTable
 from tests import odd_tables
-from tests.support import assert_same_rows, make_table, run_sql, write_file
+from tests.support import assert_same_rows, make_log, make_table, run_sql, swipe, write_file
 
 
 class Stop(Exception):
@@ -108,6 +108,13 @@ def test_merge_resumes_after_a_stop_and_ignores_a_load_that_comes_again(spark, t
     assert_same_rows(late_exports.stored_panel(folder).read(spark), run_sql(odd_dir, "build_monthly_panel"))
 
 
+def test_merge_removes_an_employee_whose_only_department_is_superseded(spark, tmp_path):
+    late_exports.merge_load(make_log(spark, [swipe(row_seq=2)]), 1, str(tmp_path))
+    assert late_exports.stored_panel(str(tmp_path)).read(spark).count() == 1
+    late_exports.merge_load(make_log(spark, [swipe(row_seq=1, department=None)]), 2, str(tmp_path))
+    assert late_exports.stored_panel(str(tmp_path)).read(spark).isEmpty()
+
+
 def test_upsert_repairs_a_replacement_that_was_cut_short(spark, tmp_path, monkeypatch):
     schema = {"key": "bigint", "value": "string"}
     table, replace = KeyedTable(str(tmp_path), schema, ["key"], "key % 2"), sinks.replace_partitions

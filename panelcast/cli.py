@@ -33,6 +33,12 @@ def month(text: str) -> date:
     return date.fromisoformat(f"{text}-01")
 
 
+def setting(text: str) -> tuple[str, str]:
+    """The two sides of `NAME=VALUE`."""
+    name, value = text.split("=", 1)
+    return name, value
+
+
 def secret(path: str) -> str:
     """The text of a local file. Secrets are not taken as arguments, which other users can see."""
     return Path(path).read_text(encoding="utf-8").strip()
@@ -68,6 +74,8 @@ JOBS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "query": run_query,
 }
 
+_MONTH = {"type": month, "metavar": "YYYY-MM"}
+
 # The job parameters that can be set here, each with its flag and how it is parsed.
 OPTIONS = {
     "log_path": ("--log", {"help": "the raw log: a CSV file, a folder of them, or a Parquet table"}),
@@ -90,10 +98,11 @@ OPTIONS = {
     "neural_inbox": ("--neural-inbox", {"help": "the folder in which neural forecasts arrive"}),
     "data_dir": ("--data", {"help": "the folder of standard tables"}),
     "name": ("--name", {"choices": sorted(all_queries()), "metavar": "QUERY", "help": "one of: %(choices)s"}),
-    "test_months": ("--test-months", {"type": month, "nargs": "+", "help": "default: the last three complete"}),
-    "validation_months": ("--validation-months", {"type": month, "nargs": "+", "help": "default: the two before"}),
-    "start": ("--baseline-start", {"type": month, "help": "the baselines' first training month"}),
-    "first_merged_month": ("--merge-from", {"type": month, "help": "the first export month that is its own load"}),
+    "test_months": ("--test-months", {**_MONTH, "nargs": "+", "help": "default: the last three complete"}),
+    "validation_months": ("--validation-months", {**_MONTH, "nargs": "+", "help": "default: the two before those"}),
+    "start": ("--baseline-start", {**_MONTH, "help": "the baselines' first training month"}),
+    "last_month": ("--last-month", {**_MONTH, "help": "the last month to learn from (default: the last complete)"}),
+    "first_merged_month": ("--merge-from", {**_MONTH, "help": "the first export month that is its own load"}),
     "models": ("--models", {"help": "a JSON file of model settings, such as the one that tune writes"}),
     "salt": ("--salt-file", {"type": secret, "help": "a local file that holds the secret salt"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "default: all that have arrived"}),
@@ -106,6 +115,7 @@ def build_parser() -> argparse.ArgumentParser:
     """A parser with one sub-command per job."""
     parser = argparse.ArgumentParser(prog="panelcast", description="Meal demand and spend forecasts on Spark.")
     parser.add_argument("--master", help="the Spark master (default: that of spark-submit, or local)")
+    parser.add_argument("--conf", type=setting, action="append", default=[], help="a Spark setting, as NAME=VALUE")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for command, job in JOBS.items():
         summary = inspect.getdoc(job).splitlines()[0]
@@ -123,7 +133,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("panelcast").setLevel(logging.INFO)
-    job, spark = JOBS[options.pop("job")], start_session(options.pop("master"))
+    job, spark = JOBS[options.pop("job")], start_session(options.pop("master"), dict(options.pop("conf")))
     try:
         if "models" in options:
             options["models"] = backtests.read_models(spark, options["models"])

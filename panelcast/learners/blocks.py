@@ -67,7 +67,8 @@ class Blocks:
         while n_partials > MAX_PARTIALS:
             n_partials = ceil(n_partials / MAX_PARTIALS)
             partials = partials.repartition(n_partials).mapInArrow(merge, _PAYLOAD)
-        return _add_up(_unpack(*row) for row in partials.collect())
+        # Unlike `collect`, this raises if the transfer breaks off, so a sum is never silently incomplete.
+        return _add_up(_decode(partials.toArrow().to_batches()))
 
     def release(self) -> None:
         """Drop the cache."""
@@ -137,12 +138,10 @@ def _encode(item: Block | Sums) -> pa.RecordBatch:
     return pa.record_batch({"payload": [pa.compress(pickled, _CODEC, asbytes=True)], "size": [len(pickled)]})
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Iterator[Any]:
-    return (_unpack(**row) for batch in batches for row in batch.to_pylist())
-
-
-def _unpack(payload: bytes, size: int) -> Any:
-    return pickle.loads(pa.decompress(payload, size, _CODEC))
+def _decode(batches: Iterable[pa.RecordBatch]) -> Iterator[Any]:
+    for batch in batches:
+        for payload, size in zip(batch["payload"], batch["size"].to_pylist(), strict=True):
+            yield pickle.loads(pa.decompress(payload.as_buffer(), size, _CODEC))
 
 
 def _add_up(parts: Iterable[Sums]) -> Sums:

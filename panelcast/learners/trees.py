@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from panelcast.functions.expressions import literal, one_of, project
 from panelcast.learners.layout import spread_evenly
 from panelcast.runtime.concurrency import run_together
-from panelcast.settings import PANEL_KEY, TARGETS
+from panelcast.settings import TARGETS
 
 # Each task sends statistics for every node of every tree, which outweighs its work on fewer rows than this.
 _ROWS_WORTH_A_TASK = 50_000
@@ -59,7 +59,7 @@ def fit_each(
 ) -> dict[date, PipelineModel]:
     """For each cutoff month that has earlier rows, all the estimators fitted on those.
 
-    `rows` is read once per cutoff, so it should be a stored table.
+    `rows` needs the count lags even if they are not `inputs`. It is read once per cutoff, so it should be stored.
     """
     cutoffs = sorted(set(cutoffs))
     models = run_together(rows.sparkSession, (partial(_fit, rows, month, inputs, estimators) for month in cutoffs))
@@ -79,7 +79,7 @@ def with_forecasts(rows: DataFrame, models: Mapping[date, PipelineModel], output
 def _fit(
     rows: DataFrame, cutoff: date, inputs: Sequence[str], estimators: Mapping[str, Estimator]
 ) -> PipelineModel | None:
-    earlier = rows.filter(f"month < {literal(cutoff)}").selectExpr(*PANEL_KEY, *TARGETS, *inputs)
+    earlier = rows.filter(f"month < {literal(cutoff)}")
     n_rows = earlier.count()
     if not n_rows:
         return None

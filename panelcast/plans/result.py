@@ -4,6 +4,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -18,4 +19,5 @@ class JobResult:
         """Print the reports."""
         for title, report in self.reports.items():
             print(title.replace("_", " ").capitalize())
-            report.show(max_rows, truncate=60)
+            doubles = [name for name, kind in report.dtypes if kind == "double"]
+            report.withColumns({name: F.format_number(name, 3) for name in doubles}).show(max_rows, truncate=60)

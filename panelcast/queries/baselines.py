@@ -1,5 +1,7 @@
 """Simple forecasts of counts, spend and portions, and how they fared."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import baselines, metrics, planning
@@ -65,8 +67,8 @@ def cold_start_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_next_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each current employee's meals and spend in the coming month, for payroll deduction or card top-up."""
-    output = f"{scratch_folder(spark, 'next-month')}/forecasts.parquet"
-    return backtests.run_next_month(spark, inputs.path(data_dir, "employee_months"), output, BASELINE_START).table
+    panel, output = inputs.path(data_dir, "employee_months"), f"{scratch_folder(spark, 'outlook')}/forecasts.parquet"
+    return backtests.run_next_month(spark, panel, output, BASELINE_START, last_month=date.max).table
 
 
 def department_portion_plan(spark: SparkSession, data_dir: str) -> DataFrame:

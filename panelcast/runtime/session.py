@@ -12,6 +12,8 @@ STREAMING_DEFAULTS = {
 }
 SESSION_DEFAULTS = {
     "spark.ui.enabled": "false",
+    # A local session runs its tasks in this heap too. Under spark-submit the heap is already sized.
+    "spark.driver.memory": "6g",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording a Python call site for every expression makes plans several times slower to build.

@@ -39,7 +39,10 @@ def merge_load(raw: DataFrame, load: int, folder: str, n_buckets: int = sinks.EM
         if not months:
             return
         touched = log.add(meals, months, load).select("employee_id").distinct()
-    revised = monthly.eaten_months(cleaning.first_swipes(log.read(spark, months).drop("month")))
+    affected = log.read(spark, months).drop("month")
+    if not affected.filter(f"batch != {load}").isEmpty():
+        affected = cleaning.first_swipes(affected)
+    revised = monthly.eaten_months(affected)
     sinks.replace_partitions(revised.hint("rebalance", "month"), f"{folder}/eaten_months", "month")
     eaten = spark.read.schema(revised.schema).parquet(f"{folder}/eaten_months")
     activity = monthly.activity_from_eaten_months(eaten.join(touched, "employee_id", "left_semi"))

@@ -21,7 +21,7 @@ def sample_dir() -> str:
 
 @pytest.fixture(scope="session")
 def larger_dir() -> str:
-    """Generated tables with enough rows to judge estimates and fits."""
+    """Generated tables with enough rows to measure estimates and fits."""
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 

@@ -41,7 +41,6 @@ def local_session(shared_folder: Path) -> SparkSession:
     """A local session in a zone with daylight saving, so that any dependence on the zone shows."""
     settings = {
         "spark.checkpoint.dir": str(shared_folder),
-        "spark.driver.memory": "6g",
         "spark.log.level": "ERROR",
         "spark.sql.session.timeZone": "America/Santiago",
         "spark.sql.shuffle.partitions": "8",

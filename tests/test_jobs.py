@@ -2,6 +2,7 @@
 
 import csv
 import inspect
+import shutil
 from pathlib import Path
 
 import numpy as np
@@ -17,7 +18,7 @@ from panelcast.sources import schemas
 from panelcast.sources.tables import InputError
 from tests import odd_tables
 from tests.brute_force import COUNTS, KEY, PRICES
-from tests.support import QUICK_MODELS, assert_same_rows, frame, in_order, run_sql, sql_frame, swipe, write_file
+from tests.support import QUICK_MODELS, assert_same_rows, frame, in_order, month, run_sql, sql_frame, swipe, write_file
 
 
 def read_report(path: str) -> pd.DataFrame:
@@ -67,6 +68,15 @@ def test_leaderboards_are_written_best_first(run_folder):
         assert len(board) == size and board.mae_cost.is_monotonic_increasing, name
 
 
+def test_tree_models_report_their_gain_once_the_baselines_have_run(spark, run_folder, tmp_path):
+    out, new = RunFolder(run_folder), RunFolder(str(tmp_path))
+    shutil.copytree(out.report(backtests.BASELINE_LEADERBOARD), new.report(backtests.BASELINE_LEADERBOARD))
+    result = backtests.run_tree_models(spark, out.features, new.tree_forecasts, new.reports, models=QUICK_MODELS)
+    boards = (backtests.BASELINE_LEADERBOARD, backtests.TREE_LEADERBOARD)
+    baseline_mae, model_mae = (read_report(new.report(name)).mae_cost.min() for name in boards)
+    assert result.reports["gain_over_baseline"].first().gain == pytest.approx(baseline_mae - model_mae)
+
+
 def test_a_finished_run_is_not_redone(spark, run_folder, sample_dir):
     before = set(Path(run_folder).rglob("*"))
     result = run_all(spark, inputs.path(sample_dir, "meal_checkins"), run_folder, models=QUICK_MODELS)
@@ -135,6 +145,11 @@ def test_leaks_gaps_and_bad_metrics_fail_the_release(spark, odd_dir):
     assert failed == {"no_leakage": 1, "lags_complete": features.count(), "valid_metrics": 2} and not result.ok
 
 
+def test_next_month_is_not_forecast_from_an_unfinished_one(spark, run_folder, tmp_path):
+    result = backtests.run_next_month(spark, RunFolder(run_folder).panel, str(tmp_path / "next"))
+    assert set(frame(result.table).month) == {month("2026-10")}
+
+
 def test_latest_forecast_prefers_the_evaluated_table(spark, run_folder):
     out = RunFolder(run_folder)
     assert assessment.run_latest_forecast(spark, out.evaluated, out.tree_forecasts).table.first().model == "blend"
@@ -160,6 +175,8 @@ def test_command_line_from_a_csv_log_through_a_csv_grid_to_the_panel(spark, tmp_
     columns = ["checkin_time", "reason", "drop_reason"]
     assert_same_rows(read_report(rejects)[columns], sql_frame(odd_dir, "quarantine_checkins")[columns])
     assert all(months.is_monotonic_increasing for _, months in pd.read_parquet(panel).groupby("employee_id").month)
+    assert cli.main(["explore", "--log", log, "--grid", grid, "--reports", str(tmp_path)]) == 0
+    assert read_report(f"{tmp_path}/overview.csv").n_meals[0] == len(run_sql(odd_dir, "clean_checkins"))
     printed = capsys.readouterr().out
     assert "bad_timestamp" in printed and "n_unreconciled" in printed
 

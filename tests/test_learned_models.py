@@ -1,6 +1,7 @@
 """The five learned models: held-out accuracy, independence of the future, and the studies around them."""
 
 import json
+import random
 from dataclasses import replace
 from datetime import date
 
@@ -18,9 +19,10 @@ from panelcast.operators.features import feature_table
 from panelcast.queries import inputs, learned_models
 from panelcast.runtime.workspace import materialize
 from panelcast.settings import MODELS, TEST_MONTHS, VALIDATION_MONTHS
-from tests import brute_force
+from panelcast.sources import schemas
+from tests import brute_force, odd_tables
 from tests.brute_force import COUNTS, FEATURES, KEY
-from tests.support import QUICK_MODELS, assert_same_rows, frame, month, run_sql, sql_frame
+from tests.support import QUICK_MODELS, assert_same_rows, frame, make_table, month, monthly_total, run_sql, sql_frame
 
 
 @pytest.fixture(scope="module")
@@ -66,6 +68,18 @@ def test_forecasts_depend_neither_on_the_future_nor_on_row_order(features):
     assert_same_rows(changed, original)
 
 
+def test_models_learn_habits_despite_a_huge_shared_card_gaps_and_newcomers(spark):
+    draw, months = random.Random(3), [f"2026-{number:02}" for number in range(1, 8)]
+    habits = {employee: 2 + employee % 20 for employee in range(100, 220)} | {9999: 3_000}
+    rows = [monthly_total(who, when, habit + draw.randint(-1, 1)) for who, habit in habits.items() for when in months]
+    totals = make_table(spark, rows + odd_tables.TOTALS, schemas.MONTHLY_TOTALS)
+    table = materialize(feature_table(totals, make_table(spark, odd_tables.HOLIDAYS, schemas.HOLIDAYS)), "features")
+    result = frame(backtest(table, TEST_MONTHS[:1], QUICK_MODELS))
+    flat_error = (result.n44 - result.n44.mean()).abs().median()
+    for model in MODELS:
+        assert (result[f"{model}_p44"] - result.n44).abs().median() < 0.25 * flat_error, model
+
+
 def test_a_month_without_training_rows_is_skipped_and_one_row_is_enough(features):
     first = features.filter("month = '2026-07-01'").orderBy("employee_id").limit(1)
     rows = materialize(first.unionByName(features.filter("month = '2026-08-01'")), "short")
@@ -171,7 +185,13 @@ def test_a_large_supplied_network_is_applied_in_shares(spark, odd_dir):
 
 
 def test_single_model_queries_equal_the_joint_backtest(spark, sample_dir, forecasts):
-    queries = {"m1": learned_models.forecast_random_forest, "m5": learned_models.forecast_interactions}
+    stored = learned_models.backtest_neural_models(spark, sample_dir)
+    assert_same_rows(stored, forecasts[list(schemas.NEURAL_FORECASTS)])
+    queries = {
+        "m1": learned_models.forecast_random_forest,
+        "m4": learned_models.forecast_sequence,
+        "m5": learned_models.forecast_interactions,
+    }
     for model, query in queries.items():
         expected = brute_force.with_forecasts(forecasts, forecasts[[f"{model}_p44", f"{model}_p70"]])
         assert_same_rows(query(spark, sample_dir), expected)

@@ -1,5 +1,7 @@
 """Every query that SQL can state gives the rows of its statement."""
 
+import re
+
 import pytest
 
 from panelcast.queries import sql
@@ -32,8 +34,11 @@ STATED_WITHOUT_INPUT = set(ROWS_WITHOUT_INPUT) & set(STATED) - {
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement(spark, data_dir, name):
-    assert_same_rows(QUERIES[name](spark, data_dir), run_sql(data_dir, name))
+def test_query_equals_its_statement_without_cross_joins_or_row_wise_python(spark, data_dir, name, capsys):
+    result = QUERIES[name](spark, data_dir)
+    assert_same_rows(result, run_sql(data_dir, name))
+    result.explain()
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)

@@ -96,7 +96,8 @@ def price_check(swipes: DataFrame, n_examples: int = 5) -> DataFrame:
         mismatch="min_by(price_mismatch, row_seq)",
         mismatched_swipes="count_if(price_mismatch)",
     )
-    # Both branches use every aggregate of `meals`, so they share its shuffle and the log is parsed once.
+    # The second test in each branch is always true. It makes both use every aggregate of `meals`, so that
+    # column pruning leaves them the same shuffle to share and the log is parsed only once.
     examples = meals.filter("mismatch AND mismatched_swipes > 0").orderBy("first_seq").limit(n_examples)
     example_rows = examples.agg(F.expr("array_sort(collect_list(first_seq))")).scalar()
     totals = aggregate(

@@ -14,6 +14,7 @@ from panelcast.runtime import files
 from panelcast.sources.schemas import Schema, ddl
 from panelcast.sources.tables import literal_table
 
+# Every task writes one file per bucket, so buckets are few. Their number does not limit parallelism.
 EMPLOYEE_BUCKETS = 8
 
 _STAGED, _PUBLISHED = "staged", "published"
@@ -71,7 +72,7 @@ class KeyedTable:
             replaced = rows if stale is None else stale
             parts = _stored_values(spark, self.path, "part", distinct_values(replaced, part))
             if not parts:
-                self._replace(rows)
+                replace_partitions(rows, self.path, "part")
                 return
             kept = self._read(spark, parts).join(replaced, list(self.key), "left_anti")
             kept.unionByName(rows).write.mode("overwrite").parquet(f"{self._staging}/rows")
@@ -90,14 +91,10 @@ class KeyedTable:
     def _read(self, spark: SparkSession, parts: Collection[str] | None) -> DataFrame:
         return _read_partitions(spark, self.path, {**self.schema, "part": "string"}, "part", parts)
 
-    def _replace(self, rows: DataFrame) -> None:
-        # Rebalancing keeps files from fragmenting over many rewrites, and splits a large partition over many tasks.
-        replace_partitions(rows.hint("rebalance", "part"), self.path, "part")
-
     def _publish_staged(self, spark: SparkSession) -> None:
         *emptied, state = (files.read_text(spark, f"{self._staging}/state") or _PUBLISHED).split()
         if state == _STAGED:
-            self._replace(self._staged(spark))
+            replace_partitions(self._staged(spark), self.path, "part")
             for value in emptied:
                 literal_table(spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/part={value}")
             files.write_text(spark, f"{self._staging}/state", _PUBLISHED)

@@ -88,6 +88,13 @@ def test_a_month_without_training_rows_is_skipped_and_one_row_is_enough(features
     assert result[[f"{model}_p44" for model in MODELS]].to_numpy() == pytest.approx(first.first().n44, abs=1e-3)
 
 
+def test_a_feature_that_was_constant_in_training_does_not_blow_up_a_forecast(features):
+    two_months = features.filter("month BETWEEN '2026-07-01' AND '2026-08-01'")
+    assert two_months.select("working_days").distinct().count() == 2
+    result = frame(backtest(two_months, TEST_MONTHS, QUICK_MODELS))
+    assert result[[f"{model}_p44" for model in MODELS]].abs().max(axis=None) < 60
+
+
 @pytest.mark.parametrize("model", ["m4", "m5"])
 def test_networks_learn_an_interaction_that_no_linear_model_can(spark, model):
     varying = {"n44_lag_1": "pmod(xxhash64(id), 11)", "n70_lag_2": "pmod(xxhash64(id, 1), 11)"}

@@ -1,6 +1,8 @@
 """Every query that SQL can state gives the rows of its statement."""
 
 import re
+from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -33,17 +35,45 @@ STATED_WITHOUT_INPUT = set(ROWS_WITHOUT_INPUT) & set(STATED) - {
 }
 
 
+def run_ahead(request, spark, data_dir: str, names) -> Iterator[dict[str, Future]]:
+    """Start the selected queries a few at a time. On tiny tables each one mostly waits for Spark to plan."""
+
+    def run(name: str):
+        result = QUERIES[name](spark, data_dir)
+        return result, result.toArrow()
+
+    selected = {test.callspec.params.get("name") for test in request.session.items if hasattr(test, "callspec")}
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(run, name) for name in names if name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture(scope="module")
+def answers(request, spark, data_dir):
+    yield from run_ahead(request, spark, data_dir, STATED)
+
+
+@pytest.fixture(scope="module")
+def answers_without_input(request, spark, empty_dir):
+    yield from run_ahead(request, spark, empty_dir, QUERIES)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_query_equals_its_statement(answers, data_dir, name):
+    _, rows = answers[name].result()
+    assert_same_rows(rows, run_sql(data_dir, name))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_query_equals_its_statement_without_cross_joins_or_row_wise_python(spark, data_dir, name, capsys):
-    result = QUERIES[name](spark, data_dir)
-    assert_same_rows(result, run_sql(data_dir, name))
+def test_plan_has_no_cross_join_and_no_row_wise_python(answers, name, capsys):
+    result, _ = answers[name].result()
     result.explain()
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", capsys.readouterr().out)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    result = QUERIES[name](spark, empty_dir).toArrow()
-    assert len(result) == ROWS_WITHOUT_INPUT.get(name, 0)
+def test_query_copes_with_empty_tables(answers_without_input, empty_dir, name):
+    _, rows = answers_without_input[name].result()
+    assert len(rows) == ROWS_WITHOUT_INPUT.get(name, 0)
     if name in STATED_WITHOUT_INPUT:
-        assert_same_rows(result, run_sql(empty_dir, name))
+        assert_same_rows(rows, run_sql(empty_dir, name))

@@ -1,5 +1,8 @@
 """Small file operations on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -61,6 +64,17 @@ def create_session_folder(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, path: str) -> Iterator[str]:
+    """Create a folder that must not exist yet, and remove it again when the block ends."""
+    created = create_session_folder(spark, path)
+    try:
+        yield created
+    finally:
+        system, location = _resolve(spark, created)
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     context = spark.sparkContext
     location = context._jvm.org.apache.hadoop.fs.Path(path)

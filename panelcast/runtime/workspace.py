@@ -6,6 +6,8 @@ any executor and lets each reader prune columns.
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +15,9 @@ from panelcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Computes rows now and returns them as a stored table.
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -26,12 +31,25 @@ def shared_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty shared folder that lasts until the application ends."""
-    return files.create_session_folder(spark, f"{shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}")
+    return files.create_session_folder(spark, _new_path(spark, label))
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now and return them as a stored table."""
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _stored(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
+    """A way to `materialize` rows that are only needed inside the block. Their space is freed when it ends."""
+    with files.temporary_folder(spark, _new_path(spark, label)) as folder:
+        yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
+
+
+def _new_path(spark: SparkSession, label: str) -> str:
+    return f"{shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}"
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

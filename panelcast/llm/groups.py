@@ -55,9 +55,9 @@ def attach(rows: DataFrame, results: DataFrame, **keys: str) -> DataFrame:
     """Left-join `results` to a caller's `rows`, whatever other columns these have.
 
     `keys` gives an expression over `rows` for each key column of `results`. The other columns of `results`
-    are added, in place of any of the same name.
+    are added, in place of any of the same name. The results are hashed, so that the wide rows are never sorted.
     """
     added = [name for name in results.columns if name not in keys]
-    joined = project(rows, original="struct(*)", **keys).join(results, list(keys), "left")
+    joined = project(rows, original="struct(*)", **keys).join(results.hint("shuffle_hash"), list(keys), "left")
     kept = [joined["original"][name].alias(name) for name in rows.columns if name.lower() not in added]
     return joined.select(*kept, *added)

@@ -48,7 +48,7 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, min_percent: int = 75)
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 75) -> DataFrame:
     """The rows, unchanged, that `jaccard_components` does not link to a smaller id."""
     later = jaccard_components(docs, n_words, min_percent).filter("doc_id != component_id").select("doc_id")
-    return docs.join(later, docs["doc_id"] == later["doc_id"], "left_anti")
+    return docs.join(later.hint("shuffle_hash"), docs["doc_id"] == later["doc_id"], "left_anti")
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:

@@ -113,7 +113,8 @@ def draw_copies(rates: DataFrame, seed: int = 42) -> DataFrame:
 
 def resample(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as often as `n_copies` says for its `doc_id`. Rows without a count go."""
-    counted = project(docs, "doc_id", original="struct(*)").join(copies.select("doc_id", "n_copies"), "doc_id")
+    counts = copies.select("doc_id", "n_copies").hint("shuffle_hash")
+    counted = project(docs, "doc_id", original="struct(*)").join(counts, "doc_id")
     return counted.selectExpr("inline(array_repeat(original, n_copies))")
 
 

@@ -1,5 +1,7 @@
 """Token ids of texts from a `tokenizers` definition. This runs inside tasks."""
 
+import os
+
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -20,6 +22,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
+        # A task has one core, and the tokenizer would otherwise start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()

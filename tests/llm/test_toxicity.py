@@ -1,5 +1,6 @@
 """The factorization machine, by held-out accuracy and on awkward rows."""
 
+import os
 import random
 
 import numpy as np
@@ -41,12 +42,12 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark, model):
     assert accuracy(model._replace(parameters=model.parameters[:, :1])) < 0.8
 
 
-def test_held_out_documents_are_classified_well(spark, larger_dir):
-    labels = queries.table(spark, larger_dir, "labels")
-    scored = frame(queries.toxicity_scores(spark, larger_dir).join(labels, "doc_id"))
+def test_held_out_documents_are_classified_well(spark):
+    data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    scored = frame(queries.toxicity_scores(spark, data_dir).join(queries.table(spark, data_dir, "labels"), "doc_id"))
     held_out = scored[scored.held_out]
-    assert (held_out.predicted == held_out.toxic).mean() >= 0.95
-    assert held_out[held_out.toxic == 1].predicted.mean() >= 0.7
+    assert (held_out.predicted == held_out.toxic).mean() >= 0.98
+    assert held_out[held_out.toxic == 1].predicted.mean() >= 0.9
 
 
 def test_odd_texts_are_scored_and_repeats_tie(spark, model):

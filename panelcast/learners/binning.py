@@ -27,15 +27,18 @@ def count_rungs(ladder: np.ndarray) -> np.ndarray:
 def bin_edges(counts: np.ndarray) -> np.ndarray:
     """Per feature, the last rung of every bin but the highest. Edges that it does not need lie above the ladder.
 
-    A rung weighs at most one bin, so a feature that is nearly always 0 keeps bins for its other values.
+    A rung weighs at most one bin, so a feature that is nearly always 0 keeps bins for its other values. The top
+    quantile is split at its widest gap, so that a shared card is not taken for a hearty eater.
     """
     edges = np.full((len(counts), N_BINS - 1), N_RUNGS, dtype=np.int16)
     for feature, row in zip(counts, edges, strict=True):
-        cuts = np.flatnonzero(feature)[:-1]
-        if len(cuts) >= N_BINS:
-            weight = np.cumsum(np.minimum(feature, feature.sum() / N_BINS))
-            cuts = np.unique(np.searchsorted(weight, weight[-1] * np.arange(1, N_BINS) / N_BINS))
-        row[: len(cuts)] = cuts
+        used = np.flatnonzero(feature)
+        gaps = np.arange(len(used) - 1)
+        if len(gaps) >= N_BINS:
+            weight = np.cumsum(np.minimum(feature[used], feature.sum() / N_BINS))
+            quantiles = np.searchsorted(weight[:-2], weight[-1] * np.arange(1, N_BINS - 1) / (N_BINS - 1))
+            gaps = np.union1d(quantiles, quantiles[-1] + np.argmax(np.diff(used[quantiles[-1] :])))
+        row[: len(gaps)] = (used[gaps] + used[gaps + 1]) // 2
     return edges
 
 

@@ -1,13 +1,16 @@
-"""Gradient boosting in which every model of a job shares one pass over the data per tree.
+"""Gradient boosting in which all models of a job share their passes over the data.
 
 MLlib's `GBTRegressor` has no Poisson loss and no patient early stopping, and it takes a pass for each level of
-each tree of each model: more than 8,000 for one backtest of one model. Here trees are decision tables, which
-ask the same question throughout a level (Lou and Obukhov, "BDT", KDD 2017). Each tree keeps the questions of
-the one before, except the oldest, and adds the best new one. One histogram of gradients, which Spark sums over
-all training rows, decides that question and all leaf values, so all folds and targets need 250 passes in all.
+each tree of each model: more than 8,000 for one backtest of one model. Here trees are symmetric, with one question
+per level. Every level of every tree is searched on a histogram of residuals that Spark sums over all training
+rows, and a last pass sets the leaves: to the median residual under absolute loss, else by a Newton step.
+
+By default consecutive trees overlap, one level apart, so that a pass searches every level and finishes a tree.
+Leaves are always fitted after all earlier trees; a question is chosen before the few that are still growing.
 """
 
 from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, field, replace
 from datetime import date
 from functools import partial
@@ -20,22 +23,25 @@ from panelcast.learners.binning import N_BINS
 from panelcast.learners.blocks import Block, Blocks, Sums, rows_before
 from panelcast.settings import TARGETS
 
-# Scores are cached again after this many trees; in between, tasks apply the newer trees themselves.
-_REFRESH_INTERVAL = 50
-
-# The absolute error is rounded off within this many meals of zero, so that exact fits do not oscillate.
-_SMOOTHING = 0.05
+# Scores are cached again after this many passes; in between, tasks apply the newer trees themselves.
+_REFRESH_INTERVAL = 32
 
 # The most by which a Poisson leaf may change the log of a rate, before the learning rate.
 _MAX_LOG_STEP = 1.0
 
-# Gradients are multiples of this, so their sums are exact and do not depend on the partitioning.
+# Residuals are multiples of this, so their sums are exact and do not depend on the partitioning.
 _RESOLUTION = 2.0**-16
 
+# A median is the mean of the values in its band. Bands are 6% wide, and 0.003 meals around zero.
+_BANDS_PER_SIDE = 256
+
 
 @dataclass(frozen=True)
 class Booster:
-    """The settings of one boosted model. `min_leaf` counts rows; under Poisson loss, expected meals."""
+    """The settings of one boosted model. `min_leaf` counts rows; under Poisson loss, expected meals.
+
+    Without `overlap` a tree starts only when the one before is finished, which takes `depth + 1` passes each.
+    """
 
     target: str
     loss: Literal["absolute", "poisson", "squared"]
@@ -46,47 +52,68 @@ class Booster:
     l2: float = 3.0
     feature_share: float = 1.0
     seed: int = 42
+    max_leaves: int | None = None
+    overlap: bool = True
+
+
+@dataclass
+class Tree:
+    """A feature and a highest bin for each level. A row's answers are its cell, and `nodes` maps cells to leaves.
+
+    Cells share a leaf where a node does not ask its level's question.
+    """
+
+    offered: np.ndarray
+    splits: list[tuple[int, int]] = field(default_factory=list)
+    nodes: np.ndarray = field(default_factory=partial(np.zeros, 1, np.intp))
+    values: np.ndarray | None = None
+
+    @property
+    def n_leaves(self) -> int:
+        """The number of leaves so far."""
+        return int(self.nodes.max()) + 1
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of each row."""
+        cells = np.zeros(bins.shape[1], np.uint16)
+        for feature, threshold in self.splits:
+            cells += cells + (bins[feature] > threshold)
+        return self.nodes.take(cells)
 
 
 @dataclass
 class Ensemble:
-    """A booster fitted on the rows before `cutoff`. Tree i asks the last `depth` of `splits[: i + 1]`."""
+    """A booster fitted on the rows before `cutoff`, and the trees that are still `growing`, oldest first."""
 
     booster: Booster
     cutoff: date
     edges: np.ndarray
     base_score: float
-    splits: list[tuple[int, int]] = field(default_factory=list)
-    leaves: dict[int, np.ndarray] = field(default_factory=dict)
+    trees: list[Tree] = field(default_factory=list)
+    growing: list[Tree] = field(default_factory=list)
 
     def first(self, n_trees: int) -> "Ensemble":
         """The model as it was after `n_trees` trees."""
-        return replace(self, splits=self.splits[:n_trees])
+        return replace(self, trees=self.trees[:n_trees], growing=[])
 
     def since(self, n_trees: int) -> "Ensemble":
         """The trees that were added after the first `n_trees`."""
-        return replace(self, leaves={tree: values for tree, values in self.leaves.items() if tree >= n_trees})
+        return replace(self, trees=self.trees[n_trees:])
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The forecast for each row of a feature matrix."""
-        return self.counts(self.advance(binning.to_bins(binning.rungs(features), self.edges), self.base_score)[0])
+        return self.counts(self.advance(binning.to_bins(binning.rungs(features), self.edges), self.base_score))
 
     def counts(self, scores: np.ndarray) -> np.ndarray:
         """Raw scores as meal counts."""
         return np.exp(scores) if self.booster.loss == "poisson" else scores
 
-    def advance(self, bins: np.ndarray, scores: np.ndarray | float) -> tuple[np.ndarray, np.ndarray]:
-        """`scores` plus those of the trees, and each row's cell under the questions that the next tree keeps."""
-        depth = self.booster.depth
-        scores, cells = scores + np.zeros(bins.shape[1]), np.zeros(bins.shape[1], np.uint16)
-        oldest = min(self.leaves, default=len(self.splits))
-        for tree in range(max(oldest - depth, 0), len(self.splits)):
-            feature, threshold = self.splits[tree]
-            cells = 2 * cells + (bins[feature] > threshold)
-            if tree in self.leaves:
-                scores += self.leaves[tree].take(cells)
-            cells &= 2 ** (depth - 1) - 1
-        return scores, cells
+    def advance(self, bins: np.ndarray, scores: np.ndarray | float) -> np.ndarray:
+        """`scores` plus those of the trees."""
+        scores = scores + np.zeros(bins.shape[1])
+        for tree in self.trees:
+            scores += tree.values.take(tree.leaves(bins))
+        return scores
 
 
 @dataclass
@@ -112,41 +139,47 @@ def fit_boosters(
     cutoff on validate it, and it stops once that many trees in a row bring no new lowest error on them.
     """
     fits = _start(blocks, tasks)
-    growing = dict(enumerate(fits.values()))
-    n_scored = 0
-    while growing:
-        with blocks.map(partial(_score, models={number: fit.model for number, fit in growing.items()})) as scored:
+    active = dict(enumerate(fits.values()))
+    n_scored = dict.fromkeys(active, 0)
+
+    def recent() -> dict[int, Ensemble]:
+        return {number: fit.model.since(n_scored[number]) for number, fit in active.items()}
+
+    with ExitStack() as caches:
+        scored, refresh = blocks, _bin
+        while active:
+            outdated, scored = scored, caches.enter_context(scored.map(partial(refresh, models=recent())))
+            refresh, n_scored = _rescore, {number: len(fit.model.trees) for number, fit in active.items()}
             for _ in range(_REFRESH_INTERVAL):
-                recent = {number: fit.model.since(n_scored) for number, fit in growing.items()}
-                sums = scored.total(partial(_summarize, recent=recent, validate=patience is not None))
-                for number in recent:
-                    if _is_finished(growing[number], sums[number, "errors"], patience):
-                        del growing[number]
+                sums = scored.total(partial(_summarize, models=recent(), validate=patience is not None))
+                for number, fit in list(active.items()):
+                    if _is_finished(fit, sums[number, "errors"], patience):
+                        del active[number]
                     else:
-                        _grow(growing[number].model, sums[number, "histogram"], sums[number, "log_error"])
-                if not growing:
+                        _grow(fit.model, [sums[number, place] for place in range(len(fit.model.growing))])
+                if not active:
                     break
-        n_scored += _REFRESH_INTERVAL
+            outdated.release()
     return fits
 
 
 def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     """Record the errors of the present trees, and tell whether the model needs no more."""
     (train_error, n_train), (later_error, n_later) = errors.tolist()
-    n_trees = len(fit.model.splits)
+    n_trees = len(fit.model.trees)
     if patience is not None and not n_later:
         return True
-    if n_trees:
+    if n_trees > len(fit.train_mae):
         fit.train_mae.append(train_error / n_train)
-    if n_trees and patience is not None:
-        fit.validation_mae.append(later_error / n_later)
-        if n_trees - fit.best_n_rounds >= patience:
-            return True
+        if patience is not None:
+            fit.validation_mae.append(later_error / n_later)
+            if n_trees - fit.best_n_rounds >= patience:
+                return True
     return n_trees >= fit.model.booster.n_rounds
 
 
 def _start(blocks: Blocks, tasks: Sequence[tuple[Booster, date]]) -> dict[tuple[Booster, date], Fit]:
-    """Models without trees, whose bins and starting score come from their own training rows."""
+    """Models with one tree begun, whose bins and starting score come from their own training rows."""
     cutoffs = {cutoff for _, cutoff in tasks}
 
     def count(block: Block) -> Sums:
@@ -155,110 +188,149 @@ def _start(blocks: Blocks, tasks: Sequence[tuple[Booster, date]]) -> dict[tuple[
         for cutoff in cutoffs:
             if n_rows := rows_before(block, cutoff):
                 sums[cutoff, "rungs"] = binning.count_rungs(ladder[:, :n_rows])
-                sums[cutoff, "targets"] = targets[:n_rows].sum(axis=0)
-                sums[cutoff, "rows"] = n_rows
+                for target, values in zip(TARGETS, targets[:n_rows].T, strict=True):
+                    sums[cutoff, target] = _bands(values, np.zeros(n_rows, np.intp), 1)
         return sums
 
     sums = blocks.total(count)
-    edges = {cutoff: binning.bin_edges(sums[cutoff, "rungs"]) for cutoff in cutoffs if (cutoff, "rows") in sums}
+    edges = {cutoff: binning.bin_edges(sums[cutoff, "rungs"]) for cutoff in cutoffs if (cutoff, "rungs") in sums}
     fits = {}
     for booster, cutoff in tasks:
         if cutoff in edges:
-            mean = sums[cutoff, "targets"][list(TARGETS).index(booster.target)] / sums[cutoff, "rows"]
-            base_score = np.log(max(mean, _RESOLUTION)) if booster.loss == "poisson" else mean
-            fits[booster, cutoff] = Fit(Ensemble(booster, cutoff, edges[cutoff], float(base_score)))
+            total, n_rows = sums[cutoff, booster.target].sum(axis=(1, 2))
+            centres = {
+                "absolute": _medians(sums[cutoff, booster.target])[0],
+                "poisson": np.log(max(total / n_rows, _RESOLUTION)),
+                "squared": total / n_rows,
+            }
+            model = Ensemble(booster, cutoff, edges[cutoff], float(centres[booster.loss]))
+            _begin_tree(model)
+            fits[booster, cutoff] = Fit(model)
     return fits
 
 
-def _score(block: Block, models: Mapping[int, Ensemble]) -> Block:
-    """A block as bins per cutoff, targets, and each model's present scores."""
+def _bin(block: Block, models: Mapping[int, Ensemble]) -> Block:
+    """A block as bins per cutoff, targets, and each model's starting scores."""
     features, targets = np.hsplit(block["values"], [-len(TARGETS)])
     ladder = binning.rungs(features)
     edges = {model.cutoff: model.edges for model in models.values()}
-    bins = {cutoff: binning.to_bins(ladder, cuts) for cutoff, cuts in edges.items()}
     return {
         "months": block["months"],
         "targets": dict(zip(TARGETS, targets.T.copy(), strict=True)),
-        "bins": bins,
-        "scores": {number: model.advance(bins[model.cutoff], model.base_score)[0] for number, model in models.items()},
+        "bins": {cutoff: binning.to_bins(ladder, cuts) for cutoff, cuts in edges.items()},
+        "scores": {number: np.full(len(targets), model.base_score) for number, model in models.items()},
     }
 
 
-def _summarize(block: Block, recent: Mapping[int, Ensemble], validate: bool) -> Sums:
-    """Per model, the summed errors and row counts before and from its cutoff, and its training histogram."""
+def _rescore(block: Block, models: Mapping[int, Ensemble]) -> Block:
+    bins, scores = block["bins"], block["scores"]
+    return block | {"scores": {key: model.advance(bins[model.cutoff], scores[key]) for key, model in models.items()}}
+
+
+def _summarize(block: Block, models: Mapping[int, Ensemble], validate: bool) -> Sums:
+    """Per model, the summed errors and row counts before and from its cutoff, and what each growing tree needs."""
     sums = {}
-    for number, model in recent.items():
-        n_train = rows_before(block, model.cutoff)
-        used, train = slice(None if validate else n_train), slice(n_train)
-        bins = block["bins"][model.cutoff][:, used]
-        scores, cells = model.advance(bins, block["scores"][number][used])
-        forecasts = model.counts(scores)
-        residuals = _exact(block["targets"][model.booster.target][used] - forecasts)
+    for number, model in models.items():
+        booster, n_train = model.booster, rows_before(block, model.cutoff)
+        used = slice(None if validate else n_train)
+        bins = block["bins"][model.cutoff]
+        forecasts = model.counts(model.advance(bins[:, used], block["scores"][number][used]))
+        residuals = _exact(block["targets"][booster.target][used] - forecasts)
         sums[number, "errors"] = np.array([(part.sum(), len(part)) for part in np.split(np.abs(residuals), [n_train])])
-        sums[number, "histogram"], sums[number, "log_error"] = _histogram(
-            model, bins[:, train], cells[train], forecasts[train], residuals[train]
-        )
+        weights = _exact(forecasts[:n_train]) if booster.loss == "poisson" else None
+        for place, tree in enumerate(model.growing):
+            describe = _histogram if len(tree.splits) < booster.depth else _leaf_sums
+            sums[number, place] = describe(booster, tree, bins[:, :n_train], residuals[:n_train], weights)
     return sums
 
 
 def _histogram(
-    model: Ensemble, bins: np.ndarray, cells: np.ndarray, forecasts: np.ndarray, residuals: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """The summed gradients and weights by offered feature, cell and bin, and each cell's summed log error.
+    booster: Booster, tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None
+) -> np.ndarray:
+    """Sums by kind, offered feature, leaf and bin. The kinds are the residuals and the weights.
 
-    The gradient of the absolute error says only which way to go. How far is told by the geometric mean of a
-    cell's errors, which outliers hardly move. The other losses need no such scale, so their log errors are 0.
+    Under absolute loss they are the absolute residuals, and the rows below, at and above their forecast.
     """
-    n_cells = 2 ** min(len(model.splits), model.booster.depth - 1)
-    gradients, weights, log_errors = residuals, None, np.zeros(n_cells)
-    if model.booster.loss == "absolute":
-        gradients = _exact(np.clip(residuals / _SMOOTHING, -1, 1))
-        log_errors = np.bincount(cells, _exact(np.log(np.abs(residuals) + _SMOOTHING)), n_cells)
-    elif model.booster.loss == "poisson":
-        weights = _exact(forecasts)
-    offsets, size = cells.astype(np.intp) * N_BINS, n_cells * N_BINS
-    slots = (offsets + bins[feature] for feature in _offered_features(model))
-    counted = [(np.bincount(slot, gradients, size), np.bincount(slot, weights, size)) for slot in slots]
-    return np.array(counted, dtype=float).reshape(-1, 2, n_cells, N_BINS), log_errors
-
-
-def _grow(model: Ensemble, histogram: np.ndarray, log_errors: np.ndarray) -> None:
-    """Add the tree whose new question gains the most over all cells."""
+    n_classes, size, offsets = 1, tree.n_leaves * N_BINS, tree.leaves(bins) * N_BINS
+    if booster.loss == "absolute":
+        n_classes, offsets, residuals = 3, offsets + (np.sign(residuals).astype(np.intp) + 1) * size, np.abs(residuals)
+    amounts, counts = np.empty((2, len(tree.offered), n_classes * size))
+    for place, feature in enumerate(tree.offered):
+        slots = offsets + bins[feature]
+        amounts[place] = np.bincount(slots, residuals, n_classes * size)
+        counts[place] = np.bincount(slots, weights, n_classes * size)
+    amounts, counts = (part.reshape(-1, n_classes, tree.n_leaves, N_BINS).swapaxes(0, 1) for part in (amounts, counts))
+    return np.ascontiguousarray([amounts.sum(axis=0), *counts])
+
+
+def _leaf_sums(
+    booster: Booster, tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None
+) -> np.ndarray:
+    leaves = tree.leaves(bins)
+    if booster.loss == "absolute":
+        return _bands(residuals, leaves, tree.n_leaves)
+    return np.array([np.bincount(leaves, values, tree.n_leaves) for values in (residuals, weights)], dtype=float)
+
+
+def _bands(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
+    """The sum and the number of the values in each group and band."""
+    n_bands = 2 * _BANDS_PER_SIDE + 1
+    bands = np.sign(values) * np.minimum(np.ceil(16 * np.log1p(20 * np.abs(values))), _BANDS_PER_SIDE)
+    slots = groups * n_bands + bands.astype(np.intp) + _BANDS_PER_SIDE
+    counted = [np.bincount(slots, weights, n_groups * n_bands) for weights in (values, None)]
+    return np.array(counted, dtype=float).reshape(2, n_groups, n_bands)
+
+
+def _medians(bands: np.ndarray) -> np.ndarray:
+    reached = bands[1].cumsum(axis=1)
+    totals, counts = bands[:, np.arange(len(reached)), np.argmax(2 * reached >= reached[:, -1:], axis=1)]
+    return totals / np.maximum(counts, 1)
+
+
+def _grow(model: Ensemble, summaries: Sequence[np.ndarray]) -> None:
+    """Give each growing tree its next level or its leaves, and begin another tree if it is due."""
     booster = model.booster
-    left = histogram.cumsum(axis=-1).swapaxes(0, 1)
-    whole = left[..., -1:]
-    right = whole - left
-
-    def worth(gradient: np.ndarray, weight: np.ndarray) -> np.ndarray:
-        return gradient**2 / (weight + booster.l2)
-
-    allowed = np.minimum(left[1], right[1]) >= booster.min_leaf
-    gains = ((worth(*left) + worth(*right) - worth(*whole)) * allowed).sum(axis=1)
-    choice, threshold = np.unravel_index(np.argmax(gains), gains.shape)
-    gradient, weight = np.stack([left[:, choice, :, threshold], right[:, choice, :, threshold]], axis=-1)
-    model.leaves[len(model.splits)] = booster.learning_rate * _leaf_steps(booster, gradient, weight, log_errors)
-    model.splits.append((int(_offered_features(model)[choice]), int(threshold)))
-
-
-def _leaf_steps(booster: Booster, gradient: np.ndarray, weight: np.ndarray, log_errors: np.ndarray) -> np.ndarray:
-    """The Newton step of each leaf, from the sums by cell and by answer to the new question."""
-    mean_log_error = log_errors / np.maximum(weight.sum(axis=1), 1)
-    totals = np.stack([gradient, weight, weight * mean_log_error[:, None]]).reshape(3, -1)
-    # A node does not ask a question that would leave it too small a child: both sides share their totals.
-    for level in range(int(np.log2(weight.size))):
-        sides = totals.reshape(3, 2**level, 2, -1)
-        too_small = sides[1].sum(axis=-1).min(axis=-1) < booster.min_leaf
-        sides[:, too_small] = sides[:, too_small].sum(axis=2, keepdims=True)
-    gradient, weight, log_error = totals
-    steps = gradient / (weight + booster.l2) * np.exp(log_error / np.maximum(weight, 1))
-    return np.minimum(steps, _MAX_LOG_STEP) if booster.loss == "poisson" else steps
-
-
-def _offered_features(model: Ensemble) -> np.ndarray:
-    """The features among which the next tree chooses its new question."""
+    for tree, summary in zip(list(model.growing), summaries, strict=True):
+        if len(tree.splits) < booster.depth:
+            _add_level(booster, tree, summary)
+            continue
+        steps = _medians(summary) if booster.loss == "absolute" else summary[0] / (summary[1] + booster.l2)
+        tree.values = booster.learning_rate * (np.minimum(steps, _MAX_LOG_STEP) if booster.loss == "poisson" else steps)
+        model.trees.append(model.growing.pop(0))
+    if (booster.overlap or not model.growing) and len(model.trees) + len(model.growing) < booster.n_rounds:
+        _begin_tree(model)
+
+
+def _begin_tree(model: Ensemble) -> None:
     n_features = len(model.edges)
-    draw = np.random.default_rng([model.booster.seed, len(model.splits)]).permutation(n_features)
-    return np.sort(draw[: max(1, round(model.booster.feature_share * n_features))])
+    draw = np.random.default_rng([model.booster.seed, len(model.trees) + len(model.growing)]).permutation(n_features)
+    model.growing.append(Tree(np.sort(draw[: max(1, round(model.booster.feature_share * n_features))])))
+
+
+def _add_level(booster: Booster, tree: Tree, histogram: np.ndarray) -> None:
+    """Ask the question that gains the most over all leaves, in those that gain by it and are allowed to split."""
+    below = histogram.cumsum(axis=-1)
+    (left, n_left), (right, n_right) = _worth(booster, below), _worth(booster, below[..., -1:] - below)
+    gains = np.maximum(left + right - left[..., -1:], 0) * (np.minimum(n_left, n_right) >= booster.min_leaf)
+    choice, threshold = np.unravel_index(np.argmax(gains.sum(axis=1)), (len(tree.offered), N_BINS))
+    gained = gains[choice, :, threshold]
+    if booster.max_leaves is not None:
+        gained[np.argsort(-gained, kind="stable")[booster.max_leaves - tree.n_leaves :]] = 0
+    children = 2 * tree.nodes[:, None] + np.outer(gained[tree.nodes] > 0, [0, 1])
+    tree.nodes = np.unique(children.ravel(), return_inverse=True)[1]
+    tree.splits.append((int(tree.offered[choice]), int(threshold)))
+
+
+def _worth(booster: Booster, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """About twice the loss that a leaf with these `_histogram` sums would remove, and its weight.
+
+    Under absolute loss, exact forecasts resist a move either way, and the mean error tells how far a move goes.
+    """
+    if booster.loss != "absolute":
+        return sums[0] ** 2 / (sums[1] + booster.l2), sums[1]
+    error, under, exact, over = sums
+    n_rows, pull = under + exact + over, np.maximum(np.abs(over - under) - exact, 0)
+    return pull**2 * error / ((n_rows + booster.l2) * np.maximum(n_rows, 1)), n_rows
 
 
 def _exact(values: np.ndarray) -> np.ndarray:

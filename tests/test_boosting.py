@@ -50,7 +50,7 @@ def test_each_loss_finds_its_own_centre(rows):
 def test_recorded_errors_are_those_of_the_model_at_each_size(rows):
     table = frame(rows)
     (result,) = fit(rows, Booster("n70", "absolute", learning_rate=0.05, depth=4, n_rounds=54), patience=99)
-    assert len(result.train_mae) == len(result.model.leaves) == 54
+    assert len(result.train_mae) == len(result.model.trees) == 54
     for n_trees, errors in enumerate(zip(result.train_mae, result.validation_mae, strict=True), start=1):
         missed = np.abs(result.model.first(n_trees).predict(table[COLUMNS[:3]].to_numpy(float)) - table.n70)
         assert errors == pytest.approx((missed[:2400].mean(), missed[2400:].mean()), abs=1e-5)
@@ -67,11 +67,30 @@ def test_no_leaf_is_smaller_than_allowed(rows):
 def test_model_does_not_depend_on_partitioning(rows):
     booster = Booster("n70", "absolute", learning_rate=0.3, depth=3, n_rounds=3, feature_share=0.7)
     (few,), (many,) = fit(rows, booster, n_partitions=1), fit(rows, booster, n_partitions=MAX_PARTIALS + 1)
-    assert many.model.splits == few.model.splits
-    assert all(map(np.array_equal, many.model.leaves.values(), few.model.leaves.values()))
+    for ours, theirs in zip(many.model.trees, few.model.trees, strict=True):
+        assert ours.splits == theirs.splits and np.array_equal(ours.values, theirs.values)
+
+
+def test_absolute_loss_starts_at_the_median_and_steps_by_median_residuals(rows):
+    table = frame(rows)[:2400]
+    x = table[COLUMNS[:3]].to_numpy(float)
+    boosters = [Booster("n44", "absolute", 0.3, 3, n_rounds=4, max_leaves=3, overlap=flag) for flag in (True, False)]
+    for model in (result.model for result in fit(rows, *boosters)):
+        assert model.base_score == table.n44.quantile(interpolation="lower") and len(model.trees) == 4
+        for number, tree in enumerate(model.trees):
+            leaves = tree.leaves(binning.to_bins(binning.rungs(x), model.edges))
+            medians = (table.n44 - model.first(number).predict(x)).groupby(leaves).quantile(interpolation="lower")
+            assert len(tree.splits) == 3 and tree.n_leaves <= 3
+            assert tree.values == pytest.approx(0.3 * medians.to_numpy(), rel=0.07, abs=1e-3)
 
 
 def test_a_mostly_zero_feature_keeps_bins_for_its_other_values():
     ladder = binning.rungs(np.concatenate([np.zeros(9_000), np.linspace(0.01, 1, 1_000)])[:, None])
     bins = binning.to_bins(ladder, binning.bin_edges(binning.count_rungs(ladder)))[0]
     assert 20 < len(np.unique(bins)) <= binning.N_BINS and bins[0] < bins[9_000]
+
+
+def test_a_few_far_larger_values_get_a_bin_of_their_own():
+    ladder = binning.rungs(np.concatenate([np.arange(9_000) % 50, [280, 300]])[:, None])
+    bins = binning.to_bins(ladder, binning.bin_edges(binning.count_rungs(ladder)))[0]
+    assert bins[:-2].max() < bins[-2]

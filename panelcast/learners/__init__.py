@@ -1 +1,5 @@
 """Fitting methods. Each aggregates over distributed rows; only summaries of a fixed size are collected."""
+
+
+class NotConverged(ArithmeticError):
+    """A solver used up its steps before it could prove that its result is as good as promised."""

@@ -11,13 +11,15 @@ from panelcast.sources.schemas import COUNT_LAGS
 # A task should be cheap to redo.
 MAX_PARTITION_ROWS = 1_000_000
 
+# Up to this many partitions stay small, for parallelism. Beyond, they grow, since each sends back its own sums.
+_SMALL_PARTITIONS = 16
+
 
 def spread_evenly(rows: DataFrame, n_rows: int, task_rows: int) -> DataFrame:
-    """Hash `n_rows` employee-months into equal partitions, of `task_rows` each until all cores are in use.
+    """Hash `n_rows` employee-months into equal partitions, the first few of `task_rows` each.
 
-    Their order depends on nothing but the rows themselves, so a seeded learner draws the same ones however the
-    table was stored, and again if a task is redone. Similar histories lie together, which speeds up tree fitting.
+    The layout depends on nothing but the rows themselves, so a seeded learner draws the same ones on any cluster,
+    and again if a task is redone. Similar histories lie together, which speeds up tree fitting.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    n_partitions = max(1, min(cores, ceil(n_rows / task_rows)), ceil(n_rows / MAX_PARTITION_ROWS))
+    n_partitions = max(1, min(_SMALL_PARTITIONS, ceil(n_rows / task_rows)), ceil(n_rows / MAX_PARTITION_ROWS))
     return rows.repartition(n_partitions, *PANEL_KEY).sortWithinPartitions(F.expr(" + ".join(COUNT_LAGS)), *PANEL_KEY)

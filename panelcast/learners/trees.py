@@ -10,7 +10,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from panelcast.functions.expressions import literal, one_of, project
+from panelcast.functions.expressions import aggregate, literal, one_of, project
 from panelcast.learners.layout import spread_evenly
 from panelcast.runtime.concurrency import run_together
 from panelcast.settings import TARGETS
@@ -48,6 +48,19 @@ class Forest:
         )
 
 
+@dataclass(frozen=True, eq=False)
+class FittedTrees:
+    """Fitted models, and for each of their outputs the lowest and highest count that they were trained on."""
+
+    pipeline: PipelineModel
+    ranges: Mapping[str, Sequence[float]]
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add the forecasts. They are kept within range, since a tree that drew no rows forecasts 0."""
+        limited = {c: f"least(greatest(nanvl({c}, 0), {low}), {high})" for c, (low, high) in self.ranges.items()}
+        return project(self.pipeline.transform(rows), *rows.columns, **limited)
+
+
 def shallow_trees(name: str = "shallow_tree") -> dict[str, Estimator]:
     """A tree of depth four for each count, by the column that it forecasts."""
     # MLlib has no setting for the size of a node that may split. With five rows per child, none under ten does.
@@ -56,7 +69,7 @@ def shallow_trees(name: str = "shallow_tree") -> dict[str, Estimator]:
 
 def fit_each(
     rows: DataFrame, cutoffs: Iterable[date], inputs: Sequence[str], estimators: Mapping[str, Estimator]
-) -> dict[date, PipelineModel]:
+) -> dict[date, FittedTrees]:
     """For each cutoff month that has earlier rows, all the estimators fitted on those.
 
     `rows` needs the count lags even if they are not `inputs`. It is read once per cutoff, so it should be stored.
@@ -66,38 +79,32 @@ def fit_each(
     return {cutoff: model for cutoff, model in zip(cutoffs, models, strict=True) if model}
 
 
-def with_forecasts(rows: DataFrame, models: Mapping[date, PipelineModel], outputs: Iterable[str]) -> DataFrame:
+def with_forecasts(rows: DataFrame, models: Mapping[date, FittedTrees], outputs: Iterable[str]) -> DataFrame:
     """Add the `outputs` of the model for each row's `month`; null where there is no model."""
     unserved = rows.filter(f"NOT {one_of('month', models)}")
     result = project(unserved, "*", **dict.fromkeys(outputs, "double(NULL)"))
     for model in dict.fromkeys(models.values()):
         served = rows.filter(one_of("month", (month for month in models if models[month] is model)))
-        result = result.unionByName(model.transform(served).drop("features"))
+        result = result.unionByName(model.transform(served))
     return result
 
 
 def _fit(
     rows: DataFrame, cutoff: date, inputs: Sequence[str], estimators: Mapping[str, Estimator]
-) -> PipelineModel | None:
+) -> FittedTrees | None:
     earlier = rows.filter(f"month < {literal(cutoff)}")
-    n_rows = earlier.count()
-    if not n_rows:
+    seen = aggregate(earlier, n_rows="count(*)", **{c: f"array(min({c}), max({c}))" for c in TARGETS}).first()
+    if not seen.n_rows:
         return None
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    training = assembler.transform(spread_evenly(earlier, n_rows, _ROWS_WORTH_A_TASK))
+    training = assembler.transform(spread_evenly(earlier, seen.n_rows, _ROWS_WORTH_A_TASK))
     training = training.selectExpr("features", *TARGETS).persist()
     try:
-        fits = (partial(each.fit, training, _sampling_for(each, n_rows)) for each in estimators.values())
-        return PipelineModel([assembler, *run_together(rows.sparkSession, fits)])
+        models = run_together(rows.sparkSession, (partial(each.fit, training) for each in estimators.values()))
     finally:
         training.unpersist()
-
-
-def _sampling_for(estimator: Estimator, n_rows: int) -> dict:
-    """Turns row sampling off for a handful of rows, where a tree could draw none and would then forecast 0."""
-    if isinstance(estimator, RandomForestRegressor) and (1 - estimator.getSubsamplingRate()) ** n_rows > 1e-9:
-        return {estimator.subsamplingRate: 1.0, estimator.bootstrap: False}
-    return {}
+    ranges = {output: seen[each.getLabelCol()] for output, each in estimators.items()}
+    return FittedTrees(PipelineModel([assembler, *models]), ranges)
 
 
 def _per_count(learner: type[Estimator], name: str, **settings) -> dict[str, Estimator]:

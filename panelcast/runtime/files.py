@@ -3,7 +3,7 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -32,6 +32,15 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
+def listing(scan: DataFrame) -> DataFrame:
+    """The `path` of every file that Spark has listed for a scan, empty ones too. The list stays in the JVM."""
+    spark, jvm = scan.sparkSession, scan.sparkSession.sparkContext._jvm
+    listed = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(scan._jdf.inputFiles())
+    paths = spark.sparkContext._jsc.parallelize(jvm.scala.jdk.javaapi.CollectionConverters.asJava(listed))
+    table = spark._jsparkSession.createDataset(paths.rdd(), jvm.org.apache.spark.sql.Encoders.STRING())
+    return DataFrame(table.toDF(), spark).toDF("path")
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 file, or None if it does not exist."""
     system, location = _resolve(spark, path)

@@ -31,19 +31,6 @@ PREMIUM_PRICE = 70_000
 MEAL_PRICES = {"viet": STANDARD_PRICE, "chay": STANDARD_PRICE, "au": PREMIUM_PRICE}
 MEAL_TYPES = tuple(MEAL_PRICES)
 
-# Vietnamese public holidays of 2025 and 2026, for jobs that are not given the company's own calendar.
-PUBLIC_HOLIDAYS = """
-    2025-01-01
-    2025-01-28 2025-01-29 2025-01-30 2025-01-31 2025-02-01 2025-02-02 2025-02-03
-    2025-04-30 2025-05-01
-    2025-09-02
-    2026-01-01
-    2026-02-14 2026-02-15 2026-02-16 2026-02-17 2026-02-18 2026-02-19 2026-02-20 2026-02-21 2026-02-22
-    2026-04-26 2026-04-27
-    2026-04-30 2026-05-01 2026-05-02 2026-05-03
-    2026-08-31 2026-09-01 2026-09-02
-""".split()
-
 # Every monthly table is keyed by these columns.
 PANEL_KEY = ("employee_id", "month")
 

@@ -1,11 +1,10 @@
 """Stage tables and reports, as CSV if the path ends in `.csv` and as Parquet otherwise."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -13,10 +12,12 @@ from pyspark.sql.types import ArrayType, StructType
 
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
-from panelcast.settings import PUBLIC_HOLIDAYS
 from panelcast.sources import schemas
 from panelcast.sources.schemas import Schema
 
+# Set this to false if no quoted field holds a line break. Only then can several tasks share one CSV file.
+QUOTED_LINE_BREAKS_SETTING = "spark.panelcast.csv.quotedLineBreaks"
+
 # Standard CSV that keeps text as it is: quotes are doubled and white space is left alone.
 _CSV_OPTIONS = {
     "header": True,
@@ -43,12 +44,17 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
+def csv_reader(spark: SparkSession) -> DataFrameReader:
+    """A reader of standard CSV, which allows line breaks within quotes unless the session rules them out."""
+    return spark.read.options(**_CSV_OPTIONS, multiLine=spark.conf.get(QUOTED_LINE_BREAKS_SETTING, "true"))
+
+
 def open_table(spark: SparkSession, path: str) -> DataFrame:
     """A stored table with whatever columns it has; those of a CSV table are text."""
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
     if is_csv(path):
-        return spark.read.csv(path, multiLine=True, **_CSV_OPTIONS)
+        return csv_reader(spark).csv(path)
     return spark.read.parquet(path)
 
 
@@ -83,11 +89,17 @@ def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
     raise InputError(f"None of these exists: {', '.join(paths)}")
 
 
-def read_holidays(spark: SparkSession, path: str | None) -> DataFrame:
-    """The company's closing days, or the public holidays if no table is given."""
-    if path:
-        return read_table(spark, path, schemas.HOLIDAYS)
-    return literal_table(spark, [(date.fromisoformat(day),) for day in PUBLIC_HOLIDAYS], schemas.HOLIDAYS)
+def read_holidays(spark: SparkSession, path: str) -> DataFrame:
+    """The company's closing days."""
+    return read_table(spark, path, schemas.HOLIDAYS)
+
+
+def fingerprint(spark: SparkSession, path: str) -> tuple[int, int | None]:
+    """The number of files at `path`, and a hash of their paths, lengths and modification times."""
+    if not files.exists(spark, path):
+        raise InputError(f"{path} does not exist")
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    return tuple(listing.selectExpr("count(*)", "bit_xor(xxhash64(path, length, modificationTime))").first())
 
 
 def write_table(table: DataFrame, path: str) -> DataFrame:
@@ -106,7 +118,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     nested = {field.name for field in table.schema if isinstance(field.dataType, ArrayType | StructType)}
     flat = table.withColumns({name: F.to_json(name) for name in nested}) if nested else table
     flat.write.mode("overwrite").csv(path, lineSep="\n", **_CSV_OPTIONS)
-    return table.sparkSession.read.schema(flat.schema).csv(path, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
+    return csv_reader(table.sparkSession).schema(flat.schema).csv(path, lineSep="\n")
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

@@ -52,12 +52,15 @@ def local_session(shared_folder: Path) -> SparkSession:
 @contextmanager
 def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
     """A session setting changed for the length of a block."""
-    original = spark.conf.get(name)
+    original = spark.conf.get(name, None)
     spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(name, original)
+        if original is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, original)
 
 
 def run_sql(data_dir: str, name: str) -> pa.Table:

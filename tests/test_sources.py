@@ -3,7 +3,6 @@
 import csv
 import io
 import random
-from itertools import accumulate
 from pathlib import Path
 
 import pytest
@@ -13,7 +12,7 @@ from panelcast.sources import exports, schemas, tables
 from panelcast.sources.log import read_csv_log, read_log
 from panelcast.sources.tables import InputError
 from tests import odd_tables
-from tests.support import assert_same_rows, make_table, records, run_sql, setting, write_file
+from tests.support import assert_same_rows, make_table, run_sql, setting, write_file
 
 FIELDS = list(EXPORT_HEADERS)
 
@@ -36,17 +35,34 @@ def as_csv(rows: list[dict], order: list[str], line_end: str = "\r\n") -> str:
     return text.getvalue()
 
 
-def test_csv_log_is_exact_across_splits_and_files(spark, tmp_path):
+def numbered(rows: list[dict]) -> list[dict]:
+    return [{"row_seq": number, "export_date": None, **row} for number, row in enumerate(rows, start=1)]
+
+
+def test_csv_log_is_exact_across_files(spark, tmp_path):
     first, second = garbled_rows(150, seed=1), garbled_rows(40, seed=2)
-    first[70]["reason"] = "a note that spans several splits\n" * 200
-    (tmp_path / "a.csv").write_bytes(as_csv(first, FIELDS).encode("utf-8-sig"))
+    first[70]["reason"] = "a note that is longer than a split\n" * 200
+    (tmp_path / "a.csv").write_bytes((as_csv(first, FIELDS) + "\r\n").encode("utf-8-sig"))
     (tmp_path / "b.csv").write_bytes(("\n\n" + as_csv(second, FIELDS[::-1], "\n").removesuffix("\n")).encode())
     with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
-        log = read_log(spark, str(tmp_path))
-    heights = (1 + sum((text or "").count("\n") for text in row.values()) for row in first + second)
-    starts = accumulate(heights, initial=1)
-    expected = [{"row_seq": next(starts), "export_date": None, **row} for row in first + second]
-    assert_same_rows(log, expected)
+        assert_same_rows(read_log(spark, str(tmp_path)), numbered(first + second))
+
+
+@pytest.mark.parametrize(("quoted_line_breaks", "notes"), [("true", [10]), ("true", [10, 90]), ("false", [10, 90])])
+def test_quotes_inside_a_field_lose_no_record(spark, tmp_path, quoted_line_breaks, notes):
+    rows = [dict.fromkeys(FIELDS, f"value {number}") for number in range(100)]
+    for number in notes:
+        rows[number]["reason"] = 'tray 12" cracked'
+    lines = [["Extra", *EXPORT_HEADERS.values()], *(["x", *row.values()] for row in rows)]
+    (tmp_path / "log.csv").write_bytes("".join(",".join(line) + "\r\n" for line in lines).encode())
+    with (
+        setting(spark, tables.QUOTED_LINE_BREAKS_SETTING, quoted_line_breaks),
+        setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
+    ):
+        log = read_csv_log(spark, str(tmp_path / "log.csv"))
+        assert_same_rows(log, numbered(rows))
+        assert (log.rdd.getNumPartitions() > 1) == (quoted_line_breaks == "false")
+        assert any(path.endswith("log.csv") for path in log.inputFiles())
 
 
 def test_csv_log_names_every_missing_header(spark, tmp_path):
@@ -105,5 +121,9 @@ def test_written_csv_is_standard_and_keeps_text(spark, tmp_path):
     assert_same_rows(parsed, rows)
 
 
-def test_public_holidays_stand_in_for_a_missing_calendar(spark):
-    assert len(records(tables.read_holidays(spark, None))) == 30
+def test_fingerprint_sees_an_edit_that_keeps_the_size(spark, tmp_path):
+    (tmp_path / "log.csv").write_text("44000")
+    before = tables.fingerprint(spark, str(tmp_path))
+    assert tables.fingerprint(spark, str(tmp_path)) == before
+    (tmp_path / "log.csv").write_text("70000")
+    assert tables.fingerprint(spark, str(tmp_path)) != before

@@ -5,12 +5,15 @@ row is first. Copies are merged by aggregation, which starts before the shuffle,
 billion times reaches its reducer once per input partition.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions import parsing
 from panelcast.functions.expressions import aggregate, literal, project, struct, unfold
 from panelcast.functions.numeric import ratio_or_zero
+from panelcast.runtime.workspace import Store, materialize
 from panelcast.settings import MEAL_LABELS, MEAL_PRICES, SHIFT_LABELS, VALID_STATUS
 from panelcast.sources import schemas
 
@@ -64,13 +67,15 @@ def clean_log(raw: DataFrame) -> DataFrame:
     return first_swipes(valid_swipes(raw))
 
 
-def rejected_rows(raw: DataFrame, meals: DataFrame) -> DataFrame:
+def rejected_rows(raw: DataFrame, meals: DataFrame, store: Store = partial(materialize, label="repeats")) -> DataFrame:
     """The raw rows that did not become one of `meals`, unchanged, with their `drop_reason`.
 
-    The join is on the unique `row_seq`, which stays even however many copies a swipe has.
+    Rows that fail a rule are simply filtered. Duplicates are found among bare `row_seq` values, which stay even
+    however many copies a swipe has, and are stored, so that Spark can send them to the log if they are few.
     """
-    rejected = raw.join(meals.select("row_seq"), "row_seq", "left_anti")
-    return project(_parse(rejected), *raw.columns, drop_reason=f"coalesce({_FAILED_RULE}, '{DUPLICATE}')")
+    failed = project(_parse(raw), *raw.columns, drop_reason=_FAILED_RULE).filter("drop_reason IS NOT NULL")
+    repeats = store(valid_swipes(raw).select("row_seq").join(meals.select("row_seq"), "row_seq", "left_anti"))
+    return failed.unionByName(project(raw.join(repeats, "row_seq", "left_semi"), "*", drop_reason=literal(DUPLICATE)))
 
 
 def audit(raw: DataFrame) -> DataFrame:

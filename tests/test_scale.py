@@ -9,7 +9,7 @@ from panelcast.operators import cleaning, monthly, planning
 from panelcast.operators.skew import join_group_stats
 from panelcast.queries import inputs
 from panelcast.queries.catalog import all_queries
-from panelcast.runtime import workspace
+from panelcast.runtime import files, workspace
 from tests.support import assert_same_rows, make_log, setting, swipe
 
 QUERIES = all_queries()
@@ -51,6 +51,13 @@ def test_copies_of_a_swipe_are_merged_before_the_shuffle(spark, capsys):
     assert [row.row_seq for row in meals.collect()] == [1]
 
 
+def test_rows_that_fail_a_rule_reach_the_quarantine_without_a_shuffle(spark, sample_dir, capsys):
+    raw = inputs.table(spark, sample_dir, "meal_checkins")
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        rejected = cleaning.rejected_rows(raw, cleaning.clean_log(raw))
+        assert "Exchange" not in physical_plan(rejected.filter("drop_reason != 'duplicate'"), capsys)
+
+
 def test_statistics_too_large_to_broadcast_are_joined_with_the_hot_group_spread_out(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, NULL, string(id % 20001)) AS department")
     stats = rows.groupBy("department").count().selectExpr("department", "count AS group_rows", "count AS size")
@@ -71,6 +78,13 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get(workspace.CHECKPOINT_SETTING) in path for path in stored.inputFiles())
 
 
+def test_temporary_tables_are_freed_when_their_block_ends(spark):
+    with workspace.temporary_tables(spark, "numbers") as store:
+        (path,) = store(spark.range(3).coalesce(1)).inputFiles()
+        assert files.exists(spark, path)
+    assert not files.exists(spark, path)
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match=workspace.CHECKPOINT_SETTING):

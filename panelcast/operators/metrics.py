@@ -31,7 +31,7 @@ def by_model(forecasts: DataFrame, models: Iterable[str]) -> DataFrame:
     return forecasts.selectExpr("*", unfold(records)).filter("p44 IS NOT NULL AND p70 IS NOT NULL")
 
 
-def monthly_metrics(forecasts: DataFrame, *keys: str) -> DataFrame:
+def monthly_metrics(forecasts: DataFrame, *keys: str, **extra: str) -> DataFrame:
     """MAE, RMSE and WAPE of cost and MAE of each count, per value of `keys` and month."""
     return aggregate(
         project(forecasts, "*", cost_error=COST_ERROR),
@@ -43,6 +43,7 @@ def monthly_metrics(forecasts: DataFrame, *keys: str) -> DataFrame:
         wape_pct=percent_or_zero("sum(abs(cost_error))", f"greatest(sum({cost()}), 0)"),
         mae_n44=f"avg(abs({non_negative('p44')} - n44))",
         mae_n70=f"avg(abs({non_negative('p70')} - n70))",
+        **extra,
     )
 
 
@@ -91,5 +92,9 @@ def gain_over_baseline(board: DataFrame, baselines: Iterable[str]) -> DataFrame:
 def budget_by_month(priced: DataFrame, **extra: str) -> DataFrame:
     """Per month, the summed `actual_cost` and `pred_cost` of the rows, and how far apart they are."""
     sums = {name: f"sum({name})" for name in ("actual_cost", "pred_cost")}
-    months = aggregate(priced, "month", n_employees="count(actual_cost)", **sums, **extra)
+    return with_budget_error(aggregate(priced, "month", n_employees="count(actual_cost)", **sums, **extra))
+
+
+def with_budget_error(months: DataFrame) -> DataFrame:
+    """Add how far each month's `pred_cost` is from its `actual_cost`, and whether that is tolerable."""
     return project(months, "*", bias="pred_cost - actual_cost", bias_pct=BIAS_PCT, within_tolerance=WITHIN_TOLERANCE)

@@ -3,38 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.expressions import aggregate, distinct_values, project
+from panelcast.functions.expressions import aggregate, project
 from panelcast.functions.numeric import cost
 from panelcast.operators.alignment import usable
 from panelcast.operators.blending import mean_blend
-from panelcast.operators.metrics import budget_by_month
+from panelcast.operators.metrics import with_budget_error
 from panelcast.settings import NEURAL_MODELS, PANEL_KEY, TREE_MODELS
 from panelcast.sources import schemas
 from panelcast.sources.tables import watch_table
 from panelcast.streaming import sinks
-from panelcast.streaming.sinks import AppendLog, KeyedTable
+from panelcast.streaming.sinks import KeyedTable
 
-_MATCHES = {**schemas.FORECAST_KEY, "actual_cost": "bigint", "pred_cost": "double"}
+_SUMS = {"n_employees": "bigint", "actual_cost": "bigint", "pred_cost": "double", "abs_error": "double"}
 
 
-def rolling_forecasts(folder: str, n_buckets: int = sinks.EMPLOYEE_BUCKETS) -> KeyedTable:
+def rolling_forecasts(folder: str) -> KeyedTable:
     """The table that `start_rolling_forecast` keeps in `folder`."""
-    bucket = sinks.employee_bucket(n_buckets)
-    return KeyedTable(f"{folder}/forecasts", schemas.ROLLING_FORECAST, ("employee_id",), bucket)
+    return KeyedTable(f"{folder}/forecasts", schemas.ROLLING_FORECAST, ("employee_id",))
 
 
 def monitored_budget(folder: str) -> KeyedTable:
     """The table that `start_forecast_monitor` keeps in `folder`."""
-    return KeyedTable(f"{folder}/budget", schemas.MONITORED_BUDGET, ("month",), "year(month)")
+    return KeyedTable(f"{folder}/budget", schemas.MONITORED_BUDGET, ("month",))
 
 
 def start_rolling_forecast(
-    spark: SparkSession,
-    inbox: str,
-    folder: str,
-    files_per_batch: int | None = None,
-    every: str | None = None,
-    n_buckets: int = sinks.EMPLOYEE_BUCKETS,
+    spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep each employee's next-month moving average current from the monthly totals in `inbox`.
 
@@ -56,7 +50,7 @@ def start_rolling_forecast(
         p70="aggregate(recent.n70, 0L, (total, n) -> total + n) / size(recent)",
         pred_cost=cost("p44", "p70"),
     )
-    table = rolling_forecasts(folder, n_buckets)
+    table = rolling_forecasts(folder)
     return sinks.start(forecasts, lambda revised, _: table.upsert(revised), folder, every)
 
 
@@ -71,20 +65,29 @@ def start_forecast_monitor(
     """Keep the equal-weight blend's monthly budget error current from two streams of forecasts.
 
     The streams are matched by one aggregation instead of a join. It holds one row per employee-month and merges
-    repeats before the shuffle, where a join would hold every copy and multiply them.
+    repeats before the shuffle, where a join would hold every copy and multiply them. Each match counts in the
+    batch that completes it, so a month is revised from one row of sums per batch.
     """
     tree = usable(watch_table(spark, tree_inbox, schemas.TREE_FORECASTS, files_per_batch), TREE_MODELS)
     neural = usable(watch_table(spark, neural_inbox, schemas.NEURAL_FORECASTS, files_per_batch), NEURAL_MODELS)
+    tree, neural = project(tree, "*", is_tree="true"), project(neural, "*", is_tree="false")
     halves = tree.unionByName(neural, allowMissingColumns=True)
-    merged = aggregate(halves, *PANEL_KEY, **{c: f"max({c})" for c in halves.columns if c not in PANEL_KEY})
-    matched = mean_blend(merged.dropna()).selectExpr(*_MATCHES)
-    log = AppendLog(f"{folder}/matches", _MATCHES, " AND ".join(f"new.{c} = stored.{c}" for c in PANEL_KEY))
+    merged = aggregate(
+        project(halves, "*", batch_time="current_timestamp()"),
+        *PANEL_KEY,
+        **{name: f"max({name})" for name in halves.columns if name not in PANEL_KEY},
+        matched_at="greatest(min(batch_time) FILTER (WHERE is_tree), min(batch_time) FILTER (WHERE NOT is_tree))",
+        seen_at="max(batch_time)",
+    )
+    new_matches = mean_blend(merged.dropna().filter("matched_at = seen_at"))
+    batch_sums = KeyedTable(f"{folder}/batch_sums", {"month": "date", "batch": "bigint", **_SUMS}, ("month", "batch"))
 
     def handle(matches: DataFrame, batch: int) -> None:
-        with sinks.cached(matches):
-            months = distinct_values(matches, "month")
-            log.add(matches, months, batch)
-        rows = log.read(matches.sparkSession, months)
-        monitored_budget(folder).upsert(budget_by_month(rows, mae_cost="avg(abs(pred_cost - actual_cost))"))
+        rows = project(matches, "*", batch=f"{batch}L", n_employees="1L", abs_error="abs(error_cost)")
+        sums = {name: f"sum({name})" for name in _SUMS}
+        batch_sums.upsert(aggregate(rows, "month", "batch", **sums))
+        months = aggregate(batch_sums.read(matches.sparkSession), "month", **sums, last_batch="max(batch)")
+        revised = project(months.filter(f"last_batch = {batch}"), "*", mae_cost="abs_error / n_employees")
+        monitored_budget(folder).upsert(with_budget_error(revised))
 
-    return sinks.start(matched, handle, folder, every)
+    return sinks.start(new_matches, handle, folder, every)

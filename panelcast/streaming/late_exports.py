@@ -1,19 +1,22 @@
 """Merging further loads of the raw log into a stored panel, without rebuilding it.
 
-The folder holds the clean log, the totals of each month with meals, and the panel. A load re-reads the meals
-of only the months that it touches, and revises the panel rows of only the employees that it touches.
+The folder holds the clean log, the totals of each month with meals, and the panel. A load recomputes only the
+employee-months that it touches, and revises the panel rows of only those employees.
 """
 
 from datetime import date
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.dates import month_index_of, month_of
-from panelcast.functions.expressions import distinct_values, literal, project
+from panelcast.functions.expressions import aggregate, distinct_values, literal, one_of, project, union_all
 from panelcast.operators import cleaning, monthly
 from panelcast.plans.result import JobResult
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import on_all_cores
+from panelcast.runtime.workspace import temporary_tables
+from panelcast.settings import PANEL_KEY
 from panelcast.sources import schemas
 from panelcast.sources.tables import read_table
 from panelcast.streaming import sinks
@@ -24,47 +27,63 @@ from panelcast.streaming.swipes import IS_SAME_MEAL, meal_log
 _IS_LATER_REPEAT = f"{IS_SAME_MEAL} AND new.row_seq >= stored.row_seq"
 
 
-def stored_panel(folder: str, n_buckets: int = sinks.EMPLOYEE_BUCKETS) -> KeyedTable:
+def stored_panel(folder: str) -> KeyedTable:
     """The panel in `folder`."""
-    return KeyedTable(f"{folder}/panel", schemas.PANEL, ("employee_id",), sinks.employee_bucket(n_buckets))
+    return KeyedTable(f"{folder}/panel", schemas.PANEL, ("employee_id",))
 
 
-def merge_load(raw: DataFrame, load: int, folder: str, n_buckets: int = sinks.EMPLOYEE_BUCKETS) -> None:
-    """Merge the raw rows of the load numbered `load`. Repeating it, even after a stop, changes nothing."""
-    spark = raw.sparkSession
-    log = meal_log(folder, schemas.ANALYSED_MEALS, _IS_LATER_REPEAT)
-    meals = project(cleaning.clean_log(raw), *schemas.ANALYSED_MEALS, month=month_of("checkin_time"))
+def merge_load(raw: DataFrame, load: int, folder: str) -> None:
+    """Merge the raw rows of the load numbered `load`, in place of any earlier version of that load.
+
+    Repeating it, even after a stop, changes nothing. If its rows have changed, later loads must be merged again.
+    """
+    spark, panel = raw.sparkSession, stored_panel(folder)
+    log = meal_log(folder, schemas.ANALYSED_MEALS, f"{_IS_LATER_REPEAT} AND stored.batch < {load}")
+    meals = cleaning.clean_log(raw).selectExpr(*log.schema)
+    eaten = KeyedTable(f"{folder}/eaten_months", dict(monthly.eaten_months(meals).dtypes), PANEL_KEY)
+    replaced_months = log.months_of(spark, load)
     with sinks.cached(meals):
-        months = distinct_values(meals, "month")
-        if not months:
+        days = distinct_values(meals, log.day)
+        if not (days or replaced_months):
             return
-        touched = log.add(meals, months, load).select("employee_id").distinct()
-    affected = log.read(spark, months).drop("month")
-    if not affected.filter(f"batch != {load}").isEmpty():
-        affected = cleaning.first_swipes(affected)
-    revised = monthly.eaten_months(affected)
-    sinks.replace_partitions(revised, f"{folder}/eaten_months", "month")
-    eaten = spark.read.schema(revised.schema).parquet(f"{folder}/eaten_months")
-    activity = monthly.activity_from_eaten_months(eaten.join(touched, "employee_id", "left_semi"))
-    stored_panel(folder, n_buckets).upsert(monthly.monthly_panel(activity), stale=touched)
+        new = project(log.add(meals, days, load), "employee_id", month=month_of(log.day))
+
+    with temporary_tables(spark, "merge") as store:
+        # The rows of a replaced load are gone, so everyone in its months is revised.
+        unsure = (table.read(spark).filter(one_of("month", replaced_months)) for table in (eaten, panel))
+        touched = store(union_all(rows.select(*PANEL_KEY) for rows in (new, *unsure)).distinct())
+        stored = log.read(spark, {*replaced_months, *(day.replace(day=1) for day in days)})
+        affected = project(stored, *log.schema, month=month_of(log.day)).join(touched, list(PANEL_KEY), "left_semi")
+        is_only_load = stored.filter(f"batch != {load}").isEmpty()
+        revised = monthly.eaten_months(stored if is_only_load else cleaning.first_swipes(affected.drop("month")))
+        eaten.upsert(revised, stale=touched)
+        employees = touched.select("employee_id").distinct()
+        activity = monthly.activity_from_eaten_months(eaten.read(spark, among=employees))
+        panel.upsert(monthly.monthly_panel(activity), stale=employees)
 
 
-def run_export_merge(
-    spark: SparkSession, log_path: str, folder: str, first_merged_month: date, n_buckets: int = sinks.EMPLOYEE_BUCKETS
-) -> JobResult:
+def run_export_merge(spark: SparkSession, log_path: str, folder: str, first_merged_month: date) -> JobResult:
     """Load all rows exported before `first_merged_month`, then merge those of each later export month.
 
-    A load that an earlier run finished is skipped unless its number of rows has changed since.
+    A load that an earlier run finished is skipped, unless any of its rows or of an earlier load's has changed.
     """
     raw = read_table(spark, log_path, schemas.RAW_LOG)
     first_load = f"add_months({literal(first_merged_month)}, -1)"
-    sizes = project(raw, month=f"greatest({month_of('export_date')}, {first_load})").groupBy("month").count()
-    for month, n_rows in sorted(sizes.collect()):
+    row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in raw.columns)})"
+    loads = aggregate(
+        raw,
+        f"greatest({month_of('export_date')}, {first_load}) AS month",
+        content=f"sum(CAST({row_hash} AS decimal(28)))",
+    )
+    history = sha256()
+    for month, content in sorted(loads.collect()):
+        history.update(f"{month} {content};".encode())
         receipt = f"{folder}/receipts/{month}"
-        if files.read_text(spark, receipt) != str(n_rows):
+        if files.read_text(spark, receipt) != history.hexdigest():
             load = raw.filter(f"export_date < add_months({literal(month)}, 1)")
             if month >= first_merged_month:
                 load = load.filter(f"export_date >= {literal(month)}")
-            merge_load(on_all_cores(load, "row_seq"), month_index_of(month), folder, n_buckets)
-            files.write_text(spark, receipt, str(n_rows))
-    return JobResult(stored_panel(folder, n_buckets).read(spark))
+            files.write_text(spark, receipt, "")
+            merge_load(on_all_cores(load, "row_seq"), month_index_of(month), folder)
+            files.write_text(spark, receipt, history.hexdigest())
+    return JobResult(stored_panel(folder).read(spark))

@@ -1,108 +1,147 @@
-"""Idempotent appends and upserts on partitioned Parquet folders. A batch reads only the partitions it touches."""
+"""Idempotent appends and upserts on Parquet folders. A batch writes only what it holds."""
 
+import json
 from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.expressions import distinct_values, project
+from panelcast.functions.dates import month_of
+from panelcast.functions.expressions import one_of, project, union_all
 from panelcast.runtime import files
 from panelcast.sources.schemas import Schema, ddl
 from panelcast.sources.tables import literal_table
 
-# Every task writes one file per bucket, so buckets are few. Their number does not limit parallelism.
-EMPLOYEE_BUCKETS = 8
-
-_STAGED, _PUBLISHED = "staged", "published"
+# With more segments than this, the newest are merged.
+MAX_SEGMENTS = 8
 
 
 @dataclass(frozen=True)
 class AppendLog:
-    """Rows that are stored once and never change, partitioned by `month` and by the `batch` that brought them.
+    """Rows that are stored once, partitioned by month and by the `batch` that brought them, and sorted by `day`.
 
-    `is_repeat` is the condition under which a `new` row repeats a `stored` one of the same month.
+    `is_repeat` is the condition under which a `new` row repeats a `stored` one of the same day.
     """
 
     path: str
     schema: Schema
+    day: str
     is_repeat: str
 
     def read(self, spark: SparkSession, months: Collection[date] | None = None) -> DataFrame:
         """The stored rows of the given months, or of all."""
-        return _read_partitions(spark, self.path, {**self.schema, "batch": "bigint"}, "month", months)
+        return self._scan(spark, months).drop("day")
+
+    def read_days(self, spark: SparkSession, days: Collection[date]) -> DataFrame:
+        """The stored rows of the given days. The pages of other days are skipped."""
+        return self._scan(spark, {day.replace(day=1) for day in days}).filter(one_of("day", days)).drop("day")
+
+    def months_of(self, spark: SparkSession, batch: int) -> list[date]:
+        """The months to which a batch has ever added rows."""
+        return [month for month in self._months(spark) if files.exists(spark, self._folder(month, batch))]
+
+    def add(self, rows: DataFrame, days: Collection[date], batch: int) -> DataFrame:
+        """Store those `rows`, all of them from `days`, that no other batch has brought, and return them.
 
-    def add(self, rows: DataFrame, months: Collection[date], batch: int) -> DataFrame:
-        """Store those `rows`, all of them from `months`, that no other batch has brought, and return them."""
+        They replace whatever the same batch brought before.
+        """
         spark = rows.sparkSession
-        rows, stored = rows.alias("new"), self.read(spark, months).filter(f"batch != {batch}").alias("stored")
-        # Narrowing the stored side first lets Spark ship a small batch to it, rather than shuffle whole months.
+        for month in self.months_of(spark, batch):
+            literal_table(spark, [], self.schema).write.mode("overwrite").parquet(self._folder(month, batch))
+        rows, stored = rows.alias("new"), self.read_days(spark, days).filter(f"batch != {batch}").alias("stored")
+        # Narrowing the stored side first lets Spark ship a small batch to it, rather than shuffle whole days.
         repeated = stored.join(rows, F.expr(self.is_repeat), "left_semi")
         new = rows.join(repeated, F.expr(self.is_repeat), "left_anti")
-        replace_partitions(project(new, *self.schema, batch=f"{batch}L"), self.path, "month", "batch")
-        return self.read(spark, months).filter(f"batch = {batch}")
+        placed = project(new, *self.schema, day=self.day, month=month_of(self.day), batch=f"{batch}L")
+        replace_partitions(placed.sortWithinPartitions("month", "batch", "day"), self.path, "month", "batch")
+        return self.read_days(spark, days).filter(f"batch = {batch}")
+
+    def _folder(self, month: date, batch: int) -> str:
+        return f"{self.path}/month={month}/batch={batch}"
+
+    def _months(self, spark: SparkSession) -> list[date]:
+        names = files.list_names(spark, self.path)
+        return [date.fromisoformat(name.removeprefix("month=")) for name in names if name.startswith("month=")]
+
+    def _scan(self, spark: SparkSession, months: Collection[date] | None) -> DataFrame:
+        schema = {**self.schema, "day": "date", "batch": "bigint"}
+        folders = [f"{self.path}/month={month}" for month in self._months(spark) if months is None or month in months]
+        if not folders:
+            return literal_table(spark, [], schema)
+        return spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders).drop("month")
+
+
+class _Segment(NamedTuple):
+    slot: int
+    n_bytes: int
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table whose rows are replaced by `key`. It is partitioned by `partition_by`, an expression of the key."""
+    """A table whose rows are replaced by `key`.
+
+    Each upsert adds a segment of changes and deletions, and a key's rows are those of the newest segment that
+    mentions it. A segment counts once a manifest lists it. The two manifests are written in turn, so a stop at
+    any point leaves one of them whole. The folders of merged segments are reused.
+    """
 
     path: str
     schema: Schema
     key: Sequence[str]
-    partition_by: str
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All rows."""
-        return self._read(spark, None).selectExpr(*self.schema)
+    def read(self, spark: SparkSession, among: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with a row of `among`, which has some of the key columns."""
+        return self._resolve(spark, self._manifest(spark)[1], among).filter("NOT is_deleted").drop("is_deleted")
 
     def upsert(self, changes: DataFrame, stale: DataFrame | None = None) -> None:
-        """Insert the `changes` in place of the rows that have their keys.
-
-        `stale` may list those keys together with others, whose rows are then removed. Replacing a partition is
-        not atomic, so the merged partitions are staged in full first, and a replacement that was cut short is
-        finished before the next one starts.
-        """
-        spark, part = changes.sparkSession, f"string({self.partition_by})"
-        self._publish_staged(spark)
-        with cached(project(changes, *self.schema, part=part)) as rows:
-            replaced = rows if stale is None else stale
-            parts = _stored_values(spark, self.path, "part", distinct_values(replaced, part))
-            if not parts:
-                replace_partitions(rows, self.path, "part")
-                return
-            kept = self._read(spark, parts).join(replaced, list(self.key), "left_anti")
-            kept.unionByName(rows).write.mode("overwrite").parquet(f"{self._staging}/rows")
-        filled = parts if stale is None else distinct_values(self._staged(spark), "part")
-        emptied = [value for value in parts if value not in filled]
-        files.write_text(spark, f"{self._staging}/state", " ".join([*emptied, _STAGED]))
-        self._publish_staged(spark)
-
-    @property
-    def _staging(self) -> str:
-        return f"{self.path}/_staging"
-
-    def _staged(self, spark: SparkSession) -> DataFrame:
-        return spark.read.schema(ddl({**self.schema, "part": "string"})).parquet(f"{self._staging}/rows")
-
-    def _read(self, spark: SparkSession, parts: Collection[str] | None) -> DataFrame:
-        return _read_partitions(spark, self.path, {**self.schema, "part": "string"}, "part", parts)
-
-    def _publish_staged(self, spark: SparkSession) -> None:
-        *emptied, state = (files.read_text(spark, f"{self._staging}/state") or _PUBLISHED).split()
-        if state == _STAGED:
-            replace_partitions(self._staged(spark), self.path, "part")
-            for value in emptied:
-                literal_table(spark, [], self.schema).write.mode("overwrite").parquet(f"{self.path}/part={value}")
-            files.write_text(spark, f"{self._staging}/state", _PUBLISHED)
-
-
-def employee_bucket(n_buckets: int) -> str:
-    """A partition expression that keeps each employee's rows together. It must stay the same for a table."""
-    return f"pmod(xxhash64(employee_id), {n_buckets})"
+        """Insert the `changes` in place of the rows that have their keys, and remove other rows with `stale` keys."""
+        spark = changes.sparkSession
+        version, segments = self._manifest(spark)
+        rows = project(changes, *self.schema, is_deleted="false")
+        if stale is not None and segments:
+            rows = rows.unionByName(project(stale, *self.key, is_deleted="true"), allowMissingColumns=True)
+        segments.append(self._write_segment(rows, segments))
+        if len(segments) > MAX_SEGMENTS:
+            # A segment is rewritten only with others of half its size, so each row is rewritten only a few times.
+            start = len(segments) - 2
+            while start and 2 * sum(newer.n_bytes for newer in segments[start:]) >= segments[start - 1].n_bytes:
+                start -= 1
+            merged = self._resolve(spark, segments[start:])
+            segments[start:] = [self._write_segment(merged if start else merged.filter("NOT is_deleted"), segments)]
+        files.write_text(spark, f"{self.path}/manifest-{version % 2}.json", json.dumps([version + 1, segments]))
+
+    def _manifest(self, spark: SparkSession) -> tuple[int, list[_Segment]]:
+        manifests = [[0, []]]
+        for turn in range(2):
+            with suppress(json.JSONDecodeError):
+                manifests.append(json.loads(files.read_text(spark, f"{self.path}/manifest-{turn}.json") or ""))
+        version, segments = max(manifests)
+        return version, [_Segment(*segment) for segment in segments]
+
+    def _write_segment(self, rows: DataFrame, in_use: Sequence[_Segment]) -> _Segment:
+        slot = min(set(range(len(in_use) + 1)) - {segment.slot for segment in in_use})
+        rows.write.mode("overwrite").parquet(f"{self.path}/segment-{slot}")
+        return _Segment(slot, files.total_bytes(rows.sparkSession, f"{self.path}/segment-{slot}"))
+
+    def _resolve(self, spark: SparkSession, segments: Sequence[_Segment], among: DataFrame | None = None) -> DataFrame:
+        schema = {**self.schema, "is_deleted": "boolean"}
+        if not segments:
+            return literal_table(spark, [], schema)
+        rows = union_all(
+            project(spark.read.schema(ddl(schema)).parquet(f"{self.path}/segment-{slot}"), "*", recency=str(recency))
+            for recency, (slot, _) in enumerate(segments)
+        )
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if len(segments) > 1:
+            newest = f"max(recency) OVER (PARTITION BY {', '.join(self.key)})"
+            rows = project(rows, "*", newest=newest).filter("recency = newest")
+        return rows.selectExpr(*schema)
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -128,17 +167,7 @@ def start(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def _stored_values(spark: SparkSession, path: str, column: str, values: Collection | None) -> list[str]:
-    """The values of the partition column that have a folder: those among `values`, or all."""
-    names = files.list_names(spark, path)
-    stored = [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
-    return stored if values is None else sorted(set(stored) & set(map(str, values)))
-
-
-def _read_partitions(
-    spark: SparkSession, path: str, schema: Schema, column: str, values: Collection | None
-) -> DataFrame:
-    folders = [f"{path}/{column}={value}" for value in _stored_values(spark, path, column, values)]
-    if not folders:
-        return literal_table(spark, [], schema)
-    return spark.read.schema(ddl(schema)).option("basePath", path).parquet(*folders)
+def files_of_batch(spark: SparkSession, folder: str, batch: int) -> DataFrame:
+    """The `path` of each file that the stream in `folder` has taken into a batch, as its checkpoint lists them."""
+    listing = f"{folder}/checkpoint/sources/0/{batch}{{,.compact}}"
+    return spark.read.schema("path string, batchId bigint").json(listing).filter(f"batchId = {batch}").select("path")

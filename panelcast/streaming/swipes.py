@@ -1,7 +1,7 @@
 """Cleaning swipes as they arrive, and keeping summaries of the meals current.
 
 Swipes must arrive in log order from batch to batch. The clean table itself remembers which meals are known:
-a repeat always falls in the month of its original, so a batch is compared with those months only, and no
+a repeat always falls on the day of its original, so a batch is compared with those days only, and no
 state store has to hold every swipe that was ever made.
 """
 
@@ -11,10 +11,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.functions.dates import day_of, month_of
-from panelcast.functions.expressions import distinct_values, one_of, project
+from panelcast.functions.dates import day_of
+from panelcast.functions.expressions import distinct_values
 from panelcast.operators import cleaning, daily, profiling
 from panelcast.runtime.concurrency import run_together
+from panelcast.runtime.workspace import temporary_tables
 from panelcast.sources import exports, schemas
 from panelcast.sources.schemas import Schema
 from panelcast.sources.tables import watch_table
@@ -32,25 +33,20 @@ class Summary:
     compute: Callable[[DataFrame], DataFrame]
     schema: Schema
     key: tuple[str, ...]
-    partition_by: str
 
     def table(self, folder: str) -> KeyedTable:
         """The summary as stored in a job's folder."""
-        return KeyedTable(f"{folder}/{self.name}", self.schema, self.key, self.partition_by)
+        return KeyedTable(f"{folder}/{self.name}", self.schema, self.key)
 
 
-DAILY_ROLLUP = Summary("daily", daily.roll_up_days, schemas.DAILY, ("employee_id", "date"), month_of("date"))
-HOURLY_DEMAND = Summary(
-    "hourly_demand", profiling.hourly_demand, schemas.HOURLY_DEMAND, ("hour_start", "shift"), "year(hour_start)"
-)
-DAILY_PORTIONS = Summary(
-    "daily_portions", profiling.daily_portions, schemas.DAILY_PORTIONS, ("date", "meal_type"), "year(date)"
-)
+DAILY_ROLLUP = Summary("daily", daily.roll_up_days, schemas.DAILY, ("employee_id", "date"))
+HOURLY_DEMAND = Summary("hourly_demand", profiling.hourly_demand, schemas.HOURLY_DEMAND, ("hour_start", "shift"))
+DAILY_PORTIONS = Summary("daily_portions", profiling.daily_portions, schemas.DAILY_PORTIONS, ("date", "meal_type"))
 
 
 def meal_log(folder: str, schema: Schema = schemas.MEALS, is_repeat: str = IS_SAME_MEAL) -> AppendLog:
     """The clean table in a job's folder."""
-    return AppendLog(f"{folder}/meals", {**schema, "month": "date"}, is_repeat)
+    return AppendLog(f"{folder}/meals", schema, day_of("checkin_time"), is_repeat)
 
 
 def start_cleaning(
@@ -59,8 +55,7 @@ def start_cleaning(
     """Append the swipes that appear in `inbox` to a clean table and a quarantine."""
 
     def handle(raw: DataFrame, batch: int) -> None:
-        meals = _ingest(raw, batch, meal_log(folder))[0]
-        _store_batch(cleaning.rejected_rows(raw, meals), f"{folder}/quarantine", batch)
+        _quarantine(raw, _ingest(raw, batch, meal_log(folder))[0], folder, batch)
 
     return sinks.start(watch_table(spark, inbox, schemas.RAW_LOG, files_per_batch), handle, folder, every)
 
@@ -90,11 +85,13 @@ def start_export_ingest(
     def handle(deliveries: DataFrame, batch: int) -> None:
         with sinks.cached(deliveries), sinks.cached(exports.as_log(exports.export_records(deliveries))) as raw:
             new, affected = _ingest(raw, batch, meal_log(folder, schemas.EXPORTED_MEALS))
+            empty = exports.skipped_deliveries(sinks.files_of_batch(raw.sparkSession, folder, batch), deliveries)
+            refused = exports.refused_files(deliveries.unionByName(empty))
             run_together(
                 raw.sparkSession,
                 [
-                    lambda: _store_batch(exports.refused_files(deliveries), f"{folder}/refused", batch),
-                    lambda: _store_batch(cleaning.rejected_rows(raw, new), f"{folder}/quarantine", batch),
+                    lambda: _store_batch(refused, f"{folder}/refused", batch),
+                    lambda: _quarantine(raw, new, folder, batch),
                     lambda: _revise(DAILY_PORTIONS, folder, new, affected),
                 ],
             )
@@ -111,12 +108,10 @@ def _start_summary(swipes: DataFrame, summary: Summary, folder: str, every: str
 
 def _ingest(raw: DataFrame, batch: int, log: AppendLog) -> tuple[DataFrame, DataFrame]:
     """Store a batch's new meals. Returns them, and all stored meals of the days that the batch has swipes of."""
-    meals = project(cleaning.clean_log(raw), "*", month=month_of("checkin_time")).selectExpr(*log.schema)
-    with sinks.cached(meals):
-        days = distinct_values(meals, day_of("checkin_time"))
-        months = {day.replace(day=1) for day in days}
-        new = log.add(meals, months, batch)
-    return new, log.read(raw.sparkSession, months).filter(one_of(day_of("checkin_time"), days))
+    with sinks.cached(cleaning.clean_log(raw).selectExpr(*log.schema)) as meals:
+        days = distinct_values(meals, log.day)
+        new = log.add(meals, days, batch)
+    return new, log.read_days(raw.sparkSession, days)
 
 
 def _revise(summary: Summary, folder: str, new: DataFrame, affected: DataFrame) -> None:
@@ -125,5 +120,10 @@ def _revise(summary: Summary, folder: str, new: DataFrame, affected: DataFrame)
     summary.table(folder).upsert(summary.compute(affected).join(touched, list(summary.key), "left_semi"))
 
 
+def _quarantine(raw: DataFrame, meals: DataFrame, folder: str, batch: int) -> None:
+    with temporary_tables(raw.sparkSession, "repeats") as store:
+        _store_batch(cleaning.rejected_rows(raw, meals, store), f"{folder}/quarantine", batch)
+
+
 def _store_batch(rows: DataFrame, path: str, batch: int) -> None:
     rows.write.mode("overwrite").parquet(f"{path}/batch={batch}")

@@ -8,11 +8,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.queries import inputs
+from panelcast.runtime import files
 from panelcast.sources import schemas
 from panelcast.streaming import forecasts, late_exports, sinks, swipes
 from panelcast.streaming.sinks import KeyedTable
 from tests import odd_tables
-from tests.support import assert_same_rows, make_log, make_table, run_sql, swipe, write_file
+from tests.support import assert_same_rows, in_order, make_log, make_table, run_sql, swipe, write_file
 
 
 class Stop(Exception):
@@ -24,15 +25,20 @@ def deliver(inbox: Path, number: int, rows, schema) -> None:
 
 
 def stop_after_write(monkeypatch, n_writes: int) -> None:
-    """Let `n_writes` partition replacements through, and fail right after the last of them."""
-    original, calls = sinks.replace_partitions, count(1)
+    """Let `n_writes` writes of rows through, and fail right after the last of them."""
+    calls = count(1)
 
-    def replace_then_stop(*arguments, **options):
-        original(*arguments, **options)
-        if next(calls) == n_writes:
-            raise Stop
+    def stopping(write):
+        def write_then_stop(*arguments):
+            written = write(*arguments)
+            if next(calls) == n_writes:
+                raise Stop
+            return written
 
-    monkeypatch.setattr(sinks, "replace_partitions", replace_then_stop)
+        return write_then_stop
+
+    monkeypatch.setattr(sinks, "replace_partitions", stopping(sinks.replace_partitions))
+    monkeypatch.setattr(KeyedTable, "_write_segment", stopping(KeyedTable._write_segment))
 
 
 def stream_swipes(spark, tmp_path, monkeypatch, start, n_writes: int) -> str:
@@ -72,7 +78,7 @@ def test_export_ingest(spark, tmp_path, odd_dir):
     inbox.mkdir()
     for wave in (odd_tables.EXPORTS[:2], odd_tables.EXPORTS[2:6], odd_tables.EXPORTS[6:]):
         for file in wave:
-            (inbox / f"{file['file_id']}_{file['file_name']}").write_bytes((file["csv_text"] or "\n").encode())
+            (inbox / f"{file['file_id']}_{file['file_name']}").write_bytes((file["csv_text"] or "").encode())
         swipes.start_export_ingest(spark, str(inbox), folder).awaitTermination()
     assert_same_rows(swipes.DAILY_PORTIONS.table(folder).read(spark), run_sql(odd_dir, "exported_daily_portions"))
     refused = dict(spark.read.parquet(f"{folder}/refused").select("file_id", "missing_headers").collect())
@@ -95,12 +101,14 @@ def test_forecast_monitor(spark, tmp_path, odd_dir):
         deliver(tree, number, odd_tables.TREE_FORECASTS[number::3], schemas.TREE_FORECASTS)
         deliver(neural, number, odd_tables.NEURAL_FORECASTS[6 * number :][:6], schemas.NEURAL_FORECASTS)
         forecasts.start_forecast_monitor(spark, str(tree), str(neural), folder).awaitTermination()
+    deliver(tree, 3, odd_tables.TREE_FORECASTS, schemas.TREE_FORECASTS)
+    forecasts.start_forecast_monitor(spark, str(tree), str(neural), folder).awaitTermination()
     assert_same_rows(forecasts.monitored_budget(folder).read(spark), run_sql(odd_dir, "mean_blend_budget"))
 
 
 def test_merge_resumes_after_a_stop_and_ignores_a_load_that_comes_again(spark, tmp_path, monkeypatch, odd_dir):
     log, folder = inputs.path(odd_dir, "meal_checkins"), str(tmp_path)
-    stop_after_write(monkeypatch, 4)
+    stop_after_write(monkeypatch, 6)
     with pytest.raises(Stop):
         late_exports.run_export_merge(spark, log, folder, date(2026, 9, 1))
     late_exports.run_export_merge(spark, log, folder, date(2026, 9, 1))
@@ -115,20 +123,39 @@ def test_merge_removes_an_employee_whose_only_department_is_superseded(spark, tm
     assert late_exports.stored_panel(str(tmp_path)).read(spark).isEmpty()
 
 
-def test_upsert_repairs_a_replacement_that_was_cut_short(spark, tmp_path, monkeypatch):
-    schema = {"key": "bigint", "value": "string"}
-    table, replace = KeyedTable(str(tmp_path), schema, ["key"], "key % 2"), sinks.replace_partitions
+def test_a_load_that_comes_again_with_as_many_other_rows_replaces_the_first(spark, tmp_path):
+    def merged(first: dict) -> list[tuple]:
+        rows = in_order([first, swipe(amount="50000", export_date=date(2026, 9, 2)), swipe("4/1/2026 12:00", "3")])
+        rows[2]["employee_id"] += first["employee_id"]
+        log = write_file(tmp_path / "log.parquet", rows, schemas.RAW_LOG)
+        panel = late_exports.run_export_merge(spark, log, str(tmp_path / "job"), date(2026, 9, 1)).table
+        return sorted(panel.select("employee_id", "total_amount").collect())
+
+    assert merged(swipe()) == [(1, 44_000), (31, 44_000)]
+    assert merged(swipe("3/2/2026 12:00", "2")) == [(1, 50_000), (2, 44_000), (32, 44_000)]
+
+
+def numbers(spark, start: int, end: int, value: str):
+    return spark.range(start, end, 1, 1).selectExpr("id AS key", f"'{value}' AS value")
+
 
-    def rows(values: dict):
-        return make_table(spark, ({"key": key, "value": value} for key, value in values.items()), schema)
+def test_small_upserts_leave_the_stored_files_alone_even_when_they_are_merged(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_SEGMENTS", 3)
+    table = KeyedTable(str(tmp_path), {"key": "bigint", "value": "string"}, ["key"])
+    table.upsert(numbers(spark, 0, 100_000, "old"))
+    before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+    table.upsert(numbers(spark, 0, 40, "a"), stale=numbers(spark, 0, 50, ""))
+    for value in "bcde":
+        table.upsert(numbers(spark, 10, 40, value))
+    assert {file: file.stat().st_mtime_ns for file in before} == before
+    assert len(list(tmp_path.glob("segment-*"))) <= 5
+    assert dict(table.read(spark).groupBy("value").count().collect()) == {"old": 99_950, "a": 10, "e": 30}
 
-    def lose_rows_then_stop(staged, *arguments, **options):
-        replace(staged.filter("key = 1"), *arguments, **options)
-        raise Stop
 
-    table.upsert(rows({1: "old", 2: "old", 3: "old"}))
-    with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(sinks, "replace_partitions", lose_rows_then_stop)
-        table.upsert(rows({1: "new"}))
-    table.upsert(rows({4: "new"}))
-    assert dict(table.read(spark).collect()) == {1: "new", 2: "old", 3: "old", 4: "new"}
+def test_an_upsert_that_was_cut_short_leaves_no_trace(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), {"key": "bigint", "value": "string"}, ["key"])
+    table.upsert(numbers(spark, 1, 3, "old"))
+    table.upsert(numbers(spark, 1, 2, "lost"))
+    files.write_text(spark, f"{tmp_path}/manifest-1.json", "[2, [[0")
+    table.upsert(numbers(spark, 3, 4, "new"))
+    assert dict(table.read(spark).collect()) == {1: "old", 2: "old", 3: "new"}

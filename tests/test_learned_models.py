@@ -9,6 +9,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from panelcast.learners import NotConverged, blend_weights, linear, trees
 from panelcast.models import ablation, lineup, studies
 from panelcast.models.backtest import backtest
 from panelcast.models.lineup import DEFAULT_MODELS
@@ -16,13 +17,23 @@ from panelcast.models.outlook import blended_outlook
 from panelcast.models.supplied import score_with_network
 from panelcast.operators.evaluation import evaluate_final_blend
 from panelcast.operators.features import feature_table
-from panelcast.queries import inputs, learned_models
+from panelcast.queries import blends, inputs, learned_models
 from panelcast.runtime.workspace import materialize
 from panelcast.settings import MODELS, TEST_MONTHS, VALIDATION_MONTHS
 from panelcast.sources import schemas
 from tests import brute_force, odd_tables
 from tests.brute_force import COUNTS, FEATURES, KEY
-from tests.support import QUICK_MODELS, assert_same_rows, frame, make_table, month, monthly_total, run_sql, sql_frame
+from tests.support import (
+    QUICK_MODELS,
+    assert_same_rows,
+    frame,
+    make_data_dir,
+    make_table,
+    month,
+    monthly_total,
+    run_sql,
+    sql_frame,
+)
 
 
 @pytest.fixture(scope="module")
@@ -31,9 +42,10 @@ def features(spark, sample_dir):
 
 
 @pytest.fixture(scope="module")
-def forecasts(features) -> pd.DataFrame:
-    """The backtest of all five models with their real settings."""
-    return frame(backtest(features, TEST_MONTHS, DEFAULT_MODELS))
+def forecasts(spark, sample_dir) -> pd.DataFrame:
+    """What the two backtest jobs store for all five models with their real settings."""
+    jobs = learned_models.backtest_tree_models, learned_models.backtest_neural_models
+    return pd.merge(*(frame(job(spark, sample_dir)) for job in jobs), on=KEY, how="outer")
 
 
 def cost_mae(rows: pd.DataFrame, columns: list[str]) -> float:
@@ -80,6 +92,35 @@ def test_models_learn_habits_despite_a_huge_shared_card_gaps_and_newcomers(spark
         assert (result[f"{model}_p44"] - result.n44).abs().median() < 0.25 * flat_error, model
 
 
+def test_absolute_error_boosting_at_full_size_tracks_a_heavy_card(spark, tmp_path):
+    draw, months = random.Random(4), [f"2026-{number:02}" for number in range(1, 8)]
+    habits = {employee: 3 + employee % 40 for employee in range(100, 400)} | {9999: 300}
+    rows = [monthly_total(who, when, habit + draw.randint(-3, 3)) for who, habit in habits.items() for when in months]
+    result = frame(learned_models.forecast_boosted_mae(spark, make_data_dir(tmp_path, employee_months=rows)))
+    assert result.p44[result.employee_id == 9999].item() == pytest.approx(300, rel=0.05)
+    assert (result.p44 - result.n44).abs().mean() < 3 and (result.p70 == 0).all()
+
+
+def test_forest_draws_its_share_of_even_a_few_rows(features):
+    few = materialize(features.filter("month = '2026-06-01'").orderBy("employee_id").limit(3), "few")
+    (fitted,) = trees.fit_each(few, TEST_MONTHS[:1], FEATURES, trees.Forest(n_trees=5).estimators("m1")).values()
+    assert [model.getSubsamplingRate() for model in fitted.pipeline.stages[1:]] == [0.8, 0.8]
+
+
+@pytest.mark.parametrize(
+    ("module", "limit", "query"),
+    [
+        (linear, "_MAX_LASSO_SWEEPS", learned_models.fit_lasso),
+        (blend_weights, "_MAX_PASSES", blends.fit_convex_weights),
+        (blend_weights, "_MAX_PIVOTS_PER_PLANE", blends.fit_convex_weights),
+    ],
+)
+def test_a_solver_that_runs_out_of_steps_fails(spark, sample_dir, monkeypatch, module, limit, query):
+    monkeypatch.setattr(module, limit, 0)
+    with pytest.raises(NotConverged):
+        query(spark, sample_dir)
+
+
 def test_a_month_without_training_rows_is_skipped_and_one_row_is_enough(features):
     first = features.filter("month = '2026-07-01'").orderBy("employee_id").limit(1)
     rows = materialize(first.unionByName(features.filter("month = '2026-08-01'")), "short")
@@ -185,6 +226,12 @@ def test_outlook_equals_what_the_backtest_later_finds(spark, sample_dir):
     assert set(outlook.month) == {month("2026-09")} and len(both) > 0.9 * len(outlook)
     assert both.pred_cost_x.to_numpy() == pytest.approx(both.pred_cost_y.to_numpy(), rel=1e-5)
 
+    past = frame(known.filter("month < '2026-09-01'"))
+    assert sorted(outlook.employee_id) == sorted(past.employee_id[past.month == month("2026-08")])
+    histories = past.groupby("employee_id").n44.agg(["size", "mean"])
+    newcomers = outlook[outlook.used_baseline].join(histories, "employee_id")
+    assert len(newcomers) and (newcomers["size"] < 3).all() and (newcomers.pred_n44 == newcomers["mean"]).all()
+
 
 def test_a_large_supplied_network_is_applied_in_shares(spark, odd_dir):
     totals, units = inputs.monthly_totals(spark, odd_dir), inputs.table(spark, odd_dir, "network_units")
@@ -192,8 +239,6 @@ def test_a_large_supplied_network_is_applied_in_shares(spark, odd_dir):
 
 
 def test_single_model_queries_equal_the_joint_backtest(spark, sample_dir, forecasts):
-    stored = learned_models.backtest_neural_models(spark, sample_dir)
-    assert_same_rows(stored, forecasts[list(schemas.NEURAL_FORECASTS)])
     queries = {
         "m1": learned_models.forecast_random_forest,
         "m4": learned_models.forecast_sequence,

@@ -11,7 +11,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.plans import assessment, backtests, exploration, full_run, preparation, release
+from panelcast.plans import assessment, backtests, exploration, findings, full_run, preparation, release, results
 from panelcast.plans.result import JobResult
 from panelcast.queries.catalog import all_queries
 from panelcast.runtime.session import start_session
@@ -52,6 +52,7 @@ JOBS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "features": preparation.run_features,
     "pseudonymize": preparation.run_pseudonymization,
     "explore": exploration.run_exploration,
+    "explore-summary": findings.run_exploration_summary,
     "history": exploration.run_history_check,
     "departments": exploration.run_department_check,
     "baselines": backtests.run_baselines,
@@ -62,6 +63,8 @@ JOBS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "next-month-blend": backtests.run_next_month_blend,
     "blend": assessment.run_blending,
     "evaluate": assessment.run_evaluation,
+    "results": results.run_results_report,
+    "errors": assessment.run_error_analysis,
     "latest": assessment.run_latest_forecast,
     "release-checks": release.run_release_checks,
     "merge-exports": late_exports.run_export_merge,
@@ -79,7 +82,7 @@ _MONTH = {"type": month, "metavar": "YYYY-MM"}
 # The job parameters that can be set here, each with its flag and how it is parsed.
 OPTIONS = {
     "log_path": ("--log", {"help": "the raw log: a CSV file, a folder of them, or a Parquet table"}),
-    "holidays_path": ("--holidays", {"help": "a table of holiday_date (default: the public holidays)"}),
+    "holidays_path": ("--holidays", {"help": "a table of holiday_date: the days on which the company is closed"}),
     "quarantine_path": ("--quarantine", {"help": "where rejected rows are written as CSV"}),
     "meals_path": ("--meals", {"help": "where the clean log is kept"}),
     "refused_path": ("--refused", {"help": "where refused files are listed"}),
@@ -91,7 +94,7 @@ OPTIONS = {
     "neural_path": ("--neural-forecasts", {"help": "the forecasts of m4 and m5"}),
     "evaluated_path": ("--evaluated", {"help": "the final blend with its errors"}),
     "output_path": ("--output", {"help": "where the result is written"}),
-    "report_folder": ("--reports", {"help": "the folder of CSV reports"}),
+    "report_folder": ("--reports", {"help": "the folder of reports"}),
     "folder": ("--folder", {"help": "the folder that holds the job's tables and progress"}),
     "inbox": ("--inbox", {"help": "the folder in which input files arrive"}),
     "tree_inbox": ("--tree-inbox", {"help": "the folder in which tree forecasts arrive"}),
@@ -107,7 +110,7 @@ OPTIONS = {
     "salt": ("--salt-file", {"type": secret, "help": "a local file that holds the secret salt"}),
     "files_per_batch": ("--files-per-batch", {"type": int, "help": "default: all that have arrived"}),
     "every": ("--every", {"help": "an interval such as '5 minutes' (default: drain the inbox and stop)"}),
-    "n_buckets": ("--buckets", {"type": int, "help": "partitions of the table; must not change later"}),
+    "threshold": ("--threshold", {"type": int, "help": "meals a month that count as a large change (default: 10)"}),
 }
 
 

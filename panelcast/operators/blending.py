@@ -122,10 +122,9 @@ def greedy_selection(aligned: DataFrame) -> DataFrame:
     return literal_table(aligned.sparkSession, steps, schema)
 
 
-def blend_leaderboard(aligned: DataFrame) -> DataFrame:
-    """The mean monthly metrics of every pair and of all models, with equal and with fitted weights."""
-    spark = aligned.sparkSession
-    rows = materialize(aligned, "aligned")
+def blend_candidates(rows: DataFrame) -> DataFrame:
+    """For each month of the stored aligned `rows`, the `weights` of every pair and of all models, equal and fitted."""
+    spark = rows.sparkSession
     pair_fits, convex_fits = run_together(spark, [cost_weights(rows).collect, partial(fit_convex_weights, rows)])
     candidates = []
     for month, fit in convex_fits.items():
@@ -136,10 +135,20 @@ def blend_leaderboard(aligned: DataFrame) -> DataFrame:
     for fit in pair_fits:
         shares = {fit.model_a: fit.weight_a, fit.model_b: 1 - fit.weight_a}
         candidates.append((fit.month, "pair_weighted", "+".join(shares), _spread(shares), fit.weight_a))
+    return literal_table(spark, candidates, _CANDIDATES)
+
+
+def with_blends(aligned: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Each row once for each of its month's `blend_candidates`, with that blend as `p44` and `p70`."""
     # There is a fixed number of candidates per calendar month.
-    paired = rows.join(F.broadcast(literal_table(spark, candidates, _CANDIDATES)), "month")
-    blends = project(paired, "*", **{forecast: _weighted_forecast(forecast) for forecast in TARGETS.values()})
-    monthly = monthly_metrics(blends, "technique", "members", "weight_a")
+    paired = aligned.join(F.broadcast(candidates), "month")
+    return project(paired, "*", **{forecast: _weighted_forecast(forecast) for forecast in TARGETS.values()})
+
+
+def blend_leaderboard(aligned: DataFrame) -> DataFrame:
+    """The mean monthly metrics of all `blend_candidates`."""
+    rows = materialize(aligned, "aligned")
+    monthly = monthly_metrics(with_blends(rows, blend_candidates(rows)), "technique", "members", "weight_a")
     means = mean_over_months(monthly, "technique", "members", weight_a="avg(weight_a)")
     return means.selectExpr("technique", "members", *METRICS, "weight_a")
 

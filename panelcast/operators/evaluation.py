@@ -33,8 +33,13 @@ def evaluate_final_blend(aligned: DataFrame) -> DataFrame:
     """Add the walk-forward convex blend to the aligned forecasts, with its priced errors and each segment."""
     rows = materialize(aligned, "aligned")
     weights = {month: fit.weights for month, fit in fit_convex_weights(rows).items()}
+    return with_errors(with_weighted_blend(rows, weights))
+
+
+def with_errors(blended: DataFrame) -> DataFrame:
+    """Add the priced errors of `pred_n44` and `pred_n70`, and each row's segments."""
     return project(
-        with_weighted_blend(rows, weights),
+        blended,
         "*",
         actual_cost=cost(),
         pred_cost=cost("pred_n44", "pred_n70"),

@@ -26,11 +26,12 @@ SEQUENCE_STEPS = [[f"{measure}_lag_{step}" for measure in LAGGED_MEASURES] for s
 
 @dataclass(frozen=True)
 class Calendar:
-    """The months that a backtest trains its baselines from, tunes on and tests on."""
+    """The months that a backtest trains its baselines from, tunes on and tests on, and one that it must skip."""
 
     baseline_start: date
     validation_months: Sequence[date]
     test_months: Sequence[date]
+    unfinished_month: date | None = None
 
 
 def default_calendar(totals: DataFrame, n_validation: int = 2, n_test: int = 3) -> Calendar:
@@ -43,7 +44,8 @@ def default_calendar(totals: DataFrame, n_validation: int = 2, n_test: int = 3)
     months = sorted(covered)
     complete = [month for month in months if covered[month] or month < months[-1]]
     start = month_at(month_index_of(months[0]) + len(LAG_STEPS)) if months else date.min
-    return Calendar(start, complete[-n_test - n_validation : -n_test], complete[-n_test:])
+    unfinished = months[-1] if months != complete else None
+    return Calendar(start, complete[-n_test - n_validation : -n_test], complete[-n_test:], unfinished)
 
 
 def with_folds(rows: DataFrame, test_months: Sequence[date]) -> DataFrame:

@@ -1,11 +1,13 @@
 """What a job hands back."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from panelcast.sources.tables import write_reports
+
 
 @dataclass(frozen=True)
 class JobResult:
@@ -15,6 +17,10 @@ class JobResult:
     reports: Mapping[str, DataFrame] = field(default_factory=dict)
     ok: bool = True
 
+    def with_stored_reports(self, folder: str) -> "JobResult":
+        """Compute the reports now and keep them in `folder`."""
+        return replace(self, reports=write_reports(self.reports, folder))
+
     def show(self, max_rows: int = 40) -> None:
         """Print the reports."""
         for title, report in self.reports.items():

@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import alignment, evaluation, features, metrics
-from panelcast.plans import assessment, release
+from panelcast.plans import assessment, release, results
 from panelcast.plans.full_run import RunFolder
 from panelcast.queries import inputs
 from panelcast.queries.blends import align_forecasts
 from panelcast.runtime.concurrency import run_together
 from panelcast.runtime.workspace import scratch_folder
-from panelcast.settings import MODELS
+from panelcast.settings import BASELINE_START, MODELS
 
 _FORECAST_INPUTS = ("tree_forecasts", "neural_forecasts", "employee_months")
 
@@ -36,6 +36,19 @@ def evaluate_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessment.run_evaluation(spark, *paths, out.evaluated, out.reports).table
 
 
+def results_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The results job: baselines, models and blends ranked on the same employee-months, and written up."""
+    tree, neural, panel = (inputs.path(data_dir, name) for name in _FORECAST_INPUTS)
+    folder = scratch_folder(spark, "write-up")
+    return results.run_results_report(spark, panel, tree, neural, folder, BASELINE_START).table
+
+
+def error_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error analysis: each miss of the final blend, split by price tier, with its likeliest cause."""
+    paths = (inputs.path(data_dir, name) for name in _FORECAST_INPUTS)
+    return assessment.run_error_analysis(spark, *paths, scratch_folder(spark, "errors")).table
+
+
 def budget_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """The final blend's company-wide forecast against actual spend per month, and the 10% tolerance."""
     return metrics.budget_by_month(_evaluated(spark, data_dir))
@@ -59,7 +72,8 @@ def top_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def latest_forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecast check: the latest month of the best stored forecast table against its actual spend."""
     evaluated, tree = inputs.path(data_dir, "evaluated_forecasts"), inputs.path(data_dir, "tree_forecasts")
-    return assessment.run_latest_forecast(spark, evaluated, tree).table
+    result = assessment.run_latest_forecast(spark, evaluated, tree).with_stored_reports(scratch_folder(spark, "latest"))
+    return result.reports["latest_month"]
 
 
 def top_predicted_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +95,8 @@ def release_checks(spark: SparkSession, data_dir: str) -> DataFrame:
         ],
     )
     board = metrics.with_families(metrics.leaderboard(evaluated, MODELS))
-    return release.check_release(tables, feature_rows, {"leaderboard": board}, metrics.budget_by_month(evaluated)).table
+    result = release.check_release(tables, feature_rows, {"leaderboard": board}, metrics.budget_by_month(evaluated))
+    return result.with_stored_reports(scratch_folder(spark, "release")).table
 
 
 def _evaluated(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from panelcast.operators import baselines, metrics, planning
+from panelcast.operators import baselines, metrics, monthly, planning
 from panelcast.plans import backtests
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
@@ -13,7 +13,8 @@ from panelcast.settings import BASELINE_START, PANEL_KEY, TARGETS, TEST_MONTHS
 
 def log_to_budget(spark: SparkSession, data_dir: str) -> DataFrame:
     """From the raw log: how far a moving-average forecast was from real spend in the last three full months."""
-    return planning.moving_average_budget(inputs.activity(spark, data_dir))
+    meals = inputs.meals_without_department_names(spark, data_dir)
+    return planning.moving_average_budget(monthly.activity_from_meals(meals))
 
 
 def forecast_naive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,8 @@ def department_portion_plan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meal_type_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """How accurate such portion forecasts were in the test months, for each meal type."""
-    return planning.portion_accuracy(inputs.activity(spark, data_dir), TEST_MONTHS)
+    meals = inputs.meals_without_department_names(spark, data_dir)
+    return planning.portion_accuracy(monthly.activity_from_meals(meals), TEST_MONTHS)
 
 
 def _baseline(spark: SparkSession, data_dir: str, model: str, *extra: str) -> DataFrame:

@@ -48,6 +48,12 @@ def meals(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_log(raw_log(spark, data_dir))
 
 
+def meals_without_department_names(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clean log with `department` true or null. Without text to carry, repeats are merged by hash, not by sort."""
+    known = "nullif(department IS NOT NULL, false) AS department"
+    return cleaning.clean_log(raw_log(spark, data_dir).selectExpr("* EXCEPT (department)", known))
+
+
 def activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log's employee-months."""
     return monthly.activity_from_meals(meals(spark, data_dir))

@@ -55,15 +55,16 @@ def build_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaning job: every day of each employee's active span, with its meals and calendar flags."""
     out = RunFolder(scratch_folder(spark, "grid"))
     log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    return preparation.run_daily_grid(spark, log, out.grid, out.quarantine, holidays).table
+    result = preparation.run_daily_grid(spark, log, out.grid, holidays, out.quarantine)
+    return result.with_stored_reports(out.reports).table
 
 
 def build_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly job: the stored grid rolled up to employee-months, with reconciliation and first lags."""
     out = RunFolder(scratch_folder(spark, "panel"))
     log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    preparation.run_daily_grid(spark, log, out.grid, holidays_path=holidays)
-    return preparation.run_monthly_panel(spark, out.grid, out.panel).table
+    preparation.run_daily_grid(spark, log, out.grid, holidays)
+    return preparation.run_monthly_panel(spark, out.grid, out.panel).with_stored_reports(out.reports).table
 
 
 def merge_late_exports(spark: SparkSession, data_dir: str, first_merged_month: date = date(2026, 9, 1)) -> DataFrame:

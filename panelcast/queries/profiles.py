@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import daily, disruptions, distributions, history, profiling, sketches
-from panelcast.plans import exploration, preparation
+from panelcast.plans import exploration, findings, preparation
 from panelcast.plans.full_run import RunFolder
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
@@ -12,15 +12,17 @@ from panelcast.sources.tables import open_table
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration job: writes every profile of the log and its grid, and returns the overview."""
-    out = RunFolder(scratch_folder(spark, "exploration"))
-    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    grid = preparation.run_daily_grid(spark, log, out.grid, holidays_path=holidays, meals_path=out.meals).table
-    return exploration.explore(open_table(spark, out.meals), grid, out.reports).table
+    return exploration.explore(*_meals_and_grid(spark, data_dir), scratch_folder(spark, "exploration")).table
+
+
+def exploration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The exploration written up as one document: each figure that it states, with the line that states it."""
+    return findings.write_summary(*_meals_and_grid(spark, data_dir), scratch_folder(spark, "findings")).table
 
 
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily, grid and monthly stages side by side, to show whether employees or periods get lost."""
-    return profiling.stage_summary(daily.roll_up_days(inputs.meals(spark, data_dir)))
+    return profiling.stage_summary(daily.roll_up_days(inputs.meals_without_department_names(spark, data_dir)))
 
 
 def weekday_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +107,8 @@ def approx_distinct_diners(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def history_coverage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The history check: how many months employees have, how many they span and how many are missing."""
-    return exploration.run_history_check(spark, inputs.path(data_dir, "employee_months")).table
+    panel = inputs.path(data_dir, "employee_months")
+    return exploration.run_history_check(spark, panel, scratch_folder(spark, "history")).table
 
 
 def history_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,3 +119,10 @@ def history_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with too little and with enough history at each threshold."""
     return history.cold_start_counts(history.history_lengths(inputs.monthly_totals(spark, data_dir)))
+
+
+def _meals_and_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    out = RunFolder(scratch_folder(spark, "grid"))
+    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
+    grid = preparation.run_daily_grid(spark, log, out.grid, holidays, meals_path=out.meals).table
+    return open_table(spark, out.meals), grid

@@ -25,10 +25,20 @@ def read_report(path: str) -> pd.DataFrame:
     return pd.concat([pd.read_csv(part) for part in sorted(Path(path).glob("*.csv"))], ignore_index=True)
 
 
+def quick_run(spark, data_dir: str, folder: str):
+    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
+    return run_all(spark, log, folder, holidays, models=QUICK_MODELS)
+
+
+@pytest.fixture(scope="module")
+def holidays(odd_dir) -> str:
+    return inputs.path(odd_dir, "company_holidays")
+
+
 @pytest.fixture(scope="module")
 def run_folder(spark, sample_dir, tmp_path_factory) -> str:
     folder = str(tmp_path_factory.mktemp("run"))
-    run_all(spark, inputs.path(sample_dir, "meal_checkins"), folder, models=QUICK_MODELS)
+    quick_run(spark, sample_dir, folder)
     return folder
 
 
@@ -79,7 +89,7 @@ def test_tree_models_report_their_gain_once_the_baselines_have_run(spark, run_fo
 
 def test_a_finished_run_is_not_redone(spark, run_folder, sample_dir):
     before = set(Path(run_folder).rglob("*"))
-    result = run_all(spark, inputs.path(sample_dir, "meal_checkins"), run_folder, models=QUICK_MODELS)
+    result = quick_run(spark, sample_dir, run_folder)
     assert set(Path(run_folder).rglob("*")) == before and not result.table.isEmpty()
 
 
@@ -163,13 +173,13 @@ def test_evaluation_without_departments_uses_one_for_the_company(spark, run_fold
     assert len(read_report(new.report("largest_errors"))) == 10
 
 
-def test_command_line_from_a_csv_log_through_a_csv_grid_to_the_panel(spark, tmp_path, odd_dir, capsys):
+def test_command_line_from_a_csv_log_through_a_csv_grid_to_the_panel(spark, tmp_path, odd_dir, holidays, capsys):
     log, grid, rejects, panel = (str(tmp_path / name) for name in ("log.csv", "grid.csv", "rejects", "panel"))
     with open(log, "w", encoding="utf-8", newline="") as file:
         csv.writer(file).writerows(
             [EXPORT_HEADERS.values(), *([row.get(name) for name in EXPORT_HEADERS] for row in odd_tables.SWIPES)]
         )
-    assert cli.main(["grid", "--log", log, "--grid", grid, "--quarantine", rejects]) == 0
+    assert cli.main(["grid", "--log", log, "--grid", grid, "--holidays", holidays, "--quarantine", rejects]) == 0
     assert cli.main(["panel", "--grid", grid, "--panel", panel]) == 0
     assert_same_rows(spark.read.parquet(panel), run_sql(odd_dir, "build_monthly_panel"))
     columns = ["checkin_time", "reason", "drop_reason"]
@@ -181,13 +191,14 @@ def test_command_line_from_a_csv_log_through_a_csv_grid_to_the_panel(spark, tmp_
     assert "bad_timestamp" in printed and "n_unreconciled" in printed
 
 
-def test_command_line_from_a_folder_of_exports_to_the_grid(spark, tmp_path):
+def test_command_line_from_a_folder_of_exports_to_the_grid(spark, tmp_path, holidays):
     inbox, loaded, refused, grid = (tmp_path / name for name in ("inbox", "loaded", "refused.csv", "grid"))
     inbox.mkdir()
     for file in odd_tables.EXPORTS:
         (inbox / f"{file['file_id']}_{file['file_name']}").write_bytes((file["csv_text"] or "").encode())
     assert cli.main(["load-exports", f"--inbox={inbox}", f"--output={loaded}", f"--refused={refused}"]) == 0
-    assert cli.main(["grid", f"--log={loaded}", f"--grid={grid}", f"--quarantine={tmp_path}/rejects"]) == 0
+    options = [f"--log={loaded}", f"--grid={grid}", f"--holidays={holidays}", f"--quarantine={tmp_path}/rejects"]
+    assert cli.main(["grid", *options]) == 0
     assert sorted(read_report(refused).file_id) == [40, 50, 60]
     assert dict(pd.read_parquet(grid).set_index("employee_id").total_amount) == {7: 44_000, 8: 70_000}
 
@@ -209,9 +220,9 @@ def test_department_check_orders_by_western_share_and_counts_all_sundays(spark,
     assert_same_rows(result.reports["sundays"], run_sql(data_dir, "sunday_checkins"))
 
 
-def test_no_quarantine_is_written_for_a_clean_log(spark, tmp_path):
+def test_no_quarantine_is_written_for_a_clean_log(spark, tmp_path, holidays):
     log = write_file(tmp_path / "log.parquet", in_order([swipe()]), schemas.RAW_LOG)
-    preparation.run_daily_grid(spark, log, str(tmp_path / "grid"), str(tmp_path / "rejects"))
+    preparation.run_daily_grid(spark, log, str(tmp_path / "grid"), holidays, str(tmp_path / "rejects"))
     assert not (tmp_path / "rejects").exists()
 
 

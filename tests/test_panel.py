@@ -9,10 +9,11 @@ from panelcast.operators import cleaning, daily, features, folds, monthly
 from panelcast.queries import inputs
 from panelcast.settings import PANEL_KEY
 from panelcast.sources import schemas
-from panelcast.sources.tables import read_holidays
 from tests import odd_tables
 from tests.support import assert_same_rows, make_log, make_table, month, monthly_total, records, swipe
 
+HOLIDAYS = [{"holiday_date": date(2026, *day)} for day in [(4, 26), (4, 27), (4, 30), (5, 1), (5, 2)]]
+
 
 def test_each_row_is_charged_to_the_first_rule_it_fails(spark):
     raw = make_log(spark, odd_tables.SWIPES)
@@ -43,7 +44,7 @@ def test_a_rejected_row_does_not_make_a_later_one_a_duplicate(spark):
 
 def test_panel_of_a_short_log(spark):
     meals = cleaning.clean_log(make_log(spark, [*odd_tables.SWIPES[:5], swipe(employee="3", department=None)]))
-    grid = daily.daily_grid(daily.roll_up_days(meals), read_holidays(spark, None))
+    grid = daily.daily_grid(daily.roll_up_days(meals), make_table(spark, HOLIDAYS, schemas.HOLIDAYS))
     assert dict(grid.groupBy("department").count().collect()) == {"B": 6, None: 1}
     panel = monthly.monthly_panel(monthly.activity_from_grid(grid))
     columns = ("month", "n44", "n70", "total_amount", "amount_diff", "days_with_meal", "calendar_days")
@@ -73,7 +74,8 @@ def test_features_of_a_short_panel(spark):
         for (employee, department), months in history.items()
         for number, (n44, n70, days) in months.items()
     ]
-    table = features.feature_table(make_table(spark, rows, schemas.PANEL), read_holidays(spark, None))
+    holidays = make_table(spark, HOLIDAYS, schemas.HOLIDAYS)
+    table = features.feature_table(make_table(spark, rows, schemas.PANEL), holidays)
     assert table.columns == list(schemas.FEATURE_TABLE)
     april, may = table.orderBy("month").collect()
     expected = {
@@ -114,4 +116,5 @@ def test_default_calendar_leaves_out_an_unfinished_month(spark, days_in_septembe
     rows.append(monthly_total(1, "2026-09", 1, calendar_days=days_in_september))
     months = [date(2026, number, 1) for number in range(1, last_tested + 1)]
     calendar = folds.default_calendar(make_table(spark, rows, schemas.MONTHLY_TOTALS))
-    assert calendar == folds.Calendar(month("2026-04"), months[-5:-3], months[-3:])
+    unfinished = None if last_tested == 9 else month("2026-09")
+    assert calendar == folds.Calendar(month("2026-04"), months[-5:-3], months[-3:], unfinished)

@@ -19,6 +19,7 @@ ROWS_WITHOUT_INPUT = {
     "cold_start_counts": 6,
     "error_correlation": 10,
     "exploration_report": 1,
+    "exploration_summary": 32,
     "monthly_spend_histogram": 30,
     "monthly_spend_stats": 1,
     "price_mismatch_report": 1,

@@ -14,7 +14,7 @@ from panelcast.functions.expressions import aggregate, array, project, struct
 from panelcast.llm.components import connected_components, relabel
 from panelcast.llm.groups import tiled_join, with_group_totals
 from panelcast.llm.shingles import shared_tokens, summarise_sets
-from panelcast.llm.words import TEXT
+from panelcast.llm.words import TEXT, limit_batches
 from panelcast.runtime.workspace import Store, materialize, temporary_tables
 
 # A suffix is summarised by this many words of 64 parity bits.
@@ -31,6 +31,7 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, min_percent: int = 75)
     """
     if not (n_words > 0 and 0 < min_percent <= 100):
         raise ValueError("n_words must be positive, and min_percent from 1 to 100")
+    limit_batches(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT)
     with temporary_tables(docs.sparkSession, "jaccard") as store:
         summary = store(summarise_sets(texts, n_words))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import aggregate, project
 from panelcast.llm.tokens import ID_TYPE, Encoder
-from panelcast.llm.words import TEXT, cut_bytes, small_batches
+from panelcast.llm.words import TEXT, cut_bytes, limit_batches, small_batches
 from panelcast.runtime.workspace import materialize
 
 # Each bucket is numbered in this many shards, so that the bucket of full sequences is spread over the cluster.
@@ -49,6 +49,7 @@ def decompose(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, end_
             }
             yield pa.record_batch(pieces)
 
+    limit_batches(docs.sparkSession)
     texts = project(docs, doc_id="bigint(doc_id)", text=TEXT)
     return texts.mapInArrow(cut, "doc_id long, start long, length long, doc_tokens long, ids binary")
 

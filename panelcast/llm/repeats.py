@@ -23,6 +23,7 @@ from panelcast.llm.words import (
     Words,
     hash_strings,
     joined_bytes,
+    limit_batches,
     normalise,
     run_bounds,
     scramble,
@@ -56,6 +57,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     without an id, are unchanged. Rows equal in id and text are one document and get the same cuts; different
     texts under one id are ranked by their hash.
     """
+    limit_batches(docs.sparkSession)
     keys = {"doc_id": "bigint(doc_id)", "text_hash": "hash(text)"}
     texts = project(docs.filter("doc_id IS NOT NULL"), **keys, text=TEXT)
     schema = "digest long, settled boolean, doc_id long, text_hash int, span long"

@@ -13,6 +13,9 @@ ID_TYPE = np.dtype("<u4")
 
 _MAX_REMEMBERED_CHARS = 2**22
 
+# The tokenizer returns far more for a word than its ids, so only this many results are held at once.
+_CHUNKS_PER_CALL = 2048
+
 
 class Encoder:
     """Gives the same ids as the tokenizer, but encodes each distinct word only once where that is safe.
@@ -50,8 +53,10 @@ class Encoder:
             self._known, self._known_chars = {}, 0
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         new = [chunk for chunk in chunks if chunk not in self._known]
-        encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update(zip(new, (np.array(found.ids, ID_TYPE).tobytes() for found in encodings), strict=True))
+        for start in range(0, len(new), _CHUNKS_PER_CALL):
+            some = new[start : start + _CHUNKS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            self._known.update(zip(some, (np.array(found.ids, ID_TYPE).tobytes() for found in encodings), strict=True))
         self._known_chars += sum(map(len, new))
         return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
 

@@ -24,6 +24,7 @@ from panelcast.llm.groups import bounded_sample
 from panelcast.llm.words import (
     TEXT,
     hash_strings,
+    limit_batches,
     normalise,
     positions_in,
     run_bounds,
@@ -91,6 +92,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Null ids and labels are ignored, and a null text is empty. A document with several labels is toxic if any
     says so, and a repeated document counts each time. Without examples, every text scores just below 0.5.
     """
+    limit_batches(docs.sparkSession)
     known = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)")
     with temporary_tables(docs.sparkSession, "toxicity") as store:
         sample = bounded_sample(aggregate(known, "doc_id", label="int(max(toxic))"), "doc_id", training.max_examples)
@@ -127,6 +129,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         parts = [_forward(model.parameters, _features(texts[rows], model.terms))[0] for rows in slices(texts)]
         return pa.array(np.concatenate(parts))
 
+    limit_batches(docs.sparkSession)
     scored = docs.withColumn("score", score(F.expr(TEXT)))
     return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 

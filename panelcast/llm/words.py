@@ -1,4 +1,4 @@
-"""Words and their hashes for a batch of texts, as flat arrays. These helpers run inside tasks."""
+"""Words and their hashes for a batch of texts, as flat arrays. All but `limit_batches` run inside tasks."""
 
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -7,6 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
+from pyspark.sql import SparkSession
 
 # The column `text` as tasks receive it: never null, and always valid UTF-8.
 TEXT = "make_valid_utf8(coalesce(text, ''))"
@@ -14,6 +15,10 @@ TEXT = "make_valid_utf8(coalesce(text, ''))"
 # Tasks work on this much text at a time, which bounds their memory by this size or by the longest text.
 SLICE_BYTES = 2**21
 
+# Spark's own limit is eight times this, and a batch is held several times over, in the JVM and in Python.
+BATCH_BYTES = 2**23
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 WHITE_SPACE = b" \t\n\v\f\r"
 
 
@@ -30,8 +35,16 @@ class Words(NamedTuple):
     vocabulary: pa.Array
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have the session send texts to Python in batches of `BATCH_BYTES`, unless it was given another size."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about `SLICE_BYTES` of text each."""
+    # Workers are reused, and would otherwise keep the most that any earlier batch needed.
+    pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).to_numpy()
     bounds = run_bounds((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES).tolist()
     return map(slice, bounds, bounds[1:])

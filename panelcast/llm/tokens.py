@@ -1,6 +1,8 @@
 """Token ids of texts from a `tokenizers` definition. This runs inside tasks."""
 
 import os
+import re
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +32,10 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._by_word = _splits_at_spaces(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._by_word = _splits_at_spaces(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        # A byte-level token is written with one character for each of its bytes.
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
         self._known: dict[str, bytes] = {}
         self._known_chars = 0
 
@@ -54,17 +59,30 @@ class Encoder:
         chunks = distinct.to_numpy(zero_copy_only=False).tolist()
         new = [chunk for chunk in chunks if chunk not in self._known]
         for start in range(0, len(new), _CHUNKS_PER_CALL):
-            some = new[start : start + _CHUNKS_PER_CALL]
-            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self._known.update(zip(some, (np.array(found.ids, ID_TYPE).tobytes() for found in encodings), strict=True))
+            self._learn(new[start : start + _CHUNKS_PER_CALL])
         self._known_chars += sum(map(len, new))
         return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
 
+    def _learn(self, chunks: list[str]) -> None:
+        """Plain words can be cut apart again, so they are encoded as one text, which takes half the time."""
+        plain = [chunk for chunk in chunks if self._by_word and chunk[0] == " " < chunk[-1] <= "~"]
+        (ids,) = self._tokenize(["".join(plain)])
+        reached = np.cumsum([0, *(len(chunk.encode()) for chunk in plain)])
+        edges = np.searchsorted(np.cumsum(self._token_bytes[ids]), reached, "right") * ID_TYPE.itemsize
+        packed = ids.tobytes()
+        self._known.update(zip(plain, (packed[start:end] for start, end in pairwise(edges.tolist())), strict=True))
+        others = [chunk for chunk in chunks if chunk not in self._known]
+        self._known.update(zip(others, (found.tobytes() for found in self._tokenize(others)), strict=True))
+
+    def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
+
 
 def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain_markers = all(
-        token.content.startswith("<") and " " not in token.content and not (token.lstrip or token.rstrip)
+        re.fullmatch("<[!-~]+", token.content) and not (token.lstrip or token.rstrip)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space

@@ -113,8 +113,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         parameters = _initial_parameters(len(terms), prior, training)
         for round_number in range(training.n_rounds):
             fit = _shard_fitter(parameters, round_number, n_examples, training)
-            fitted = aggregate(shards.applyInArrow(fit, "position long, value double"), "position", value="avg(value)")
-            parameters = fitted.toArrow().sort_by("position")["value"].to_numpy().reshape(parameters.shape)
+            # There is one model per shard, and `max_examples` bounds the shards.
+            fitted = shards.applyInArrow(fit, "shard long, model array<double>").toArrow().sort_by("shard")
+            parameters = pc.list_flatten(fitted["model"]).to_numpy().reshape(-1, *parameters.shape).mean(axis=0)
         return ToxicityModel(terms, parameters)
 
 
@@ -223,7 +224,7 @@ def _shard_fitter(
             square += 0.01 * (gradient**2 - square)
             rate = training.rate * (1 - (round_number + (step - 1) / training.n_steps) / training.n_rounds)
             parameters -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-        return pa.table({"position": np.arange(parameters.size), "value": parameters.ravel()})
+        return pa.table({"shard": shard["shard"][:1], "model": [parameters.ravel()]})
 
     return fit
 

@@ -7,7 +7,7 @@ Training runs on Spark. One pass counts the terms by label and picks those worth
 the examples are fitted side by side, and their parameters averaged after every round.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -107,14 +107,15 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         terms = _choose_terms(counts, prior, training)
         keyed = project(texts, "text", "label", key="xxhash64(doc_id, text)")
         schema = "key long, label int, columns array<int>, values array<float>"
-        examples = store(keyed.mapInArrow(partial(_encode, terms), schema))
-        shards = project(examples, "*", shard=f"pmod(key, {ceil(n_examples / training.shard_rows)})").groupBy("shard")
+        encoded = keyed.mapInArrow(partial(_encode, terms), schema)
+        shard = f"pmod(key, {ceil(n_examples / training.shard_rows)}) AS shard"
+        shards = store(aggregate(encoded, shard, examples="collect_list(struct(*))"))
 
         parameters = _initial_parameters(len(terms), prior, training)
         for round_number in range(training.n_rounds):
-            fit = _shard_fitter(parameters, round_number, n_examples, training)
+            fit = partial(_fit_shards, parameters, round_number, n_examples, training)
             # There is one model per shard, and `max_examples` bounds the shards.
-            fitted = shards.applyInArrow(fit, "shard long, model array<double>").toArrow().sort_by("shard")
+            fitted = shards.mapInArrow(fit, "shard long, model array<double>").toArrow().sort_by("shard")
             parameters = pc.list_flatten(fitted["model"]).to_numpy().reshape(-1, *parameters.shape).mean(axis=0)
         return ToxicityModel(terms, parameters)
 
@@ -206,13 +207,12 @@ def _forward(parameters: np.ndarray, features: _Features) -> tuple[np.ndarray, n
     return np.exp(-np.logaddexp(0, -logits)), others
 
 
-def _shard_fitter(
-    start: np.ndarray, round_number: int, n_examples: int, training: Training
-) -> Callable[[pa.Table], pa.Table]:
+def _fit_shards(
+    start: np.ndarray, round_number: int, n_examples: int, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """One round of mini-batch Adam on the logistic loss, at a rate that falls to zero over all rounds."""
-
-    def fit(shard: pa.Table) -> pa.Table:
-        examples = shard.sort_by("key").combine_chunks().to_batches()[0]
+    for shard, listed in (row for shards in batches for row in zip(*shards.columns, strict=True)):
+        examples = pa.RecordBatch.from_struct_array(listed.values).sort_by("key")
         random = np.random.default_rng([training.seed, round_number])
         parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
         for step in range(1, training.n_steps + 1):
@@ -224,9 +224,7 @@ def _shard_fitter(
             square += 0.01 * (gradient**2 - square)
             rate = training.rate * (1 - (round_number + (step - 1) / training.n_steps) / training.n_rounds)
             parameters -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-        return pa.table({"shard": shard["shard"][:1], "model": [parameters.ravel()]})
-
-    return fit
+        yield pa.record_batch({"shard": [shard.as_py()], "model": [parameters.ravel()]})
 
 
 def _loss_gradient(parameters: np.ndarray, examples: pa.RecordBatch, toxic_weight: float) -> np.ndarray:

@@ -197,7 +197,7 @@ def test_every_model_has_a_budget_of_fifty_trials():
 
 def test_ablation_builds_on_the_best_version_and_reports_its_real_error(spark, features):
     boosting = ablation.Ladder({"depth": 1}, {"a": ablation.grid(depth=[2, 3]), "b": ablation.grid(n_rounds=[2, 8])})
-    network = ablation.Ladder({"width": 2}, {"a": ablation.grid(width=[4, 8]), "b": ablation.grid(penalty=[1, 99])})
+    network = ablation.Ladder({"width": 2}, {"a": ablation.grid(width=[4, 8, 6]), "b": ablation.grid(penalty=[2, 99])})
     forest = ablation.Ladder({"depth": 1}, {"a": ablation.grid(depth=[2, 4]), "b": ablation.grid(n_trees=[1, 6])})
     ladders = {"m1": forest, "m3": boosting, "m5": network}
     trials = ablation.run_study(features, VALIDATION_MONTHS[:1], ladders, QUICK_MODELS)
@@ -205,6 +205,7 @@ def test_ablation_builds_on_the_best_version_and_reports_its_real_error(spark, f
     refitted = frame(backtest(features, VALIDATION_MONTHS[:1], ablation.best_versions(trials)))
     for model, own in table.groupby("model"):
         assert list(own.variant) == ["plain", "a", "a", "b", "b", "default"] and own.best_in_variant.sum() == 4
+        assert own.settings.is_unique
         assert list(own.mae_cost[own.chosen]) == [own.mae_cost.min()]
         assert own.mae_cost.min() == pytest.approx(cost_mae(refitted, [f"{model}_p44", f"{model}_p70"]))
     depths = [json.loads(text)["depth"] for text in table.settings[table.model == "m1"]]

@@ -10,7 +10,7 @@ from panelcast.llm import groups, jaccard, queries, shingles
 from panelcast.llm.components import connected_components
 from panelcast.runtime.workspace import temporary_tables
 from tests.llm.support import ODD_TEXTS, keyed, prose, smallest_reachable, table_of, with_clashes, words
-from tests.support import assert_same_rows, records
+from tests.support import assert_same_rows
 
 
 def _brute_force(texts: dict[int, str | None], n_words: int = 5, min_percent: int = 75) -> list[dict]:

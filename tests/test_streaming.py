@@ -13,7 +13,7 @@ from panelcast.sources import schemas
 from panelcast.streaming import forecasts, late_exports, sinks, swipes
 from panelcast.streaming.sinks import KeyedTable
 from tests import odd_tables
-from tests.support import assert_same_rows, in_order, make_log, make_table, run_sql, swipe, write_file
+from tests.support import assert_same_rows, in_order, make_log, run_sql, swipe, write_file
 
 
 class Stop(Exception):

@@ -2,7 +2,8 @@
 
 Each unit is normalised and hashed, equal digests are grouped over the whole corpus, and only the earliest
 occurrence stays. A passage pasted into the middle of a line changes the digest of that line, so the shortest
-runs of sentences that are long enough are hashed as units too.
+runs of sentences that are long enough are hashed as units too. Long sentences are broken at words chosen by
+their hash (winnowing; Schleimer et al., 2003), so a passage is found even if it has no punctuation.
 """
 
 from collections.abc import Iterator
@@ -13,6 +14,7 @@ from typing import Literal
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,6 +33,9 @@ from panelcast.llm.words import (
     split_words,
 )
 
+# Among any this many consecutive words is one at which a unit starts.
+MAX_GAP_WORDS = 12
+
 _LINE_BREAKS = {"line": 1, "paragraph": 2}
 _SENTENCE_END = r"""[.!?…。！？]["'\p{Pe}\p{Pf}]*$"""
 _BASE = 0x9E3779B97F4A7C15
@@ -41,7 +46,9 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 class Units:
     """What is compared. Units of fewer than `min_chars` normalised characters repeat by chance, and stay.
 
-    Normalising ignores case, punctuation, Unicode form and the kind and amount of white space.
+    Normalising ignores case, punctuation, Unicode form and the kind and amount of white space. With
+    `sentence_runs`, a pasted passage loses all but at most `MAX_GAP_WORDS` words at each end, provided that
+    `min_chars` lie between these.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -75,7 +82,8 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
 def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All units of the texts. Those that repeat one of the same batch are `settled` already.
 
-    Settled units get a digest of their own, so a line that is everywhere sends one row per batch to its group.
+    Settled units are merged and get a digest of their own, so a line that is everywhere sends one row per batch
+    to its group. A unit that overlaps its own earliest occurrence is left out, since that one has to stay.
     """
     for batch in filter(len, batches):
         ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
@@ -85,21 +93,33 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         places = document_ranks[owners] << 32 | spans >> 32
         order = np.argsort(digests)
         bounds = run_bounds(digests[order])
-        settled = np.empty(len(order), bool)
-        settled[order] = places[order] > np.repeat(np.minimum.reduceat(places[order], bounds[:-1]), np.diff(bounds))
-        digests[settled] = scramble(ids[owners[settled]]) + scramble(spans[settled])
+        lags = np.empty_like(places)
+        lags[order] = places[order] - np.repeat(np.minimum.reduceat(places[order], bounds[:-1]), np.diff(bounds))
+        earliest, later = lags == 0, lags >= (spans & 0xFFFFFFFF) - (spans >> 32)
+        cut_owners, cuts = _merge_overlaps(owners[later], spans[later])
+        owners, spans = np.append(owners[earliest], cut_owners), np.append(spans[earliest], cuts)
+        digests = np.append(digests[earliest], scramble(ids[cut_owners]) + scramble(cuts))
+        settled = np.arange(len(spans)) >= earliest.sum()
         yield pa.record_batch(
             [digests.view(np.int64), settled, ids[owners], text_hashes[owners], spans],
             ["digest", "settled", "doc_id", "text_hash", "span"],
         )
 
 
+def _merge_overlaps(owners: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and spans, sorted by both, with the overlapping spans of each row joined."""
+    starts, reached = owners << 32 | spans >> 32, np.maximum.accumulate(owners << 32 | spans & 0xFFFFFFFF)
+    bounds = run_bounds(np.cumsum(starts > np.roll(reached, 1)))
+    first, last = bounds[:-1], bounds[1:] - 1
+    return owners[first], spans[first] >> 32 << 32 | reached[last] & 0xFFFFFFFF
+
+
 def _hash_units(texts: pa.Array, units: Units, first_row: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The row, the span and the digest of each unit. A span is its start times 2 ** 32 plus its end."""
     words = split_words(texts)
     data, offsets = joined_bytes(texts)
     plain = normalise(words.vocabulary)
-    lengths = pc.utf8_length(plain).to_numpy()[words.codes]
+    lengths, hashes = pc.utf8_length(plain).to_numpy()[words.codes], hash_strings(plain)[words.codes]
     # Every word is counted with one space after it.
     sizes, min_size = np.append(0, np.cumsum(lengths + (lengths > 0))), units.min_chars + 1
 
@@ -108,7 +128,7 @@ def _hash_units(texts: pa.Array, units: Units, first_row: int) -> tuple[np.ndarr
     edges = run_bounds(words.owners, unit_numbers)
     ranges = [edges[:-1] << 32 | edges[1:]]
     if units.sentence_runs:
-        ranges += _shortest_runs(_sentence_edges(words, edges), sizes, min_size)
+        ranges += _shortest_runs(_fill_gaps(_sentence_edges(words, edges), hashes), sizes, min_size)
     ranges = np.sort(np.concatenate(ranges))
     first, last = np.divmod(ranges[run_bounds(ranges)[:-1]], 2**32)
     usable = sizes[last] - sizes[first] >= min_size
@@ -121,7 +141,7 @@ def _hash_units(texts: pa.Array, units: Units, first_row: int) -> tuple[np.ndarr
         position - np.searchsorted(continuations, position)
         for position in (offsets[owners], words.starts[first], words.ends[last - 1])
     )
-    digests = _range_digests(hash_strings(plain)[words.codes], lengths > 0, first, last)
+    digests = _range_digests(hashes, lengths > 0, first, last)
     return owners + first_row, (starts - origins) << 32 | (ends - origins), digests
 
 
@@ -137,6 +157,16 @@ def _sentence_edges(words: Words, unit_edges: np.ndarray) -> np.ndarray:
     return np.flatnonzero(edges)
 
 
+def _fill_gaps(edges: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """The `edges`, and one more at the lowest hash of any `MAX_GAP_WORDS` words that have none between them."""
+    room = np.repeat(edges[1:], np.diff(edges)) - np.arange(len(hashes))
+    starts = np.flatnonzero(room >= MAX_GAP_WORDS)
+    windows = sliding_window_view(np.pad(hashes.astype(np.uint16), (0, MAX_GAP_WORDS)), MAX_GAP_WORDS)
+    chosen = np.zeros(len(hashes) + 1, bool)
+    chosen[edges] = chosen[starts + windows[starts].argmin(axis=1)] = True
+    return np.flatnonzero(chosen)
+
+
 def _shortest_runs(edges: np.ndarray, sizes: np.ndarray, min_size: int) -> list[np.ndarray]:
     """For each edge, the ranges of words to the nearest edges after and before it that are `min_size` away."""
     reached = sizes[edges]

@@ -5,8 +5,8 @@ import random
 import pytest
 
 from panelcast.llm import queries
-from panelcast.llm.repeats import Units, remove_repeats
-from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes
+from panelcast.llm.repeats import MAX_GAP_WORDS, Units, remove_repeats
+from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes, words
 from tests.support import records
 
 
@@ -55,6 +55,31 @@ def test_pasted_passages_variants_and_odd_rows(spark):
         assert row["text"] == (text if changed is None else changed) == _without(text, row["removed"])
 
 
+def test_passages_without_punctuation_are_cut_and_their_surroundings_stay(spark):
+    passages = [words(51, seed) for seed in range(20)]
+    parts = [(words(30, 100 + number), passages[number % 20], words(30, 200 + number)) for number in range(60)]
+    texts = [" ".join(before + passage + after) for before, passage, after in parts]
+    found = keyed(remove_repeats(table_of(spark, enumerate(texts))))
+    assert [found[number]["text"] for number in range(20)] == texts[:20]
+    for number, (before, _, after) in enumerate(parts[20:], start=20):
+        left = found[number]["text"].split()
+        assert left[:30] == before and left[-30:] == after and len(left) < 60 + 2 * MAX_GAP_WORDS
+
+
+def test_a_text_that_repeats_one_word_keeps_its_first_unit(spark):
+    found = keyed(remove_repeats(table_of(spark, [(1, "echo " * 5_000), (2, "Own words " + "echo " * 60)])))
+    assert found[1]["text"].split() == ["echo"] * 21 and found[2]["text"].split() == ["Own", "words"]
+
+
+def test_no_passage_of_over_fifty_words_is_left_twice(spark, larger_dir):
+    seen = set()
+    for row in records(queries.texts_without_repeats(spark, larger_dir)):
+        left = row["text"].split()
+        passages = {hash(tuple(left[start : start + 51])) for start in range(len(left) - 50)}
+        assert seen.isdisjoint(passages), row["doc_id"]
+        seen |= passages
+
+
 def test_offsets_refer_to_the_original_texts(spark, sample_dir):
     originals = keyed(queries.table(spark, sample_dir, "documents"))
     found = keyed(queries.texts_without_repeats(spark, sample_dir))

@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml import Estimator, Pipeline, PipelineModel
+from pyspark.ml.feature import VectorAssembler, VectorSlicer
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -21,7 +21,10 @@ _ROWS_WORTH_A_TASK = 50_000
 
 @dataclass(frozen=True)
 class Forest:
-    """The settings of a squared-error forest. Rows are drawn per tree and features per node."""
+    """The settings of a squared-error forest. Rows are drawn per tree and features per node.
+
+    If `kept_features` names any inputs, the forest sees only those.
+    """
 
     n_trees: int = 100
     depth: int = 5
@@ -31,10 +34,11 @@ class Forest:
     with_replacement: bool = False
     n_bins: int = 32
     seed: int = 42
+    kept_features: tuple[str, ...] = ()
 
     def estimators(self, name: str) -> dict[str, Estimator]:
         """A forest for each count, by the column that it forecasts."""
-        return _per_count(
+        forests = _per_count(
             RandomForestRegressor,
             name,
             numTrees=self.n_trees,
@@ -46,6 +50,7 @@ class Forest:
             maxBins=self.n_bins,
             seed=self.seed,
         )
+        return {output: _restricted(forest, self.kept_features) for output, forest in forests.items()}
 
 
 @dataclass(frozen=True, eq=False)
@@ -103,10 +108,22 @@ def _fit(
         models = run_together(rows.sparkSession, (partial(each.fit, training) for each in estimators.values()))
     finally:
         training.unpersist()
-    ranges = {output: seen[each.getLabelCol()] for output, each in estimators.items()}
+    ranges = {output: seen[_label(each)] for output, each in estimators.items()}
     return FittedTrees(PipelineModel([assembler, *models]), ranges)
 
 
+def _restricted(learner: Estimator, features: Sequence[str]) -> Estimator:
+    if not features:
+        return learner
+    column = f"{learner.getPredictionCol()}_features"
+    slicer = VectorSlicer(inputCol="features", outputCol=column, names=list(features))
+    return Pipeline(stages=[slicer, learner.setFeaturesCol(column)])
+
+
+def _label(estimator: Estimator) -> str:
+    return (estimator.getStages()[-1] if isinstance(estimator, Pipeline) else estimator).getLabelCol()
+
+
 def _per_count(learner: type[Estimator], name: str, **settings) -> dict[str, Estimator]:
     outputs = {count: f"{name}_{forecast}" for count, forecast in TARGETS.items()}
     return {output: learner(labelCol=count, predictionCol=output, **settings) for count, output in outputs.items()}

@@ -212,8 +212,31 @@ def test_ablation_builds_on_the_best_version_and_reports_its_real_error(spark, f
     assert depths[3] == depths[4] == depths[np.argmin(table.mae_cost[table.model == "m1"][:3])]
 
 
+def test_a_pruned_forest_sees_only_the_features_that_matter(features):
+    planted = features.selectExpr("* EXCEPT (n44, n70)", "days_with_meal_lag_2 AS n44", "0L AS n70")
+    (pruned,) = ablation.pruned_forests(planted, VALIDATION_MONTHS[0], QUICK_MODELS["m1"], [1])
+    result = frame(backtest(planted, TEST_MONTHS[:1], {"m1": pruned}))
+    assert pruned.kept_features == ("days_with_meal_lag_2",)
+    assert (result.groupby("n44").m1_p44.nunique() == 1).all() and (result.m1_p44 - result.n44).abs().mean() < 0.5
+
+
+def test_study_tries_fifty_different_versions_of_each_model(spark, sample_dir):
+    trials = frame(learned_models.model_ablation_study(spark, sample_dir))
+    assert trials.groupby("model").settings.nunique().to_dict() == dict.fromkeys(MODELS, 50) and len(trials) == 250
+    chosen = trials[trials.chosen].set_index("model")
+    assert chosen.mae_cost.to_dict() == trials.groupby("model").mae_cost.min().to_dict()
+    best = chosen.settings.map(json.loads).to_dict()
+    assert json.loads(lineup.to_json(lineup.from_json(json.dumps(best)))) == best
+
+    settings = trials.set_index("variant").settings.map(json.loads)
+    assert sorted(len(forest["kept_features"]) for forest in settings["feature_pruning"]) == list(range(4, 28, 2))
+    lengths = [booster["n_rounds"] for pair in settings["early_stopping"] for booster in pair.values()]
+    assert len(lengths) == 48 and min(lengths) < max(lengths) <= ablation.MAX_ROUNDS
+
+
 def test_settings_survive_a_json_file():
     tuned = {name: QUICK_MODELS[name] for name in ("m1", "m2", "m4")}
+    tuned["pruned"] = trees.Forest(kept_features=("n44_lag_1", "n70_lag_1"))
     assert lineup.from_json(lineup.to_json(tuned)) == {**DEFAULT_MODELS, **tuned}
 
 

@@ -7,6 +7,7 @@ documents are interchangeable, so they come back as one token with a weight.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import starmap
 from typing import NamedTuple
 
 import numpy as np
@@ -133,15 +134,16 @@ def _buffered(parts: Iterable[_Postings]) -> Iterator[_Postings]:
         pending.append(part)
         n_pending += len(part[0])
         if n_pending >= _BUFFER_POSTINGS:
-            yield _joined(pending)
-            pending, n_pending = [], 0
+            pending, n_pending = [_joined(pending)], 0
+            yield pending.pop()
     if n_pending:
         yield _joined(pending)
 
 
 def _pack(parts: Iterable[_Postings], n_bits: int, common: _Common) -> Iterator[pa.RecordBatch]:
     """Rows of postings by the leading bits of their shingle. Those of common shingles go by their document."""
-    for doc_ids, shingles in _buffered(parts):
+
+    def pack(doc_ids: np.ndarray, shingles: np.ndarray) -> pa.RecordBatch:
         buckets = (shingles >> HASH_BITS - n_bits).astype(np.min_scalar_type(2**n_bits - 1))
         salted = positions_in(common.shingles, shingles) >= 0
         buckets[salted] = scramble(doc_ids[salted]) >> 64 - n_bits
@@ -154,7 +156,10 @@ def _pack(parts: Iterable[_Postings], n_bits: int, common: _Common) -> Iterator[
             "doc_ids": [_compress(np.diff(doc_ids[group], prepend=0)) for group in groups],
             "shingles": [_compress(shingles[group]) for group in groups],
         }
-        yield pa.record_batch(rows)
+        return pa.record_batch(rows)
+
+    # Unlike a loop, this lets go of each buffer before the next one is filled.
+    return starmap(pack, _buffered(parts))
 
 
 def _unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[_Postings]:

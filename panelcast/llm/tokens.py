@@ -6,6 +6,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -13,7 +14,8 @@ from panelcast.llm.words import cut_bytes, joined_bytes
 
 ID_TYPE = np.dtype("<u4")
 
-_MAX_REMEMBERED_CHARS = 2**22
+# Words and their ids are remembered in two flat arrays, which take a fraction of the room of a dictionary.
+_MAX_REMEMBERED_BYTES = 2**24
 
 # The tokenizer returns far more for a word than its ids, so only this many results are held at once.
 _CHUNKS_PER_CALL = 2048
@@ -36,8 +38,7 @@ class Encoder:
         self._by_word = _splits_at_spaces(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
         # A byte-level token is written with one character for each of its bytes.
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-        self._known: dict[str, bytes] = {}
-        self._known_chars = 0
+        self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text starts and the last ends."""
@@ -53,26 +54,34 @@ class Encoder:
         ids, ends = joined_bytes(self._ids_of(chunks.dictionary.view(pa.large_string())).take(chunks.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known_chars > _MAX_REMEMBERED_CHARS:
-            self._known, self._known_chars = {}, 0
-        chunks = distinct.to_numpy(zero_copy_only=False).tolist()
-        new = [chunk for chunk in chunks if chunk not in self._known]
-        for start in range(0, len(new), _CHUNKS_PER_CALL):
-            self._learn(new[start : start + _CHUNKS_PER_CALL])
-        self._known_chars += sum(map(len, new))
-        return pa.array([self._known[chunk] for chunk in chunks], pa.large_binary())
-
-    def _learn(self, chunks: list[str]) -> None:
+        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._forget()
+        found = pc.index_in(self._known, distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._known) + np.arange(len(new))
+        parts = (new[start : start + _CHUNKS_PER_CALL] for start in range(0, len(new), _CHUNKS_PER_CALL))
+        learned = (self._encode_new(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
+        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        self._known = pa.concat_arrays([self._known, new])
+        return self._known_ids.take(places)
+
+    def _encode_new(self, chunks: list[str]) -> pa.Array:
         """Plain words can be cut apart again, so they are encoded as one text, which takes half the time."""
         plain = [chunk for chunk in chunks if self._by_word and chunk[0] == " " < chunk[-1] <= "~"]
         (ids,) = self._tokenize(["".join(plain)])
         reached = np.cumsum([0, *(len(chunk.encode()) for chunk in plain)])
         edges = np.searchsorted(np.cumsum(self._token_bytes[ids]), reached, "right") * ID_TYPE.itemsize
         packed = ids.tobytes()
-        self._known.update(zip(plain, (packed[start:end] for start, end in pairwise(edges.tolist())), strict=True))
-        others = [chunk for chunk in chunks if chunk not in self._known]
-        self._known.update(zip(others, (found.tobytes() for found in self._tokenize(others)), strict=True))
+        encoded = dict(zip(plain, (packed[start:end] for start, end in pairwise(edges.tolist())), strict=True))
+        others = [chunk for chunk in chunks if chunk not in encoded]
+        encoded.update(zip(others, (found.tobytes() for found in self._tokenize(others)), strict=True))
+        return pa.array([encoded[chunk] for chunk in chunks], pa.large_binary())
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)

@@ -13,10 +13,10 @@ from pyspark.sql import SparkSession
 TEXT = "make_valid_utf8(coalesce(text, ''))"
 
 # Tasks work on this much text at a time, which bounds their memory by this size or by the longest text.
-SLICE_BYTES = 2**21
+SLICE_BYTES = 2**20
 
-# Spark's own limit is eight times this, and a batch is held several times over, in the JVM and in Python.
-BATCH_BYTES = 2**23
+# Spark's own limit is 32 times this, and a batch is held several times over, in the JVM and in Python.
+BATCH_BYTES = 2**21
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 WHITE_SPACE = b" \t\n\v\f\r"
@@ -43,7 +43,9 @@ def limit_batches(spark: SparkSession) -> None:
 
 def slices(texts: pa.Array) -> Iterator[slice]:
     """Consecutive ranges of rows that hold about `SLICE_BYTES` of text each."""
-    # Workers are reused, and would otherwise keep the most that any earlier batch needed.
+    # Workers are reused, and would otherwise keep the most that any earlier batch needed. On the system's
+    # allocator, Arrow shares free pages with NumPy and the tokenizer, and gives theirs back with its own.
+    pa.set_memory_pool(pa.system_memory_pool())
     pa.default_memory_pool().release_unused()
     sizes = pc.binary_length(texts).to_numpy()
     bounds = run_bounds((np.cumsum(sizes, dtype=np.int64) - sizes) // SLICE_BYTES).tolist()

@@ -11,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from panelcast.llm import packing, queries
+from panelcast.llm import packing, queries, tokens
 from panelcast.llm.tokens import Encoder
 from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes
 from tests.support import frame, records
@@ -35,6 +35,14 @@ def test_encoding_by_word_changes_no_id(encoders, texts):
     assert found == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_ids_stay_the_same_when_remembered_words_are_forgotten(encoders, monkeypatch):
+    encoder, tokenizer = encoders
+    monkeypatch.setattr(tokens, "_MAX_REMEMBERED_BYTES", 200_000)
+    for seed in (1, 1, 2, 3, 1, 3):
+        text = prose(5_000, seed)
+        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_pieces_are_the_binary_digits_and_rebuild_each_document(spark):
     texts = dict(enumerate([*ODD_TEXTS, " a" * 63, " a" * 64, prose(200, 1), prose(200, 1), prose(2000, 2) * 40]))
     docs = with_clashes(table_of(spark, texts.items()), "length start ids")

@@ -69,9 +69,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     texts = project(docs.filter("doc_id IS NOT NULL"), **keys, text=TEXT)
     schema = "digest long, settled boolean, doc_id long, text_hash int, span long"
     occurrences = texts.mapInArrow(partial(_occurrences, units), schema)
-    rank = "rank() OVER (PARTITION BY digest, settled ORDER BY doc_id, text_hash, span)"
-    repeats = project(occurrences, "*", rank=rank).filter("settled OR rank > 1")
-    spans = aggregate(repeats, *keys, removed="sort_array(collect_set(span))")
+    spans = aggregate(_repeats(occurrences), *keys, removed="sort_array(collect_set(span))")
 
     cut = F.arrow_udf(_cut_all, "struct<text: string, cuts: array<struct<start: int, end: int>>>")
     affected = F.expr(f"if(removed IS NULL, NULL, {TEXT})")
@@ -79,11 +77,21 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     return results.withColumns({"text": F.coalesce("removed.text", "text"), "removed": F.col("removed.cuts")})
 
 
+def _repeats(occurrences: DataFrame) -> DataFrame:
+    """All but the earliest occurrence of each unit and those that overlap it, since that one has to stay whole."""
+    ranked = "OVER (PARTITION BY digest, settled ORDER BY doc_id, text_hash, span ROWS UNBOUNDED PRECEDING)"
+    earliest = {f"first_{name}": f"first({name}) {ranked}" for name in ("doc_id", "text_hash", "span")}
+    start, end = "shiftright(span, 32)", f"(span & {2**32 - 1})"
+    elsewhere = "doc_id != first_doc_id OR text_hash != first_text_hash"
+    clear_of_it = f"{start} - shiftright(first_span, 32) >= {end} - {start}"
+    return project(occurrences, "*", **earliest).filter(f"settled OR {elsewhere} OR {clear_of_it}")
+
+
 def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """All units of the texts. Those that repeat one of the same batch are `settled` already.
 
     Settled units are merged and get a digest of their own, so a line that is everywhere sends one row per batch
-    to its group. A unit that overlaps its own earliest occurrence is left out, since that one has to stay.
+    to its group. A unit that overlaps the batch's earliest occurrence is not: another batch may hold an earlier one.
     """
     for batch in filter(len, batches):
         ids, text_hashes = batch["doc_id"].to_numpy(), batch["text_hash"].to_numpy()
@@ -95,11 +103,11 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         bounds = run_bounds(digests[order])
         lags = np.empty_like(places)
         lags[order] = places[order] - np.repeat(np.minimum.reduceat(places[order], bounds[:-1]), np.diff(bounds))
-        earliest, later = lags == 0, lags >= (spans & 0xFFFFFFFF) - (spans >> 32)
+        later = lags >= (spans & 0xFFFFFFFF) - (spans >> 32)
         cut_owners, cuts = _merge_overlaps(owners[later], spans[later])
-        owners, spans = np.append(owners[earliest], cut_owners), np.append(spans[earliest], cuts)
-        digests = np.append(digests[earliest], scramble(ids[cut_owners]) + scramble(cuts))
-        settled = np.arange(len(spans)) >= earliest.sum()
+        owners, spans = np.append(owners[~later], cut_owners), np.append(spans[~later], cuts)
+        digests = np.append(digests[~later], scramble(ids[cut_owners]) + scramble(cuts))
+        settled = np.arange(len(spans)) >= len(spans) - len(cuts)
         yield pa.record_batch(
             [digests.view(np.int64), settled, ids[owners], text_hashes[owners], spans],
             ["digest", "settled", "doc_id", "text_hash", "span"],

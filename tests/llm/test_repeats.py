@@ -7,7 +7,7 @@ import pytest
 from panelcast.llm import queries
 from panelcast.llm.repeats import MAX_GAP_WORDS, Units, remove_repeats
 from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes, words
-from tests.support import records
+from tests.support import records, setting
 
 
 def _without(text: str, cuts: list[dict]) -> str:
@@ -90,3 +90,11 @@ def test_offsets_refer_to_the_original_texts(spark, sample_dir):
 
 def test_empty_table(spark):
     assert records(remove_repeats(table_of(spark, []))) == []
+
+
+@pytest.mark.parametrize("batch_rows", ["1", "100"])
+def test_a_unit_that_overlaps_itself_is_cut_alike_in_any_batches(spark, batch_rows):
+    docs = table_of(spark, [(1, "Buy it now. " * 12), (2, "Buy it now. " * 18)]).coalesce(1)
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        cleaned = keyed(remove_repeats(docs))
+    assert cleaned[1]["removed"] == [] and cleaned[2]["text"].strip() == ""

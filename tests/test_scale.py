@@ -4,6 +4,7 @@ import re
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from panelcast.operators import cleaning, monthly, planning
 from panelcast.operators.skew import join_group_stats
@@ -43,6 +44,20 @@ def test_features_take_one_shuffle_of_the_panel(spark, sample_dir, capsys):
     assert len(re.findall(r"hashpartitioning\((employee_id|department)", plan)) == 1
 
 
+@pytest.mark.parametrize("name", ["build_daily_grid", "build_features", "evaluate_forecasts"])
+def test_what_a_job_writes_takes_no_cross_join_and_no_row_wise_python(spark, sample_dir, name, capsys, monkeypatch):
+    written, begin_write = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        written.append(rows)
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    QUERIES[name](spark, sample_dir)
+    plans = "".join(physical_plan(rows, capsys) for rows in written)
+    assert "Exchange" in plans and not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plans)
+
+
 def test_copies_of_a_swipe_are_merged_before_the_shuffle(spark, capsys):
     copies = make_log(spark, [swipe()]).selectExpr("* EXCEPT (row_seq)", "explode(sequence(1L, 50000L)) AS row_seq")
     meals = cleaning.clean_log(copies)

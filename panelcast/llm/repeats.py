@@ -44,11 +44,11 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 
 @dataclass(frozen=True)
 class Units:
-    """What is compared. Units of fewer than `min_chars` normalised characters repeat by chance, and stay.
+    """What is compared: every line or paragraph that is not empty once normalised, however short.
 
     Normalising ignores case, punctuation, Unicode form and the kind and amount of white space. With
     `sentence_runs`, a pasted passage loses all but at most `MAX_GAP_WORDS` words at each end, provided that
-    `min_chars` lie between these.
+    `min_chars` normalised characters lie between these. Shorter runs repeat by chance, and stay.
     """
 
     kind: Literal["line", "paragraph"] = "line"
@@ -81,9 +81,8 @@ def _repeats(occurrences: DataFrame) -> DataFrame:
     """All but the earliest occurrence of each unit and those that overlap it, since that one has to stay whole."""
     ranked = "OVER (PARTITION BY digest, settled ORDER BY doc_id, text_hash, span ROWS UNBOUNDED PRECEDING)"
     earliest = {f"first_{name}": f"first({name}) {ranked}" for name in ("doc_id", "text_hash", "span")}
-    start, end = "shiftright(span, 32)", f"(span & {2**32 - 1})"
     elsewhere = "doc_id != first_doc_id OR text_hash != first_text_hash"
-    clear_of_it = f"{start} - shiftright(first_span, 32) >= {end} - {start}"
+    clear_of_it = f"shiftright(span, 32) >= (first_span & {2**32 - 1})"
     return project(occurrences, "*", **earliest).filter(f"settled OR {elsewhere} OR {clear_of_it}")
 
 
@@ -98,12 +97,7 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         parts = (_hash_units(batch["text"][rows], units, rows.start) for rows in slices(batch["text"]))
         owners, spans, digests = map(np.concatenate, zip(*parts, strict=True))
         document_ranks = np.unique(np.stack([ids, text_hashes], axis=1), axis=0, return_inverse=True)[1]
-        places = document_ranks[owners] << 32 | spans >> 32
-        order = np.argsort(digests)
-        bounds = run_bounds(digests[order])
-        lags = np.empty_like(places)
-        lags[order] = places[order] - np.repeat(np.minimum.reduceat(places[order], bounds[:-1]), np.diff(bounds))
-        later = lags >= (spans & 0xFFFFFFFF) - (spans >> 32)
+        later = _after_earliest(digests, document_ranks[owners], spans)
         cut_owners, cuts = _merge_overlaps(owners[later], spans[later])
         owners, spans = np.append(owners[~later], cut_owners), np.append(spans[~later], cuts)
         digests = np.append(digests[~later], scramble(ids[cut_owners]) + scramble(cuts))
@@ -114,6 +108,15 @@ def _occurrences(units: Units, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
         )
 
 
+def _after_earliest(digests: np.ndarray, ranks: np.ndarray, spans: np.ndarray) -> np.ndarray:
+    """Whether each unit starts after the end of the earliest with its digest. `ranks` order the documents."""
+    order = np.lexsort((spans, ranks, digests))
+    bounds = run_bounds(digests[order])
+    earliest = np.empty_like(order)
+    earliest[order] = np.repeat(order[bounds[:-1]], np.diff(bounds))
+    return (ranks != ranks[earliest]) | (spans >> 32 >= spans[earliest] & 0xFFFFFFFF)
+
+
 def _merge_overlaps(owners: np.ndarray, spans: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Rows and spans, sorted by both, with the overlapping spans of each row joined."""
     starts, reached = owners << 32 | spans >> 32, np.maximum.accumulate(owners << 32 | spans & 0xFFFFFFFF)
@@ -139,7 +142,7 @@ def _hash_units(texts: pa.Array, units: Units, first_row: int) -> tuple[np.ndarr
         ranges += _shortest_runs(_fill_gaps(_sentence_edges(words, edges), hashes), sizes, min_size)
     ranges = np.sort(np.concatenate(ranges))
     first, last = np.divmod(ranges[run_bounds(ranges)[:-1]], 2**32)
-    usable = sizes[last] - sizes[first] >= min_size
+    usable = sizes[last] > sizes[first]
     usable[usable] = words.owners[first[usable]] == words.owners[last[usable] - 1]
     first, last = first[usable], last[usable]
 
@@ -180,7 +183,8 @@ def _shortest_runs(edges: np.ndarray, sizes: np.ndarray, min_size: int) -> list[
     reached = sizes[edges]
     after = edges.take(np.searchsorted(reached, reached + min_size), mode="clip")
     before = edges.take(np.searchsorted(reached, reached - min_size, "right") - 1, mode="clip")
-    return [edges << 32 | after, before << 32 | edges]
+    runs = (edges, after), (before, edges)
+    return [(first << 32 | last)[sizes[last] - sizes[first] >= min_size] for first, last in runs]
 
 
 def _range_digests(hashes: np.ndarray, counted: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

@@ -25,7 +25,7 @@ def test_earliest_unit_stays(spark, kind, separator):
     for units in corpus:
         kept = []
         for unit in units:
-            if unit not in seen or len(unit) < 20:
+            if unit not in seen:
                 kept.append(unit)
             seen.add(unit)
         expected.append(separator.join(kept))
@@ -34,6 +34,16 @@ def test_earliest_unit_stays(spark, kind, separator):
     assert [found[number]["text"] for number in range(60)] == expected
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "100"])
+def test_short_lines_are_left_once(spark, batch_rows):
+    # The boilerplate is made up for the test.
+    own = [f"{prose(7, number)} Share this. {prose(7, 100 + number)}" for number in range(30)]
+    texts = [*(f"Home\n{line}\nShare this." for line in own), "ok\nOK!!!!"]
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        found = keyed(remove_repeats(table_of(spark, enumerate(texts))))
+    assert [found[number]["text"] for number in range(31)] == [texts[0], *own[1:], "ok"]
+
+
 def test_pasted_passages_variants_and_odd_rows(spark):
     passage, line, own, long = prose(51, 1), prose(30, 2), prose(40, 3), prose(400_000, 4)
     cases = [
@@ -44,7 +54,8 @@ def test_pasted_passages_variants_and_odd_rows(spark):
         (5, line, ""),
         (6, f"{long}\n{line}", long),
         (None, line, None),
-        *[(number, text, None) for number, text in enumerate(ODD_TEXTS * 2, start=10)],
+        *[(number, text, None) for number, text in enumerate(ODD_TEXTS, start=10)],
+        *zip(range(20, 26), ODD_TEXTS, [None, None, None, "", "", None], strict=True),
     ]
     docs = with_clashes(table_of(spark, [case[:2] for case in cases]), "removed text_hash original digest")
     found = records(remove_repeats(docs))

@@ -44,8 +44,9 @@ def article_slots(page: Term) -> list[Term]:
     """The slots of the article, in an expression whose slots hold `Evidence`.
 
     The article is the `article` element, or else the innermost container, with most of the text that varies
-    from page to page. A headline before that container, and what follows the headline, belong to it. Furniture,
-    lists of links and the template's own text never do.
+    from page to page. If a headline stands before that container, the article runs from there to the end of the
+    element that holds both. Without any headline, paragraphs beside a container keep the two together. Furniture,
+    lists of links and the template's own text never belong to it.
     """
     n_pages = max((slot.content.n_pages for slot in page.slots()), default=0)
     min_pages = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * n_pages)
@@ -57,8 +58,12 @@ def article_slots(page: Term) -> list[Term]:
         return body.slots()
     terms = list(candidates.walk())
     before = terms[: terms.index(body)]
-    start = max((position for position, term in enumerate(before) if term.tag.name == "h1"), default=len(before))
-    return [term for term in before[start:] if term.tag == SLOT] + body.slots()
+    headline = next((term for term in reversed(before) if term.tag.name == "h1"), None)
+    if headline is None:
+        return body.slots()
+    holder = next(term for term in reversed(before[: before.index(headline)]) if body in term.walk())
+    held = list(holder.walk())
+    return [term for term in held[held.index(headline) :] if term.tag == SLOT]
 
 
 def _weight(term: Term) -> float:
@@ -90,8 +95,11 @@ def _dominant(term: Term) -> Term:
         best = max(articles, key=lambda article: (_has_headline(article), _weight(article)))
         if _has_headline(best) or _weight(best) >= (1 - _DOMINANT_SHARE) * _weight(term):
             return best
+    untitled = not _has_headline(term)
     while True:
         inner = max(term.terms, key=_weight)
         if inner.tag.name not in _CONTAINERS or _weight(inner) < _DOMINANT_SHARE * _weight(term):
             return term
+        if untitled and any(sibling.tag.name in _PROSE for sibling in term.terms):
+            return term
         term = inner

@@ -76,6 +76,20 @@ def test_articles_of_templates_and_of_odd_pages(spark):
     assert {row["host"] for row in found.values()} == {"mine"}
 
 
+def test_text_after_the_largest_container_stays(spark):
+    story, closing = prose(70, 1), prose(20, 2)
+    body, reply = f"<div class=a>{story}</div>", "<div class=e>A reply</div>"
+    cases = {
+        f"<div><h1>T</h1>{body}<p>{closing}</p><aside>no</aside></div>{reply}": f"T {story} {closing}",
+        f"<div><div class=t><h1>T</h1></div>{body}<div class=z>{closing}</div></div>{reply}": f"T {story} {closing}",
+        f"<p>Before</p><h1>T</h1><section>{body}<p>{closing}</p></section>": f"T {story} {closing}",
+        f"<div>{body}<p>{closing}</p></div>{reply}": f"{story} {closing}",
+    }
+    pages = table_of(spark, [(number, f"h{number}.example", html) for number, html in enumerate(cases)], PAGES)
+    found = keyed(extraction.extract_main_text(pages), "page_id")
+    assert [found[number]["text"] for number in range(len(cases))] == list(cases.values())
+
+
 def test_wrapper_does_not_depend_on_the_partitions(spark):
     pages = table_of(spark, [(None, "//Site.example:80/x", _unmarked_page(number)[0]) for number in range(24)], PAGES)
     (together,), (apart,) = (records(extraction.infer_wrappers(pages.repartition(n))) for n in (1, 5))

@@ -12,9 +12,6 @@ from panelcast.functions.expressions import project
 from panelcast.llm import jaccard, mixing, queries, repeats, toxicity
 from panelcast.runtime.workspace import materialize, temporary_tables
 
-# The mix keeps this share of the tokens, so that scarce domains reach their weights without being repeated.
-MIX_SIZE = 0.6
-
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
@@ -35,9 +32,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample the documents, each at most once, so that the domains get their wanted shares of the tokens."""
+    """Draw the largest sample, with each document at most once, that gives the domains their shares of the tokens."""
     memberships = mixing.domain_posteriors(docs, queries.domain_model(spark, sf_dir))
-    rates = mixing.fit_rates(memberships, list(queries.DOMAIN_WEIGHTS.values()), size=MIX_SIZE, max_rate=1.0)
+    rates = mixing.fit_rates(memberships, list(queries.DOMAIN_WEIGHTS.values()), size=None, max_rate=1.0)
     return mixing.resample(docs, mixing.draw_copies(rates))
 
 

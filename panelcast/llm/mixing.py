@@ -72,7 +72,11 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
 
 def fit_rates(
-    memberships: DataFrame, weights: Sequence[float], size: float = 1.0, max_rate: float = 4.0, tolerance: float = 1e-3
+    memberships: DataFrame,
+    weights: Sequence[float],
+    size: float | None = 1.0,
+    max_rate: float = 4.0,
+    tolerance: float = 1e-3,
 ) -> DataFrame:
     """Add to `domain_posteriors` a `rate` from 0 to `max_rate`: how often the document is expected in the mix.
 
@@ -81,14 +85,21 @@ def fit_rates(
     rates, so documents with equal posteriors get equal rates. It ends when the relative misfit is within
     `tolerance` or has stopped falling: a domain that is too scarce then gets what it can. An empty table stays
     empty.
+
+    A `size` of None asks for the largest mix that the scarcest domain can supply at `max_rate`. A domain that is
+    the likeliest of no document counts as absent, and does not limit the mix.
     """
-    if not (all(isfinite(x) and x >= 0 for x in (*weights, size, max_rate)) and sum(weights) > 0 and tolerance > 0):
+    amounts = (*weights, size or 0, max_rate)
+    if not (all(isfinite(x) and x >= 0 for x in amounts) and sum(weights) > 0 and tolerance > 0):
         raise ValueError("Weights, size and max_rate must not be negative, and tolerance and some weight positive")
 
     with temporary_tables(memberships.sparkSession, "rates") as store:
-        first_rate = float(min(size, max_rate))
-        rows = store(project(memberships, "doc_id", "n_tokens", "posteriors", rate=literal(first_rate)))
+        rows = store(memberships.select("doc_id", "n_tokens", "posteriors"))
         (supply,) = _expected_tokens(rows, len(weights), ["1"])
+        if size is None:
+            size = max_rate * _largest_size(rows, supply, weights)
+        first_rate = float(min(size, max_rate))
+        rows = project(rows, "*", rate=literal(first_rate))
         goal = _Goal(supply, [size * sum(supply) * weight / sum(weights) for weight in weights])
         totals = [first_rate * tokens for tokens in supply]
         for step in count(1):
@@ -133,6 +144,14 @@ class _Goal(NamedTuple):
         return sqrt(squares / max(sum(self.supply), 1))
 
 
+def _largest_size(rows: DataFrame, supply: Sequence[float], weights: Sequence[float]) -> float:
+    """The size of the mix at which the first wanted domain runs out, if no document is repeated."""
+    leads = (f"any(n_tokens > 0 AND posteriors[{k}] = array_max(posteriors))" for k in range(len(weights)))
+    domains = zip(supply, weights, rows.selectExpr(*leads).first(), strict=True)
+    limits = [tokens / sum(supply) * sum(weights) / weight for tokens, weight, present in domains if weight and present]
+    return min(limits, default=1.0)
+
+
 def _expected_tokens(rows: DataFrame, n_domains: int, rates: Sequence[str]) -> list[list[float]]:
     """The tokens of each domain under each of some expressions for the rate, in one pass."""
     tried = rows.selectExpr("n_tokens", "posteriors", f"posexplode({array(rates)}) AS (attempt, rate)")

@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StringType, StructType
 
 from panelcast.functions.expressions import aggregate, project
 from panelcast.runtime.workspace import materialize
@@ -27,10 +28,7 @@ def join_group_stats(
     rows of each large group salted by `spread_by` and its statistics repeated once per salt.
     """
     stats = materialize(stats, "group-stats")
-    row_bytes = " + ".join(
-        f"16 + coalesce(octet_length({name}), 0)" if kind == "string" else "8" for name, kind in stats.dtypes
-    )
-    size = aggregate(stats, n_bytes=f"coalesce(sum({row_bytes}), 0)", n_rows="sum(group_rows)").first()
+    size = aggregate(stats, n_bytes=f"coalesce(sum({_row_bytes(stats.schema)}), 0)", n_rows="sum(group_rows)").first()
     if size.n_bytes <= max_broadcast_bytes:
         return _join(rows, F.broadcast(stats.drop("group_rows")), keys)
 
@@ -49,6 +47,19 @@ def join_group_stats(
     return _join(spread, repeated, [*keys, "salt"]).drop("salt")
 
 
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """About how much memory a row of numbers, texts, bytes and structs of these takes."""
+    sizes = []
+    for field in schema:
+        name = f"{prefix}{field.name}"
+        if isinstance(field.dataType, StructType):
+            sizes.append(f"16 + {_row_bytes(field.dataType, f'{name}.')}")
+        else:
+            has_length = isinstance(field.dataType, StringType | BinaryType)
+            sizes.append(f"16 + coalesce(octet_length({name}), 0)" if has_length else "8")
+    return " + ".join(sizes)
+
+
 def _join(rows: DataFrame, stats: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join on `keys`, with null as a key like any other."""
     renamed = {key: f"stats_{key}" for key in keys}

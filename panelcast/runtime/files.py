@@ -12,6 +12,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """`path` with its scheme and from the root, so that it means the same on every machine."""
+    system, location = _resolve(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def holds(spark: SparkSession, folder: str, pattern: str) -> bool:
     """Whether a name directly inside `folder` matches the glob `pattern`."""
     system, location = _resolve(spark, f"{folder}/{pattern}")

@@ -25,18 +25,17 @@ def decompose(docs: DataFrame, tokenizer_file: str, max_length: int = 1024, end_
     """Cut the ids of each `text`, followed by `end_id`, into pieces of falling powers of two up to `max_length`.
 
     A piece has `doc_id`, `start`, `length`, `doc_tokens` and its `ids` as little-endian unsigned 32-bit numbers.
-    A null or empty text is the single id `end_id`. Every row is a document, also a repeated one or one with a
-    null id. Other columns are ignored. Only the machine that submits the job needs `tokenizer_file`.
+    A null or empty text is the single id `end_id`, and a very long one is as many full pieces as it needs. Every
+    row is a document, also a repeated one or one with a null id. Other columns are ignored, and an empty table
+    gives no pieces. Only the machine that submits the job needs `tokenizer_file`.
     """
     if max_length < 1 or max_length.bit_count() != 1:
         raise ValueError(f"max_length must be a power of two, not {max_length}")
-    definition = docs.sparkSession.sparkContext.broadcast(Path(tokenizer_file).read_text(encoding="utf-8"))
+    encoder = docs.sparkSession.sparkContext.broadcast(Encoder(Path(tokenizer_file).read_text(encoding="utf-8")))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
         for batch in small_batches(batches):
-            encoder = encoder or Encoder(definition.value)
-            ids, offsets = encoder.encode(batch["text"])
+            ids, offsets = encoder.value.encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             owners, lengths = _binary_pieces(sizes, max_length)
             edges = np.append(0, np.cumsum(lengths))

@@ -2,7 +2,6 @@
 
 import os
 import re
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -18,80 +17,101 @@ ID_TYPE = np.dtype("<u4")
 _MAX_REMEMBERED_BYTES = 2**24
 
 # The tokenizer returns far more for a word than its ids, so only this many results are held at once.
-_CHUNKS_PER_CALL = 2048
+_CHUNKS_PER_CALL = 512
+
+_PUNCTUATION = ".,;:!?"
 
 
 class Encoder:
     """Gives the same ids as the tokenizer, but encodes each distinct word only once where that is safe.
 
-    A byte-level tokenizer never merges across the space before a word, so texts can be cut there. Any other
-    tokenizer is given whole texts.
+    A byte-level tokenizer never merges across the white space before a word or the punctuation after it, so texts
+    can be cut there. Any other tokenizer is given whole texts.
+
+    Only the definition is pickled. As a broadcast, an encoder keeps its words over the tasks of a worker.
     """
 
     def __init__(self, definition: str):
         # A task has one core, and the tokenizer would otherwise start a thread for each of the machine's.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._tokenizer = Tokenizer.from_str(definition)
+        self._definition, self._tokenizer = definition, Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         vocabulary = self._tokenizer.get_vocab()
-        self._by_word = _splits_at_spaces(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
+        self._by_word = _splits_words(self._tokenizer) and vocabulary.keys() >= set(ByteLevel.alphabet())
         # A byte-level token is written with one character for each of its bytes.
         self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary)))
-        self._forget()
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
+
+    def __reduce__(self) -> tuple:
+        return Encoder, (self._definition,)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and the offsets at which each text starts and the last ends."""
         data, offsets = joined_bytes(texts)
-        edges = np.zeros(len(data) + 1, bool)
-        if self._by_word:
-            after_visible = (data[:-2] > ord(" ")) & (data[:-2] <= ord("~"))
-            before_letter = (data[2:] >= ord("a")) & (data[2:] <= ord("z"))
-            edges[1:-2] = (data[1:-1] == ord(" ")) & (after_visible | before_letter)
+        edges = _word_edges(data) if self._by_word else np.zeros(len(data) + 1, bool)
         edges[offsets] = True
         cuts = np.flatnonzero(edges)
         chunks = cut_bytes(data, cuts).dictionary_encode()
         ids, ends = joined_bytes(self._ids_of(chunks.dictionary.view(pa.large_string())).take(chunks.indices))
         return ids.view(ID_TYPE), ends[np.searchsorted(cuts, offsets)] // ID_TYPE.itemsize
 
-    def _forget(self) -> None:
-        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.large_binary())
-
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
-        if self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
-            self._forget()
+        # Common words are met early, so the later half is the one to forget.
+        while len(self._known) and self._known.nbytes + self._known_ids.nbytes > _MAX_REMEMBERED_BYTES:
+            self._known, self._known_ids = (each[: len(each) // 2] for each in (self._known, self._known_ids))
         found = pc.index_in(self._known, distinct)
         places = np.full(len(distinct), -1)
         places[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
         new = distinct.filter(places < 0)
         places[places < 0] = len(self._known) + np.arange(len(new))
-        parts = (new[start : start + _CHUNKS_PER_CALL] for start in range(0, len(new), _CHUNKS_PER_CALL))
-        learned = (self._encode_new(part.to_numpy(zero_copy_only=False).tolist()) for part in parts)
-        self._known_ids = pa.concat_arrays([self._known_ids, *learned])
+        self._known_ids = pa.concat_arrays([self._known_ids, self._encode_new(new)])
         self._known = pa.concat_arrays([self._known, new])
         return self._known_ids.take(places)
 
-    def _encode_new(self, chunks: list[str]) -> pa.Array:
-        """Plain words can be cut apart again, so they are encoded as one text, which takes half the time."""
-        plain = [chunk for chunk in chunks if self._by_word and chunk[0] == " " < chunk[-1] <= "~"]
-        (ids,) = self._tokenize(["".join(plain)])
-        reached = np.cumsum([0, *(len(chunk.encode()) for chunk in plain)])
-        edges = np.searchsorted(np.cumsum(self._token_bytes[ids]), reached, "right") * ID_TYPE.itemsize
-        packed = ids.tobytes()
-        encoded = dict(zip(plain, (packed[start:end] for start, end in pairwise(edges.tolist())), strict=True))
-        others = [chunk for chunk in chunks if chunk not in encoded]
-        encoded.update(zip(others, (found.tobytes() for found in self._tokenize(others)), strict=True))
-        return pa.array([encoded[chunk] for chunk in chunks], pa.large_binary())
+    def _encode_new(self, chunks: pa.Array) -> pa.Array:
+        """Words that begin with white space can be cut apart again, so many are encoded as one text."""
+        is_word = pc.match_substring_regex(chunks, r"(?s)^[ \n].*[!-~À-ÿ]$").to_numpy(False) & self._by_word
+        words, others, encoded = np.flatnonzero(is_word), np.flatnonzero(~is_word), [self._known_ids[:0]]
+        for rows, encode in ((words, self._encode_joined), (others, self._encode_each)):
+            starts = range(0, len(rows), _CHUNKS_PER_CALL)
+            encoded += [encode(chunks.take(rows[start : start + _CHUNKS_PER_CALL])) for start in starts]
+        return pa.concat_arrays(encoded).take(np.argsort(np.append(words, others)))
+
+    def _encode_joined(self, words: pa.Array) -> pa.Array:
+        data, offsets = joined_bytes(words)
+        (ids,) = self._tokenize([data.tobytes().decode()])
+        edges = np.searchsorted(np.cumsum(self._token_bytes[ids]), offsets, "right")
+        return cut_bytes(ids.view(np.uint8), edges * ID_TYPE.itemsize)
+
+    def _encode_each(self, chunks: pa.Array) -> pa.Array:
+        return pa.array([ids.tobytes() for ids in self._tokenize(chunks.to_pylist())], pa.large_binary())
 
     def _tokenize(self, texts: list[str]) -> list[np.ndarray]:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(encoding.ids, ID_TYPE) for encoding in encodings]
 
 
-def _splits_at_spaces(tokenizer: Tokenizer) -> bool:
+def _word_edges(data: np.ndarray) -> np.ndarray:
+    """For each offset in UTF-8 bytes, whether a token is sure to start there."""
+    before, own, after = (np.pad(data, 1)[shift : shift + len(data)] for shift in range(3))
+    # Characters that start with 0xC3 are the Latin-1 letters, and the signs of multiplication and division.
+    ends_letter = _is_ascii_letter(own) | (before == 0xC3) & (own | 0x20 != 0xB7)
+    ends_visible = ends_letter | (own > ord(" ")) & (own <= ord("~"))
+    space, punctuation = (np.any([after == ord(mark) for mark in marks], axis=0) for marks in (" \n", _PUNCTUATION))
+    edges = np.append(False, ends_visible & space | ends_letter & punctuation)
+    edges[:-1] |= (own == ord(" ")) & _is_ascii_letter(after)
+    return edges
+
+
+def _is_ascii_letter(data: np.ndarray) -> np.ndarray:
+    return (data | 0x20 >= ord("a")) & (data | 0x20 <= ord("z"))
+
+
+def _splits_words(tokenizer: Tokenizer) -> bool:
     splitter = tokenizer.pre_tokenizer
     plain_markers = all(
-        re.fullmatch("<[!-~]+", token.content) and not (token.lstrip or token.rstrip)
+        re.fullmatch(f"<((?![{_PUNCTUATION}])[!-~])+", token.content) and not (token.lstrip or token.rstrip)
         for token in tokenizer.get_added_tokens_decoder().values()
     )
     byte_level = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space

@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes
 from tests.support import frame, records
 
 FILE = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
-FRAGMENTS = [*" \n\t\N{NO-BREAK SPACE}\N{EM SPACE}a'é.", "  ", "The", "'s", "12", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\N{NO-BREAK SPACE}\N{EM SPACE}a'é×÷.,!", "  ", "The", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module", params=["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -61,3 +61,10 @@ def attach(rows: DataFrame, results: DataFrame, **keys: str) -> DataFrame:
     joined = project(rows, original="struct(*)", **keys).join(results.hint("shuffle_hash"), list(keys), "left")
     kept = [joined["original"][name].alias(name) for name in rows.columns if name.lower() not in added]
     return joined.select(*kept, *added)
+
+
+def unpack(rows: DataFrame) -> DataFrame:
+    """A caller's columns, carried in the struct `original`, and then the others, in place of any so named."""
+    added = [name for name in rows.columns if name != "original"]
+    kept = [name for name in rows.schema["original"].dataType.names if name.lower() not in added]
+    return rows.select(*(rows["original"][name].alias(name) for name in kept), *added)

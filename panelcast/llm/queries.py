@@ -5,7 +5,22 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.functions.expressions import array, literal, project
-from panelcast.llm import chats, embeddings, extraction, jaccard, licenses, mixing, packing, repeats, toxicity
+from panelcast.llm import (
+    archive_reader,
+    archive_writer,
+    chats,
+    divergence,
+    embeddings,
+    extraction,
+    infilling,
+    jaccard,
+    licenses,
+    mixing,
+    packing,
+    repeats,
+    toxicity,
+)
+from panelcast.runtime.workspace import scratch_folder
 
 # The wanted share of tokens for good text in each language, and for poor text in any.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.13, "low_quality": 0.02}
@@ -105,3 +120,28 @@ def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding's number of near duplicates and their group."""
     return embeddings.embedding_components(table(spark, data_dir, "embeddings"))
+
+
+def infilling_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the example and its restored text."""
+    examples = infilling.fill_in_middle(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return project(
+        infilling.restore(examples),
+        *("doc_id", "n_chars AS n", "form", "prefix_chars", "middle_chars"),
+        output_sha256="sha2(output, 256)",
+        restored_sha256="sha2(text, 256)",
+    )
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each source's vocabulary is from the others of its language, and the ten terms that it overuses most."""
+    return divergence.audit_sources(table(spark, data_dir, "documents"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages with each payload stored once, and describe what reading the packages gives back."""
+    folder = scratch_folder(spark, "archives")
+    archive_writer.write_packages(table(spark, data_dir, "pages"), folder)
+    payload_bytes = "if(problem IS NULL, bigint(length(payload)), raise_error(problem)) AS payload_bytes"
+    records = archive_reader.read_archives(spark, folder)
+    return project(records, "page_id", payload_bytes, "payload_digest", "record_type", "refers_to")

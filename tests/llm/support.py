@@ -2,7 +2,10 @@
 
 import random
 from collections.abc import Iterable
+from importlib import resources
 
+import duckdb
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,6 +43,13 @@ def keyed(rows: DataFrame, key: str = "doc_id") -> dict:
     return {row[key]: row for row in records(rows)}
 
 
+def stated_result(name: str, documents: DataFrame) -> pa.Table:
+    """What one of the package's SQL statements gives for these documents, computed by DuckDB."""
+    with duckdb.connect() as connection:
+        connection.register("documents", documents.toArrow())
+        return connection.sql(resources.files("panelcast.llm").joinpath(f"sql/{name}.sql").read_text()).to_arrow_table()
+
+
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:
     """Connected components, the plain way."""
     groups = {node: {node} for node in nodes}

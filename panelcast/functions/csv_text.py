@@ -10,6 +10,10 @@ _QUOTED = r'(?:"[^"]*+")++'
 _FIELD = rf"(?:{_QUOTED})?+(?:[^,\r\n]++|\r(?!\n))*+"
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _FIELD_AFTER_COMMA = rf",((?:{_QUOTED})?+[^,]*+)"
+_REST_OF_QUOTED = r'(?:[^"]++|"")*+"'
+_WHOLE_FIELD = rf'(?:"{_REST_OF_QUOTED}|(?!"))[^,]*+'
+_WHOLE_LINE = rf"\A{_WHOLE_FIELD}(?:,{_WHOLE_FIELD})*+\z"
+_LAST_LINE = rf"\A{_REST_OF_QUOTED}(?:\r|(?:,{_WHOLE_FIELD})*+)\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
 
@@ -28,6 +32,16 @@ def first_record(text: str) -> str:
     return f"coalesce(regexp_extract({without_byte_order_mark(text)}, {literal(_RECORD)}, 0), '')"
 
 
+def opens_quote(line: str) -> str:
+    """Whether a line that begins a record ends inside a quoted field. A quote within a field is plain text."""
+    return f"""(contains({line}, '"') AND NOT {line} RLIKE {literal(_WHOLE_LINE)})"""
+
+
+def closes_quote(line: str) -> str:
+    """Whether a line that begins inside a quoted field ends its record."""
+    return f"""(contains({line}, '"') AND {line} RLIKE {literal(_LAST_LINE)})"""
+
+
 def raw_fields(record: str) -> str:
     """The fields of a record, still quoted."""
     quoted_split = f"regexp_extract_all(concat(',', {record}), {literal(_FIELD_AFTER_COMMA)}, 1)"

@@ -1,7 +1,7 @@
 """Checks that a run must pass before its forecasts are published.
 
 Every check gives rows of `check_name`, `subject`, `violations` and `passed` rather than raising, so a failure
-never hides another.
+never hides another. The same pass counts the subject's `n_rows`.
 """
 
 from collections.abc import Mapping
@@ -23,7 +23,7 @@ _KEY_CHECKS = {"not_empty": "count(*) = 0", "unique_keys": "coalesce(sum(copies
 def check_keyed_table(table: DataFrame, subject: str) -> DataFrame:
     """The table has rows, and no employee-month twice."""
     require_columns(table, PANEL_KEY, subject)
-    return _verdicts(aggregate(table, *PANEL_KEY, copies="count(*)"), subject, _KEY_CHECKS)
+    return _verdicts(aggregate(table, *PANEL_KEY, copies="count(*)"), subject, _KEY_CHECKS, "copies")
 
 
 def check_features(features: DataFrame, subject: str = "features") -> DataFrame:
@@ -33,7 +33,7 @@ def check_features(features: DataFrame, subject: str = "features") -> DataFrame:
     keys = aggregate(features, *PANEL_KEY, copies="count(*)", incomplete=f"count_if({lacks_a_lag})")
     n_leaks = len(set(LEAKING_COLUMNS) & set(features.columns))
     checks = {**_KEY_CHECKS, "no_leakage": literal(n_leaks), "lags_complete": "coalesce(sum(incomplete), 0)"}
-    return _verdicts(keys, subject, checks)
+    return _verdicts(keys, subject, checks, "copies")
 
 
 def check_leaderboard(board: DataFrame, subject: str = "leaderboard") -> DataFrame:
@@ -50,11 +50,10 @@ def _rows_failing(condition: str) -> str:
     return f"if(count(*) = 0, 1, count(*) - count_if({condition}))"
 
 
-def _verdicts(rows: DataFrame, subject: str, violations: Mapping[str, str]) -> DataFrame:
-    counts = aggregate(rows, **{name: f"bigint({count})" for name, count in violations.items()})
-    return counts.selectExpr(
-        unfold(
-            {"check_name": literal(name), "subject": literal(subject), "violations": name, "passed": f"{name} = 0"}
-            for name in violations
-        )
+def _verdicts(rows: DataFrame, subject: str, violations: Mapping[str, str], copies: str = "1") -> DataFrame:
+    measures = {name: f"bigint({count})" for name, count in violations.items()}
+    verdicts = unfold(
+        {"check_name": literal(name), "subject": literal(subject), "violations": name, "passed": f"{name} = 0"}
+        for name in violations
     )
+    return aggregate(rows, **measures, n_rows=f"coalesce(sum({copies}), 0)").selectExpr(verdicts, "n_rows")

@@ -5,17 +5,23 @@ row is first. Copies are merged by aggregation, which starts before the shuffle,
 billion times reaches its reducer once per input partition.
 """
 
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from panelcast.functions import parsing
 from panelcast.functions.expressions import aggregate, literal, project, struct, unfold
 from panelcast.functions.numeric import ratio_or_zero
-from panelcast.runtime.workspace import Store, materialize
+from panelcast.runtime.session import setting
+from panelcast.runtime.workspace import Store, store_and_measure, temporary_folder, temporary_tables
 from panelcast.settings import MEAL_LABELS, MEAL_PRICES, SHIFT_LABELS, VALID_STATUS
 from panelcast.sources import schemas
+from panelcast.sources.buckets import MAX_BUCKETS, Buckets
+from panelcast.sources.tables import literal_table
 
 # Swipes that agree in these columns are one meal. The time leads because it sorts them most cheaply.
 SWIPE_KEY = ("checkin_time", "employee_id", "meal_type", "shift")
@@ -42,14 +48,66 @@ _LIST_PRICE = "CASE parsed.meal_type {} END".format(
     " ".join(f"WHEN '{meal_type}' THEN {price}" for meal_type, price in MEAL_PRICES.items())
 )
 
+_GROUPS = {"drop_reason": "string", "n": "bigint", "n_kept": "bigint"}
+
+# While this is true, Spark shuffles a bucketed table for any join that has further keys.
+_ALL_KEYS_SETTING = "spark.sql.requireAllClusterKeysForCoPartition"
+
+
+@dataclass(frozen=True)
+class RoutedLog:
+    """A log after its one pass: stored `rows` with their parsed values and failed rule, and their `counts`.
+
+    Each row lies in the bucket of the `split` that read it. That layout costs no shuffle, and lets verdicts that
+    are reached elsewhere be sent back to the rows.
+    """
+
+    rows: DataFrame
+    counts: Observation
+    store: Store
+
+    def meals(self) -> DataFrame:
+        """As `clean_log`, without parsing again."""
+        return first_swipes(_typed(self.rows.filter("drop_reason IS NULL")))
+
+    def rejected(self, meals: DataFrame) -> DataFrame:
+        """The raw rows that did not become one of `meals`, unchanged, with their `drop_reason`.
+
+        No raw text is shuffled. Duplicates are found among bare `row_seq` values, which stay even however many
+        copies a swipe has. They are broadcast if they are few, and otherwise sent to the bucket of their split.
+        """
+        places = self.rows.filter("drop_reason IS NULL").select("split", "row_seq")
+        repeats = self.store(places.join(meals.select("row_seq"), "row_seq", "left_anti"))
+        duplicates = self.rows.join(repeats, places.columns, "left_semi").withColumn("drop_reason", F.lit(DUPLICATE))
+        return self.rows.filter("drop_reason IS NOT NULL").unionByName(duplicates).drop("parsed", "split")
+
+    def audit(self, n_meals: int) -> DataFrame:
+        """As `audit`, from the counts that were taken while the log was stored."""
+        counts = self.counts.get
+        groups = [*((reason, counts[reason], 0) for reason in _RULES), (DUPLICATE, counts["valid"], n_meals)]
+        return _tally(literal_table(self.rows.sparkSession, groups, _GROUPS))
+
+
+@contextmanager
+def routed_log(raw: DataFrame, kept: Sequence[str] | None = None) -> Iterator[RoutedLog]:
+    """Read and parse `raw` once, for all that a block derives from it. By default all raw columns are `kept`."""
+    spark = raw.sparkSession
+    judged = project(_parse(raw), *(kept or raw.columns), "parsed", drop_reason=_FAILED_RULE)
+    counts = {reason: f"count_if(drop_reason = '{reason}')" for reason in _RULES}
+    # Failures are sorted to the end of each file, so their reader skips the pages of the valid rows.
+    layout = Buckets(min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_BUCKETS), "split", ["drop_reason"])
+    with (
+        temporary_folder(spark, "routed-log") as folder,
+        temporary_tables(spark, "repeats") as store,
+        setting(spark, _ALL_KEYS_SETTING, "false"),
+    ):
+        placed, write = project(judged, "*", split="spark_partition_id()"), partial(layout.write, path=f"{folder}/rows")
+        yield RoutedLog(*store_and_measure(placed, write, **counts, valid="count_if(drop_reason IS NULL)"), store)
+
 
 def valid_swipes(raw: DataFrame) -> DataFrame:
     """The typed rows that pass every rule, repeated swipes included."""
-    typed = {name: f"parsed.{name}" for name in _PARSERS}
-    typed["price_mismatch"] = f"parsed.amount != {_LIST_PRICE}"
-    available = {*typed, *raw.columns}
-    columns = {name: typed.get(name, name) for name in schemas.MEALS if name in available}
-    return project(_parse(raw).filter(" AND ".join(_RULES.values())), **columns)
+    return _typed(_parse(raw).filter(" AND ".join(_RULES.values())))
 
 
 def first_swipes(swipes: DataFrame) -> DataFrame:
@@ -67,17 +125,6 @@ def clean_log(raw: DataFrame) -> DataFrame:
     return first_swipes(valid_swipes(raw))
 
 
-def rejected_rows(raw: DataFrame, meals: DataFrame, store: Store = partial(materialize, label="repeats")) -> DataFrame:
-    """The raw rows that did not become one of `meals`, unchanged, with their `drop_reason`.
-
-    Rows that fail a rule are simply filtered. Duplicates are found among bare `row_seq` values, which stay even
-    however many copies a swipe has, and are stored, so that Spark can send them to the log if they are few.
-    """
-    failed = project(_parse(raw), *raw.columns, drop_reason=_FAILED_RULE).filter("drop_reason IS NOT NULL")
-    repeats = store(valid_swipes(raw).select("row_seq").join(meals.select("row_seq"), "row_seq", "left_anti"))
-    return failed.unionByName(project(raw.join(repeats, "row_seq", "left_semi"), "*", drop_reason=literal(DUPLICATE)))
-
-
 def audit(raw: DataFrame) -> DataFrame:
     """Raw, kept and removed rows, and the rows removed for each reason, from one scan of the log."""
     judged = project(_parse(raw), "parsed", failed=_FAILED_RULE)
@@ -86,12 +133,6 @@ def audit(raw: DataFrame) -> DataFrame:
     return _tally(project(groups, "n", drop_reason=f"coalesce(failed, '{DUPLICATE}')", n_kept="int(failed IS NULL)"))
 
 
-def audit_outputs(meals: DataFrame, rejected: DataFrame) -> DataFrame:
-    """As `audit`, from the stored results of cleaning, so that nothing is parsed again."""
-    kept = project(meals, n="1", drop_reason="string(NULL)", n_kept="1")
-    return _tally(kept.unionByName(project(rejected, "drop_reason", n="1", n_kept="0")))
-
-
 def price_check(swipes: DataFrame, n_examples: int = 5) -> DataFrame:
     """How often valid swipes were not charged the list price, and the `row_seq` of the first such meals."""
     meals = aggregate(
@@ -124,6 +165,12 @@ def _tally(groups: DataFrame) -> DataFrame:
     return totals.selectExpr(unfold(rows))
 
 
+def _typed(valid: DataFrame) -> DataFrame:
+    typed = {name: f"parsed.{name}" for name in _PARSERS} | {"price_mismatch": f"parsed.amount != {_LIST_PRICE}"}
+    available = {*typed, *valid.columns}
+    return project(valid, **{name: typed.get(name, name) for name in schemas.MEALS if name in available})
+
+
 def _parse(raw: DataFrame) -> DataFrame:
     # A generator is evaluated once per row; plain columns would be parsed again by each filter on them.
     return project(raw, "*", parsed=f"explode(array({struct(**_PARSERS)}))")

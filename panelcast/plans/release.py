@@ -73,12 +73,12 @@ def check_release(
         ]
     )
     rows = checks.collect()
-    verdicts = literal_table(features.sparkSession, rows, dict(checks.dtypes))
-    sized = {**keyed_tables, "features": features}
+    measured = literal_table(features.sparkSession, rows, dict(checks.dtypes))
+    verdicts = measured.drop("n_rows")
     scores = union_all(board.select("family", "model", "mae_cost") for board in leaderboards.values())
     reports = {
         "checks": verdicts,
-        "row_counts": union_all(aggregate(t, subject=literal(name), n_rows="count(*)") for name, t in sized.items()),
+        "row_counts": measured.filter("check_name = 'not_empty'").select("subject", "n_rows"),
         "best_models": aggregate(scores, "family", best="min(struct(mae_cost, model))").select("family", "best.*"),
         "budget": aggregate(budget, largest_error_pct="max(abs(bias_pct))"),
     }

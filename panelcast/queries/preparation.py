@@ -31,9 +31,8 @@ def clean_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_checkins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every swipe that cleaning drops, in its original text, with the first rule that it failed."""
-    raw = inputs.raw_log(spark, data_dir)
-    rejected = cleaning.rejected_rows(raw, cleaning.clean_log(raw))
-    return preparation.write_quarantine(rejected, RunFolder(scratch_folder(spark, "quarantine")).quarantine)
+    out = RunFolder(scratch_folder(spark, "quarantine"))
+    return preparation.write_quarantine(inputs.raw_log(spark, data_dir), out.quarantine)
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +61,8 @@ def build_daily_grid(spark: SparkSession, data_dir: str) -> DataFrame:
 def build_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly job: the stored grid rolled up to employee-months, with reconciliation and first lags."""
     out = RunFolder(scratch_folder(spark, "panel"))
-    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    preparation.run_daily_grid(spark, log, out.grid, holidays)
+    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.holidays(spark, data_dir)
+    preparation.write_grid(inputs.meals(spark, data_dir), holidays, log, out.grid)
     return preparation.run_monthly_panel(spark, out.grid, out.panel).with_stored_reports(out.reports).table
 
 

@@ -1,10 +1,14 @@
 """Small file operations on any file system that Spark can reach."""
 
+import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+# The file that Spark adds to a folder once all its tasks have committed.
+FINISHED_MARKER = "_SUCCESS"
+
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at `path`."""
@@ -12,6 +16,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at `path`."""
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isDirectory()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """`path` with its scheme and from the root, so that it means the same on every machine."""
     system, location = _resolve(spark, path)
@@ -59,6 +69,14 @@ def read_text(spark: SparkSession, path: str) -> str | None:
         stream.close()
 
 
+def read_json(spark: SparkSession, path: str) -> dict:
+    """The object in a small JSON file; an empty one if the file does not exist or was cut short."""
+    try:
+        return json.loads(read_text(spark, path) or "{}")
+    except json.JSONDecodeError:
+        return {}
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create or replace a small UTF-8 file."""
     system, location = _resolve(spark, path)
@@ -69,6 +87,13 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
         stream.close()
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file a name that nothing has yet."""
+    system, location = _resolve(spark, path)
+    if exists(spark, new_path) or not system.rename(location, _resolve(spark, new_path)[1]):
+        raise OSError(f"{path} cannot be renamed to {new_path}")
+
+
 def create_session_folder(spark: SparkSession, path: str) -> str:
     """Create a folder that must not exist yet, to be removed when the application ends. Returns its full path."""
     system, location = _resolve(spark, path)

@@ -7,10 +7,11 @@ any executor and lets each reader prune columns.
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
+from panelcast.functions.expressions import named
 from panelcast.runtime import files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,18 +35,47 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return files.create_session_folder(spark, _new_path(spark, label))
 
 
+def enable_checkpoints(spark: SparkSession) -> None:
+    """Let MLlib cut its lineage in the shared folder. A checkpoint folder that is already set stays."""
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(scratch_folder(spark, "checkpoints"))
+
+
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now and return them as a stored table."""
     return _stored(rows, f"{scratch_folder(rows.sparkSession, label)}/rows")
 
 
+def store_and_measure(rows: DataFrame, store: Store, **measures: str) -> tuple[DataFrame, Observation]:
+    """Store `rows`, and aggregate them as they are written rather than by reading them again.
+
+    Spark counts only one attempt of each writing task, so the measures are exact even if executors are lost.
+    """
+    observation = Observation()
+    return store(rows.observe(observation, *named(**measures))), observation
+
+
+def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
+    """A new, empty shared folder that lasts until the block ends."""
+    return files.temporary_folder(spark, _new_path(spark, label))
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession, label: str) -> Iterator[Store]:
     """A way to `materialize` rows that are only needed inside the block. Their space is freed when it ends."""
-    with files.temporary_folder(spark, _new_path(spark, label)) as folder:
+    with temporary_folder(spark, label) as folder:
         yield lambda rows: _stored(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """`rows`, kept in the cache for the length of a block."""
+    try:
+        yield rows.persist()
+    finally:
+        rows.unpersist()
+
+
 def _new_path(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/panelcast-{label}-{uuid.uuid4().hex}"
 

@@ -131,6 +131,14 @@ LABELLED_KEY = {**FORECAST_KEY, "n44": "bigint", "n70": "bigint"}
 TRAINING_TABLE = {**LABELLED_KEY, **MODEL_FEATURES}
 TREE_FORECASTS = {**LABELLED_KEY, **dict.fromkeys(forecast_columns(TREE_MODELS), "double")}
 NEURAL_FORECASTS = {**FORECAST_KEY, **dict.fromkeys(forecast_columns(NEURAL_MODELS), "double")}
+DEPLOYED_FORECASTS = {
+    **FORECAST_KEY,
+    "model": "string",
+    **dict.fromkeys(TARGETS, "bigint"),
+    **dict.fromkeys([*TARGETS.values(), "pred_cost"], "double"),
+    "trained_through": "date",
+    "n_train_rows": "bigint",
+}
 
 METRICS = dict.fromkeys(("mae_cost", "rmse_cost", "wape_pct", "mae_n44", "mae_n70"), "double")
 MODEL_LEADERBOARD = {"model": "string", **METRICS}

@@ -4,20 +4,18 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructType
 
+from panelcast.functions.csv_text import opens_quote
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
-from panelcast.sources import schemas
+from panelcast.sources import buckets, schemas
 from panelcast.sources.schemas import Schema
 
-# Set this to false if no quoted field holds a line break. Only then can several tasks share one CSV file.
-QUOTED_LINE_BREAKS_SETTING = "spark.panelcast.csv.quotedLineBreaks"
-
 # Standard CSV that keeps text as it is: quotes are doubled and white space is left alone.
 _CSV_OPTIONS = {
     "header": True,
@@ -44,18 +42,17 @@ def is_csv(path: str) -> bool:
     return path.rstrip("/").lower().endswith(".csv")
 
 
-def csv_reader(spark: SparkSession) -> DataFrameReader:
-    """A reader of standard CSV, which allows line breaks within quotes unless the session rules them out."""
-    return spark.read.options(**_CSV_OPTIONS, multiLine=spark.conf.get(QUOTED_LINE_BREAKS_SETTING, "true"))
-
-
 def open_table(spark: SparkSession, path: str) -> DataFrame:
-    """A stored table with whatever columns it has; those of a CSV table are text."""
+    """A stored table with whatever columns it has; those of a CSV table are text.
+
+    Spark may split CSV files among tasks once a pass over their lines has found no quoted line break.
+    """
     if not files.exists(spark, path):
         raise InputError(f"{path} does not exist")
     if is_csv(path):
-        return csv_reader(spark).csv(path)
-    return spark.read.parquet(path)
+        is_plain = spark.read.text(path).filter(opens_quote("value")).isEmpty()
+        return spark.read.csv(path, multiLine=not is_plain, **_CSV_OPTIONS)
+    return buckets.read_parquet(spark, path)
 
 
 def conform(table: DataFrame, schema: Schema, name: str) -> DataFrame:
@@ -118,7 +115,7 @@ def write_csv(table: DataFrame, path: str) -> DataFrame:
     nested = {field.name for field in table.schema if isinstance(field.dataType, ArrayType | StructType)}
     flat = table.withColumns({name: F.to_json(name) for name in nested}) if nested else table
     flat.write.mode("overwrite").csv(path, lineSep="\n", **_CSV_OPTIONS)
-    return csv_reader(table.sparkSession).schema(flat.schema).csv(path, lineSep="\n")
+    return table.sparkSession.read.csv(path, flat.schema, multiLine=True, lineSep="\n", **_CSV_OPTIONS)
 
 
 def write_reports(reports: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:

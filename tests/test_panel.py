@@ -16,8 +16,8 @@ HOLIDAYS = [{"holiday_date": date(2026, *day)} for day in [(4, 26), (4, 27), (4,
 
 
 def test_each_row_is_charged_to_the_first_rule_it_fails(spark):
-    raw = make_log(spark, odd_tables.SWIPES)
-    reasons = dict(cleaning.rejected_rows(raw, cleaning.clean_log(raw)).select("row_seq", "drop_reason").collect())
+    with cleaning.routed_log(make_log(spark, odd_tables.SWIPES)) as log:
+        reasons = dict(log.rejected(log.meals()).select("row_seq", "drop_reason").collect())
     assert reasons == {
         2: "duplicate",
         5: "duplicate",
@@ -31,10 +31,11 @@ def test_each_row_is_charged_to_the_first_rule_it_fails(spark):
     }
 
 
-def test_audit_is_the_same_from_the_log_and_from_the_outputs(spark):
-    raw = make_log(spark, odd_tables.SWIPES)
-    meals = cleaning.clean_log(raw)
-    assert_same_rows(cleaning.audit_outputs(meals, cleaning.rejected_rows(raw, meals)), cleaning.audit(raw))
+@pytest.mark.parametrize("swipes", [odd_tables.SWIPES, []])
+def test_audit_is_the_same_from_the_log_and_from_the_counts_of_its_one_pass(spark, swipes):
+    raw = make_log(spark, swipes)
+    with cleaning.routed_log(raw) as log:
+        assert_same_rows(log.audit(log.meals().count()), cleaning.audit(raw))
 
 
 def test_a_rejected_row_does_not_make_a_later_one_a_duplicate(spark):

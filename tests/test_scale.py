@@ -1,17 +1,23 @@
 """The properties that let the jobs grow: plan shape, hot keys and shared storage."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from panelcast.operators import cleaning, monthly, planning
+from panelcast.operators import cleaning, features, monthly, planning
 from panelcast.operators.skew import join_group_stats
+from panelcast.plans import preparation
+from panelcast.plans.full_run import RunFolder
 from panelcast.queries import inputs
 from panelcast.queries.catalog import all_queries
 from panelcast.runtime import files, workspace
-from tests.support import assert_same_rows, make_log, setting, swipe
+from panelcast.runtime.session import setting
+from panelcast.sources import schemas
+from panelcast.sources.tables import read_table
+from tests.support import assert_same_rows, make_log, run_sql, swipe
 
 QUERIES = all_queries()
 
@@ -68,11 +74,59 @@ def test_copies_of_a_swipe_are_merged_before_the_shuffle(spark, capsys):
 
 def test_rows_that_fail_a_rule_reach_the_quarantine_without_a_shuffle(spark, sample_dir, capsys):
     raw = inputs.table(spark, sample_dir, "meal_checkins")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        rejected = cleaning.rejected_rows(raw, cleaning.clean_log(raw))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"), cleaning.routed_log(raw) as log:
+        rejected = log.rejected(log.meals())
         assert "Exchange" not in physical_plan(rejected.filter("drop_reason != 'duplicate'"), capsys)
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plan of everything that is written, as it stands at that moment."""
+    plans, begin_write = [], DataFrameWriter.__init__
+
+    def record(writer, rows) -> None:
+        plans.append(rows._sc._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted"))
+        begin_write(writer, rows)
+
+    monkeypatch.setattr(DataFrameWriter, "__init__", record)
+    return plans
+
+
+def test_cleaning_reads_and_parses_the_log_once_and_shuffles_no_raw_text(spark, sample_dir, tmp_path, written_plans):
+    out, log = RunFolder(str(tmp_path)), f"{tmp_path}/swipes"
+    inputs.table(spark, sample_dir, "meal_checkins").repartition(16).write.parquet(log)
+    written_plans.clear()
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        holidays = inputs.path(sample_dir, "company_holidays")
+        audit = preparation.run_daily_grid(spark, log, out.grid, holidays, out.quarantine).reports["rows_by_outcome"]
+    assert sum(plan.count("/swipes]") for plan in written_plans) == sum("RLIKE" in plan for plan in written_plans) == 1
+    shuffled = re.findall(r"\) Exchange\nInput .*", "".join(written_plans))
+    assert shuffled and not any(re.search("meal_type_raw|status|reason", columns) for columns in shuffled)
+    assert "SortMergeJoin LeftSemi" in "".join(written_plans)
+
+    expected = run_sql(sample_dir, "quarantine_checkins").select(["row_seq", "drop_reason"])
+    assert_same_rows(read_table(spark, out.quarantine, {"row_seq": "bigint", "drop_reason": "string"}), expected)
+    assert audit.inputFiles() == []
+    assert_same_rows(audit, run_sql(sample_dir, "cleaning_audit"))
+
+
+def test_panel_and_lags_of_bucketed_tables_take_no_shuffle(spark, sample_dir, tmp_path, written_plans, capsys):
+    out, log = RunFolder(f"{tmp_path}/it's a 100% run"), inputs.path(sample_dir, "meal_checkins")
+    preparation.write_grid(inputs.meals(spark, sample_dir), inputs.holidays(spark, sample_dir), log, out.grid)
+    assert len(list(Path(out.grid).glob("*.parquet"))) <= spark.sparkContext.defaultParallelism
+    assert spark.catalog.listTables() == []
+
+    result = preparation.run_monthly_panel(spark, out.grid, out.panel)
+    assert "Window" in written_plans[-1] and "Exchange" not in written_plans[-1]
+    assert_same_rows(result.table, run_sql(sample_dir, "build_monthly_panel"))
+    lagged = features.with_lags(read_table(spark, out.panel, schemas.MONTHLY_TOTALS))
+    assert "Exchange" not in physical_plan(lagged, capsys)
+
+    measures = "count(*), count(DISTINCT employee_id), min(month), max(month), count_if(abs(amount_diff) > 0.01)"
+    assert result.reports["panel"].inputFiles() == []
+    assert tuple(result.reports["panel"].first()) == tuple(result.table.selectExpr(*measures.split(", ")).first())
+
+
 def test_statistics_too_large_to_broadcast_are_joined_with_the_hot_group_spread_out(spark):
     rows = spark.range(60_000).selectExpr("id", "if(id % 2 = 0, NULL, string(id % 20001)) AS department")
     stats = rows.groupBy("department").count().selectExpr("department", "count AS group_rows", "count AS size")

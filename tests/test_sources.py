@@ -7,12 +7,13 @@ from pathlib import Path
 
 import pytest
 
+from panelcast.runtime.session import setting
 from panelcast.settings import EXPORT_HEADERS
-from panelcast.sources import exports, schemas, tables
+from panelcast.sources import csv_records, exports, schemas, tables
 from panelcast.sources.log import read_csv_log, read_log
 from panelcast.sources.tables import InputError
 from tests import odd_tables
-from tests.support import assert_same_rows, make_table, run_sql, setting, write_file
+from tests.support import assert_same_rows, make_table, run_sql, write_file
 
 FIELDS = list(EXPORT_HEADERS)
 
@@ -48,20 +49,40 @@ def test_csv_log_is_exact_across_files(spark, tmp_path):
         assert_same_rows(read_log(spark, str(tmp_path)), numbered(first + second))
 
 
-@pytest.mark.parametrize(("quoted_line_breaks", "notes"), [("true", [10]), ("true", [10, 90]), ("false", [10, 90])])
-def test_quotes_inside_a_field_lose_no_record(spark, tmp_path, quoted_line_breaks, notes):
+@pytest.mark.parametrize(("split_bytes", "max_marks"), [(150, 10**6), (3_000, 0), (10**6, 10**6)])
+def test_one_file_with_quoted_line_breaks_is_exact_however_it_is_split(spark, tmp_path, split_bytes, max_marks):
+    rows = garbled_rows(60, seed=split_bytes)
+    rows[20]["reason"] = as_csv([dict.fromkeys(FIELDS, "Hợp lệ")] * 3, FIELDS)
+    rows[-1] = dict.fromkeys(FIELDS) | {"employee_id": "1", "department": "ends in a line break\n"}
+    text = as_csv(rows[:30], FIELDS) + "\n\r\n" * 100 + as_csv(rows[30:], FIELDS).split("\n", 1)[1]
+    (tmp_path / "log.csv").write_bytes(text.replace("Lý do", 'Lý do,"an extra\ncolumn"', 1).encode())
+    with pytest.MonkeyPatch.context() as patch, setting(spark, "spark.sql.files.maxPartitionBytes", str(split_bytes)):
+        patch.setattr(csv_records, "MAX_BROADCAST_MARKS", max_marks)
+        assert_same_rows(read_log(spark, str(tmp_path / "log.csv")), numbered(rows))
+
+
+def test_a_large_plain_file_takes_many_tasks_by_default_and_no_shuffle(spark, tmp_path, capsys):
+    path = tmp_path / "log.csv"
+    path.write_bytes(as_csv([dict.fromkeys(FIELDS, f'"{n}", {"x" * 30}') for n in range(30_000)], FIELDS).encode())
+    log = read_log(spark, str(path))
+    log.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan text") == 1 and "Exchange hashpartitioning" not in plan
+    assert log.rdd.getNumPartitions() > 1 and tables.open_table(spark, str(path)).rdd.getNumPartitions() > 1
+    assert log.filter("""startswith(reason, concat('"', row_seq - 1, '"'))""").count() == 30_000
+
+
+@pytest.mark.parametrize("notes", [[10], [10, 90]])
+def test_quotes_inside_a_field_lose_no_record(spark, tmp_path, notes):
     rows = [dict.fromkeys(FIELDS, f"value {number}") for number in range(100)]
     for number in notes:
         rows[number]["reason"] = 'tray 12" cracked'
     lines = [["Extra", *EXPORT_HEADERS.values()], *(["x", *row.values()] for row in rows)]
     (tmp_path / "log.csv").write_bytes("".join(",".join(line) + "\r\n" for line in lines).encode())
-    with (
-        setting(spark, tables.QUOTED_LINE_BREAKS_SETTING, quoted_line_breaks),
-        setting(spark, "spark.sql.files.maxPartitionBytes", "2000"),
-    ):
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "2000"):
         log = read_csv_log(spark, str(tmp_path / "log.csv"))
         assert_same_rows(log, numbered(rows))
-        assert (log.rdd.getNumPartitions() > 1) == (quoted_line_breaks == "false")
+        assert log.rdd.getNumPartitions() > 1
         assert any(path.endswith("log.csv") for path in log.inputFiles())
 
 

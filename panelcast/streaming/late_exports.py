@@ -15,11 +15,10 @@ from panelcast.operators import cleaning, monthly
 from panelcast.plans.result import JobResult
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import on_all_cores
-from panelcast.runtime.workspace import temporary_tables
+from panelcast.runtime.workspace import cached, temporary_tables
 from panelcast.settings import PANEL_KEY
 from panelcast.sources import schemas
 from panelcast.sources.tables import read_table
-from panelcast.streaming import sinks
 from panelcast.streaming.sinks import KeyedTable
 from panelcast.streaming.swipes import IS_SAME_MEAL, meal_log
 
@@ -42,7 +41,7 @@ def merge_load(raw: DataFrame, load: int, folder: str) -> None:
     meals = cleaning.clean_log(raw).selectExpr(*log.schema)
     eaten = KeyedTable(f"{folder}/eaten_months", dict(monthly.eaten_months(meals).dtypes), PANEL_KEY)
     replaced_months = log.months_of(spark, load)
-    with sinks.cached(meals):
+    with cached(meals):
         days = distinct_values(meals, log.day)
         if not (days or replaced_months):
             return

@@ -1,24 +1,21 @@
 """Idempotent appends and upserts on Parquet folders. A batch writes only what it holds."""
 
-import json
-from collections.abc import Callable, Collection, Iterator, Sequence
-from contextlib import contextmanager, suppress
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.dates import month_of
-from panelcast.functions.expressions import one_of, project, union_all
+from panelcast.functions.expressions import one_of, project
 from panelcast.runtime import files
 from panelcast.sources.schemas import Schema, ddl
 from panelcast.sources.tables import literal_table
 
-# With more segments than this, the newest are merged.
-MAX_SEGMENTS = 8
+# A keyed table is compacted once it has more batches than this.
+MAX_BATCHES = 100
 
 
 @dataclass(frozen=True)
@@ -76,18 +73,13 @@ class AppendLog:
         return spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders).drop("month")
 
 
-class _Segment(NamedTuple):
-    slot: int
-    n_bytes: int
-
-
 @dataclass(frozen=True)
 class KeyedTable:
     """A table whose rows are replaced by `key`.
 
-    Each upsert adds a segment of changes and deletions, and a key's rows are those of the newest segment that
-    mentions it. A segment counts once a manifest lists it. The two manifests are written in turn, so a stop at
-    any point leaves one of them whole. The folders of merged segments are reused.
+    An upsert writes its changes as one more `batch` partition, and a key's rows are those of the newest batch that
+    mentions it. Compaction rewrites the table into the next `generation` folder. No file is ever changed or removed,
+    so a reader keeps seeing the table as it was when it was opened.
     """
 
     path: str
@@ -96,52 +88,46 @@ class KeyedTable:
 
     def read(self, spark: SparkSession, among: DataFrame | None = None) -> DataFrame:
         """All rows, or those that agree with a row of `among`, which has some of the key columns."""
-        return self._resolve(spark, self._manifest(spark)[1], among).filter("NOT is_deleted").drop("is_deleted")
+        folder, batches = self._current(spark)
+        if not batches:
+            return literal_table(spark, [], self.schema)
+        reader = spark.read.schema(ddl({**self.schema, "is_deleted": "boolean", "batch": "bigint"}))
+        rows = reader.option("basePath", folder).parquet(*batches)
+        if among is not None:
+            rows = rows.join(among, among.columns, "left_semi")
+        if len(batches) > 1:
+            newest = f"max(batch) OVER (PARTITION BY {', '.join(self.key)})"
+            rows = project(rows, "*", newest=newest).filter("batch = newest")
+        return rows.filter("NOT is_deleted").selectExpr(*self.schema)
 
     def upsert(self, changes: DataFrame, stale: DataFrame | None = None) -> None:
         """Insert the `changes` in place of the rows that have their keys, and remove other rows with `stale` keys."""
-        spark = changes.sparkSession
-        version, segments = self._manifest(spark)
+        folder, batches = self._current(changes.sparkSession)
         rows = project(changes, *self.schema, is_deleted="false")
-        if stale is not None and segments:
+        if stale is not None and batches:
             rows = rows.unionByName(project(stale, *self.key, is_deleted="true"), allowMissingColumns=True)
-        segments.append(self._write_segment(rows, segments))
-        if len(segments) > MAX_SEGMENTS:
-            # A segment is rewritten only with others of half its size, so each row is rewritten only a few times.
-            start = len(segments) - 2
-            while start and 2 * sum(newer.n_bytes for newer in segments[start:]) >= segments[start - 1].n_bytes:
-                start -= 1
-            merged = self._resolve(spark, segments[start:])
-            segments[start:] = [self._write_segment(merged if start else merged.filter("NOT is_deleted"), segments)]
-        files.write_text(spark, f"{self.path}/manifest-{version % 2}.json", json.dumps([version + 1, segments]))
-
-    def _manifest(self, spark: SparkSession) -> tuple[int, list[_Segment]]:
-        manifests = [[0, []]]
-        for turn in range(2):
-            with suppress(json.JSONDecodeError):
-                manifests.append(json.loads(files.read_text(spark, f"{self.path}/manifest-{turn}.json") or ""))
-        version, segments = max(manifests)
-        return version, [_Segment(*segment) for segment in segments]
-
-    def _write_segment(self, rows: DataFrame, in_use: Sequence[_Segment]) -> _Segment:
-        slot = min(set(range(len(in_use) + 1)) - {segment.slot for segment in in_use})
-        rows.write.mode("overwrite").parquet(f"{self.path}/segment-{slot}")
-        return _Segment(slot, files.total_bytes(rows.sparkSession, f"{self.path}/segment-{slot}"))
-
-    def _resolve(self, spark: SparkSession, segments: Sequence[_Segment], among: DataFrame | None = None) -> DataFrame:
-        schema = {**self.schema, "is_deleted": "boolean"}
-        if not segments:
-            return literal_table(spark, [], schema)
-        rows = union_all(
-            project(spark.read.schema(ddl(schema)).parquet(f"{self.path}/segment-{slot}"), "*", recency=str(recency))
-            for recency, (slot, _) in enumerate(segments)
-        )
-        if among is not None:
-            rows = rows.join(among, among.columns, "left_semi")
-        if len(segments) > 1:
-            newest = f"max(recency) OVER (PARTITION BY {', '.join(self.key)})"
-            rows = project(rows, "*", newest=newest).filter("recency = newest")
-        return rows.selectExpr(*schema)
+        append_batch(rows, folder)
+        if len(batches) >= MAX_BATCHES:
+            self.compact(changes.sparkSession)
+
+    def compact(self, spark: SparkSession) -> None:
+        """Rewrite the current rows as one batch. Earlier generations can be deleted once nobody is reading them."""
+        append_batch(project(self.read(spark), "*", is_deleted="false"), _next_folder(spark, self.path, "generation"))
+
+    def _current(self, spark: SparkSession) -> tuple[str, list[str]]:
+        """The newest generation that has finished batches, and these; or else a new one."""
+        for generation in reversed(_numbers(spark, self.path, "generation")):
+            folder = f"{self.path}/generation={generation}"
+            batches = (f"{folder}/batch={batch}" for batch in _numbers(spark, folder, "batch"))
+            if finished := [batch for batch in batches if files.exists(spark, f"{batch}/{files.FINISHED_MARKER}")]:
+                return folder, finished
+        return _next_folder(spark, self.path, "generation"), []
+
+
+def append_batch(rows: DataFrame, folder: str) -> None:
+    """Write the next `batch` partition of a folder. It counts only once Spark has marked it as finished."""
+    writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+    writer.parquet(_next_folder(rows.sparkSession, folder, "batch"))
 
 
 def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
@@ -149,15 +135,6 @@ def replace_partitions(rows: DataFrame, path: str, *columns: str) -> None:
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*columns).parquet(path)
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """`rows`, kept in the cache for the length of a block."""
-    try:
-        yield rows.persist()
-    finally:
-        rows.unpersist()
-
-
 def start(
     stream: DataFrame, handle: Callable[[DataFrame, int], None], folder: str, every: str | None
 ) -> StreamingQuery:
@@ -167,7 +144,10 @@ def start(
     return writer.trigger(**trigger).foreachBatch(handle).start()
 
 
-def files_of_batch(spark: SparkSession, folder: str, batch: int) -> DataFrame:
-    """The `path` of each file that the stream in `folder` has taken into a batch, as its checkpoint lists them."""
-    listing = f"{folder}/checkpoint/sources/0/{batch}{{,.compact}}"
-    return spark.read.schema("path string, batchId bigint").json(listing).filter(f"batchId = {batch}").select("path")
+def _numbers(spark: SparkSession, folder: str, column: str) -> list[int]:
+    partitions = (name.partition("=") for name in files.list_names(spark, folder))
+    return sorted(int(number) for name, _, number in partitions if name == column)
+
+
+def _next_folder(spark: SparkSession, folder: str, column: str) -> str:
+    return f"{folder}/{column}={max(_numbers(spark, folder, column), default=-1) + 1}"

@@ -14,8 +14,9 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.functions.dates import day_of
 from panelcast.functions.expressions import distinct_values
 from panelcast.operators import cleaning, daily, profiling
+from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
-from panelcast.runtime.workspace import temporary_tables
+from panelcast.runtime.workspace import cached
 from panelcast.sources import exports, schemas
 from panelcast.sources.schemas import Schema
 from panelcast.sources.tables import watch_table
@@ -55,7 +56,9 @@ def start_cleaning(
     """Append the swipes that appear in `inbox` to a clean table and a quarantine."""
 
     def handle(raw: DataFrame, batch: int) -> None:
-        _quarantine(raw, _ingest(raw, batch, meal_log(folder))[0], folder, batch)
+        with cleaning.routed_log(raw) as log:
+            new, _ = _ingest(log.meals(), batch, meal_log(folder))
+            _store_batch(log.rejected(new), f"{folder}/quarantine", batch)
 
     return sinks.start(watch_table(spark, inbox, schemas.RAW_LOG, files_per_batch), handle, folder, every)
 
@@ -83,15 +86,13 @@ def start_export_ingest(
     """
 
     def handle(deliveries: DataFrame, batch: int) -> None:
-        with sinks.cached(deliveries), sinks.cached(exports.as_log(exports.export_records(deliveries))) as raw:
-            new, affected = _ingest(raw, batch, meal_log(folder, schemas.EXPORTED_MEALS))
-            empty = exports.skipped_deliveries(sinks.files_of_batch(raw.sparkSession, folder, batch), deliveries)
-            refused = exports.refused_files(deliveries.unionByName(empty))
+        with cached(deliveries), cleaning.routed_log(exports.as_log(exports.export_records(deliveries))) as log:
+            new, affected = _ingest(log.meals(), batch, meal_log(folder, schemas.EXPORTED_MEALS))
             run_together(
-                raw.sparkSession,
+                deliveries.sparkSession,
                 [
-                    lambda: _store_batch(refused, f"{folder}/refused", batch),
-                    lambda: _quarantine(raw, new, folder, batch),
+                    lambda: _refuse(deliveries, inbox, f"{folder}/refused", batch),
+                    lambda: _store_batch(log.rejected(new), f"{folder}/quarantine", batch),
                     lambda: _revise(DAILY_PORTIONS, folder, new, affected),
                 ],
             )
@@ -101,17 +102,17 @@ def start_export_ingest(
 
 def _start_summary(swipes: DataFrame, summary: Summary, folder: str, every: str | None) -> StreamingQuery:
     def handle(raw: DataFrame, batch: int) -> None:
-        _revise(summary, folder, *_ingest(raw, batch, meal_log(folder, schemas.ANALYSED_MEALS)))
+        _revise(summary, folder, *_ingest(cleaning.clean_log(raw), batch, meal_log(folder, schemas.ANALYSED_MEALS)))
 
     return sinks.start(swipes, handle, folder, every)
 
 
-def _ingest(raw: DataFrame, batch: int, log: AppendLog) -> tuple[DataFrame, DataFrame]:
+def _ingest(meals: DataFrame, batch: int, log: AppendLog) -> tuple[DataFrame, DataFrame]:
     """Store a batch's new meals. Returns them, and all stored meals of the days that the batch has swipes of."""
-    with sinks.cached(cleaning.clean_log(raw).selectExpr(*log.schema)) as meals:
+    with cached(meals.selectExpr(*log.schema)) as meals:
         days = distinct_values(meals, log.day)
         new = log.add(meals, days, batch)
-    return new, log.read_days(raw.sparkSession, days)
+    return new, log.read_days(meals.sparkSession, days)
 
 
 def _revise(summary: Summary, folder: str, new: DataFrame, affected: DataFrame) -> None:
@@ -120,9 +121,14 @@ def _revise(summary: Summary, folder: str, new: DataFrame, affected: DataFrame)
     summary.table(folder).upsert(summary.compute(affected).join(touched, list(summary.key), "left_semi"))
 
 
-def _quarantine(raw: DataFrame, meals: DataFrame, folder: str, batch: int) -> None:
-    with temporary_tables(raw.sparkSession, "repeats") as store:
-        _store_batch(cleaning.rejected_rows(raw, meals, store), f"{folder}/quarantine", batch)
+def _refuse(deliveries: DataFrame, inbox: str, path: str, batch: int) -> None:
+    """List a batch's refused files, and the empty files of the inbox that no earlier batch has listed."""
+    spark = deliveries.sparkSession
+    refused = exports.refused_files(deliveries.unionByName(exports.empty_deliveries(spark, inbox)))
+    if files.exists(spark, path):
+        earlier = spark.read.schema(refused.schema).parquet(path).filter(f"batch < {batch}")
+        refused = refused.join(earlier, ["file_id", "file_name"], "left_anti")
+    _store_batch(refused, path, batch)
 
 
 def _store_batch(rows: DataFrame, path: str, batch: int) -> None:

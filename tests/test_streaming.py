@@ -8,7 +8,6 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from panelcast.queries import inputs
-from panelcast.runtime import files
 from panelcast.sources import schemas
 from panelcast.streaming import forecasts, late_exports, sinks, swipes
 from panelcast.streaming.sinks import KeyedTable
@@ -38,7 +37,7 @@ def stop_after_write(monkeypatch, n_writes: int) -> None:
         return write_then_stop
 
     monkeypatch.setattr(sinks, "replace_partitions", stopping(sinks.replace_partitions))
-    monkeypatch.setattr(KeyedTable, "_write_segment", stopping(KeyedTable._write_segment))
+    monkeypatch.setattr(sinks, "append_batch", stopping(sinks.append_batch))
 
 
 def stream_swipes(spark, tmp_path, monkeypatch, start, n_writes: int) -> str:
@@ -82,6 +81,7 @@ def test_export_ingest(spark, tmp_path, odd_dir):
         swipes.start_export_ingest(spark, str(inbox), folder).awaitTermination()
     assert_same_rows(swipes.DAILY_PORTIONS.table(folder).read(spark), run_sql(odd_dir, "exported_daily_portions"))
     refused = dict(spark.read.parquet(f"{folder}/refused").select("file_id", "missing_headers").collect())
+    assert spark.read.parquet(f"{folder}/refused").count() == len(refused)
     assert sorted(refused) == [40, 50, 60] and refused[40] == ["Ca ăn", "Lý do"]
     repeats = spark.read.parquet(f"{folder}/quarantine").filter("drop_reason = 'duplicate'")
     assert repeats.select("row_seq.file_id", "amount").collect() == [(70, "50000")]
@@ -139,23 +139,27 @@ def numbers(spark, start: int, end: int, value: str):
     return spark.range(start, end, 1, 1).selectExpr("id AS key", f"'{value}' AS value")
 
 
-def test_small_upserts_leave_the_stored_files_alone_even_when_they_are_merged(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "MAX_SEGMENTS", 3)
+def test_upserts_and_compaction_leave_stored_files_and_open_readers_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "MAX_BATCHES", 3)
     table = KeyedTable(str(tmp_path), {"key": "bigint", "value": "string"}, ["key"])
     table.upsert(numbers(spark, 0, 100_000, "old"))
     before = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
     table.upsert(numbers(spark, 0, 40, "a"), stale=numbers(spark, 0, 50, ""))
+    opened = table.read(spark)
     for value in "bcde":
         table.upsert(numbers(spark, 10, 40, value))
     assert {file: file.stat().st_mtime_ns for file in before} == before
-    assert len(list(tmp_path.glob("segment-*"))) <= 5
+    assert len({Path(file).parent for file in table.read(spark).inputFiles()}) == 3
+    assert dict(opened.groupBy("value").count().collect()) == {"old": 99_950, "a": 40}
     assert dict(table.read(spark).groupBy("value").count().collect()) == {"old": 99_950, "a": 10, "e": 30}
 
 
-def test_an_upsert_that_was_cut_short_leaves_no_trace(spark, tmp_path):
+def test_an_upsert_or_a_compaction_that_was_cut_short_leaves_no_trace(spark, tmp_path):
     table = KeyedTable(str(tmp_path), {"key": "bigint", "value": "string"}, ["key"])
     table.upsert(numbers(spark, 1, 3, "old"))
     table.upsert(numbers(spark, 1, 2, "lost"))
-    files.write_text(spark, f"{tmp_path}/manifest-1.json", "[2, [[0")
+    (tmp_path / "generation=0" / "batch=1" / "_SUCCESS").unlink()
+    table.compact(spark)
+    (tmp_path / "generation=1" / "batch=0" / "_SUCCESS").unlink()
     table.upsert(numbers(spark, 3, 4, "new"))
     assert dict(table.read(spark).collect()) == {1: "old", 2: "old", 3: "new"}

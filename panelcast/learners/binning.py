@@ -1,48 +1,76 @@
-"""Quantile bins for the features of boosted trees.
+"""Quantile bins of the features, which the forests and the boosters of a fold share.
 
-Values are first counted on a fixed logarithmic ladder. Counts add up exactly, so unlike a quantile sketch
-the bins do not depend on how the rows are partitioned.
+Spark counts the values on a fixed logarithmic ladder, in one pass for all folds. Counts add up exactly, so unlike
+a sample or a quantile sketch the bins do not depend on how the rows are partitioned.
 """
 
+import sys
+from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+from math import inf
+
 import numpy as np
+from pyspark.ml.feature import Bucketizer
+from pyspark.sql import DataFrame
+
+from panelcast.functions.expressions import aggregate, array, literal, project
 
 N_BINS = 32
 
 # Rungs are 1.6% apart, down to an absolute distance of 0.000016, and reach beyond 1e17 on either side.
-_RUNGS_PER_SIDE = 3_072
-N_RUNGS = 2 * _RUNGS_PER_SIDE + 1
+_MAGNIFICATION, _RUNGS_PER_UNIT, _RUNGS_PER_SIDE = 1_000, 64, 3_072
+_RUNG = f"signum(value) * least(rint(asinh(abs(value) * {_MAGNIFICATION}) * {_RUNGS_PER_UNIT}), {_RUNGS_PER_SIDE})"
+
+
+@dataclass(frozen=True)
+class Binning:
+    """Per feature, the values at which its second and later bins begin, and the number of rows that they fit."""
+
+    edges: Mapping[str, Sequence[float]]
+    n_rows: int
 
+    def bucketizer(self, features: Sequence[str]) -> Bucketizer:
+        """A stage that adds `<feature>_bin` for each of the `features`, which must hold no nulls."""
+        # MLlib insists on two bins, so a constant feature gets a second that stays empty.
+        splits = [[-inf, *(self.edges[name] or [sys.float_info.max]), inf] for name in features]
+        return Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=[f"{name}_bin" for name in features])
 
-def rungs(values: np.ndarray) -> np.ndarray:
-    """The rung of each value of a rows-by-features matrix, as features by rows."""
-    signed = np.clip(np.rint(np.arcsinh(values.T * 1_000) * 64), -_RUNGS_PER_SIDE, _RUNGS_PER_SIDE)
-    return np.ascontiguousarray(signed + _RUNGS_PER_SIDE, dtype=np.int16)
+    def apply(self, values: np.ndarray) -> np.ndarray:
+        """The same bins for a matrix of rows by all features, as features by rows."""
+        columns = zip(self.edges.values(), values.T, strict=True)
+        return np.array([np.searchsorted(edges, column, "right") for edges, column in columns], np.uint8)
 
 
-def count_rungs(ladder: np.ndarray) -> np.ndarray:
-    """How many rows each feature has on each rung."""
-    return np.stack([np.bincount(feature, minlength=N_RUNGS) for feature in ladder])
+def fit_binnings(rows: DataFrame, features: Sequence[str], cutoffs: Iterable[date]) -> dict[date, Binning]:
+    """For each cutoff month that has earlier rows, the bins of those."""
+    cutoffs = sorted(set(cutoffs))
+    if not cutoffs:
+        return {}
+    first_fold = " + ".join(f"int(month >= {literal(cutoff)})" for cutoff in cutoffs)
+    by_feature = f"posexplode({array(f'double({name})' for name in features)}) AS (feature, value)"
+    values = project(rows.filter(f"month < {literal(cutoffs[-1])}"), by_feature, first_fold=first_fold)
+    # There is at most one row per fold, feature and rung.
+    counts = aggregate(values, "first_fold", "feature", f"int({_RUNG}) AS rung", n="count(*)").toArrow().to_pandas()
+    binnings = {}
+    for fold, cutoff in enumerate(cutoffs):
+        ladders = counts[counts.first_fold <= fold].groupby(["feature", "rung"]).n.sum()
+        if len(ladders):
+            edges = {name: _edges(*ladders[k].reset_index().to_numpy().T) for k, name in enumerate(features)}
+            binnings[cutoff] = Binning(edges, int(ladders[0].sum()))
+    return binnings
 
 
-def bin_edges(counts: np.ndarray) -> np.ndarray:
-    """Per feature, the last rung of every bin but the highest. Edges that it does not need lie above the ladder.
+def _edges(rungs: np.ndarray, counts: np.ndarray) -> list[float]:
+    """The edges of one feature, halfway between rungs that are in use.
 
     A rung weighs at most one bin, so a feature that is nearly always 0 keeps bins for its other values. The top
     quantile is split at its widest gap, so that a shared card is not taken for a hearty eater.
     """
-    edges = np.full((len(counts), N_BINS - 1), N_RUNGS, dtype=np.int16)
-    for feature, row in zip(counts, edges, strict=True):
-        used = np.flatnonzero(feature)
-        gaps = np.arange(len(used) - 1)
-        if len(gaps) >= N_BINS:
-            weight = np.cumsum(np.minimum(feature[used], feature.sum() / N_BINS))
-            quantiles = np.searchsorted(weight[:-2], weight[-1] * np.arange(1, N_BINS - 1) / (N_BINS - 1))
-            gaps = np.union1d(quantiles, quantiles[-1] + np.argmax(np.diff(used[quantiles[-1] :])))
-        row[: len(gaps)] = (used[gaps] + used[gaps + 1]) // 2
-    return edges
-
-
-def to_bins(ladder: np.ndarray, edges: np.ndarray) -> np.ndarray:
-    """The bin of each rung, as features by rows."""
-    binned = [np.searchsorted(cuts, feature) for cuts, feature in zip(edges, ladder, strict=True)]
-    return np.array(binned, dtype=np.uint8)
+    gaps = np.arange(len(rungs) - 1)
+    if len(gaps) >= N_BINS:
+        weight = np.cumsum(np.minimum(counts, counts.sum() / N_BINS))
+        quantiles = np.searchsorted(weight[:-2], weight[-1] * np.arange(1, N_BINS - 1) / (N_BINS - 1))
+        gaps = np.union1d(quantiles, quantiles[-1] + np.argmax(np.diff(rungs[quantiles[-1] :])))
+    halfway = (rungs[gaps] + rungs[gaps + 1]) // 2 + 0.5
+    return (np.sinh(halfway / _RUNGS_PER_UNIT) / _MAGNIFICATION).tolist()

@@ -46,14 +46,6 @@ class Blocks:
         numbers = project(rows, months=month_index("month"), values=_vector(columns))
         return cls(numbers.mapInArrow(_pack, _PAYLOAD))
 
-    def map(self, transform: Callable[[Block], Block]) -> "Blocks":
-        """A separately cached collection of the transformed blocks."""
-
-        def transform_all(batches):
-            return (_encode(transform(block)) for block in _decode(batches))
-
-        return Blocks(self._payloads.mapInArrow(transform_all, _PAYLOAD))
-
     def total(self, summarize: Callable[[Block], Sums]) -> Sums:
         """The summaries of all blocks, added up key by key. Their size must not depend on the blocks'."""
 
@@ -70,15 +62,11 @@ class Blocks:
         # Unlike `collect`, this raises if the transfer breaks off, so a sum is never silently incomplete.
         return _add_up(_decode(partials.toArrow().to_batches()))
 
-    def release(self) -> None:
-        """Drop the cache."""
-        self._payloads.unpersist()
-
     def __enter__(self) -> Self:
         return self
 
     def __exit__(self, *_) -> None:
-        self.release()
+        self._payloads.unpersist()
 
 
 def rows_before(block: Block, month: date) -> int:
@@ -87,23 +75,16 @@ def rows_before(block: Block, month: date) -> int:
 
 
 def with_predictions(
-    rows: DataFrame,
-    inputs: Iterable[str],
-    outputs: Sequence[str],
-    predict: Callable[[date, np.ndarray], np.ndarray],
+    rows: DataFrame, inputs: Iterable[str], outputs: Sequence[str], predict: Callable[[np.ndarray], np.ndarray]
 ) -> DataFrame:
-    """Add the columns `outputs`, which `predict` computes from a month and a matrix of its rows' `inputs`."""
+    """Add the columns `outputs`, which `predict` computes from a matrix of the rows' `inputs`."""
 
     @F.arrow_udf(ArrayType(DoubleType()))
-    def score(months: pa.Array, vectors: pa.Array) -> pa.Array:
-        days, values = months.to_numpy(zero_copy_only=False), _matrix(vectors)
-        predictions = np.empty((len(days), len(outputs)))
-        for month in np.unique(days):
-            predictions[days == month] = predict(month.item(), values[days == month])
-        offsets = np.arange(len(days) + 1, dtype=np.int32) * len(outputs)
-        return pa.ListArray.from_arrays(offsets, predictions.ravel())
-
-    scored = rows.withColumn("predictions", score(F.expr("month"), F.expr(_vector(inputs))))
+    def score(vectors: pa.Array) -> pa.Array:
+        offsets = np.arange(len(vectors) + 1, dtype=np.int32) * len(outputs)
+        return pa.ListArray.from_arrays(offsets, predict(_matrix(vectors)).ravel())
+
+    scored = rows.withColumn("predictions", score(F.expr(_vector(inputs))))
     columns = {name: f"predictions[{position}]" for position, name in enumerate(outputs)}
     return project(scored, "* EXCEPT (predictions)", **columns)
 

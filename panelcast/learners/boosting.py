@@ -1,119 +1,56 @@
-"""Gradient boosting in which all models of a job share their passes over the data.
+"""Gradient boosting as a series of aggregations, which all models and folds of a job share.
 
 MLlib's `GBTRegressor` has no Poisson loss and no patient early stopping, and it takes a pass for each level of
-each tree of each model: more than 8,000 for one backtest of one model. Here trees are symmetric, with one question
-per level. Every level of every tree is searched on a histogram of residuals that Spark sums over all training
-rows, and a last pass sets the leaves: to the median residual under absolute loss, else by a Newton step.
+each tree of each model: more than 8,000 for one backtest of one model.
 
-By default consecutive trees overlap, one level apart, so that a pass searches every level and finishes a tree.
-Leaves are always fitted after all earlier trees; a question is chosen before the few that are still growing.
+Here one table has a row for each `model` and employee-month, with its `bins`, one byte per feature, its `target`
+and its `score` so far. In a pass, tasks emit the cells of the histograms that the growing trees need, and a
+`groupBy` sums them. Now and then the scores are brought up to date and written to the shared folder, so a lost
+executor costs no more than reading its part of that table again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import ExitStack
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from datetime import date
 from functools import partial
-from typing import Literal
+from itertools import groupby, pairwise
+from math import ceil, log, prod
+from operator import itemgetter
 
 import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from panelcast.learners import binning
-from panelcast.learners.binning import N_BINS
-from panelcast.learners.blocks import Block, Blocks, Sums, rows_before
-from panelcast.settings import TARGETS
+from panelcast.functions.expressions import aggregate, literal, one_of, project, unfold, union_all
+from panelcast.learners.binning import N_BINS, Binning
+from panelcast.learners.boosted_trees import Booster, Ensemble, Tree
+from panelcast.learners.layout import MAX_PARTITION_ROWS
+from panelcast.runtime.workspace import cached, temporary_tables
+from panelcast.settings import PANEL_KEY
 
-# Scores are cached again after this many passes; in between, tasks apply the newer trees themselves.
-_REFRESH_INTERVAL = 32
+# Scores are stored again after this many passes; in between, tasks apply the newer trees themselves.
+REFRESH_INTERVAL = 32
 
-# The most by which a Poisson leaf may change the log of a rate, before the learning rate.
-_MAX_LOG_STEP = 1.0
+# A task is worth starting for this many rows. A model's histograms cost as much as a few thousand.
+TASK_ROWS = 60_000
+_MODEL_ROWS = 4_000
 
 # Residuals are multiples of this, so their sums are exact and do not depend on the partitioning.
 _RESOLUTION = 2.0**-16
 
-# A median is the mean of the values in its band. Bands are 6% wide, and 0.003 meals around zero.
+# A median is the mean of the residuals in its band. Bands are 6% wide, and 0.003 meals around zero.
 _BANDS_PER_SIDE = 256
+_N_BANDS = 2 * _BANDS_PER_SIDE + 1
 
+# A cell has its residuals, and its rows or expected meals. To choose a split under absolute loss, the residuals
+# are taken without sign, and it also has the sum of their signs and the number of those that are zero.
+_SUMS = ("amount", "weight", "pull", "exact")
+_CELLS = ", ".join(["model int", "cell int", *(f"{name} double" for name in _SUMS)])
 
-@dataclass(frozen=True)
-class Booster:
-    """The settings of one boosted model. `min_leaf` counts rows; under Poisson loss, expected meals.
-
-    Without `overlap` a tree starts only when the one before is finished, which takes `depth + 1` passes each.
-    """
-
-    target: str
-    loss: Literal["absolute", "poisson", "squared"]
-    learning_rate: float
-    depth: int
-    n_rounds: int = 250
-    min_leaf: float = 1.0
-    l2: float = 3.0
-    feature_share: float = 1.0
-    seed: int = 42
-    max_leaves: int | None = None
-    overlap: bool = True
-
-
-@dataclass
-class Tree:
-    """A feature and a highest bin for each level. A row's answers are its cell, and `nodes` maps cells to leaves.
-
-    Cells share a leaf where a node does not ask its level's question.
-    """
-
-    offered: np.ndarray
-    splits: list[tuple[int, int]] = field(default_factory=list)
-    nodes: np.ndarray = field(default_factory=partial(np.zeros, 1, np.intp))
-    values: np.ndarray | None = None
-
-    @property
-    def n_leaves(self) -> int:
-        """The number of leaves so far."""
-        return int(self.nodes.max()) + 1
-
-    def leaves(self, bins: np.ndarray) -> np.ndarray:
-        """The leaf of each row."""
-        cells = np.zeros(bins.shape[1], np.uint16)
-        for feature, threshold in self.splits:
-            cells += cells + (bins[feature] > threshold)
-        return self.nodes.take(cells)
-
-
-@dataclass
-class Ensemble:
-    """A booster fitted on the rows before `cutoff`, and the trees that are still `growing`, oldest first."""
-
-    booster: Booster
-    cutoff: date
-    edges: np.ndarray
-    base_score: float
-    trees: list[Tree] = field(default_factory=list)
-    growing: list[Tree] = field(default_factory=list)
-
-    def first(self, n_trees: int) -> "Ensemble":
-        """The model as it was after `n_trees` trees."""
-        return replace(self, trees=self.trees[:n_trees], growing=[])
-
-    def since(self, n_trees: int) -> "Ensemble":
-        """The trees that were added after the first `n_trees`."""
-        return replace(self, trees=self.trees[n_trees:])
-
-    def predict(self, features: np.ndarray) -> np.ndarray:
-        """The forecast for each row of a feature matrix."""
-        return self.counts(self.advance(binning.to_bins(binning.rungs(features), self.edges), self.base_score))
-
-    def counts(self, scores: np.ndarray) -> np.ndarray:
-        """Raw scores as meal counts."""
-        return np.exp(scores) if self.booster.loss == "poisson" else scores
-
-    def advance(self, bins: np.ndarray, scores: np.ndarray | float) -> np.ndarray:
-        """`scores` plus those of the trees."""
-        scores = scores + np.zeros(bins.shape[1])
-        for tree in self.trees:
-            scores += tree.values.take(tree.leaves(bins))
-        return scores
+# A booster and the month before which it is trained.
+Task = tuple[Booster, date]
 
 
 @dataclass
@@ -131,41 +68,116 @@ class Fit:
 
 
 def fit_boosters(
-    blocks: Blocks, tasks: Sequence[tuple[Booster, date]], patience: int | None = None
-) -> dict[tuple[Booster, date], Fit]:
-    """Fit each booster on the rows before its cutoff month; one without such rows is left out.
+    rows: DataFrame, tasks: Sequence[Task], binnings: Mapping[date, Binning], patience: int | None = None
+) -> dict[Task, Fit]:
+    """Fit each booster on the rows before its cutoff month; one whose cutoff has no binning is left out.
 
-    The values of `blocks` are the features followed by the targets. With `patience`, the rows from a model's
-    cutoff on validate it, and it stops once that many trees in a row bring no new lowest error on them.
+    With `patience`, the rows from a model's cutoff on validate it, and it stops once that many trees in a row bring
+    no new lowest error on them. `rows` is read once per cutoff, so it should be stored.
     """
-    fits = _start(blocks, tasks)
+    tasks = [(booster, cutoff) for booster, cutoff in tasks if cutoff in binnings]
+    if not tasks:
+        return {}
+    fits = _start(rows, tasks, binnings)
     active = dict(enumerate(fits.values()))
-    n_scored = dict.fromkeys(active, 0)
-
-    def recent() -> dict[int, Ensemble]:
-        return {number: fit.model.since(n_scored[number]) for number, fit in active.items()}
-
-    with ExitStack() as caches:
-        scored, refresh = blocks, _bin
+    examples, n_partitions = _examples(rows, fits, validate=patience is not None)
+    with ExitStack() as current:
         while active:
-            outdated, scored = scored, caches.enter_context(scored.map(partial(refresh, models=recent())))
-            refresh, n_scored = _rescore, {number: len(fit.model.trees) for number, fit in active.items()}
-            for _ in range(_REFRESH_INTERVAL):
-                sums = scored.total(partial(_summarize, models=recent(), validate=patience is not None))
-                for number, fit in list(active.items()):
-                    if _is_finished(fit, sums[number, "errors"], patience):
+            # The table before is freed once this one is written.
+            with current.pop_all():
+                store = current.enter_context(temporary_tables(rows.sparkSession, "boosting"))
+                examples = current.enter_context(cached(store(examples))).coalesce(n_partitions)
+            n_scored = {number: len(fit.model.trees) for number, fit in active.items()}
+            for _ in range(REFRESH_INTERVAL):
+                recent = {number: fit.model.since(n_scored[number]) for number, fit in active.items()}
+                for number, (errors, *histograms) in _sum_histograms(examples, recent, n_partitions).items():
+                    if _is_finished(active[number], errors, patience):
                         del active[number]
                     else:
-                        _grow(fit.model, [sums[number, place] for place in range(len(fit.model.growing))])
+                        active[number].model.grow(histograms)
                 if not active:
                     break
-            outdated.release()
+            recent = {number: fit.model.since(n_scored[number]) for number, fit in active.items()}
+            examples = examples.filter(one_of("model", active)).mapInArrow(partial(_rescore, recent), examples.schema)
+    return fits
+
+
+def _start(rows: DataFrame, tasks: Sequence[Task], binnings: Mapping[date, Binning]) -> dict[Task, Fit]:
+    """Models with one tree begun, which start from the median or the mean count of their training rows."""
+
+    def centre(booster: Booster, cutoff: date) -> str:
+        # Meal counts take few values, so their exact median needs little memory.
+        counts = f"if(month < {literal(cutoff)}, double({booster.target}), NULL)"
+        median = f"percentile_disc(0.5) WITHIN GROUP (ORDER BY {counts})"
+        return median if booster.loss == "absolute" else f"avg({counts})"
+
+    wanted = sorted({centre(*task) for task in tasks})
+    centres, fits = dict(zip(wanted, rows.selectExpr(*wanted).first(), strict=True)), {}
+    for booster, cutoff in tasks:
+        count = centres[centre(booster, cutoff)]
+        score = log(max(count, _RESOLUTION)) if booster.loss == "poisson" else count
+        fits[booster, cutoff] = Fit(Ensemble(booster, binnings[cutoff], score))
+        fits[booster, cutoff].model.grow([])
     return fits
 
 
+def _examples(rows: DataFrame, fits: Mapping[Task, Fit], validate: bool) -> tuple[DataFrame, int]:
+    """The table that the passes read, and its number of partitions.
+
+    A model's rows fill as few partitions as possible, since each of these sends its own histograms.
+    """
+    folds = []
+    for cutoff in {cutoff for _, cutoff in fits}:
+        models = {number: fit.model for number, ((_, own), fit) in enumerate(fits.items()) if own == cutoff}
+        binning, is_training = next(iter(models.values())).binning, f"month < {literal(cutoff)}"
+        bucketizer = binning.bucketizer(list(binning.edges))
+        binned = project(
+            bucketizer.transform(rows if validate else rows.filter(is_training)),
+            "*",
+            bins=f"binary(concat({', '.join(f'char(int({name}))' for name in bucketizer.getOutputCols())}))",
+        )
+        starts = (
+            {"model": literal(number), "target": f"double({model.booster.target})", "score": literal(model.base_score)}
+            for number, model in models.items()
+        )
+        folds.append(project(binned, *PANEL_KEY, "bins", unfold(starts), is_training=is_training))
+    n_rows = sum(fit.model.binning.n_rows + _MODEL_ROWS for fit in fits.values())
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_partitions = max(min(cores, ceil(n_rows / TASK_ROWS)), ceil(n_rows / MAX_PARTITION_ROWS))
+    place = f"(model * {n_partitions}L + pmod(xxhash64({', '.join(PANEL_KEY)}), {n_partitions})) div {len(fits)}"
+    placed = union_all(folds).repartitionById(n_partitions, F.expr(f"int({place})"))
+    return placed.drop(*PANEL_KEY).sortWithinPartitions("model", "is_training"), n_partitions
+
+
+def _sum_histograms(examples: DataFrame, models: Mapping[int, Ensemble], n_partitions: int) -> dict[int, list]:
+    """Per model, its errors and then the histogram of each growing tree. Their size does not depend on the rows."""
+    cells = examples.mapInArrow(partial(_partial_histograms, models), _CELLS)
+    if n_partitions > 1:
+        cells = cells.repartition(n_partitions, "model", "cell")
+    totals = aggregate(cells, "model", "cell", **{name: f"sum({name})" for name in _SUMS}).toArrow()
+    shapes = {number: _shapes(model) for number, model in models.items()}
+    starts = np.cumsum([0, *(sum(map(prod, shapes.get(number, ()))) for number in range(max(models) + 1))])
+    sums = np.zeros((len(_SUMS), starts[-1]))
+    sums[:, starts[totals["model"].to_numpy()] + totals["cell"].to_numpy()] = [totals[name] for name in _SUMS]
+    histograms = {}
+    for number, own in shapes.items():
+        bounds = pairwise(np.cumsum([starts[number], *map(prod, own)]))
+        histograms[number] = [sums[:, slice(*at)].reshape(-1, *shape) for at, shape in zip(bounds, own, strict=True)]
+    return histograms
+
+
+def _shapes(model: Ensemble) -> list[tuple[int, ...]]:
+    """What a model's cells stand for: training or not, then per tree a feature, leaf and bin, or a leaf and band."""
+    shapes = [(2,)]
+    for tree in model.growing:
+        needs_level = len(tree.splits) < model.booster.depth
+        shapes.append((len(tree.offered), tree.n_leaves, N_BINS) if needs_level else (tree.n_leaves, _N_BANDS))
+    return shapes
+
+
 def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     """Record the errors of the present trees, and tell whether the model needs no more."""
-    (train_error, n_train), (later_error, n_later) = errors.tolist()
+    (train_error, later_error), (n_train, n_later) = errors[:2].tolist()
     n_trees = len(fit.model.trees)
     if patience is not None and not n_later:
         return True
@@ -178,159 +190,67 @@ def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     return n_trees >= fit.model.booster.n_rounds
 
 
-def _start(blocks: Blocks, tasks: Sequence[tuple[Booster, date]]) -> dict[tuple[Booster, date], Fit]:
-    """Models with one tree begun, whose bins and starting score come from their own training rows."""
-    cutoffs = {cutoff for _, cutoff in tasks}
-
-    def count(block: Block) -> Sums:
-        features, targets = np.hsplit(block["values"], [-len(TARGETS)])
-        ladder, sums = binning.rungs(features), {}
-        for cutoff in cutoffs:
-            if n_rows := rows_before(block, cutoff):
-                sums[cutoff, "rungs"] = binning.count_rungs(ladder[:, :n_rows])
-                for target, values in zip(TARGETS, targets[:n_rows].T, strict=True):
-                    sums[cutoff, target] = _bands(values, np.zeros(n_rows, np.intp), 1)
-        return sums
-
-    sums = blocks.total(count)
-    edges = {cutoff: binning.bin_edges(sums[cutoff, "rungs"]) for cutoff in cutoffs if (cutoff, "rungs") in sums}
-    fits = {}
-    for booster, cutoff in tasks:
-        if cutoff in edges:
-            total, n_rows = sums[cutoff, booster.target].sum(axis=(1, 2))
-            centres = {
-                "absolute": _medians(sums[cutoff, booster.target])[0],
-                "poisson": np.log(max(total / n_rows, _RESOLUTION)),
-                "squared": total / n_rows,
-            }
-            model = Ensemble(booster, cutoff, edges[cutoff], float(centres[booster.loss]))
-            _begin_tree(model)
-            fits[booster, cutoff] = Fit(model)
-    return fits
-
-
-def _bin(block: Block, models: Mapping[int, Ensemble]) -> Block:
-    """A block as bins per cutoff, targets, and each model's starting scores."""
-    features, targets = np.hsplit(block["values"], [-len(TARGETS)])
-    ladder = binning.rungs(features)
-    edges = {model.cutoff: model.edges for model in models.values()}
-    return {
-        "months": block["months"],
-        "targets": dict(zip(TARGETS, targets.T.copy(), strict=True)),
-        "bins": {cutoff: binning.to_bins(ladder, cuts) for cutoff, cuts in edges.items()},
-        "scores": {number: np.full(len(targets), model.base_score) for number, model in models.items()},
-    }
-
-
-def _rescore(block: Block, models: Mapping[int, Ensemble]) -> Block:
-    bins, scores = block["bins"], block["scores"]
-    return block | {"scores": {key: model.advance(bins[model.cutoff], scores[key]) for key, model in models.items()}}
-
-
-def _summarize(block: Block, models: Mapping[int, Ensemble], validate: bool) -> Sums:
-    """Per model, the summed errors and row counts before and from its cutoff, and what each growing tree needs."""
-    sums = {}
-    for number, model in models.items():
-        booster, n_train = model.booster, rows_before(block, model.cutoff)
-        used = slice(None if validate else n_train)
-        bins = block["bins"][model.cutoff]
-        forecasts = model.counts(model.advance(bins[:, used], block["scores"][number][used]))
-        residuals = _exact(block["targets"][booster.target][used] - forecasts)
-        sums[number, "errors"] = np.array([(part.sum(), len(part)) for part in np.split(np.abs(residuals), [n_train])])
-        weights = _exact(forecasts[:n_train]) if booster.loss == "poisson" else None
-        for place, tree in enumerate(model.growing):
-            describe = _histogram if len(tree.splits) < booster.depth else _leaf_sums
-            sums[number, place] = describe(booster, tree, bins[:, :n_train], residuals[:n_train], weights)
-    return sums
-
-
-def _histogram(
-    booster: Booster, tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None
-) -> np.ndarray:
-    """Sums by kind, offered feature, leaf and bin. The kinds are the residuals and the weights.
-
-    Under absolute loss they are the absolute residuals, and the rows below, at and above their forecast.
-    """
-    n_classes, size, offsets = 1, tree.n_leaves * N_BINS, tree.leaves(bins) * N_BINS
-    if booster.loss == "absolute":
-        n_classes, offsets, residuals = 3, offsets + (np.sign(residuals).astype(np.intp) + 1) * size, np.abs(residuals)
-    amounts, counts = np.empty((2, len(tree.offered), n_classes * size))
-    for place, feature in enumerate(tree.offered):
-        slots = offsets + bins[feature]
-        amounts[place] = np.bincount(slots, residuals, n_classes * size)
-        counts[place] = np.bincount(slots, weights, n_classes * size)
-    amounts, counts = (part.reshape(-1, n_classes, tree.n_leaves, N_BINS).swapaxes(0, 1) for part in (amounts, counts))
-    return np.ascontiguousarray([amounts.sum(axis=0), *counts])
-
-
-def _leaf_sums(
-    booster: Booster, tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray | None
-) -> np.ndarray:
-    leaves = tree.leaves(bins)
-    if booster.loss == "absolute":
-        return _bands(residuals, leaves, tree.n_leaves)
-    return np.array([np.bincount(leaves, values, tree.n_leaves) for values in (residuals, weights)], dtype=float)
-
-
-def _bands(values: np.ndarray, groups: np.ndarray, n_groups: int) -> np.ndarray:
-    """The sum and the number of the values in each group and band."""
-    n_bands = 2 * _BANDS_PER_SIDE + 1
-    bands = np.sign(values) * np.minimum(np.ceil(16 * np.log1p(20 * np.abs(values))), _BANDS_PER_SIDE)
-    slots = groups * n_bands + bands.astype(np.intp) + _BANDS_PER_SIDE
-    counted = [np.bincount(slots, weights, n_groups * n_bands) for weights in (values, None)]
-    return np.array(counted, dtype=float).reshape(2, n_groups, n_bands)
-
-
-def _medians(bands: np.ndarray) -> np.ndarray:
-    reached = bands[1].cumsum(axis=1)
-    totals, counts = bands[:, np.arange(len(reached)), np.argmax(2 * reached >= reached[:, -1:], axis=1)]
-    return totals / np.maximum(counts, 1)
-
-
-def _grow(model: Ensemble, summaries: Sequence[np.ndarray]) -> None:
-    """Give each growing tree its next level or its leaves, and begin another tree if it is due."""
-    booster = model.booster
-    for tree, summary in zip(list(model.growing), summaries, strict=True):
-        if len(tree.splits) < booster.depth:
-            _add_level(booster, tree, summary)
-            continue
-        steps = _medians(summary) if booster.loss == "absolute" else summary[0] / (summary[1] + booster.l2)
-        tree.values = booster.learning_rate * (np.minimum(steps, _MAX_LOG_STEP) if booster.loss == "poisson" else steps)
-        model.trees.append(model.growing.pop(0))
-    if (booster.overlap or not model.growing) and len(model.trees) + len(model.growing) < booster.n_rounds:
-        _begin_tree(model)
-
-
-def _begin_tree(model: Ensemble) -> None:
-    n_features = len(model.edges)
-    draw = np.random.default_rng([model.booster.seed, len(model.trees) + len(model.growing)]).permutation(n_features)
-    model.growing.append(Tree(np.sort(draw[: max(1, round(model.booster.feature_share * n_features))])))
-
-
-def _add_level(booster: Booster, tree: Tree, histogram: np.ndarray) -> None:
-    """Ask the question that gains the most over all leaves, in those that gain by it and are allowed to split."""
-    below = histogram.cumsum(axis=-1)
-    (left, n_left), (right, n_right) = _worth(booster, below), _worth(booster, below[..., -1:] - below)
-    gains = np.maximum(left + right - left[..., -1:], 0) * (np.minimum(n_left, n_right) >= booster.min_leaf)
-    choice, threshold = np.unravel_index(np.argmax(gains.sum(axis=1)), (len(tree.offered), N_BINS))
-    gained = gains[choice, :, threshold]
-    if booster.max_leaves is not None:
-        gained[np.argsort(-gained, kind="stable")[booster.max_leaves - tree.n_leaves :]] = 0
-    children = 2 * tree.nodes[:, None] + np.outer(gained[tree.nodes] > 0, [0, 1])
-    tree.nodes = np.unique(children.ravel(), return_inverse=True)[1]
-    tree.splits.append((int(tree.offered[choice]), int(threshold)))
-
-
-def _worth(booster: Booster, sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """About twice the loss that a leaf with these `_histogram` sums would remove, and its weight.
-
-    Under absolute loss, exact forecasts resist a move either way, and the mean error tells how far a move goes.
-    """
-    if booster.loss != "absolute":
-        return sums[0] ** 2 / (sums[1] + booster.l2), sums[1]
-    error, under, exact, over = sums
-    n_rows, pull = under + exact + over, np.maximum(np.abs(over - under) - exact, 0)
-    return pull**2 * error / ((n_rows + booster.l2) * np.maximum(n_rows, 1)), n_rows
+def _scored_runs(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each run of rows of one of `models` in one role: its number, the rows, their bins and their new scores."""
+    for batch in batches:
+        numbers = batch["model"].to_numpy()
+        runs = 2 * numbers + batch["is_training"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(np.flatnonzero(np.diff(runs, prepend=-1, append=-1))):
+            rows, model = batch[start:end], models.get(numbers[start])
+            if model is None:
+                continue
+            packed = pa.concat_arrays([rows["bins"]]).buffers()[-1]
+            bins = np.frombuffer(packed, np.uint8, len(rows) * len(model.binning.edges)).reshape(len(rows), -1).T.copy()
+            yield numbers[start], rows, bins, model.advance(bins, rows["score"].to_numpy())
+
+
+def _rescore(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for _, rows, _, scores in _scored_runs(models, batches):
+        yield rows.set_column(rows.schema.get_field_index("score"), "score", pa.array(scores))
+
+
+def _partial_histograms(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each cell that a task's rows fall into."""
+    for number, runs in groupby(_scored_runs(models, batches), itemgetter(0)):
+        sums = np.zeros((len(_SUMS), sum(map(prod, _shapes(models[number])))))
+        for _, rows, bins, scores in runs:
+            start = 0
+            for histogram in _histograms(models[number], rows, bins, scores):
+                sums[: len(histogram), start : start + len(histogram[0])] += histogram
+                start += len(histogram[0])
+        cells = np.flatnonzero(sums[:2].any(axis=0)).astype(np.int32)
+        yield pa.record_batch([np.full_like(cells, number), cells, *sums.take(cells, 1)], ["model", "cell", *_SUMS])
+
+
+def _histograms(model: Ensemble, rows: pa.RecordBatch, bins: np.ndarray, scores: np.ndarray) -> Iterator[list]:
+    """The sums of one run of rows, in the order of `_shapes`. Sums that a loss does not need are left out."""
+    booster, forecasts, is_training = model.booster, model.counts(scores), rows["is_training"][0].as_py()
+    residuals = _exact(rows["target"].to_numpy() - forecasts)
+    weights = _exact(forecasts) if booster.loss == "poisson" else np.ones(len(rows))
+    yield list(np.outer([np.abs(residuals).sum(), len(rows)], [is_training, not is_training]))
+    for tree in model.growing if is_training else ():
+        describe = partial(_level_sums, booster.loss) if len(tree.splits) < booster.depth else _leaf_sums
+        yield describe(tree, bins, residuals, weights)
+
+
+def _leaf_sums(tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> list:
+    """Sums by leaf and band."""
+    bands = np.sign(residuals) * np.minimum(np.ceil(16 * np.log1p(20 * np.abs(residuals))), _BANDS_PER_SIDE)
+    slots = tree.leaves(bins) * _N_BANDS + bands.astype(int) + _BANDS_PER_SIDE
+    return [np.bincount(slots, values, tree.n_leaves * _N_BANDS) for values in (residuals, weights)]
+
+
+def _level_sums(loss: str, tree: Tree, bins: np.ndarray, residuals: np.ndarray, weights: np.ndarray) -> list:
+    """Sums by offered feature, leaf and bin. As one complex number, amount and weight are added in one step."""
+    n_signs, size, slots = 1, tree.n_leaves * N_BINS, tree.leaves(bins) * N_BINS
+    if loss == "absolute":
+        n_signs, slots, residuals = 3, slots + (np.sign(residuals).astype(int) + 1) * size, np.abs(residuals)
+    sums, pairs = np.zeros((len(tree.offered), n_signs, size), complex), residuals + 1j * weights
+    for own, feature in zip(sums, tree.offered, strict=True):
+        np.add.at(own.ravel(), slots + bins[feature], pairs)
+    total, counts = sums.sum(axis=1), sums.imag
+    signs = [counts[:, 2] - counts[:, 0], counts[:, 1]] if loss == "absolute" else []
+    return [part.ravel() for part in (total.real, total.imag, *signs)]
 
 
 def _exact(values: np.ndarray) -> np.ndarray:

@@ -1,9 +1,15 @@
-"""MLlib's regression tree and random forest, refitted for each month."""
+"""MLlib's regression tree and random forest, refitted for each month.
+
+All fits of a month share one cached table of vectors. A forest remembers the node of each row in each tree, so
+a level costs the same however deep it lies, and checkpoints that to the shared folder.
+"""
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
+from itertools import groupby
+from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler, VectorSlicer
@@ -11,13 +17,20 @@ from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import aggregate, literal, one_of, project
+from panelcast.learners.binning import N_BINS, Binning
 from panelcast.learners.layout import spread_evenly
 from panelcast.runtime.concurrency import run_together
+from panelcast.runtime.workspace import cached, enable_checkpoints
 from panelcast.settings import TARGETS
 
 # Each task sends statistics for every node of every tree, which outweighs its work on fewer rows than this.
 _ROWS_WORTH_A_TASK = 50_000
 
+# A lost executor replays at most this many passes to find its rows' nodes again.
+CHECKPOINT_INTERVAL = 4
+
+_PASS_MEGABYTES = 256
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -32,7 +45,7 @@ class Forest:
     row_share: float = 0.8
     feature_share: float = 0.8
     with_replacement: bool = False
-    n_bins: int = 32
+    n_bins: int = N_BINS
     seed: int = 42
     kept_features: tuple[str, ...] = ()
 
@@ -49,17 +62,26 @@ class Forest:
             bootstrap=self.with_replacement,
             maxBins=self.n_bins,
             seed=self.seed,
+            cacheNodeIds=True,
+            checkpointInterval=CHECKPOINT_INTERVAL,
+            maxMemoryInMB=_PASS_MEGABYTES,
         )
         return {output: _restricted(forest, self.kept_features) for output, forest in forests.items()}
 
 
 @dataclass(frozen=True, eq=False)
 class FittedTrees:
-    """Fitted models, and for each of their outputs the lowest and highest count that they were trained on."""
+    """A stage that makes `features` followed by one model per output, and each output's range in training."""
 
     pipeline: PipelineModel
     ranges: Mapping[str, Sequence[float]]
 
+    def only(self, outputs: Sequence[str]) -> Self:
+        """The models of some of the outputs."""
+        preparation, *models = self.pipeline.stages
+        kept = [models[list(self.ranges).index(output)] for output in outputs]
+        return FittedTrees(PipelineModel([preparation, *kept]), {output: self.ranges[output] for output in outputs})
+
     def transform(self, rows: DataFrame) -> DataFrame:
         """Add the forecasts. They are kept within range, since a tree that drew no rows forecasts 0."""
         limited = {c: f"least(greatest(nanvl({c}, 0), {low}), {high})" for c, (low, high) in self.ranges.items()}
@@ -72,16 +94,52 @@ def shallow_trees(name: str = "shallow_tree") -> dict[str, Estimator]:
     return _per_count(DecisionTreeRegressor, name, maxDepth=4, minInstancesPerNode=5, seed=42)
 
 
+def fit_before(
+    rows: DataFrame,
+    cutoff: date,
+    inputs: Sequence[str],
+    estimators: Mapping[str, Estimator],
+    binning: Binning | None = None,
+) -> FittedTrees | None:
+    """All the estimators fitted on the rows before the cutoff month, if there are any.
+
+    With a `binning` they split at its edges, and not at ones that each fit draws from a sample. `rows` needs the
+    count lags even if they are not `inputs`.
+    """
+    earlier = rows.filter(f"month < {literal(cutoff)}")
+    seen = aggregate(earlier, n_rows="count(*)", **{c: f"array(min({c}), max({c}))" for c in TARGETS}).first()
+    if not seen.n_rows:
+        return None
+    enable_checkpoints(rows.sparkSession)
+    preparation = VectorAssembler(inputCols=list(inputs), outputCol="features")
+    if binning:
+        bucketizer = binning.bucketizer(inputs)
+        preparation = PipelineModel([bucketizer, preparation.setInputCols(bucketizer.getOutputCols())])
+    vectors = preparation.transform(spread_evenly(earlier, seen.n_rows, _ROWS_WORTH_A_TASK))
+    with cached(vectors.selectExpr("features", *TARGETS)) as training:
+        models = run_together(rows.sparkSession, (partial(each.fit, training) for each in estimators.values()))
+    ranges = {output: seen[_label(each)] for output, each in estimators.items()}
+    return FittedTrees(PipelineModel([preparation, *models]), ranges)
+
+
 def fit_each(
     rows: DataFrame, cutoffs: Iterable[date], inputs: Sequence[str], estimators: Mapping[str, Estimator]
 ) -> dict[date, FittedTrees]:
-    """For each cutoff month that has earlier rows, all the estimators fitted on those.
+    """`fit_before` each cutoff month that has earlier rows. `rows` is read once per cutoff, so it should be stored."""
+    fits = {cutoff: partial(fit_before, rows, cutoff, inputs, estimators) for cutoff in sorted(cutoffs)}
+    models = run_together(rows.sparkSession, fits.values())
+    return {cutoff: model for cutoff, model in zip(fits, models, strict=True) if model}
 
-    `rows` needs the count lags even if they are not `inputs`. It is read once per cutoff, so it should be stored.
-    """
-    cutoffs = sorted(set(cutoffs))
-    models = run_together(rows.sparkSession, (partial(_fit, rows, month, inputs, estimators) for month in cutoffs))
-    return {cutoff: model for cutoff, model in zip(cutoffs, models, strict=True) if model}
+
+def transform_all(rows: DataFrame, fitted: Iterable[FittedTrees]) -> DataFrame:
+    """Add the forecasts of several models. Neighbours that were fitted together prepare their features once."""
+    for preparation, together in groupby(fitted, lambda each: each.pipeline.stages[0]):
+        stages, ranges = [preparation], {}
+        for each in together:
+            stages += each.pipeline.stages[1:]
+            ranges |= each.ranges
+        rows = FittedTrees(PipelineModel(stages), ranges).transform(rows)
+    return rows
 
 
 def with_forecasts(rows: DataFrame, models: Mapping[date, FittedTrees], outputs: Iterable[str]) -> DataFrame:
@@ -94,24 +152,6 @@ def with_forecasts(rows: DataFrame, models: Mapping[date, FittedTrees], outputs:
     return result
 
 
-def _fit(
-    rows: DataFrame, cutoff: date, inputs: Sequence[str], estimators: Mapping[str, Estimator]
-) -> FittedTrees | None:
-    earlier = rows.filter(f"month < {literal(cutoff)}")
-    seen = aggregate(earlier, n_rows="count(*)", **{c: f"array(min({c}), max({c}))" for c in TARGETS}).first()
-    if not seen.n_rows:
-        return None
-    assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    training = assembler.transform(spread_evenly(earlier, seen.n_rows, _ROWS_WORTH_A_TASK))
-    training = training.selectExpr("features", *TARGETS).persist()
-    try:
-        models = run_together(rows.sparkSession, (partial(each.fit, training) for each in estimators.values()))
-    finally:
-        training.unpersist()
-    ranges = {output: seen[_label(each)] for output, each in estimators.items()}
-    return FittedTrees(PipelineModel([assembler, *models]), ranges)
-
-
 def _restricted(learner: Estimator, features: Sequence[str]) -> Estimator:
     if not features:
         return learner

@@ -1,6 +1,5 @@
 """Batch scoring with a network that was trained elsewhere."""
 
-from datetime import date
 from functools import partial
 from math import ceil
 
@@ -46,5 +45,5 @@ def score_with_network(totals: DataFrame, units: DataFrame, units_per_pass: int
     return project(rows, *PANEL_KEY, "p44", "p70", pred_cost=cost(non_negative("p44"), non_negative("p70")))
 
 
-def _forward(_: date, values: np.ndarray, weights: np.ndarray, biases: np.ndarray, outputs: np.ndarray) -> np.ndarray:
+def _forward(values: np.ndarray, weights: np.ndarray, biases: np.ndarray, outputs: np.ndarray) -> np.ndarray:
     return np.maximum(values @ weights.T + biases, 0) @ outputs

@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from panelcast.functions.expressions import literal
 from panelcast.models import ablation, studies
 from panelcast.models.backtest import backtest
 from panelcast.models.lineup import DEFAULT_MODELS
 from panelcast.models.supplied import score_with_network
-from panelcast.plans import backtests, preparation
+from panelcast.plans import backtests, deployment, preparation
 from panelcast.plans.full_run import RunFolder, run_all
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
 from panelcast.settings import BASELINE_START, PANEL_KEY, TARGETS, TEST_MONTHS, VALIDATION_MONTHS
+from panelcast.sources import schemas
+from panelcast.sources.tables import literal_table, open_table
 
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,6 +73,15 @@ def forecast_next_month_blend(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtests.run_next_month_blend(spark, panel, output, holidays).table
 
 
+def forecast_from_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The deployment jobs: five models trained once before the test months, stored, and loaded to forecast the rest."""
+    out, cutoff = _with_stored_features(spark, data_dir), min(TEST_MONTHS)
+    if open_table(spark, out.features).filter(f"month < {literal(cutoff)}").isEmpty():
+        return literal_table(spark, [], schemas.DEPLOYED_FORECASTS)
+    deployment.run_training(spark, out.features, cutoff, out.models)
+    return deployment.run_scoring(spark, out.models, out.features, f"{out.reports}/forecasts.parquet").table
+
+
 def score_with_supplied_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forecasts of the user's own network for every employee-month that has a full history."""
     return score_with_network(inputs.monthly_totals(spark, data_dir), inputs.table(spark, data_dir, "network_units"))

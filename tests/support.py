@@ -1,8 +1,7 @@
 """Comparing results, and building small input tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Iterable, Mapping
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -15,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from panelcast.learners.boosting import Booster
+from panelcast.learners.boosted_trees import Booster
 from panelcast.learners.networks import Network
 from panelcast.learners.trees import Forest
 from panelcast.models.lineup import BoostedPair
@@ -49,20 +48,6 @@ def local_session(shared_folder: Path) -> SparkSession:
     return start_session("local[*]", settings)
 
 
-@contextmanager
-def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """A session setting changed for the length of a block."""
-    original = spark.conf.get(name, None)
-    spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        if original is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, original)
-
-
 def run_sql(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's SQL statements."""
     return run_statement(data_dir, sql.statement(name))

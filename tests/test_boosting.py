@@ -1,14 +1,18 @@
-"""The distributed booster, and the block sums that it runs on."""
+"""The distributed booster, and the bins that it shares with the forest."""
 
 from datetime import date
 
 import numpy as np
 import pytest
 
-from panelcast.learners import binning
+from panelcast.learners import boosting
+from panelcast.learners.binning import N_BINS, fit_binnings
 from panelcast.learners.blocks import MAX_PARTIALS, Blocks
-from panelcast.learners.boosting import Booster, fit_boosters
-from tests.support import frame
+from panelcast.learners.boosted_trees import Booster
+from panelcast.learners.boosting import fit_boosters
+from panelcast.runtime import files
+from panelcast.runtime.workspace import shared_root
+from tests.support import frame, make_table
 
 CUTOFF = date(2026, 2, 1)
 COLUMNS = ["a", "b", "noise", "n44", "n70"]
@@ -18,6 +22,7 @@ COLUMNS = ["a", "b", "noise", "n44", "n70"]
 def rows(spark):
     """`n44` is an exact function of `a` and `b`. `n70` is `a`, but a tenth of its values are wild."""
     return spark.range(3_000).selectExpr(
+        "id AS employee_id",
         "if(id < 2400, DATE '2026-01-01', DATE '2026-02-01') AS month",
         "pmod(xxhash64(id, 1), 4) AS a",
         "pmod(xxhash64(id, 2), 4) AS b",
@@ -27,9 +32,11 @@ def rows(spark):
     )
 
 
-def fit(rows, *boosters, n_partitions=2, patience=None):
-    with Blocks.pack(rows.repartition(n_partitions), COLUMNS) as blocks:
-        fits = fit_boosters(blocks, [(booster, CUTOFF) for booster in boosters], patience)
+def fit(rows, *boosters, task_rows=4_000, patience=None):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(boosting, "TASK_ROWS", task_rows * len(boosters))
+        tasks = [(booster, CUTOFF) for booster in boosters]
+        fits = fit_boosters(rows, tasks, fit_binnings(rows, COLUMNS[:3], [CUTOFF]), patience)
     return [fits[booster, CUTOFF] for booster in boosters]
 
 
@@ -66,7 +73,7 @@ def test_no_leaf_is_smaller_than_allowed(rows):
 
 def test_model_does_not_depend_on_partitioning(rows):
     booster = Booster("n70", "absolute", learning_rate=0.3, depth=3, n_rounds=3, feature_share=0.7)
-    (few,), (many,) = fit(rows, booster, n_partitions=1), fit(rows, booster, n_partitions=MAX_PARTIALS + 1)
+    (few,), (many,) = fit(rows, booster, task_rows=10_000), fit(rows.repartition(33), booster, task_rows=1)
     for ours, theirs in zip(many.model.trees, few.model.trees, strict=True):
         assert ours.splits == theirs.splits and np.array_equal(ours.values, theirs.values)
 
@@ -78,19 +85,56 @@ def test_absolute_loss_starts_at_the_median_and_steps_by_median_residuals(rows):
     for model in (result.model for result in fit(rows, *boosters)):
         assert model.base_score == table.n44.quantile(interpolation="lower") and len(model.trees) == 4
         for number, tree in enumerate(model.trees):
-            leaves = tree.leaves(binning.to_bins(binning.rungs(x), model.edges))
+            leaves = tree.leaves(model.binning.apply(x))
             medians = (table.n44 - model.first(number).predict(x)).groupby(leaves).quantile(interpolation="lower")
             assert len(tree.splits) == 3 and tree.n_leaves <= 3
             assert tree.values == pytest.approx(0.3 * medians.to_numpy(), rel=0.07, abs=1e-3)
 
 
-def test_a_mostly_zero_feature_keeps_bins_for_its_other_values():
-    ladder = binning.rungs(np.concatenate([np.zeros(9_000), np.linspace(0.01, 1, 1_000)])[:, None])
-    bins = binning.to_bins(ladder, binning.bin_edges(binning.count_rungs(ladder)))[0]
-    assert 20 < len(np.unique(bins)) <= binning.N_BINS and bins[0] < bins[9_000]
+def test_passes_read_typed_columns_of_a_shared_table_and_survive_losing_the_cache(spark, rows, monkeypatch):
+    booster = Booster("n44", "poisson", learning_rate=0.3, depth=2, n_rounds=6)
+    (undisturbed,), tables, sum_histograms = fit(rows, booster), set(), boosting._sum_histograms
 
+    def after_a_loss(examples, *rest):
+        assert dict(examples.dtypes) == {"model": "int", "bins": "binary", "is_training": "boolean", **numbers}
+        spark.catalog.clearCache()
+        tables.update(path.rsplit("/", 1)[0] for path in examples.select("model").inputFiles())
+        return sum_histograms(examples, *rest)
 
-def test_a_few_far_larger_values_get_a_bin_of_their_own():
-    ladder = binning.rungs(np.concatenate([np.arange(9_000) % 50, [280, 300]])[:, None])
-    bins = binning.to_bins(ladder, binning.bin_edges(binning.count_rungs(ladder)))[0]
+    numbers = {"target": "double", "score": "double"}
+    monkeypatch.setattr(boosting, "REFRESH_INTERVAL", 3)
+    monkeypatch.setattr(boosting, "_sum_histograms", after_a_loss)
+    assert fit(rows, booster)[0].train_mae == undisturbed.train_mae
+    assert len(tables) == 3 and all(shared_root(spark) in path and not files.exists(spark, path) for path in tables)
+
+
+def bins_of(spark, values: np.ndarray) -> np.ndarray:
+    """The bins of some values, on which Spark and NumPy must agree."""
+    listed = [{"month": date(2026, 1, 1), "x": value, "constant": 1.0} for value in values.tolist()]
+    rows = make_table(spark, listed, {"month": "date", "x": "double", "constant": "double"})
+    binning = fit_binnings(rows, ["x", "constant"], [CUTOFF])[CUTOFF]
+    binned = frame(binning.bucketizer(["x", "constant"]).transform(rows))
+    assert (binning.apply(binned[["x", "constant"]].to_numpy()).T == binned[["x_bin", "constant_bin"]]).all(axis=None)
+    return binned.x_bin.to_numpy()
+
+
+def test_a_mostly_zero_feature_keeps_bins_for_its_other_values(spark):
+    bins = bins_of(spark, np.concatenate([np.zeros(9_000), np.linspace(0.01, 1, 1_000)]))
+    assert 20 < len(np.unique(bins)) <= N_BINS and bins[0] < bins[9_000]
+
+
+def test_a_few_far_larger_values_get_a_bin_of_their_own(spark):
+    bins = bins_of(spark, np.concatenate([np.arange(9_000) % 50, [280, 300]]))
     assert bins[:-2].max() < bins[-2]
+
+
+def test_each_fold_is_binned_by_its_own_rows(rows):
+    shifted = rows.selectExpr("month", f"if(month < DATE '{CUTOFF}', -a, 10 + a) AS a")
+    binnings = fit_binnings(shifted, ["a"], [date(2026, 1, 1), CUTOFF, date(2026, 3, 1)])
+    assert [(each.n_rows, len(each.edges["a"])) for each in binnings.values()] == [(2_400, 3), (3_000, 7)]
+    assert np.floor(binnings[CUTOFF].edges["a"]).tolist() == [-3, -2, -1]
+
+
+def test_sums_of_many_blocks_are_reduced_in_a_tree(rows):
+    with Blocks.pack(rows.repartition(MAX_PARTIALS + 1), ["n44"]) as blocks:
+        assert blocks.total(lambda block: {"n44": block["values"].sum()}) == {"n44": frame(rows).n44.sum()}

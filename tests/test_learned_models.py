@@ -2,14 +2,18 @@
 
 import json
 import random
+import re
 from dataclasses import replace
 from datetime import date
+from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
 import pytest
 
 from panelcast.learners import NotConverged, blend_weights, linear, trees
+from panelcast.learners.binning import N_BINS, fit_binnings
 from panelcast.models import ablation, lineup, studies
 from panelcast.models.backtest import backtest
 from panelcast.models.lineup import DEFAULT_MODELS
@@ -17,10 +21,12 @@ from panelcast.models.outlook import blended_outlook
 from panelcast.models.supplied import score_with_network
 from panelcast.operators.evaluation import evaluate_final_blend
 from panelcast.operators.features import feature_table
+from panelcast.plans import backtests
 from panelcast.queries import blends, inputs, learned_models
-from panelcast.runtime.workspace import materialize
+from panelcast.runtime.workspace import materialize, shared_root
 from panelcast.settings import MODELS, TEST_MONTHS, VALIDATION_MONTHS
 from panelcast.sources import schemas
+from panelcast.sources.tables import InputError, write_table
 from tests import brute_force, odd_tables
 from tests.brute_force import COUNTS, FEATURES, KEY
 from tests.support import (
@@ -107,6 +113,16 @@ def test_forest_draws_its_share_of_even_a_few_rows(features):
     assert [model.getSubsamplingRate() for model in fitted.pipeline.stages[1:]] == [0.8, 0.8]
 
 
+def test_forests_split_at_the_shared_bins_and_checkpoint_to_the_shared_folder(spark, features):
+    cutoff, checkpoints = TEST_MONTHS[0], Path(spark.sparkContext.getCheckpointDir().removeprefix("file:"))
+    binning, before = fit_binnings(features, FEATURES, [cutoff])[cutoff], checkpoints.stat().st_mtime_ns
+    fitted = trees.fit_before(features, cutoff, FEATURES, trees.Forest(n_trees=3).estimators("m1"), binning)
+    for model in fitted.pipeline.stages[1:]:
+        thresholds = np.array(re.findall(r"<= (\S+)\)", model.toDebugString), float)
+        assert model.getCacheNodeIds() and len(thresholds) and np.isin(thresholds, np.arange(0, N_BINS, 0.5)).all()
+    assert checkpoints.is_relative_to(shared_root(spark)) and checkpoints.stat().st_mtime_ns > before
+
+
 @pytest.mark.parametrize(
     ("module", "limit", "query"),
     [
@@ -234,6 +250,22 @@ def test_study_tries_fifty_different_versions_of_each_model(spark, sample_dir):
     assert len(lengths) == 48 and min(lengths) < max(lengths) <= ablation.MAX_ROUNDS
 
 
+def test_tuning_writes_its_studies_and_settings_that_a_job_can_read(spark, sample_dir, tmp_path, monkeypatch):
+    ladders = {"m5": ablation.Ladder({"width": 2}, {"capacity": ablation.grid(width=[4, 16])})}
+    monkeypatch.setattr(ablation, "run_study", partial(ablation.run_study, ladders=ladders, defaults=QUICK_MODELS))
+    monkeypatch.setattr(studies, "boosting_curves", partial(studies.boosting_curves, pair=QUICK_MODELS["m3"]))
+    table = write_table(inputs.feature_table(spark, sample_dir), f"{tmp_path}/features")
+    trials = frame(backtests.run_tuning(spark, f"{tmp_path}/features", str(tmp_path)).table)
+    tuned = backtests.read_models(spark, f"{tmp_path}/best_models.json")
+    assert tuned == {**DEFAULT_MODELS, "m5": lineup.from_fields(json.loads(trials.settings[trials.chosen].item()))}
+    sizes = {path.stem: spark.read.csv(str(path), header=True).count() for path in tmp_path.glob("*.csv")}
+    assert sizes == {"lasso": 60, "ridge_penalties": 6, "boosting_curves": 12, "feature_importance": 29, "trials": 4}
+
+    write_table(table.filter("month >= '2026-07-01'"), f"{tmp_path}/short")
+    with pytest.raises(InputError, match="too few months"):
+        backtests.run_tuning(spark, f"{tmp_path}/short", str(tmp_path))
+
+
 def test_settings_survive_a_json_file():
     tuned = {name: QUICK_MODELS[name] for name in ("m1", "m2", "m4")}
     tuned["pruned"] = trees.Forest(kept_features=("n44_lag_1", "n70_lag_1"))

@@ -1,10 +1,11 @@
 """Toxicity scores from a factorization machine over hashed terms (Rendle, 2010).
 
-Each term has a weight and a short vector of factors. The product of two terms' factors is the weight of the
-pair, so an insult together with a group's name can score high although neither does alone.
+Every term has a short vector of factors. The product of two terms' factors is the weight of the pair, so an
+insult together with a group's name can score high although neither does alone. A group lasso penalty lets the
+factors fade unless a term takes part in such a pair.
 
-Training runs on Spark. One pass counts the terms by label and picks those worth a parameter. Then shards of
-the examples are fitted side by side, and their parameters averaged after every round.
+Training runs on Spark. One pass counts the terms by label and picks those that also get a weight of their own.
+Then shards of the examples are fitted side by side, and their parameters averaged after every round.
 """
 
 from collections.abc import Iterator
@@ -36,6 +37,12 @@ from panelcast.runtime.workspace import temporary_tables
 
 THRESHOLD = 0.5
 
+# Terms without a weight are hashed into this many rows of factors.
+N_BUCKETS = 2**17
+
+# Factors start at about this size, and below it their penalty is smooth.
+_SMALL_FACTOR = 0.01
+
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _STEM_LENGTH = 5
 
@@ -50,29 +57,30 @@ _SIGNIFICANT = 10.83
 class Training:
     """How a model is fitted.
 
-    At most `max_examples` labelled documents are used, chosen by a hash of their id. Parameters go to at most
-    `max_terms` terms that are associated with the label, and to the `n_common_terms` most frequent ones, which
-    may matter only in pairs. The penalties are against the loss summed over all examples, in which a toxic one
-    counts `toxic_weight` times, since missing it costs more than dropping a clean one.
+    At most `max_examples` labelled documents are used, chosen by a hash of their id. Weights go to at most
+    `max_terms` terms that are associated with the label by themselves. The penalties are against the loss summed
+    over all examples, in which a toxic one counts `toxic_weight` times, since missing it costs more than dropping a
+    clean one. `term_penalty` sets in gradually, so that pairs have time to be found.
     """
 
     max_examples: int = 200_000
     max_terms: int = 16_384
-    n_common_terms: int = 32
     n_factors: int = 4
     shard_rows: int = 10_000
     n_rounds: int = 3
     n_steps: int = 200
     batch_rows: int = 256
     rate: float = 0.1
+    factor_rate: float = 0.02
     weight_penalty: float = 0.5
-    factor_penalty: float = 20.0
+    factor_penalty: float = 5.0
+    term_penalty: float = 60.0
     toxic_weight: float = 3.0
     seed: int = 42
 
 
 class ToxicityModel(NamedTuple):
-    """Sorted term hashes, and a row of weight and factors for each. A last row belongs to the constant term."""
+    """Rows of a weight and factors: for each of the sorted `terms`, for each bucket of others, and for a constant."""
 
     terms: np.ndarray
     parameters: np.ndarray
@@ -100,7 +108,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         n_examples, n_toxic = aggregate(texts, n_examples="count(*)", n_toxic="count_if(label = 1)").first()
         prior = (n_toxic + 0.9) / (n_examples + 2)
         if n_toxic in (0, n_examples):
-            return ToxicityModel(np.empty(0, np.int64), _initial_parameters(0, prior, training))
+            return ToxicityModel(np.empty(0, np.int64), _initial_parameters(0, prior, training)[:, :1])
 
         partial_counts = texts.mapInArrow(_count_terms, "term long, n_docs long, n_toxic long")
         counts = store(aggregate(partial_counts, "term", n_docs="sum(n_docs)", n_toxic="sum(n_toxic)"))
@@ -115,8 +123,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         for round_number in range(training.n_rounds):
             fit = partial(_fit_shards, parameters, round_number, n_examples, training)
             # There is one model per shard, and `max_examples` bounds the shards.
-            fitted = shards.mapInArrow(fit, "shard long, model array<double>").toArrow().sort_by("shard")
-            parameters = pc.list_flatten(fitted["model"]).to_numpy().reshape(-1, *parameters.shape).mean(axis=0)
+            fitted = shards.mapInArrow(fit, "shard long, model array<float>").repartition(1)
+            mean = pc.list_flatten(fitted.mapInArrow(_average, "model array<float>").toArrow()["model"])
+            parameters = np.asfortranarray(mean.to_numpy().reshape(parameters.shape))
         return ToxicityModel(terms, parameters)
 
 
@@ -168,20 +177,19 @@ def _choose_terms(counts: DataFrame, prior: float, training: Training) -> np.nda
 
     g = f"2 * ({surprise('n_toxic', prior)} + {surprise('(n_docs - n_toxic)', 1 - prior)})"
     associated = project(counts, "term", g=g).filter(f"g > {_SIGNIFICANT}")
-    strongest = associated.orderBy(F.desc("g"), "term").limit(training.max_terms)
-    commonest = counts.orderBy(F.desc("n_docs"), "term").limit(training.n_common_terms)
-    return np.unique(strongest.select("term").union(commonest.select("term")).toArrow()["term"].to_numpy())
+    return np.sort(associated.orderBy(F.desc("g"), "term").limit(training.max_terms).toArrow()["term"].to_numpy())
 
 
 def _features(texts: pa.Array, terms: np.ndarray) -> _Features:
     owners, codes, hashes = _terms(texts)
-    columns = positions_in(terms, hashes.ravel()).reshape(hashes.shape)[:, codes]
-    mentions = np.append((owners << 32 | columns)[columns >= 0], np.arange(len(texts)) << 32 | len(terms))
+    own, constant = positions_in(terms, hashes.ravel()).reshape(hashes.shape), len(terms) + N_BUCKETS
+    columns = np.where(own < 0, len(terms) + hashes % N_BUCKETS, own)[:, codes]
+    mentions = np.append(owners << 32 | columns, np.arange(len(texts)) << 32 | constant)
     cells, counts = np.unique(mentions, return_counts=True)
     rows, columns = cells >> 32, (cells & 0xFFFFFFFF).astype(np.int32)
     lengths = np.bincount(owners, minlength=len(texts))[rows] / _TYPICAL_WORDS
     values = counts * (_SATURATION + 1) / (counts + _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths))
-    return _Features(run_bounds(rows), columns, np.where(columns == len(terms), 1, values).astype(np.float32))
+    return _Features(run_bounds(rows), columns, np.where(columns == constant, 1, values).astype(np.float32))
 
 
 def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -192,8 +200,8 @@ def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
 
 
 def _initial_parameters(n_terms: int, prior: float, training: Training) -> np.ndarray:
-    parameters = np.zeros((n_terms + 1, 1 + training.n_factors))
-    parameters[:-1, 1:] = np.random.default_rng(training.seed).normal(0, 0.01, (n_terms, training.n_factors))
+    parameters = np.zeros((n_terms + N_BUCKETS + 1, 1 + training.n_factors), np.float32, order="F")
+    parameters[:-1, 1:] = np.random.default_rng(training.seed).normal(0, _SMALL_FACTOR, parameters[:-1, 1:].shape)
     parameters[-1, 0] = np.log(prior / (1 - prior))
     return parameters
 
@@ -210,21 +218,50 @@ def _forward(parameters: np.ndarray, features: _Features) -> tuple[np.ndarray, n
 def _fit_shards(
     start: np.ndarray, round_number: int, n_examples: int, training: Training, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """One round of mini-batch Adam on the logistic loss, at a rate that falls to zero over all rounds."""
+    """One round on each shard. Only the rows that its examples use are fitted; the penalties make the others 0."""
     for shard, listed in (row for shards in batches for row in zip(*shards.columns, strict=True)):
         examples = pa.RecordBatch.from_struct_array(listed.values).sort_by("key")
-        random = np.random.default_rng([training.seed, round_number])
-        parameters, mean, square = start.copy(), np.zeros_like(start), np.zeros_like(start)
-        for step in range(1, training.n_steps + 1):
-            batch = examples.take(random.choice(len(examples), min(len(examples), training.batch_rows), replace=False))
-            gradient = _loss_gradient(parameters, batch, training.toxic_weight)
-            gradient[:-1, 0] += training.weight_penalty / n_examples * np.sign(parameters[:-1, 0])
-            gradient[:, 1:] += training.factor_penalty / n_examples * parameters[:, 1:]
-            mean += 0.1 * (gradient - mean)
-            square += 0.01 * (gradient**2 - square)
-            rate = training.rate * (1 - (round_number + (step - 1) / training.n_steps) / training.n_rounds)
-            parameters -= rate * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
-        yield pa.record_batch({"shard": [shard.as_py()], "model": [parameters.ravel()]})
+        used = examples["columns"].values.dictionary_encode()
+        renumbered = pa.ListArray.from_arrays(examples["columns"].offsets, used.indices)
+        examples = examples.drop_columns("columns").append_column("columns", renumbered)
+        rows = used.dictionary.to_numpy()
+        roles = rows < len(start) - N_BUCKETS - 1, rows == len(start) - 1
+        fitted = np.zeros_like(start)
+        fitted[rows] = _descend(np.asfortranarray(start[rows]), roles, examples, round_number, n_examples, training)
+        yield pa.record_batch({"shard": [shard.as_py()], "model": [fitted.ravel()]})
+
+
+def _descend(
+    parameters: np.ndarray,
+    roles: tuple[np.ndarray, np.ndarray],
+    examples: pa.RecordBatch,
+    round_number: int,
+    n_examples: int,
+    training: Training,
+) -> np.ndarray:
+    """Mini-batch Adam on the logistic loss, at a rate that falls to zero over all rounds."""
+    has_weight, is_constant = roles
+    rates = np.empty_like(parameters)
+    rates[:, 0], rates[:, 1:] = training.rate * (has_weight | is_constant), training.factor_rate * ~is_constant[:, None]
+    random = np.random.default_rng([training.seed, round_number])
+    mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
+    for step in range(1, training.n_steps + 1):
+        batch = examples.take(random.choice(len(examples), min(len(examples), training.batch_rows), replace=False))
+        gradient = _loss_gradient(parameters, batch, training.toxic_weight)
+        progress = (round_number + (step - 1) / training.n_steps) / training.n_rounds
+        sizes = np.linalg.norm(parameters[:, 1:], axis=1, keepdims=True) + _SMALL_FACTOR
+        shrinkage = training.factor_penalty + training.term_penalty * min(2 * progress, 1) / sizes
+        gradient[:, 1:] += shrinkage / n_examples * parameters[:, 1:]
+        gradient[:, 0] += training.weight_penalty / n_examples * np.sign(parameters[:, 0]) * has_weight
+        mean += 0.1 * (gradient - mean)
+        square += 0.01 * (gradient**2 - square)
+        parameters -= rates * (1 - progress) * mean / (np.sqrt(square / (1 - 0.99**step)) + 1e-4)
+    return parameters
+
+
+def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    fitted = pa.Table.from_batches(batches).sort_by("shard")
+    yield pa.record_batch({"model": [pc.list_flatten(fitted["model"]).to_numpy().reshape(len(fitted), -1).mean(0)]})
 
 
 def _loss_gradient(parameters: np.ndarray, examples: pa.RecordBatch, toxic_weight: float) -> np.ndarray:
@@ -233,4 +270,5 @@ def _loss_gradient(parameters: np.ndarray, examples: pa.RecordBatch, toxic_weigh
     scores, others = _forward(parameters, features)
     errors = np.where(examples["label"].to_numpy(), toxic_weight * (scores - 1), scores) / len(examples)
     slopes = np.repeat(errors, np.diff(features.bounds)) * features.values
-    return np.stack([np.bincount(features.columns, row, len(parameters)) for row in (slopes, *slopes * others)], axis=1)
+    sums = [np.bincount(features.columns, row, len(parameters)) for row in (slopes, *slopes * others)]
+    return np.array(sums, np.float32).T

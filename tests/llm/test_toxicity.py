@@ -2,12 +2,14 @@
 
 import os
 import random
+from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast.llm import queries, toxicity
-from tests.llm.support import ODD_TEXTS, keyed, table_of, with_clashes, words
+from tests.llm.support import DOCUMENTS, ODD_TEXTS, keyed, table_of, with_clashes, words
 from tests.support import frame, records
 
 LABELS = {"doc_id": "bigint", "toxic": "int"}
@@ -42,6 +44,31 @@ def test_pairs_of_terms_are_learned_where_single_weights_fail(spark, model):
     assert accuracy(model._replace(parameters=model.parameters[:, :1])) < 0.8
 
 
+def test_pairs_are_found_among_a_thousand_words_of_which_hundreds_are_commoner(spark):
+    def example(number: int) -> tuple[int, str, int]:
+        rng = random.Random(number)
+        insult, group = rng.randrange(2), rng.randrange(2)
+        others = rng.sample(fillers[:300], 180) + rng.sample(fillers[300:], 20)
+        return number, " ".join([INSULTS[insult], *others, GROUPS[group]]), int(insult == group)
+
+    fillers = words(1000, 1)
+    rows = table_of(spark, map(example, range(3400)), DOCUMENTS | LABELS)
+    model = toxicity.fit_toxicity(rows, rows.filter("doc_id < 3000"))
+    scored = frame(toxicity.score_toxicity(rows.filter("doc_id >= 3000"), model))
+    assert (scored.predicted == scored.toxic).mean() >= 0.95
+
+
+def test_score_equals_the_sum_over_all_terms_and_pairs(spark, model):
+    text = f"{_example(1)[0]} unseen unseen words"
+    _, columns, values = toxicity._features(pa.array([text]), model.terms)
+    arbitrary = model._replace(parameters=np.random.default_rng(1).normal(0, 0.1, model.parameters.shape))
+    rows = arbitrary.parameters[columns] * values[:, None]
+    logit = rows[:, 0].sum() + sum(first[1:] @ second[1:] for first, second in combinations(rows, 2))
+    assert len(columns) == 2 * len(set(text.split())) + 1, "every word and every stem has parameters"
+    score = toxicity.score_toxicity(table_of(spark, [(1, text)]), arbitrary).first().score
+    assert score == pytest.approx(1 / (1 + np.exp(-logit)))
+
+
 def test_held_out_documents_are_classified_well(spark):
     data_dir = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
     scored = frame(queries.toxicity_scores(spark, data_dir).join(queries.table(spark, data_dir, "labels"), "doc_id"))

@@ -2,13 +2,13 @@
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
-# Deeper tags still end a block, but add no level.
-MAX_DEPTH = 100
-
 # HTML elements by how they affect the text around them.
+ARTICLE_TAGS = frozenset({"article", "main"})
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img ins kbd mark nobr q rp rt ruby s samp small "
     "span strike strong sub sup time tt u var wbr".split()
@@ -21,13 +21,17 @@ _FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu n
 _ENDED_BY = {"li": {"li"}, "tr": {"tr", "td", "th"}, "option": {"option"}}
 _ENDED_BY |= dict.fromkeys(("td", "th"), {"td", "th"}) | dict.fromkeys(("dt", "dd"), {"dt", "dd"})
 
-# Words in class, id and role attributes that mark what surrounds an article.
+# A class, id or role marks what surrounds an article if it has a word of the first list, and none outside the two.
 _FURNITURE_WORDS = frozenset(
     "ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments "
     "complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr header masthead menu "
     "modal nav navbar navigation newsletter notice pager pagination popup promo related replies reply share sharing "
     "side sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split()
 )
+_LAYOUT_WORDS = frozenset(
+    "area articles bar block bottom box buttons container form global inline item items left links list main page "
+    "panel posts primary right section site slot thread top unit user wrap wrapper".split()
+)
 
 _ATTRIBUTES = r"""(?:[^<>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
 _MARKUP = re.compile(
@@ -63,6 +67,7 @@ def tokenize(page: str) -> Iterator[Tag | Block | None]:
     Scripts, styles, comments and inline markup leave no token.
     """
     open_names: list[str] = []
+    n_open: Counter[str] = Counter()
     texts: list[str] = []
     n_linked, in_link = 0, False
     parts = _MARKUP.split(page.removeprefix("\N{BYTE ORDER MARK}")) + [None, "/", "html", ""]
@@ -78,7 +83,7 @@ def tokenize(page: str) -> Iterator[Tag | Block | None]:
             continue
         if name == "a":
             in_link = not closing and "href" in attributes.lower()
-        tag = None if closing else _describe(name, attributes, "article" in open_names)
+        tag = None if closing else _describe(name, attributes, any(map(n_open.get, ARTICLE_TAGS)))
         if name in _INLINE and not (open_names[-1:] == [name] or tag and tag.is_furniture):
             continue
 
@@ -86,11 +91,15 @@ def tokenize(page: str) -> Iterator[Tag | Block | None]:
             yield Block(block, min(n_linked, len(block)))
             in_link = in_link and not closing
         texts, n_linked = [], 0
+        if closing and not n_open[name]:
+            continue
         depth = _depth_after_closing(open_names, name) if closing else _depth_before_opening(open_names, name)
-        yield from [None] * (len(open_names) - depth)
-        del open_names[depth:]
-        if tag and name not in _VOID and not attributes.endswith("/") and depth < MAX_DEPTH:
+        while len(open_names) > depth:
+            n_open[open_names.pop()] -= 1
+            yield None
+        if tag and name not in _VOID and not attributes.endswith("/"):
             open_names.append(name)
+            n_open[name] += 1
             yield tag
     yield from [None] * len(open_names)
 
@@ -102,13 +111,16 @@ def _describe(name: str, attributes: str, in_article: bool) -> Tag:
     if not attributes:
         return Tag(name, "", is_furniture)
     values = {key.lower(): value.strip("\"'") for key, value in _ATTRIBUTE.findall(attributes)}
-    words = [word.lower() for key in ("class", "id", "role") for word in _NAME_PART.findall(values.get(key, ""))]
+    # The id of a heading is made from its text.
+    labels = " ".join(values.get(key, "") for key in ("class", "id", "role") if key != "id" or name not in HEADINGS)
+    names = [[word.lower() for word in _NAME_PART.findall(label)] for label in labels.split()]
+    is_marked = any((own := set(words) - _LAYOUT_WORDS - excused) and own <= _FURNITURE_WORDS for words in names)
     hidden = "hidden" in values or bool(_INVISIBLE.search(values.get("style", "")))
-    return Tag(name, " ".join(words), is_furniture or hidden or bool(_FURNITURE_WORDS.intersection(words) - excused))
+    return Tag(name, " ".join(word for words in names for word in words), is_furniture or hidden or is_marked)
 
 
 def _depth_after_closing(open_names: list[str], name: str) -> int:
-    return len(open_names) - 1 - open_names[::-1].index(name) if name in open_names else len(open_names)
+    return next(depth for depth in reversed(range(len(open_names))) if open_names[depth] == name)
 
 
 def _depth_before_opening(open_names: list[str], name: str) -> int:

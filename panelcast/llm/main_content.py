@@ -1,19 +1,16 @@
-"""Which slots of a wrapper hold the article, judged by what they held on the pages of the site."""
+"""Which part of a page is its article, judged by what each slot held on the pages of the site."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import NamedTuple, Self
 
+from panelcast.llm.html_tokens import ARTICLE_TAGS, HEADINGS
 from panelcast.llm.wrappers import SLOT, Term
 
-# Text belongs to the template once it is the same on this many pages, and on this share of the site.
-_MIN_TEMPLATE_PAGES = 3
-_MIN_TEMPLATE_SHARE = 0.25
-
 _MAX_LINKED_SHARE = 0.6
 _DOMINANT_SHARE = 0.6
 
 _CONTAINERS = frozenset("article center div form main section table tbody td tr".split())
-_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+_PROSE = HEADINGS | {"p"}
 
 
 class Evidence(NamedTuple):
@@ -31,74 +28,123 @@ class Evidence(NamedTuple):
         pairs = list(zip(self, other, strict=True))
         return Evidence(*map(sum, pairs[:3]), *map(min, pairs[3:5]), *map(max, pairs[5:]))
 
+    @property
+    def is_shared(self) -> bool:
+        """Whether the slot stood beside different articles."""
+        return self.min_article != self.max_article
+
+    @property
+    def is_fixed(self) -> bool:
+        """Whether it had the same text beside all of these."""
+        return self.is_shared and self.min_text == self.max_text
+
 
 def article_key(page: Term, texts: Mapping[Term, str]) -> str:
     """What tells a page's article from another before it is found: the headline and the longest slot."""
     furniture = {slot for term in page.walk() if term.tag.is_furniture for slot in term.slots()}
-    headlines = (texts[slot] for term in page.walk() if term.tag.name == "h1" for slot in term.slots())
     longest = max((text for slot, text in texts.items() if slot not in furniture), key=len, default="")
-    return " ".join([*headlines, longest])
+    return " ".join([*(texts[slot] for headline in _headlines(page) for slot in headline.slots()), longest])
 
 
 def article_slots(page: Term) -> list[Term]:
     """The slots of the article, in an expression whose slots hold `Evidence`.
 
-    The article is the `article` element, or else the innermost container, with most of the text that varies
-    from page to page. If a headline stands before that container, the article runs from there to the end of the
-    element that holds both. Without any headline, paragraphs beside a container keep the two together. Furniture,
-    lists of links and the template's own text never belong to it.
+    The body is the `article` element, or else the innermost container, with most of the text that varies from page
+    to page; of equal ones, the first. If a headline stands before it, the article runs from there to the end of the
+    element that holds both, without the lists of links and the replies that stand beside the body.
+
+    An `article` element loses nothing but marked furniture. Elsewhere, boxes of the template's own text go too.
     """
-    n_pages = max((slot.content.n_pages for slot in page.slots()), default=0)
-    min_pages = max(_MIN_TEMPLATE_PAGES, _MIN_TEMPLATE_SHARE * n_pages)
-    candidates = _without_boilerplate(page, (), min_pages, _weight(page))
-    if candidates is None:
+    page = _without_furniture(page, _weight(page), bool(_headlines(page)))
+    if page is None:
         return []
-    body = _dominant(candidates)
-    if body.tag.name == "article" or _has_headline(body):
-        return body.slots()
-    terms = list(candidates.walk())
+    replies = _replies(page)
+    body = _dominant(page, lambda term: _weight(term, replies))
+    kept = body.slots() if body.tag.name == "article" else _slots_outside(body, _is_fixed_box)
+    terms = list(page.walk())
     before = terms[: terms.index(body)]
-    headline = next((term for term in reversed(before) if term.tag.name == "h1"), None)
-    if headline is None:
-        return body.slots()
+    headline = next((term for term in reversed(before) if term.tag.name == "h1" and not _is_fixed(term)), None)
+    if headline is None or _headlines(body):
+        return kept
+    if body.tag.name == "article":
+        return headline.slots() + kept
+
+    def is_aside(term: Term) -> bool:
+        return term is body or term in replies or _is_fixed(term) or _is_link_list(term)
+
     holder = next(term for term in reversed(before[: before.index(headline)]) if body in term.walk())
-    held = list(holder.walk())
-    return [term for term in held[held.index(headline) :] if term.tag == SLOT]
+    return kept + list(set(_slots_outside(holder, is_aside)).difference(before[: before.index(headline)]))
+
+
+def _slots_outside(term: Term, is_left_out: Callable[[Term], bool]) -> list[Term]:
+    if term.tag == SLOT:
+        return [term]
+    return [slot for inner in term.terms if not is_left_out(inner) for slot in _slots_outside(inner, is_left_out)]
+
+
+def _weight(term: Term, left_out: frozenset[Term] = frozenset()) -> float:
+    """The characters outside links and fixed texts that the term holds on an average page."""
+    seen = (slot.content for slot in term.slots() if slot not in left_out)
+    return sum((each.n_chars - each.n_linked) / each.n_pages for each in seen if not each.is_fixed)
+
+
+def _headlines(term: Term) -> list[Term]:
+    return [inner for inner in term.walk() if inner.tag.name == "h1"]
+
+
+def _is_fixed(term: Term) -> bool:
+    return all(slot.content.is_fixed for slot in term.slots())
+
+
+def _is_fixed_box(term: Term) -> bool:
+    """A notice has an element of its own class. Recurring headings and labels are part of the article."""
+    is_box = term.tag.name in ("div", "p", "section") and term.tag.words
+    return bool(is_box) and _is_fixed(term) and not any(inner.tag.name in HEADINGS for inner in term.walk())
 
 
-def _weight(term: Term) -> float:
-    """The characters outside links that the term holds on an average page."""
-    return sum((slot.content.n_chars - slot.content.n_linked) / slot.content.n_pages for slot in term.slots())
+def _is_link_list(term: Term) -> bool:
+    seen = [slot.content for slot in term.slots()]
+    is_linked = sum(each.n_linked for each in seen) > _MAX_LINKED_SHARE * sum(each.n_chars for each in seen)
+    return is_linked and term.tag != SLOT and term.tag.name not in _PROSE
 
 
-def _has_headline(term: Term) -> bool:
-    return any(inner.tag.name == "h1" for inner in term.walk())
+def _replies(page: Term) -> frozenset[Term]:
+    """The slots of records that repeat on some pages of the site and are missing on others, after some prose."""
+    found, n_pages = set(), 0
+    for term in page.walk():
+        slots = term.slots() if term.repeated and term.tag.name not in _PROSE else []
+        if len(slots) > 1 and max(slot.content.n_pages for slot in slots) < n_pages:
+            found.update(slots)
+        elif term.tag.name == "p" and _weight(term):
+            n_pages = max(n_pages, *(slot.content.n_pages for slot in term.slots()))
+    return frozenset(found)
 
 
-def _without_boilerplate(term: Term, path: tuple[str, ...], min_pages: float, page_weight: float) -> Term | None:
+def _without_furniture(term: Term, page_weight: float, is_titled: bool) -> Term | None:
+    """The term without what its markup calls furniture, unless the evidence says that the article is in there."""
     if term.tag == SLOT:
-        seen = term.content
-        fixed = seen.min_text == seen.max_text and seen.min_article != seen.max_article and seen.n_pages >= min_pages
-        links = seen.n_linked > _MAX_LINKED_SHARE * seen.n_chars and path[-1] not in _PROSE
-        is_title = path[-1] == "h1" and "article" in path
-        return None if (fixed or links) and not is_title else term
-    # Some sites put the whole page into a form, or into an element with a class such as `with-sidebar`.
-    if term.tag.is_furniture and not (_has_headline(term) and _weight(term) > _DOMINANT_SHARE * page_weight):
-        return None
-    kept = (_without_boilerplate(inner, (*path, term.tag.name), min_pages, page_weight) for inner in term.terms)
-    return Term(term.tag, terms) if (terms := list(filter(None, kept))) else None
-
-
-def _dominant(term: Term) -> Term:
+        return term
+    inner = term.terms
+    if term.tag.is_furniture:
+        has_title = _headlines(term) if is_titled else term.tag.name in ARTICLE_TAGS
+        if not (has_title and _weight(term) > _DOMINANT_SHARE * page_weight):
+            # The name of a site is fixed, so a headline that changes with the article is its title.
+            changing = (each for each in _headlines(term) if each.slots()[0].content.is_shared and _weight(each))
+            inner = list(changing) if "header" in (term.tag.name, *term.tag.words.split()) else []
+    kept = (_without_furniture(each, page_weight, is_titled) for each in inner if each is not term)
+    return Term(term.tag, terms, None, term.optional, term.repeated) if (terms := list(filter(None, kept))) else None
+
+
+def _dominant(term: Term, weight: Callable[[Term], float]) -> Term:
     articles = [inner for inner in term.walk() if inner.tag.name == "article"]
     if articles:
-        best = max(articles, key=lambda article: (_has_headline(article), _weight(article)))
-        if _has_headline(best) or _weight(best) >= (1 - _DOMINANT_SHARE) * _weight(term):
+        best = max(articles, key=lambda article: (bool(_headlines(article)), weight(article)))
+        if _headlines(best) or weight(best) >= (1 - _DOMINANT_SHARE) * weight(term):
             return best
-    untitled = not _has_headline(term)
+    untitled = not _headlines(term)
     while True:
-        inner = max(term.terms, key=_weight)
-        if inner.tag.name not in _CONTAINERS or _weight(inner) < _DOMINANT_SHARE * _weight(term):
+        inner = max(term.terms, key=weight)
+        if inner.tag.name not in _CONTAINERS or weight(inner) <= _DOMINANT_SHARE * weight(term):
             return term
         if untitled and any(sibling.tag.name in _PROSE for sibling in term.terms):
             return term

@@ -9,13 +9,14 @@ from dataclasses import dataclass, field
 from difflib import SequenceMatcher
 from typing import Any
 
-from panelcast.llm.html_tokens import Block, Tag
+from panelcast.llm.html_tokens import ARTICLE_TAGS, Block, Tag
 
 SLOT = Tag("#text")
 _GROUP = "#group"
 
-# The longest sequence of siblings that is recognised as repeating.
-_MAX_PERIOD = 4
+# Expressions are processed recursively. So a plain element around this many levels is left out, and its contents
+# keep their structure. Marked elements around even more hold their text as one slot.
+_MAX_PLAIN_HEIGHT, _MAX_HEIGHT = 100, 150
 
 
 @dataclass(eq=False)
@@ -52,15 +53,19 @@ class Term:
 
 def page_expression(tokens: Iterable[Tag | Block | None]) -> tuple[Term, list[Block]]:
     """The expression of one page with its repeats folded, and its blocks. Slots list the positions of theirs."""
-    path, blocks = [Term(Tag("html"))], []
+    path, heights, blocks = [Term(Tag("html"))], [0], []
     for token in tokens:
         if isinstance(token, Tag):
             path.append(Term(token))
+            heights.append(0)
         elif token is not None:
             _append(path[-1].terms, Term(SLOT, content=[len(blocks)]))
             blocks.append(token)
-        elif (element := path.pop()).terms:
-            _append(path[-1].terms, _with_groups(element))
+        else:
+            terms, height = _closed(path.pop(), heights.pop())
+            heights[-1] = max(heights[-1], height)
+            for term in terms:
+                _append(path[-1].terms, term)
     return _with_groups(path[0]), blocks
 
 
@@ -83,13 +88,22 @@ def align(wrapper: Term, sample: Term) -> Term:
     return wrapper
 
 
-def matching_slots(wrapper: Term, sample: Term) -> Iterator[tuple[Term, Term]]:
-    """The slots of `wrapper` and `sample` that `align` would merge. Neither is changed."""
-    if wrapper.tag == SLOT:
-        yield wrapper, sample
+def matching_terms(wrapper: Term, sample: Term) -> Iterator[tuple[Term, Term]]:
+    """The terms of `wrapper` and `sample` that `align` would merge. Neither is changed."""
+    yield wrapper, sample
     for ours, theirs in _paired(wrapper.terms, sample.terms):
         if ours and theirs:
-            yield from matching_slots(ours, theirs)
+            yield from matching_terms(ours, theirs)
+
+
+def _closed(element: Term, height: int) -> tuple[list[Term], int]:
+    """What a finished element around `height` levels adds to its parent, and the height of that."""
+    is_marked = element.tag.is_furniture or element.tag.name in ARTICLE_TAGS
+    if not element.terms or height >= _MAX_PLAIN_HEIGHT and not is_marked:
+        return element.terms, height
+    if height >= _MAX_HEIGHT:
+        element.terms, height = [Term(SLOT, content=[at for slot in element.slots() for at in slot.content])], 0
+    return [_with_groups(element)], height + 1
 
 
 def _tags(terms: list[Term]) -> list[Tag]:
@@ -102,10 +116,10 @@ def _group(terms: list[Term]) -> Term:
 
 def _with_groups(element: Term) -> Term:
     """Fold the repeats of several siblings in a complete element, whose single siblings are folded already."""
-    if len(element.terms) >= 4:
+    if len(set(_tags(element.terms))) < len(element.terms) - 1:
         siblings, element.terms = element.terms, []
         for term in siblings:
-            _append(element.terms, term, _MAX_PERIOD)
+            _append(element.terms, term, len(siblings) // 2)
     return element
 
 
@@ -113,12 +127,12 @@ def _append(terms: list[Term], term: Term, max_period: int = 1) -> None:
     """Add a sibling. If the last siblings repeat those before them, fold them into one repeated term."""
     terms.append(term)
     for period in range(1, min(max_period + 1, len(terms))):
-        before, tail = terms[-period - 1], terms[-period:]
-        if before.tag.name == _GROUP and _tags(before.terms) == _tags(tail):
-            terms[-period - 1 :] = [align(before, _group(tail))]
+        before, tail = terms[-period - 1], slice(-period, None)
+        if before.tag.name == _GROUP and len(before.terms) == period and _tags(before.terms) == _tags(terms[tail]):
+            terms[-period - 1 :] = [align(before, _group(terms[tail]))]
             return
-        if before.tag == term.tag and _tags(terms[-2 * period : -period]) == _tags(tail):
-            terms[-2 * period :] = [align(_group(terms[-2 * period : -period]), _group(tail))]
+        if before.tag == term.tag and _tags(terms[-2 * period : -period]) == _tags(terms[tail]):
+            terms[-2 * period :] = [align(_group(terms[-2 * period : -period]), _group(terms[tail]))]
             terms[-1].repeated = True
             return
 
@@ -138,8 +152,8 @@ def _paired(ours: list[Term], theirs: list[Term]) -> Iterable[tuple[Term | None,
     if _tags(ours) == _tags(theirs):
         return zip(ours, theirs, strict=True)
     ours, theirs = _regrouped(ours, theirs), _regrouped(theirs, ours)
-    pairs = []
-    for kind, start, end, their_start, their_end in SequenceMatcher(None, _tags(ours), _tags(theirs)).get_opcodes():
+    pairs, matcher = [], SequenceMatcher(None, _tags(ours), _tags(theirs), autojunk=False)
+    for kind, start, end, their_start, their_end in matcher.get_opcodes():
         left, right = ours[start:end], theirs[their_start:their_end]
         if kind == "equal":
             pairs += zip(left, right, strict=True)

@@ -1,5 +1,7 @@
 """Wrapper inference and main-text extraction. The pages and their hosts are made up for the tests."""
 
+import random
+import re
 from functools import reduce
 
 from hypothesis import given, settings
@@ -7,8 +9,8 @@ from hypothesis import strategies as st
 
 from panelcast.llm import extraction, queries
 from panelcast.llm.html_tokens import Tag, tokenize
-from panelcast.llm.wrappers import align, page_expression
-from tests.llm.support import keyed, prose, table_of, with_clashes
+from panelcast.llm.wrappers import SLOT, Term, align, page_expression
+from tests.llm.support import keyed, prose, table_of, with_clashes, words
 from tests.support import records
 
 PAGES = {"page_id": "bigint", "url": "string", "html": "string"}
@@ -26,6 +28,14 @@ SINGLE_PAGES = {
         "Title The whole story"
     ),
     "<main><article><h1>T</h1><p>a</p><p hidden>b</p></article><div id=comments><article>Long reply</article>": "T a",
+    "<article class='post has-comments'><h2>T</h2><p>a</p></article><div class=comments-area>no</div>": "T a",
+    "<h1>T</h1><article class='post category-social'><p>The body</p></article>": "T The body",
+    "<article><h1>T</h1><h2 id=side-effects>a</h2><h2 id=notice>b</h2><section id=market-share>c": "T a b c",
+    "<header><h1>Site</h1></header><main><header><h1>T</h1></header><p>The body</p></main>": "T The body",
+    "<article><h1>T</h1><ul><li><a href=/a>a</a><li><a href=/b>b</a></ul><div class=cookie-banner>no": "T a b",
+    "<div class=x><p>first</p></div><article>equal story 1</article>x<article>equal story 2": "equal story 1",
+    "<form>" + "<div>" * 400 + "<nav>no</nav><article><h1>T</h1><p>The body</p></article><footer>no": "T The body",
+    "<article>" * 400 + "<p>deep</p>": "deep",
     "<div>" * 5000 + "deep": "deep",
     "<article>" + "<p>word word</p>" * 50_000: " ".join(["word"] * 100_000),
 }
@@ -57,6 +67,28 @@ def test_one_turn_of_a_group_matches_many():
     assert _wrapper(once, thrice) == _wrapper(thrice, once) == expected
 
 
+def test_a_long_sequence_of_siblings_repeats_too():
+    turn = "".join(f"<h{level}>x</h{level}>" for level in range(1, 7))
+    assert _wrapper(turn * 3) == f"<html>({turn.replace('x', '#text')})+</html>"
+
+
+def test_a_wrapper_as_a_plain_regular_expression_matches_all_its_pages():
+    def pattern(term: Term) -> str:
+        inner = "x" if term.tag == SLOT else "".join(map(pattern, term.terms))
+        whole = inner if term.tag.name[0] == "#" else f"<{term.tag.name}>{inner}</{term.tag.name}>"
+        return f"(?:{whole}){{{1 - term.optional},{'' if term.repeated else 1}}}"
+
+    def element(depth: int) -> str:
+        name = rng.choice(["div", "ul", "table"])
+        return f"<{name}>{''.join(element(depth - 1) for _ in range(rng.randint(0, 2 * depth))) or 'x'}</{name}>"
+
+    rng = random.Random(1)
+    for _ in range(200):
+        pages = [element(2) + element(1) for _ in range(4)]
+        wrapper = pattern(reduce(align, (page_expression(tokenize(page))[0] for page in pages)))
+        assert all(re.fullmatch(wrapper, f"<html>{page}</html>") for page in pages)
+
+
 @settings(deadline=None, database=None)
 @given(st.lists(st.sampled_from(["<p>", "</p>", "<div>", "</div>", "<li>", "<h2>", "</h2>", "<hr>", "<", "x", "<!--"])))
 def test_any_tag_soup_is_balanced_and_loses_no_block(parts):
@@ -76,6 +108,31 @@ def test_articles_of_templates_and_of_odd_pages(spark):
     assert {row["host"] for row in found.values()} == {"mine"}
 
 
+def test_only_the_wrapper_tells_an_article_from_unmarked_sidebars_notices_and_replies(spark):
+    def page(number: int) -> tuple[str, str]:
+        title, story = prose(4, number), prose(40, 100 + number)
+        menu = "".join(f"<div class=m{word}><a href=/>{word}</a></div>" for word in words(1200, 1))
+        replies = "".join(f"<div class=r><h4>R{k}</h4><p>{prose(60, 9 * number + k)}</p></div>" for k in range(number))
+        body = f"<div class=b><p>{story}</p><div class=n>Tell your friends</div></div>"
+        return f"{menu}<h1>{title}</h1>{body}<div class=s>{prose(90, 7)}</div><div>{replies}</div>", f"{title} {story}"
+
+    urls = [(n, url) for n in range(5) for url in ("site.example", f"alone{n}.example")]
+    pages = table_of(spark, [(n, url, page(n)[0]) for n, url in urls], PAGES)
+    for row in records(extraction.extract_main_text(pages)):
+        assert (row["text"] == page(row["page_id"])[1]) == (row["url"] == "site.example")
+
+
+def test_recurring_headings_stay_on_a_site_of_any_size(spark):
+    def recipe(tag: str, number: int) -> str:
+        steps = f"<h2>Ingredients</h2><ul><li>salt</ul><h3>Method</h3><p>{prose(9, number)}</p>"
+        return f"<header><h1>Cooks</h1></header><{tag}><h1>Dish {number}</h1>{steps}</{tag}>"
+
+    sites = [(tag, size) for tag in ("article", "div") for size in (1, 2, 3, 9)]
+    rows = [(number, f"{tag}{size}.example", recipe(tag, number)) for tag, size in sites for number in range(size)]
+    for row in records(extraction.extract_main_text(table_of(spark, rows, PAGES))):
+        assert row["text"] == f"Dish {row['page_id']} Ingredients salt Method {prose(9, row['page_id'])}"
+
+
 def test_text_after_the_largest_container_stays(spark):
     story, closing = prose(70, 1), prose(20, 2)
     body, reply = f"<div class=a>{story}</div>", "<div class=e>A reply</div>"
@@ -99,7 +156,7 @@ def test_wrapper_does_not_depend_on_the_partitions(spark):
 
 
 def test_full_wrapper_loses_no_text(spark, monkeypatch):
-    monkeypatch.setattr(extraction, "MAX_WRAPPER_TERMS", 2)
+    monkeypatch.setattr(extraction, "MAX_ONE_OFF_SLOTS", 2)
     pages = [(number, "a.example", f"<h{number}>text {number}</h{number}>") for number in range(1, 5)]
     found = keyed(extraction.extract_main_text(table_of(spark, pages, PAGES)), "page_id")
     assert all(row["text"] == f"text {number}" for number, row in found.items())

@@ -1,13 +1,14 @@
 """Training text from chat logs that store a conversation again after every exchange.
 
 A table of turns has `conv_id`, `turn`, `role` and `text`. Turns are ordered by `turn`, nulls first, and ties by
-a digest of role and text. A repeated row counts once, a null text is empty, a null role is `unknown`, and rows
-without a `conv_id` are left out. Other columns are ignored.
+a digest of role and text; nothing else depends on their numbers. A repeated row counts once, a null text is empty,
+a null role is `unknown`, and rows without a `conv_id` are left out. Other columns are ignored.
 
-A conversation is handled in parts of `TURNS_PER_PART` turn numbers, so an endless one never fills a task.
+A conversation is hashed in ranges of turn numbers and rendered in parts, so an endless one never fills a task.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -22,12 +23,17 @@ _HALVES = ["upper_hash", "lower_hash"]
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """What surrounds the role and the text of each turn, and whose turns a model learns to write."""
+    """What surrounds the role and the text of each turn, and whose turns a model learns to write.
+
+    Where a role or a text holds one of the `markers`, it gets a space after its first character, so that nobody
+    can end a turn or begin another's by writing it.
+    """
 
     before_role: str = "<|im_start|>"
     after_role: str = "\n"
     after_text: str = "<|im_end|>\n"
     trained_role: str = "assistant"
+    markers: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
 
 def maximal_conversations(turns: DataFrame) -> DataFrame:
@@ -35,27 +41,34 @@ def maximal_conversations(turns: DataFrame) -> DataFrame:
 
     Of equal conversations the smallest id stays, and `n_copies` counts them.
     """
-    hashes = materialize(_rolling_hashes(turns), "turn-hashes")
-    whole = aggregate(hashes.filter("is_last"), *_HALVES, conv_id="min(conv_id)", n_copies="count(*)")
-    beginnings = hashes.filter("NOT is_last").select(*_HALVES).distinct()
-    return whole.join(beginnings, _HALVES, "left_anti").select("conv_id", "n_copies")
+    return _maximal(_rolling_hashes(turns))
 
 
 def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Render the maximal conversations: `conv_id`, `part`, `n_turns`, `n_copies`, `text` and `trained_spans`.
 
-    The spans give the `start` and `end`, in code points, of what the trained role writes. An ordinary
-    conversation is one row with part 0; a longer one is its parts in order. No turns give no rows.
+    The spans give the `start` and `end`, in code points, of what the trained role writes. A conversation is one
+    row with part 0, and one more for every `TURNS_PER_PART` turns. Texts of any length are whole. No turns give
+    no rows.
     """
+
+    def defused(column: str) -> str:
+        spaced = (f"{literal(marker)}, {literal(f'{marker[0]} {marker[1:]}')}" for marker in template.markers)
+        return reduce("replace({}, {})".format, spaced, column)
+
+    hashes = _rolling_hashes(turns)
+    # Few turns lie beyond a first part. Once they are stored Spark knows that, and need not shuffle texts to them.
+    overflow = project(hashes, "conv_id", "place", part=f"(position - 1) div {TURNS_PER_PART}").filter("part > 0")
+    placed = _clean(turns).join(materialize(overflow, "later-turns"), ["conv_id", "place"], "left").fillna(0, "part")
     piece = struct(
-        turn="turn",
-        content="content",
-        opening=f"concat({literal(template.before_role)}, role, {literal(template.after_role)})",
-        body=f"concat(text, {literal(template.after_text)})",
+        place="place",
+        opening=f"concat({literal(template.before_role)}, {defused('role')}, {literal(template.after_role)})",
+        body=f"concat({defused('text')}, {literal(template.after_text)})",
         trained=f"role = {literal(template.trained_role)}",
     )
-    parts = aggregate(_clean(turns), "conv_id", "part", pieces=f"sort_array(collect_set({piece}))")
-    kept = _clean(turns).select("conv_id", "part").distinct().join(maximal_conversations(turns), "conv_id")
+    parts = aggregate(placed, "conv_id", "part", pieces=f"sort_array(collect_set({piece}))")
+    openings = hashes.filter(f"(position - 1) % {TURNS_PER_PART} = 0")
+    kept = project(openings, "conv_id", part=f"(position - 1) div {TURNS_PER_PART}").join(_maximal(hashes), "conv_id")
     start = "seen.size + length(piece.opening)"
     end = f"{start} + length(piece.body)"
     nothing = struct(size="0L", spans="CAST(array() AS array<struct<start: bigint, end: bigint>>)")
@@ -73,38 +86,45 @@ def format_chats(turns: DataFrame, template: ChatTemplate = ChatTemplate()) -> D
 
 
 def _clean(turns: DataFrame) -> DataFrame:
+    """The usable turns, each with the `place` that orders it."""
     filled = project(
         turns.filter("conv_id IS NOT NULL"),
         "conv_id",
         "turn",
-        part=f"coalesce(turn, 0) div {TURNS_PER_PART}",
         role="coalesce(role, 'unknown')",
         text="coalesce(text, '')",
     )
-    return project(filled, "*", content="md5(concat(length(role), ':', role, text))")
+    return project(filled, "*", place=struct(turn="turn", content="md5(concat(length(role), ':', role, text))"))
+
+
+def _maximal(hashes: DataFrame) -> DataFrame:
+    whole = aggregate(hashes.filter("is_last"), *_HALVES, conv_id="min(conv_id)", n_copies="count(*)")
+    beginnings = hashes.filter("NOT is_last").select(*_HALVES).distinct()
+    return whole.join(beginnings, _HALVES, "left_anti").select("conv_id", "n_copies")
 
 
 def _rolling_hashes(turns: DataFrame) -> DataFrame:
-    """For each turn, a hash of the conversation up to it, and whether it `is_last`.
+    """A stored row for each turn: its `position` from 1, a hash of the conversation up to it, and if it `is_last`.
 
-    The hash is the exclusive or of one term per turn and position, so parts are hashed apart and then combined.
+    The hash is the exclusive or of one term per turn and position, so ranges are hashed apart and then combined.
     """
-    in_part = "OVER (PARTITION BY conv_id, part ORDER BY turn, content)"
-    distinct = _clean(turns).select("conv_id", "part", "turn", "content").distinct()
-    numbered = project(distinct, "*", position=f"row_number() {in_part}")
-    sums = {half: f"bit_xor(xxhash64({literal(half)}, part, position, content))" for half in _HALVES}
-    running = {half: f"{total} {in_part}" for half, total in sums.items()}
-    by_part = "OVER (PARTITION BY conv_id ORDER BY part)"
+    ranged = project(_clean(turns), "conv_id", "place", span=f"coalesce(turn div {TURNS_PER_PART}, {-(2**63)}L)")
+    numbered = _with_running(ranged.distinct(), "sum", "+", position="1L")
+    terms = {half: f"xxhash64({literal(half)}, position, place.content)" for half in _HALVES}
+    return materialize(_with_running(numbered.drop("is_last"), "bit_xor", "^", **terms), "turn-hashes")
+
+
+def _with_running(turns: DataFrame, total: str, combine: str, **values: str) -> DataFrame:
+    """Add running totals over each conversation, and `is_last`. A window sees one span, or one row per span."""
+    by_span, in_span = "PARTITION BY conv_id ORDER BY span", "OVER (PARTITION BY conv_id, span ORDER BY place)"
+    before = f"OVER ({by_span} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
     carried = project(
-        aggregate(numbered, "conv_id", "part", n_turns="count(*)", **sums),
-        "conv_id",
-        "part",
-        last_position=f"if(lead(part) {by_part} IS NULL, n_turns, 0)",
-        **{f"earlier_{half}": f"bit_xor({half}) {by_part} ^ {half}" for half in _HALVES},
-    )
-    return project(
-        project(numbered, "conv_id", "part", "position", **running).join(carried, ["conv_id", "part"]),
+        aggregate(turns, "conv_id", "span", **{name: f"{total}({value})" for name, value in values.items()}),
         "conv_id",
-        is_last="position = last_position",
-        **{half: f"{half} ^ earlier_{half}" for half in _HALVES},
+        "span",
+        is_last_span=f"lead(span) OVER ({by_span}) IS NULL",
+        earlier=struct(**{name: f"coalesce({total}({name}) {before}, 0)" for name in values}),
     )
+    running = {name: f"{total}({value}) {in_span} {combine} earlier.{name}" for name, value in values.items()}
+    is_last = f"is_last_span AND lead(span) {in_span} IS NULL"
+    return project(turns.join(carried, ["conv_id", "span"]), *turns.columns, **running, is_last=is_last)

@@ -6,16 +6,18 @@ import numpy as np
 
 MAX_TABLES = 256
 
+# However many tables there are, an entry carries only this many bits of its code.
+FILTER_BITS = 128
+
 _MAX_COMPONENTS = 64
-_MIN_CODE_BITS = 128
 _N_ITERATIONS = 20
 _N_TRIAL_PAIRS = 4096
 
 
 class Coder(NamedTuple):
-    """Hyperplanes whose sides give the bits of a code. Its first `n_tables` substrings serve as lookup keys.
+    """Hyperplanes whose sides give the bits of a code: `FILTER_BITS`, and then `n_tables` lookup keys.
 
-    Near vectors agree in some key, and differ in at most `radius` bits of the whole code.
+    Near vectors agree in some key, and differ in at most `radius` of the filter bits.
     """
 
     centre: np.ndarray
@@ -30,7 +32,7 @@ class Coder(NamedTuple):
 
     def keys(self, bits: np.ndarray) -> np.ndarray:
         """The `n_tables` keys of each code."""
-        substrings = bits[:, : self.n_tables * self.key_bits].reshape(len(bits), self.n_tables, self.key_bits)
+        substrings = bits[:, FILTER_BITS:].reshape(len(bits), self.n_tables, self.key_bits)
         return substrings @ (1 << np.arange(self.key_bits, dtype=np.int32))
 
 
@@ -40,6 +42,9 @@ def fit_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     If `MAX_TABLES` are not enough, the keys are shortened. That costs time, but never recall.
     """
     random = np.random.default_rng(seed)
+    # Working in the space that the sample spans keeps a few very long vectors cheap.
+    basis = np.linalg.qr(sample.T).Q
+    sample = sample @ basis
     centre = sample.mean(axis=0)
     centred = sample - centre
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_COMPONENTS:]
@@ -50,13 +55,15 @@ def fit_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     for n_bits in range(key_bits, -1, -1):
         found = np.zeros(len(first), bool)
         for n_tables in range(1, MAX_TABLES + 1):
-            while planes.shape[1] < max(n_tables * n_bits, _MIN_CODE_BITS):
+            end = FILTER_BITS + n_tables * n_bits
+            while planes.shape[1] < end:
                 more = axes @ learn_rotation(projected, random)
                 planes = np.hstack([planes, more])
                 differ = np.hstack([differ, ((first - centre) @ more > 0) != ((second - centre) @ more > 0)])
-            found |= ~differ[:, (n_tables - 1) * n_bits : n_tables * n_bits].any(axis=1)
+            found |= ~differ[:, end - n_bits : end].any(axis=1)
             if found.mean() >= recall:
-                return Coder(centre, planes, n_bits, n_tables, int(differ.sum(axis=1).max()))
+                radius = int(differ[:, :FILTER_BITS].sum(axis=1).max())
+                return Coder(basis @ centre, basis @ planes[:, :end], n_bits, n_tables, radius)
     raise ValueError(f"recall must be at most 1, not {recall}")
 
 

@@ -1,6 +1,6 @@
 """Near-duplicate vectors, through multi-index Hamming tables (Norouzi et al., 2012) over learned binary codes.
 
-Each substring of a code is the key of one table. Vectors with an equal key are candidates if their whole codes are
+Each substring of a code is the key of one table. Vectors with an equal key are candidates if their filter bits are
 within a Hamming radius, and only candidates fetch their original vectors for the exact cosine. Large buckets are cut
 into tiles, and a tile returns one row per vector, so the pairs of a cluster are counted but never listed.
 """
@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelcast.functions.expressions import aggregate, project
-from panelcast.llm.binary_codes import Coder, fit_coder
+from panelcast.functions.expressions import aggregate, project, union_all
+from panelcast.llm.binary_codes import FILTER_BITS, Coder, fit_coder
 from panelcast.llm.components import connected_components, relabel
 from panelcast.llm.groups import bounded_sample, with_group_totals
 from panelcast.llm.words import cut_bytes, joined_bytes
 from panelcast.runtime.workspace import Store, materialize, temporary_tables
 
 _MIN_KEY_BITS, _MAX_KEY_BITS = 6, 30
+_LINKS = "a long, b long, n_partners long"
 _TILE = ["table", "key", "first_band", "second_band"]
 
 
@@ -27,12 +28,14 @@ _TILE = ["table", "key", "first_band", "second_band"]
 class Index:
     """How vectors are looked up.
 
-    The codes are learned from at most `max_sample` distinct vectors, chosen by a hash of their id; all vectors
-    are indexed. Keys are long enough for about `bucket_rows` vectors each, and there are enough tables to find
-    `recall` of the pairs that are exactly at the threshold. Closer pairs are found more surely.
+    The codes are learned from at most `max_sample` distinct vectors with `max_sample_values` components in
+    all, chosen by a hash of their id. All vectors are indexed, those of each length apart. Keys are long enough for
+    about `bucket_rows` vectors each, and there are enough tables to find `recall` of the pairs that are exactly at
+    the threshold. Closer pairs are found more surely.
     """
 
     max_sample: int = 4096
+    max_sample_values: int = 2**24
     recall: float = 0.99
     bucket_rows: int = 256
     band_rows: int = 512
@@ -45,7 +48,7 @@ def embedding_components(vectors: DataFrame, min_cosine: float = 0.9, index: Ind
     Two vectors link only if the cosine of their `embedding`, in double precision, is at least `min_cosine`.
     Equal vectors always link. Vectors of different lengths never do, nor do those that are null, zero or have a
     null or non-finite component. Rows that share an id are one vector, the usable one with the smallest digest.
-    Rows without an id are left out, and other columns are ignored.
+    Rows without an id are left out, other columns are ignored, and an empty table gives no rows.
     """
     if not 0 < min_cosine <= 1:
         raise ValueError(f"min_cosine must be above 0 and at most 1, not {min_cosine}")
@@ -58,7 +61,10 @@ def embedding_components(vectors: DataFrame, min_cosine: float = 0.9, index: Ind
         digests = by_id.filter("digest IS NOT NULL").drop("embedding")
         members = store(with_group_totals(digests, ["digest"], "vec_id", **copies).drop("digest"))
         representatives = members.filter("vec_id = representative").select("vec_id", "n_copies")
-        found = store(_search(store(by_id.drop("digest").join(representatives, "vec_id")), min_cosine, index, store))
+        distinct = store(by_id.drop("digest").join(representatives, "vec_id"))
+        widths = aggregate(distinct, "size(embedding) AS width", n="count(*)").filter("n > 1").collect()
+        searches = (_search(distinct, width, n_vectors, min_cosine, index, store) for width, n_vectors in widths)
+        found = store(union_all(searches) if widths else vectors.sparkSession.createDataFrame([], _LINKS))
 
         partners = aggregate(found, "a AS representative", n_partners="sum(n_partners)")
         counted = project(
@@ -78,20 +84,17 @@ def embedding_components(vectors: DataFrame, min_cosine: float = 0.9, index: Ind
         return materialize(result, "embedding-components")
 
 
-def _search(distinct: DataFrame, min_cosine: float, index: Index, store: Store) -> DataFrame:
-    """For each tile and vector `a` with links there: `n_partners`, and the smallest id `b` that they lead to."""
-    schema = "a long, b long, n_partners long"
-    n_vectors, width = aggregate(distinct, n_vectors="count(*)", width="max(size(embedding))").first()
-    if n_vectors < 2:
-        return distinct.sparkSession.createDataFrame([], schema)
-    sample = bounded_sample(distinct, "vec_id", index.max_sample).toArrow()["embedding"].combine_chunks()
-    key_bits = min(max((n_vectors // index.bucket_rows).bit_length(), _MIN_KEY_BITS), _MAX_KEY_BITS)
-    coder = fit_coder(_units(sample, width), key_bits, min_cosine, index.recall, index.seed)
+def _search(distinct: DataFrame, width: int, n_rows: int, min_cosine: float, index: Index, store: Store) -> DataFrame:
+    """For each tile and vector `a` of one width with links there: `n_partners`, and the smallest id `b` reached."""
+    distinct, n_sampled = distinct.filter(f"size(embedding) = {width}"), max(index.max_sample_values // width, 32)
+    sample = bounded_sample(distinct, "vec_id", min(index.max_sample, n_sampled)).toArrow()["embedding"]
+    key_bits = min(max((n_rows // index.bucket_rows).bit_length(), _MIN_KEY_BITS), _MAX_KEY_BITS)
+    coder = fit_coder(_units(sample.combine_chunks()), key_bits, min_cosine, index.recall, index.seed)
 
     @F.arrow_udf("struct<code: binary, keys: array<int>>")
     def encode(embeddings: pa.Array) -> pa.Array:
-        bits = coder.bits(_units(embeddings, width))
-        packed, rows = np.packbits(bits, axis=1), np.arange(len(bits) + 1, dtype=np.int32)
+        bits = coder.bits(_units(embeddings))
+        packed, rows = np.packbits(bits[:, :FILTER_BITS], axis=1), np.arange(len(bits) + 1, dtype=np.int32)
         keys = pa.ListArray.from_arrays(rows * coder.n_tables, coder.keys(bits).ravel())
         codes = cut_bytes(packed, rows * packed.shape[1]).cast(pa.binary())
         return pa.StructArray.from_arrays([codes, keys], ["code", "keys"])
@@ -105,7 +108,7 @@ def _search(distinct: DataFrame, min_cosine: float, index: Index, store: Store)
     coded = store(distinct.withColumn("coded", encode("embedding")).select("vec_id", "coded.*"))
     tiles = _tiles(coded.selectExpr("vec_id", "code", "posexplode(keys) AS (table, key)"), index.band_rows)
     shortlisted = tiles.groupBy(*_TILE).applyInArrow(shortlist, tiles.schema)
-    return shortlisted.join(distinct, "vec_id").groupBy(*_TILE).applyInArrow(rerank, schema)
+    return shortlisted.join(distinct, "vec_id").groupBy(*_TILE).applyInArrow(rerank, _LINKS)
 
 
 def _tiles(entries: DataFrame, band_rows: int) -> DataFrame:
@@ -122,27 +125,26 @@ def _tiles(entries: DataFrame, band_rows: int) -> DataFrame:
 
 
 def _candidates(tile: pa.Table, coder: Coder) -> np.ndarray:
-    """Which pairs are within the radius and belong to this tile, which is in the first table where they meet."""
+    """Which pairs are within the radius and belong to this tile."""
     packed, _ = joined_bytes(tile["code"].combine_chunks())
-    bits = np.unpackbits(packed.reshape(len(tile), -1), axis=1, count=coder.planes.shape[1])
-    signs = 2 * bits.astype(np.float32) - 1
-    pairs = signs @ signs.T >= signs.shape[1] - 2 * coder.radius
+    signs = 2 * np.unpackbits(packed.reshape(len(tile), -1), axis=1).astype(np.float32) - 1
+    pairs = signs @ signs.T >= FILTER_BITS - 2 * coder.radius
     np.fill_diagonal(pairs, False)
     if tile["first_band"][0] != tile["second_band"][0]:
         bands = tile["band"].to_numpy()
         pairs &= bands[:, None] != bands
-    for earlier in coder.keys(bits).T[: tile["table"][0].as_py()].copy():
-        if pairs.any():
-            pairs &= earlier[:, None] != earlier
     return pairs
 
 
 def _rerank(tile: pa.Table, coder: Coder, min_cosine: float) -> pa.Table:
+    """The links of a tile. A pair counts only in the first table where it meets, so its keys are worked out again."""
     embeddings = tile["embedding"].combine_chunks()
-    matrix, lengths = _matrix(embeddings, len(coder.centre)), embeddings.value_lengths().to_numpy()
+    matrix = _matrix(embeddings)
     norms = np.linalg.norm(matrix, axis=1)
-    cosines = matrix @ matrix.T / np.outer(norms, norms)
-    links = np.triu(_candidates(tile, coder) & (lengths[:, None] == lengths) & (cosines >= min_cosine))
+    links = np.triu(_candidates(tile, coder) & (matrix @ matrix.T / np.outer(norms, norms) >= min_cosine))
+    for earlier in coder.keys(coder.bits(_units(embeddings))).T[: tile["table"][0].as_py()].copy():
+        if links.any():
+            links &= earlier[:, None] != earlier
     links |= links.T
 
     roots = np.arange(len(tile))
@@ -153,13 +155,12 @@ def _rerank(tile: pa.Table, coder: Coder, min_cosine: float) -> pa.Table:
     return pa.table({"a": ids, "b": ids[roots], "n_partners": n_partners}).filter(n_partners > 0)
 
 
-def _matrix(embeddings: pa.Array, width: int) -> np.ndarray:
-    """The vectors as rows padded with zeros, each scaled by a power of two so that its square cannot overflow."""
-    matrix = np.zeros((len(embeddings), width))
-    matrix[np.arange(width) < embeddings.value_lengths().to_numpy()[:, None]] = embeddings.flatten().to_numpy()
+def _matrix(embeddings: pa.Array) -> np.ndarray:
+    """Vectors of one length as rows, each scaled by a power of two so that its square cannot overflow."""
+    matrix = embeddings.flatten().to_numpy().astype(np.float64).reshape(len(embeddings), -1)
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
-def _units(embeddings: pa.Array, width: int) -> np.ndarray:
-    matrix = _matrix(embeddings, width)
+def _units(embeddings: pa.Array) -> np.ndarray:
+    matrix = _matrix(embeddings)
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True)

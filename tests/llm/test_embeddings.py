@@ -48,6 +48,23 @@ def test_odd_vectors(spark):
     assert {key: (row["n_links"], row["component_id"]) for key, row in found.items()} == expected
 
 
+def test_a_tie_at_the_threshold_links_and_very_long_vectors_are_indexed_apart(spark):
+    long = np.random.default_rng(3).normal(size=200_000)
+    rows = [[1.0, 0.0, 0.0, 0.0], [9.0, 3.0, 3.0, 1.0], long.tolist(), (long + 0.1).tolist(), long[1:].tolist()]
+    found = frame(embedding_components(table_of(spark, enumerate(rows), VECTORS))).sort_values("vec_id")
+    assert found.component_id.tolist() == [0, 0, 2, 2, 4]
+
+
+def test_long_keys_keep_their_recall_with_a_filter_of_fixed_size():
+    rng = np.random.default_rng(4)
+    coder = binary_codes.fit_coder(_units(rng.normal(size=(500, 64))), 20, 0.9, Index.recall, seed=1)
+    origins, noise = _units(rng.normal(size=(1000, 64))), rng.normal(size=(1000, 64))
+    sideways = _units(noise - origins * (noise * origins).sum(axis=1, keepdims=True))
+    ours, theirs = coder.bits(origins), coder.bits(0.9 * origins + np.sqrt(0.19) * sideways)
+    is_close = (ours != theirs)[:, : binary_codes.FILTER_BITS].sum(axis=1) <= coder.radius
+    assert coder.key_bits == 20 and (is_close & (coder.keys(ours) == coder.keys(theirs)).any(axis=1)).mean() >= 0.95
+
+
 def test_rotation_lowers_the_quantisation_error_and_balances_the_bits():
     rng = np.random.default_rng(2)
     points = rng.normal(size=(2000, 16)) * np.linspace(0.2, 2, 16)

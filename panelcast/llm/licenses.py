@@ -2,8 +2,8 @@
 
 A token is a pair of consecutive words. Blocks overlap by half and are four times as long as the longest template,
 so one of them holds any notice, even if it is wrapped over lines or has words inserted. A block matches a template
-if it contains enough of the template's tokens. Tokens are ordered by their frequency in the corpus, and only blocks
-that pass the prefix, length and positional filters are verified.
+if it contains enough of the template's tokens within twice that template's own length. Tokens are ordered by their
+frequency in the corpus, and only blocks that pass the prefix, length and positional filters are verified.
 """
 
 import re
@@ -79,11 +79,12 @@ def scan_licenses(
     """For each document: `doc_id`, `n_words`, its sorted `labels`, the best containment as `score`, and `matches`.
 
     A match names a `template` by its index, its `label`, the word at which the block starts as `block_start`,
-    and the share of the template's tokens in the block as `containment`, which is at least `min_percent`. Its
+    and the share of the template's tokens that stand that close as `containment`, at least `min_percent`. Its
     `places` are the words at which the template stands verbatim; each place is listed in one match only.
 
     Only A to Z are lower-cased. Null and empty texts have no words, no matches and score 0. Rows equal in
     `doc_id` and `text` are one document, a null id being an id like any other. Other columns are ignored.
+    Texts of any length are scanned whole, and an empty table gives no rows.
     """
     wordings = [list(pairwise(re.findall(_WORD, _lower_ascii(template.text)))) for template in templates]
     if not (wordings and all(wordings) and 0 < min_percent <= 100):
@@ -179,7 +180,9 @@ def _matches(blocks: DataFrame, prefixes: DataFrame, stride: int) -> DataFrame:
     enough_left = "least(size(held) - n_passed, size(wanted) - n_skipped) >= n_needed"
     first_in_common = "NOT arrays_overlap(held, slice(wanted, 1, n_skipped))"
     candidates = met.filter(f"{long_enough} AND {enough_left} AND {first_in_common}")
-    verified = project(candidates, "*", n_common="size(array_intersect(held, wanted))").filter("n_common >= n_needed")
+    nearby = "map_values(map_filter(hits, (place, _) -> place BETWEEN first AND first + 2 * size(wording)))"
+    n_common = f"array_max(transform(map_keys(hits), first -> size(array_intersect({nearby}, wanted))))"
+    verified = project(candidates, "*", n_common=n_common).filter("n_common >= n_needed")
     verbatim = "transform(wording, (_, step) -> try_element_at(hits, place + step)) <=> wording"
     places = f"sort_array(filter(map_keys(hits), place -> place < block_start + {stride} AND {verbatim}))"
     match = f"struct(block_start, template, label, n_common / size(wanted) AS containment, {places} AS places)"

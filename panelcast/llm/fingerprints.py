@@ -69,7 +69,10 @@ def digest(text: Column, rarity: np.ndarray) -> Column:
 
 
 def likeness(first: Column, second: Column) -> Column:
-    """The share of two digests that they have in common: 1 if equal, about 0 if unrelated, null if one is null."""
+    """The share of two digests that they have in common: 1 if equal, about 0 if unrelated, null if one is null.
+
+    Every filter of one is compared with every filter of the other, so the time grows with the product of the lengths.
+    """
 
     @F.arrow_udf("double")
     def compare(firsts: pa.Array, seconds: pa.Array) -> pa.Array:
@@ -80,7 +83,10 @@ def likeness(first: Column, second: Column) -> Column:
 
 
 def with_fingerprints(docs: DataFrame, rarity: np.ndarray) -> DataFrame:
-    """Add the `digest` of each row's `text` as `fingerprint`, in place of a column so named. Nothing is shuffled."""
+    """Add the `digest` of each row's `text` as `fingerprint`, in place of a column so named.
+
+    Nothing is shuffled, and an empty table stays empty.
+    """
     return docs.withColumn("fingerprint", digest(F.col("text"), rarity))
 
 

@@ -5,11 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import aggregate, literal, project
-from panelcast.runtime.workspace import Store
+from panelcast.runtime.workspace import Store, materialize
 
 # A tile has about this many rows on each side.
 TILE_ROWS = 1000
 
+# The hashed side of a join cannot spill, so it may have no more than this many narrow rows in a partition.
+MAX_HASHED_ROWS = 500_000
+
 
 def uniform(*keys: str) -> str:
     """A number in [0, 1) that looks random but depends on `keys` alone, so that a retried task draws it again."""
@@ -51,16 +54,20 @@ def tiled_join(left: DataFrame, right: DataFrame, keys: Sequence[str], store: St
     return tiles.drop("left_band", "right_band")
 
 
+def hashed_if_small(stored: DataFrame) -> DataFrame:
+    """Have a join hash this table of unique keys if it fits, which spares the wide rows of the other side a sort."""
+    n_partitions = int(stored.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return stored.hint("shuffle_hash") if stored.count() <= n_partitions * MAX_HASHED_ROWS else stored
+
+
 def attach(rows: DataFrame, results: DataFrame, **keys: str) -> DataFrame:
     """Left-join `results` to a caller's `rows`, whatever other columns these have.
 
     `keys` gives an expression over `rows` for each key column of `results`. The other columns of `results`
-    are added, in place of any of the same name. The results are hashed, so that the wide rows are never sorted.
+    are added, in place of any of the same name. The results are stored first.
     """
-    added = [name for name in results.columns if name not in keys]
-    joined = project(rows, original="struct(*)", **keys).join(results.hint("shuffle_hash"), list(keys), "left")
-    kept = [joined["original"][name].alias(name) for name in rows.columns if name.lower() not in added]
-    return joined.select(*kept, *added)
+    results = hashed_if_small(materialize(results, "results"))
+    return unpack(project(rows, original="struct(*)", **keys).join(results, list(keys), "left").drop(*keys))
 
 
 def unpack(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from panelcast.functions.expressions import aggregate, array, project, struct
 from panelcast.llm.components import connected_components, relabel
-from panelcast.llm.groups import tiled_join, with_group_totals
+from panelcast.llm.groups import hashed_if_small, tiled_join, with_group_totals
 from panelcast.llm.shingles import shared_tokens, summarise_sets
 from panelcast.llm.words import TEXT, limit_batches
 from panelcast.runtime.workspace import Store, materialize, temporary_tables
@@ -28,6 +28,7 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, min_percent: int = 75)
     shingle. Two documents link if they share at least `min_percent` of the union of their shingles, ties
     included. Null and empty texts link with nothing. Repeated rows get the same result. A null id has a null
     component, and an id under which different texts are stored links with nothing. Other columns are ignored.
+    Texts of any length are compared whole, and an empty table gives no rows.
     """
     if not (n_words > 0 and 0 < min_percent <= 100):
         raise ValueError("n_words must be positive, and min_percent from 1 to 100")
@@ -47,9 +48,15 @@ def jaccard_components(docs: DataFrame, n_words: int = 5, min_percent: int = 75)
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, min_percent: int = 75) -> DataFrame:
-    """The rows, unchanged, that `jaccard_components` does not link to a smaller id."""
-    later = jaccard_components(docs, n_words, min_percent).filter("doc_id != component_id").select("doc_id")
-    return docs.join(later.hint("shuffle_hash"), docs["doc_id"] == later["doc_id"], "left_anti")
+    """The rows, unchanged, that `jaccard_components` does not link to a smaller id.
+
+    Of rows that are equal in `doc_id` and `text`, one stays.
+    """
+    components = jaccard_components(docs, n_words, min_percent)
+    later = components.filter("doc_id != component_id").select("doc_id")
+    kept = docs.join(hashed_if_small(later), docs["doc_id"] == later["doc_id"], "left_anti")
+    has_repeated_ids = not aggregate(components, "doc_id", n="count(*)").filter("n > 1").isEmpty()
+    return kept.dropDuplicates(["doc_id", "text"]) if has_repeated_ids else kept
 
 
 def _equal_sets(sets: DataFrame) -> DataFrame:

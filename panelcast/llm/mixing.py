@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelcast.functions.expressions import aggregate, array, literal, one_of, project
-from panelcast.llm.groups import bounded_sample, uniform
+from panelcast.llm.groups import bounded_sample, hashed_if_small, uniform
 from panelcast.runtime.workspace import materialize, temporary_tables
 
 N_TERMS = 2**16
@@ -58,7 +58,7 @@ def domain_posteriors(docs: DataFrame, model: DomainModel) -> DataFrame:
 
     Evidence is divided by the root of the length, since words are not independent and naive Bayes would be sure
     of everything. Null and empty texts get the priors. Rows that share an id are one document with all their
-    words, and rows without an id are left out.
+    words, and rows without an id are left out. Texts of any length count whole, and other columns are ignored.
     """
     indexes = range(len(model.domains))
     mentions = _terms(docs.filter("doc_id IS NOT NULL"), "doc_id").join(F.broadcast(model.terms), "term", "left")
@@ -77,6 +77,7 @@ def fit_rates(
     size: float | None = 1.0,
     max_rate: float = 4.0,
     tolerance: float = 1e-3,
+    budget: float = 0.5,
 ) -> DataFrame:
     """Add to `domain_posteriors` a `rate` from 0 to `max_rate`: how often the document is expected in the mix.
 
@@ -86,21 +87,24 @@ def fit_rates(
     `tolerance` or has stopped falling: a domain that is too scarce then gets what it can. An empty table stays
     empty.
 
-    A `size` of None asks for the largest mix that the scarcest domain can supply at `max_rate`. A domain that is
-    the likeliest of no document counts as absent, and does not limit the mix.
+    A `size` of None asks for the largest mix that the scarcest domain can supply at `max_rate`, but for no less
+    than `budget` times the corpus. To reach that, scarce domains give all they have and the others make up for
+    them. `shortfalls` tells by how much.
     """
-    amounts = (*weights, size or 0, max_rate)
+    amounts = (*weights, size or 0, max_rate, budget)
     if not (all(isfinite(x) and x >= 0 for x in amounts) and sum(weights) > 0 and tolerance > 0):
-        raise ValueError("Weights, size and max_rate must not be negative, and tolerance and some weight positive")
+        raise ValueError("Weights, sizes and max_rate must not be negative, and tolerance and some weight positive")
 
     with temporary_tables(memberships.sparkSession, "rates") as store:
         rows = store(memberships.select("doc_id", "n_tokens", "posteriors"))
         (supply,) = _expected_tokens(rows, len(weights), ["1"])
         if size is None:
-            size = max_rate * _largest_size(rows, supply, weights)
+            targets = _largest_mix([max_rate * tokens for tokens in supply], weights, budget * sum(supply))
+            size = sum(targets) / sum(supply) if sum(supply) else 1
+        else:
+            targets = [size * sum(supply) * weight / sum(weights) for weight in weights]
         first_rate = float(min(size, max_rate))
-        rows = project(rows, "*", rate=literal(first_rate))
-        goal = _Goal(supply, [size * sum(supply) * weight / sum(weights) for weight in weights])
+        rows, goal = project(rows, "*", rate=literal(first_rate)), _Goal(supply, targets)
         totals = [first_rate * tokens for tokens in supply]
         for step in count(1):
             if (misfit := goal.misfit(totals)) <= tolerance:
@@ -117,6 +121,13 @@ def fit_rates(
         return materialize(rows, "rates")
 
 
+def shortfalls(rates: DataFrame, weights: Sequence[float]) -> list[float]:
+    """For each domain, the share of the mix that it should have but lacks under the `rates`."""
+    (totals,) = _expected_tokens(rates, len(weights), ["rate"])
+    gaps = (weight / sum(weights) * sum(totals) - total for weight, total in zip(weights, totals, strict=True))
+    return [max(gap, 0) / max(sum(totals), 1) for gap in gaps]
+
+
 def draw_copies(rates: DataFrame, seed: int = 42) -> DataFrame:
     """Add `n_copies`: the `rate` rounded up or down at random, so that it is right on average and repeatable."""
     return rates.withColumn("n_copies", F.expr(f"int(floor(rate + {uniform('doc_id', str(seed))}))"))
@@ -124,7 +135,7 @@ def draw_copies(rates: DataFrame, seed: int = 42) -> DataFrame:
 
 def resample(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """Each row of `docs`, unchanged, as often as `n_copies` says for its `doc_id`. Rows without a count go."""
-    counts = copies.select("doc_id", "n_copies").hint("shuffle_hash")
+    counts = hashed_if_small(copies.select("doc_id", "n_copies"))
     counted = project(docs, "doc_id", original="struct(*)").join(counts, "doc_id")
     return counted.selectExpr("inline(array_repeat(original, n_copies))")
 
@@ -144,12 +155,12 @@ class _Goal(NamedTuple):
         return sqrt(squares / max(sum(self.supply), 1))
 
 
-def _largest_size(rows: DataFrame, supply: Sequence[float], weights: Sequence[float]) -> float:
-    """The size of the mix at which the first wanted domain runs out, if no document is repeated."""
-    leads = (f"any(n_tokens > 0 AND posteriors[{k}] = array_max(posteriors))" for k in range(len(weights)))
-    domains = zip(supply, weights, rows.selectExpr(*leads).first(), strict=True)
-    limits = [tokens / sum(supply) * sum(weights) / weight for tokens, weight, present in domains if weight and present]
-    return min(limits, default=1.0)
+def _largest_mix(available: Sequence[float], weights: Sequence[float], budget: float) -> list[float]:
+    """The tokens of each domain. All grow by their weights until one runs out, and then on until `budget` is met."""
+    wanted = [(tokens / weight, tokens, weight) for tokens, weight in zip(available, weights, strict=True) if weight]
+    limits, sizes, shares = zip(*sorted(wanted), strict=True)
+    level = max(limits[0], *((budget - sum(sizes[:n_spent])) / sum(shares[n_spent:]) for n_spent in range(len(wanted))))
+    return [min(tokens, level * weight) for tokens, weight in zip(available, weights, strict=True)]
 
 
 def _expected_tokens(rows: DataFrame, n_domains: int, rates: Sequence[str]) -> list[list[float]]:

@@ -25,6 +25,9 @@ from panelcast.runtime.workspace import scratch_folder
 # The wanted share of tokens for good text in each language, and for poor text in any.
 DOMAIN_WEIGHTS = {"en": 0.45, "de": 0.2, "fr": 0.2, "es": 0.13, "low_quality": 0.02}
 
+# The least share of its tokens that a corpus keeps when it is thinned out to those shares.
+TOKEN_BUDGET = 0.6
+
 # A fifth of the documents is never trained on, so that scores can be checked against its labels.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -48,14 +51,20 @@ def domain_model(spark: SparkSession, data_dir: str) -> mixing.DomainModel:
     return mixing.fit_domains(docs, labels, list(DOMAIN_WEIGHTS))
 
 
-def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Which piece of which document each sequence is, with a checksum in place of its ids.
+def training_sequences(docs: DataFrame, tokenizer_dir: str | None = None, with_ids: bool = True) -> DataFrame:
+    """Which piece of which document each sequence is, with its `ids` and their checksum.
 
     The folder of the tokenizer defaults to the environment variable `TOKENIZER_DIR`.
     """
     pieces = packing.decompose(docs, f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
-    described = project(pieces, "doc_id", "start", "length", ids_crc32="crc32(ids)", doc_tokens="doc_tokens")
-    return project(packing.bucket_by_length(described), *described.columns, "sequence_id", offset="0L", batch="batch")
+    described = project(pieces, "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "ids")
+    numbered = packing.bucket_by_length(described if with_ids else described.drop("ids"))
+    return project(numbered, *described.columns[:-1], "sequence_id", "0L AS offset", "batch", *["ids"] * with_ids)
+
+
+def sequence_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """The `training_sequences` without their ids."""
+    return training_sequences(docs, tokenizer_dir, with_ids=False)
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

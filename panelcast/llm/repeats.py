@@ -46,7 +46,7 @@ _SPANS = pa.list_(pa.struct({"start": pa.int32(), "end": pa.int32()}))
 class Units:
     """What is compared: every line or paragraph that is not empty once normalised, however short.
 
-    Normalising ignores case, punctuation, Unicode form and the kind and amount of white space. With
+    Normalising ignores case, punctuation outside numbers, Unicode form and the kind and amount of white space. With
     `sentence_runs`, a pasted passage loses all but at most `MAX_GAP_WORDS` words at each end, provided that
     `min_chars` normalised characters lie between these. Shorter runs repeat by chance, and stay.
     """
@@ -62,7 +62,7 @@ def remove_repeats(docs: DataFrame, units: Units = Units()) -> DataFrame:
     The earliest occurrence is the first in the smallest `doc_id`. Each cut has its `start` and `end` in code
     points of the original text, and takes the white space on one side with it. Null and empty texts, and rows
     without an id, are unchanged. Rows equal in id and text are one document and get the same cuts; different
-    texts under one id are ranked by their hash.
+    texts under one id are ranked by their hash. Very long texts are searched whole, and an empty table stays empty.
     """
     limit_batches(docs.sparkSession)
     keys = {"doc_id": "bigint(doc_id)", "text_hash": "hash(text)"}

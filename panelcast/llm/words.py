@@ -87,8 +87,12 @@ def split_words(texts: pa.Array, separators: bytes = WHITE_SPACE) -> Words:
 
 
 def normalise(words: pa.Array) -> pa.Array:
-    """The words in lower case and compatibility form, without punctuation and invisible characters."""
-    return pc.replace_substring_regex(pc.utf8_lower(pc.utf8_normalize(words, "NFKC")), r"[\p{P}\p{Cf}]+", "")
+    """The words in lower case and compatibility form, without invisible characters and punctuation.
+
+    A sign or separator before a digit stays, so that `1.5` and `15` differ.
+    """
+    lowered = pc.utf8_lower(pc.utf8_normalize(words, "NFKC"))
+    return pc.replace_substring_regex(lowered, r"([-.,:/]\d)|[\p{P}\p{Cf}]", r"\1")
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:

@@ -75,6 +75,10 @@ def test_long_chains_and_hubs_are_connected(spark):
         assert dict(found.collect()) == {node: root for node, root in roots.items() if node != root}
 
 
+def test_empty_table(spark):
+    assert jaccard.drop_near_duplicates(table_of(spark, [])).isEmpty()
+
+
 def test_bad_threshold(spark):
     with pytest.raises(ValueError, match="min_percent"):
         jaccard.jaccard_components(table_of(spark, []), min_percent=0)

@@ -6,8 +6,9 @@ import pytest
 
 from panelcast.llm import queries
 from panelcast.llm.repeats import MAX_GAP_WORDS, Units, remove_repeats
+from panelcast.runtime.session import setting
 from tests.llm.support import ODD_TEXTS, keyed, prose, table_of, with_clashes, words
-from tests.support import records, setting
+from tests.support import records
 
 
 def _without(text: str, cuts: list[dict]) -> str:
@@ -44,6 +45,25 @@ def test_short_lines_are_left_once(spark, batch_rows):
     assert [found[number]["text"] for number in range(31)] == [texts[0], *own[1:], "ok"]
 
 
+def test_lines_that_differ_in_a_number_are_no_repeats(spark):
+    lines = ["Dose: 1.5 mg", "Dose: 15 mg", "Dose: -15 mg", "Dose: 1/5 mg"]
+    assert remove_repeats(table_of(spark, [(1, "\n".join([*lines, "dose 15 mg."]))])).first().text == "\n".join(lines)
+
+
+def test_sentence_runs_cut_only_what_stood_earlier_and_all_long_repeats(spark):
+    rng = random.Random(2)
+    corpus = [[prose(7, first + k) for first in rng.choices(range(150), k=3) for k in range(5)] for _ in range(20)]
+    found = keyed(remove_repeats(table_of(spark, enumerate(map(" ".join, corpus)))))
+    for number, sentences in enumerate(corpus):
+        text, cuts = " ".join(sentences), found[number]["removed"]
+        for place, sentence in enumerate(sentences):
+            start = sum(len(before) + 1 for before in sentences[:place])
+            earlier = "\n".join([*map(" ".join, corpus[:number]), text[:start]])
+            is_cut = any(cut["start"] <= start < cut["end"] for cut in cuts)
+            is_long_repeat = place + 4 <= len(sentences) and " ".join(sentences[place : place + 4]) in earlier
+            assert is_long_repeat <= is_cut <= (sentence in earlier)
+
+
 def test_pasted_passages_variants_and_odd_rows(spark):
     passage, line, own, long = prose(51, 1), prose(30, 2), prose(40, 3), prose(400_000, 4)
     cases = [

@@ -5,6 +5,8 @@ the labelled documents of that folder. All stages but the last return the column
 count as empty, an empty table stays empty, and each operator says how it treats other odd rows.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,11 @@ from panelcast.functions.expressions import project
 from panelcast.llm import jaccard, mixing, queries, repeats, toxicity
 from panelcast.runtime.workspace import materialize, temporary_tables
 
+logger = logging.getLogger(__name__)
+
+# A domain that lacks more than this share of the mix is reported.
+NOTABLE_SHORTFALL = 0.005
+
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that the toxicity model rejects."""
@@ -19,7 +26,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact or near copies."""
+    """Keep the smallest id of each group of exact or near copies, and one of any repeated rows."""
     return jaccard.drop_near_duplicates(docs)
 
 
@@ -32,15 +39,23 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_domains(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the largest sample, with each document at most once, that gives the domains their shares of the tokens."""
+    """Draw the largest sample, with each document at most once, that gives the domains their shares of the tokens.
+
+    It never falls below the token budget: a domain that is too scarce for that falls short, with a warning.
+    Rows without an id are left out.
+    """
     memberships = mixing.domain_posteriors(docs, queries.domain_model(spark, sf_dir))
-    rates = mixing.fit_rates(memberships, list(queries.DOMAIN_WEIGHTS.values()), size=None, max_rate=1.0)
+    weights = list(queries.DOMAIN_WEIGHTS.values())
+    rates = mixing.fit_rates(memberships, weights, size=None, max_rate=1.0, budget=queries.TOKEN_BUDGET)
+    for domain, shortfall in zip(queries.DOMAIN_WEIGHTS, mixing.shortfalls(rates, weights), strict=True):
+        if shortfall > NOTABLE_SHORTFALL:
+            logger.warning("The domain %s falls short of its share by %.1f%% of the mix", domain, 100 * shortfall)
     return mixing.resample(docs, mixing.draw_copies(rates))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the documents into sequences whose lengths are powers of two."""
-    return queries.sequence_manifest(docs)
+    """Cut the documents into sequences whose lengths are powers of two, each with its token ids."""
+    return queries.training_sequences(docs)
 
 
 STAGES = [

@@ -11,7 +11,17 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from panelcast.plans import assessment, backtests, exploration, findings, full_run, preparation, release, results
+from panelcast.plans import (
+    assessment,
+    backtests,
+    deployment,
+    exploration,
+    findings,
+    full_run,
+    preparation,
+    release,
+    results,
+)
 from panelcast.plans.result import JobResult
 from panelcast.queries.catalog import all_queries
 from panelcast.runtime.session import start_session
@@ -53,12 +63,15 @@ JOBS: dict[str, Callable[..., JobResult | StreamingQuery]] = {
     "pseudonymize": preparation.run_pseudonymization,
     "explore": exploration.run_exploration,
     "explore-summary": findings.run_exploration_summary,
+    "explore-charts": findings.run_exploration_charts,
     "history": exploration.run_history_check,
     "departments": exploration.run_department_check,
     "baselines": backtests.run_baselines,
     "tree-models": backtests.run_tree_models,
     "neural-models": backtests.run_neural_models,
     "tune": backtests.run_tuning,
+    "train": deployment.run_training,
+    "score": deployment.run_scoring,
     "next-month": backtests.run_next_month,
     "next-month-blend": backtests.run_next_month_blend,
     "blend": assessment.run_blending,
@@ -95,6 +108,7 @@ OPTIONS = {
     "evaluated_path": ("--evaluated", {"help": "the final blend with its errors"}),
     "output_path": ("--output", {"help": "where the result is written"}),
     "report_folder": ("--reports", {"help": "the folder of reports"}),
+    "model_folder": ("--model-folder", {"help": "the folder of fitted models"}),
     "folder": ("--folder", {"help": "the folder that holds the job's tables and progress"}),
     "inbox": ("--inbox", {"help": "the folder in which input files arrive"}),
     "tree_inbox": ("--tree-inbox", {"help": "the folder in which tree forecasts arrive"}),
@@ -104,6 +118,7 @@ OPTIONS = {
     "test_months": ("--test-months", {**_MONTH, "nargs": "+", "help": "default: the last three complete"}),
     "validation_months": ("--validation-months", {**_MONTH, "nargs": "+", "help": "default: the two before those"}),
     "start": ("--baseline-start", {**_MONTH, "help": "the baselines' first training month"}),
+    "cutoff": ("--cutoff", {**_MONTH, "help": "the first month that is not trained on"}),
     "last_month": ("--last-month", {**_MONTH, "help": "the last month to learn from (default: the last complete)"}),
     "first_merged_month": ("--merge-from", {**_MONTH, "help": "the first export month that is its own load"}),
     "models": ("--models", {"help": "a JSON file of model settings, such as the one that tune writes"}),

@@ -7,7 +7,6 @@ from panelcast.plans import exploration, findings, preparation
 from panelcast.plans.full_run import RunFolder
 from panelcast.queries import inputs
 from panelcast.runtime.workspace import scratch_folder
-from panelcast.sources.tables import open_table
 
 
 def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,7 +16,12 @@ def exploration_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exploration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exploration written up as one document: each figure that it states, with the line that states it."""
-    return findings.write_summary(*_meals_and_grid(spark, data_dir), scratch_folder(spark, "findings")).table
+    return _findings(spark, data_dir).figures
+
+
+def exploration_charts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six charts of that document: each point that they show, with the table row that shows it."""
+    return _findings(spark, data_dir).points
 
 
 def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,8 +125,12 @@ def cold_start_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.cold_start_counts(history.history_lengths(inputs.monthly_totals(spark, data_dir)))
 
 
+def _findings(spark: SparkSession, data_dir: str) -> findings.Findings:
+    profiles = exploration.profiles(*_meals_and_grid(spark, data_dir))
+    return findings.write_findings(profiles, scratch_folder(spark, "findings"))
+
+
 def _meals_and_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    out = RunFolder(scratch_folder(spark, "grid"))
-    log, holidays = inputs.path(data_dir, "meal_checkins"), inputs.path(data_dir, "company_holidays")
-    grid = preparation.run_daily_grid(spark, log, out.grid, holidays, meals_path=out.meals).table
-    return open_table(spark, out.meals), grid
+    log, grid = inputs.path(data_dir, "meal_checkins"), RunFolder(scratch_folder(spark, "grid")).grid
+    meals = exploration.stored_meals(spark, log)
+    return meals, preparation.write_grid(meals, inputs.holidays(spark, data_dir), log, grid)

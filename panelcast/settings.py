@@ -31,6 +31,10 @@ PREMIUM_PRICE = 70_000
 MEAL_PRICES = {"viet": STANDARD_PRICE, "chay": STANDARD_PRICE, "au": PREMIUM_PRICE}
 MEAL_TYPES = tuple(MEAL_PRICES)
 
+# What documents call the meal types and the days of the week.
+MEAL_NAMES = {"viet": "Vietnamese", "chay": "Vegetarian", "au": "Western"}
+WEEKDAY_NAMES = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday")
+
 # Every monthly table is keyed by these columns.
 PANEL_KEY = ("employee_id", "month")
 

@@ -3,6 +3,7 @@
 import csv
 import inspect
 import shutil
+import threading
 from pathlib import Path
 
 import numpy as np
@@ -10,7 +11,7 @@ import pandas as pd
 import pytest
 
 from panelcast import cli
-from panelcast.plans import assessment, backtests, exploration, preparation, release
+from panelcast.plans import assessment, backtests, exploration, findings, preparation, release, results
 from panelcast.plans.full_run import RunFolder, Stage, run_all, run_stages
 from panelcast.queries import accuracy, inputs
 from panelcast.settings import EXPORT_HEADERS, TEST_MONTHS
@@ -65,6 +66,14 @@ def test_exploration_sections_agree_with_the_overview(run_folder):
     assert len(section("price_mismatch_examples")) == 5
 
 
+def test_full_run_writes_its_documents_and_keeps_each_folds_models(run_folder):
+    out = RunFolder(run_folder)
+    assert "### Meals by hour and shift" in Path(out.reports, findings.DOCUMENT).read_text(encoding="utf-8")
+    assert "Worth deploying" in Path(out.reports, results.DOCUMENT).read_text(encoding="utf-8")
+    assert read_report(out.report("errors_by_cause")).n_rows.sum() == len(pd.read_parquet(out.evaluated))
+    assert len(list(Path(out.models).glob("2026-0[789]/m[1-5]/card.json"))) == 15
+
+
 def test_leaderboards_are_written_best_first(run_folder):
     sizes = {
         backtests.BASELINE_LEADERBOARD: 5,
@@ -119,6 +128,24 @@ def test_stages_resume_at_the_failure_and_follow_a_redone_stage(spark, tmp_path)
     assert run(second_setting=2) == "bc"
 
 
+def test_independent_stages_run_side_by_side_and_are_redone_apart(spark, tmp_path):
+    ran, meeting = [], threading.Barrier(2, timeout=60)
+
+    def stage(name: str, after: str, setting: int = 0) -> Stage:
+        def action():
+            if name in "bc" and not setting:
+                meeting.wait()
+            ran.append(name)
+            (tmp_path / name).touch()
+
+        return Stage(name, str(tmp_path / name), action, setting, list(after))
+
+    for setting in (0, 1):
+        stages = [stage("a", ""), stage("b", "a", setting), stage("c", "a"), stage("d", "bc")]
+        run_stages(spark, stages, str(tmp_path / "receipts"))
+    assert "".join(ran) in ("abcdbd", "acbdbd")
+
+
 def test_release_checks_of_a_run_signal_their_outcome(spark, run_folder, capsys):
     result = release.run_release_checks(spark, run_folder)
     failed = {row.check_name for row in result.table.collect() if not row.passed}

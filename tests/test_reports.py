@@ -1,18 +1,32 @@
 """The documents and reports that whole jobs leave behind."""
 
+import re
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from panelcast.operators import error_causes
-from panelcast.plans import findings, results
+from panelcast.plans import findings, preparation, results
 from panelcast.queries import inputs
 from panelcast.queries.catalog import all_queries
 from panelcast.runtime.workspace import shared_root
 from panelcast.settings import MODELS
-from panelcast.sources import schemas
-from tests.support import frame, make_data_dir, make_table, month, monthly_total, records, sql_frame
+from panelcast.sources import markdown, schemas
+from tests.support import (
+    AU,
+    assert_same_rows,
+    frame,
+    in_order,
+    make_data_dir,
+    make_table,
+    month,
+    monthly_total,
+    records,
+    run_sql,
+    sql_frame,
+    swipe,
+)
 
 
 def run_and_find(spark, query: str, data_dir: str) -> tuple[pd.DataFrame, dict[str, Path]]:
@@ -61,6 +75,47 @@ def test_exploration_document_states_every_figure(spark, data_dir):
     assert f"{100 * value['mismatch_share']:.2f}%" in sections[7]
 
 
+def test_every_point_of_the_charts_is_shown_in_its_section_and_in_order(spark, data_dir):
+    points, left = run_and_find(spark, "exploration_charts", data_dir)
+    assert_same_rows(points.drop(columns="line"), run_sql(data_dir, "chart_points"))
+    document = left[findings.DOCUMENT]
+    sections = document.read_text(encoding="utf-8").split("\n## ")
+    pages = re.findall(r"\]\((.+)\)", sections[3])
+    sections[3] += "".join(f"\n{(document.parent / page).read_text(encoding='utf-8')}" for page in pages)
+    numbers = {"weekday": 2, "meal_mix": 3, "department_mix": 3, "meal_hours": 4}
+    for (chart, _), own in points.groupby(["chart", "series"]):
+        in_order_of_label = own.sort_values("label", key=lambda labels: labels.str.zfill(2))
+        places = [sections[numbers.get(chart, 5)].split("\n").index(line) for line in in_order_of_label.line]
+        assert chart.endswith("_mix") or places == sorted(places)
+
+
+def test_chart_rows_are_readable_whatever_a_department_is_called(spark, tmp_path):
+    # The second department's name is deliberately hostile to Markdown.
+    swipes = [swipe(), swipe("5/6/2026 12:00", meal_type_raw=AU, amount="70000"), swipe("5/6/2026 18:00")]
+    swipes.append(swipe(employee="2", department="R|D\\\r\n<b>", shift_raw=None))
+    data = make_data_dir(tmp_path, meal_checkins=in_order(swipes))
+    log, grid = inputs.path(data, "meal_checkins"), f"{tmp_path}/grid"
+    preparation.run_daily_grid(spark, log, grid, inputs.path(data, "company_holidays"))
+    points = records(findings.run_exploration_charts(spark, log, grid, str(tmp_path)).table)
+    lines = {(point["chart"], point["label"]): point["line"] for point in points}
+    assert [lines["weekday", day] for day in "013"] == [
+        f"| Monday | 100.0% | {'█' * 20} |",
+        "| Tuesday | 0.0% |  |",
+        "| Thursday | unavailable |  |",
+    ]
+    assert lines["department_mix", "A"] == "| A | 66.7% | 0.0% | 33.3% |"
+    assert lines["department_mix", "R|D\\\r\n<b>"] == r"| R\|D\\ \<b\> | 100.0% | 0.0% | 0.0% |"
+    assert lines["meal_hours", "12"] == "| 12:00 | 2 | - | - | - | 1 |"
+    assert lines["spend_histogram", "1"].startswith("| 44,000 to 47,800 | 1 | █")
+    assert lines["monthly_spend", "2026-05"].startswith("| 2026-05 (unfinished) | 202,000 | █")
+
+
+def test_a_long_table_is_written_as_pages_that_each_have_the_head(spark, tmp_path):
+    lines = spark.range(0, 5, numPartitions=2).selectExpr("string(id) AS line")
+    pages = markdown.write_pages(lines, ["it's", "a head"], str(tmp_path))
+    assert [(tmp_path / page).read_text() for page in pages] == ["it's\na head\n0\n1\n", "it's\na head\n2\n3\n4\n"]
+
+
 def test_results_compare_all_forecasters_on_shared_rows_of_finished_months(spark, tmp_path):
     counts = {"2026-01": 10, "2026-02": 14, "2026-03": 20, "2026-04": 2}
     totals = [monthly_total(987654321, when, n44) for when, n44 in counts.items()]

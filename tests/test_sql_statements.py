@@ -18,6 +18,7 @@ ROWS_WITHOUT_INPUT = {
     "cleaning_audit": 9,
     "cold_start_counts": 6,
     "error_correlation": 10,
+    "exploration_charts": 37,
     "exploration_report": 1,
     "exploration_summary": 32,
     "monthly_spend_histogram": 30,

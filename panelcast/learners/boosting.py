@@ -3,10 +3,10 @@
 MLlib's `GBTRegressor` has no Poisson loss and no patient early stopping, and it takes a pass for each level of
 each tree of each model: more than 8,000 for one backtest of one model.
 
-Here one table has a row for each `model` and employee-month, with its `bins`, one byte per feature, its `target`
-and its `score` so far. In a pass, tasks emit the cells of the histograms that the growing trees need, and a
-`groupBy` sums them. Now and then the scores are brought up to date and written to the shared folder, so a lost
-executor costs no more than reading its part of that table again.
+Here one table holds the employee-months of each `model` in runs of a few thousand: their `bins`, one byte per
+feature, their `targets` and their `scores` so far. In a pass, tasks emit the cells of the histograms that the
+growing trees need, and a `groupBy` sums them. Now and then the scores are brought up to date and written to the
+shared folder, so a lost executor costs no more than reading its part of that table again.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -48,6 +48,7 @@ _N_BANDS = 2 * _BANDS_PER_SIDE + 1
 # are taken without sign, and it also has the sum of their signs and the number of those that are zero.
 _SUMS = ("amount", "weight", "pull", "exact")
 _CELLS = ", ".join(["model int", "cell int", *(f"{name} double" for name in _SUMS)])
+_RUNS = "model int, is_training boolean, bins array<binary>, targets array<double>, scores array<double>"
 
 # A booster and the month before which it is trained.
 Task = tuple[Booster, date]
@@ -98,7 +99,7 @@ def fit_boosters(
                 if not active:
                     break
             recent = {number: fit.model.since(n_scored[number]) for number, fit in active.items()}
-            examples = examples.filter(one_of("model", active)).mapInArrow(partial(_rescore, recent), examples.schema)
+            examples = examples.filter(one_of("model", active)).mapInArrow(partial(_rescore, recent), _RUNS)
     return fits
 
 
@@ -146,7 +147,8 @@ def _examples(rows: DataFrame, fits: Mapping[Task, Fit], validate: bool) -> tupl
     n_partitions = max(min(cores, ceil(n_rows / TASK_ROWS)), ceil(n_rows / MAX_PARTITION_ROWS))
     place = f"(model * {n_partitions}L + pmod(xxhash64({', '.join(PANEL_KEY)}), {n_partitions})) div {len(fits)}"
     placed = union_all(folds).repartitionById(n_partitions, F.expr(f"int({place})"))
-    return placed.drop(*PANEL_KEY).sortWithinPartitions("model", "is_training"), n_partitions
+    ordered = placed.drop(*PANEL_KEY).sortWithinPartitions("model", "is_training")
+    return ordered.mapInArrow(_into_runs, _RUNS), n_partitions
 
 
 def _sum_histograms(examples: DataFrame, models: Mapping[int, Ensemble], n_partitions: int) -> dict[int, list]:
@@ -190,44 +192,56 @@ def _is_finished(fit: Fit, errors: np.ndarray, patience: int | None) -> bool:
     return n_trees >= fit.model.booster.n_rounds
 
 
-def _scored_runs(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-    """For each run of rows of one of `models` in one role: its number, the rows, their bins and their new scores."""
+def _into_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring rows of one model and role as one row of arrays, which is several times cheaper to read."""
     for batch in batches:
-        numbers = batch["model"].to_numpy()
-        runs = 2 * numbers + batch["is_training"].to_numpy(zero_copy_only=False)
-        for start, end in pairwise(np.flatnonzero(np.diff(runs, prepend=-1, append=-1))):
-            rows, model = batch[start:end], models.get(numbers[start])
-            if model is None:
-                continue
-            packed = pa.concat_arrays([rows["bins"]]).buffers()[-1]
-            bins = np.frombuffer(packed, np.uint8, len(rows) * len(model.binning.edges)).reshape(len(rows), -1).T.copy()
-            yield numbers[start], rows, bins, model.advance(bins, rows["score"].to_numpy())
+        kinds = 2 * batch["model"].to_numpy() + batch["is_training"].to_numpy(zero_copy_only=False)
+        for start, end in pairwise(np.flatnonzero(np.diff(kinds, prepend=-1, append=-1))):
+            rows = batch[start:end]
+            bins = np.frombuffer(b"".join(rows["bins"].to_numpy(zero_copy_only=False)), np.uint8).reshape(len(rows), -1)
+            run = {
+                "model": rows["model"][:1],
+                "is_training": rows["is_training"][:1],
+                "bins": [[feature.tobytes() for feature in bins.T]],
+                "targets": [rows["target"].to_numpy()],
+                "scores": [rows["score"].to_numpy()],
+            }
+            yield pa.record_batch(run)
+
+
+def _scored_runs(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+    """For each run of one of `models`: its number, the run, its bins as features by rows, and its new scores."""
+    for run in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        if (number := run["model"][0].as_py()) in models:
+            features = run["bins"][0].as_py()
+            bins = np.frombuffer(b"".join(features), np.uint8).reshape(len(features), -1)
+            yield number, run, bins, models[number].advance(bins, run["scores"].flatten().to_numpy())
 
 
 def _rescore(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for _, rows, _, scores in _scored_runs(models, batches):
-        yield rows.set_column(rows.schema.get_field_index("score"), "score", pa.array(scores))
+    for _, run, _, scores in _scored_runs(models, batches):
+        yield run.drop_columns("scores").append_column("scores", [scores])
 
 
 def _partial_histograms(models: Mapping[int, Ensemble], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for each cell that a task's rows fall into."""
     for number, runs in groupby(_scored_runs(models, batches), itemgetter(0)):
         sums = np.zeros((len(_SUMS), sum(map(prod, _shapes(models[number])))))
-        for _, rows, bins, scores in runs:
+        for _, run, bins, scores in runs:
             start = 0
-            for histogram in _histograms(models[number], rows, bins, scores):
+            for histogram in _histograms(models[number], run, bins, scores):
                 sums[: len(histogram), start : start + len(histogram[0])] += histogram
                 start += len(histogram[0])
         cells = np.flatnonzero(sums[:2].any(axis=0)).astype(np.int32)
         yield pa.record_batch([np.full_like(cells, number), cells, *sums.take(cells, 1)], ["model", "cell", *_SUMS])
 
 
-def _histograms(model: Ensemble, rows: pa.RecordBatch, bins: np.ndarray, scores: np.ndarray) -> Iterator[list]:
-    """The sums of one run of rows, in the order of `_shapes`. Sums that a loss does not need are left out."""
-    booster, forecasts, is_training = model.booster, model.counts(scores), rows["is_training"][0].as_py()
-    residuals = _exact(rows["target"].to_numpy() - forecasts)
-    weights = _exact(forecasts) if booster.loss == "poisson" else np.ones(len(rows))
-    yield list(np.outer([np.abs(residuals).sum(), len(rows)], [is_training, not is_training]))
+def _histograms(model: Ensemble, run: pa.RecordBatch, bins: np.ndarray, scores: np.ndarray) -> Iterator[list]:
+    """The sums of one run, in the order of `_shapes`. Sums that a loss does not need are left out."""
+    booster, forecasts, is_training = model.booster, model.counts(scores), run["is_training"][0].as_py()
+    residuals = _exact(run["targets"].flatten().to_numpy() - forecasts)
+    weights = _exact(forecasts) if booster.loss == "poisson" else np.ones(len(scores))
+    yield list(np.outer([np.abs(residuals).sum(), len(scores)], [is_training, not is_training]))
     for tree in model.growing if is_training else ():
         describe = partial(_level_sums, booster.loss) if len(tree.splits) < booster.depth else _leaf_sums
         yield describe(tree, bins, residuals, weights)

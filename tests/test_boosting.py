@@ -96,12 +96,12 @@ def test_passes_read_typed_columns_of_a_shared_table_and_survive_losing_the_cach
     (undisturbed,), tables, sum_histograms = fit(rows, booster), set(), boosting._sum_histograms
 
     def after_a_loss(examples, *rest):
-        assert dict(examples.dtypes) == {"model": "int", "bins": "binary", "is_training": "boolean", **numbers}
+        assert dict(examples.dtypes) == {"model": "int", "is_training": "boolean", "bins": "array<binary>", **numbers}
         spark.catalog.clearCache()
         tables.update(path.rsplit("/", 1)[0] for path in examples.select("model").inputFiles())
         return sum_histograms(examples, *rest)
 
-    numbers = {"target": "double", "score": "double"}
+    numbers = {"targets": "array<double>", "scores": "array<double>"}
     monkeypatch.setattr(boosting, "REFRESH_INTERVAL", 3)
     monkeypatch.setattr(boosting, "_sum_histograms", after_a_loss)
     assert fit(rows, booster)[0].train_mae == undisturbed.train_mae

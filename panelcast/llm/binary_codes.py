@@ -10,6 +10,7 @@ MAX_TABLES = 256
 FILTER_BITS = 128
 
 _MAX_COMPONENTS = 64
+_MIN_HELD_OUT = 128
 _N_ITERATIONS = 20
 _N_TRIAL_PAIRS = 4096
 
@@ -48,8 +49,9 @@ def fit_coder(sample: np.ndarray, key_bits: int, min_cosine: float, recall: floa
     centre = sample.mean(axis=0)
     centred = sample - centre
     axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -_MAX_COMPONENTS:]
-    projected = centred @ axes
-    first, second = _trial_pairs(sample, min_cosine, random)
+    # A rotation keeps its planes away from the vectors that it was learned on, so recall is measured on the others.
+    projected = centred[::2] @ axes
+    first, second = _trial_pairs(sample[1::2] if len(sample) >= _MIN_HELD_OUT else sample, min_cosine, random)
     planes = np.empty((len(centre), 0))
     differ = np.empty((len(first), 0), bool)
     for n_bits in range(key_bits, -1, -1):

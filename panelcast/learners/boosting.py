@@ -155,12 +155,13 @@ def _sum_histograms(examples: DataFrame, models: Mapping[int, Ensemble], n_parti
     """Per model, its errors and then the histogram of each growing tree. Their size does not depend on the rows."""
     cells = examples.mapInArrow(partial(_partial_histograms, models), _CELLS)
     if n_partitions > 1:
-        cells = cells.repartition(n_partitions, "model", "cell")
-    totals = aggregate(cells, "model", "cell", **{name: f"sum({name})" for name in _SUMS}).toArrow()
+        keyed = cells.repartition(n_partitions, "model", "cell")
+        cells = aggregate(keyed, "model", "cell", **{name: f"sum({name})" for name in _SUMS})
+    totals = cells.toArrow()
     shapes = {number: _shapes(model) for number, model in models.items()}
     starts = np.cumsum([0, *(sum(map(prod, shapes.get(number, ()))) for number in range(max(models) + 1))])
-    sums = np.zeros((len(_SUMS), starts[-1]))
-    sums[:, starts[totals["model"].to_numpy()] + totals["cell"].to_numpy()] = [totals[name] for name in _SUMS]
+    slots = starts[totals["model"].to_numpy()] + totals["cell"].to_numpy()
+    sums = np.stack([np.bincount(slots, totals[name], starts[-1]) for name in _SUMS])
     histograms = {}
     for number, own in shapes.items():
         bounds = pairwise(np.cumsum([starts[number], *map(prod, own)]))

@@ -12,7 +12,7 @@ from itertools import groupby
 from typing import Self
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel
-from pyspark.ml.feature import VectorAssembler, VectorSlicer
+from pyspark.ml.feature import SQLTransformer, VectorAssembler, VectorSlicer
 from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
 from pyspark.sql import DataFrame
 
@@ -29,14 +29,12 @@ _ROWS_WORTH_A_TASK = 50_000
 # A lost executor replays at most this many passes to find its rows' nodes again.
 CHECKPOINT_INTERVAL = 4
 
-_PASS_MEGABYTES = 256
-
 
 @dataclass(frozen=True)
 class Forest:
     """The settings of a squared-error forest. Rows are drawn per tree and features per node.
 
-    If `kept_features` names any inputs, the forest sees only those.
+    If `kept_features` names any inputs, the forest sees only those. It must then be fitted with a binning.
     """
 
     n_trees: int = 100
@@ -64,7 +62,6 @@ class Forest:
             seed=self.seed,
             cacheNodeIds=True,
             checkpointInterval=CHECKPOINT_INTERVAL,
-            maxMemoryInMB=_PASS_MEGABYTES,
         )
         return {output: _restricted(forest, self.kept_features) for output, forest in forests.items()}
 
@@ -111,10 +108,7 @@ def fit_before(
     if not seen.n_rows:
         return None
     enable_checkpoints(rows.sparkSession)
-    preparation = VectorAssembler(inputCols=list(inputs), outputCol="features")
-    if binning:
-        bucketizer = binning.bucketizer(inputs)
-        preparation = PipelineModel([bucketizer, preparation.setInputCols(bucketizer.getOutputCols())])
+    preparation = _binned_vectors(inputs, binning) if binning else _vectors(inputs)
     vectors = preparation.transform(spread_evenly(earlier, seen.n_rows, _ROWS_WORTH_A_TASK))
     with cached(vectors.selectExpr("features", *TARGETS)) as training:
         models = run_together(rows.sparkSession, (partial(each.fit, training) for each in estimators.values()))
@@ -152,11 +146,26 @@ def with_forecasts(rows: DataFrame, models: Mapping[date, FittedTrees], outputs:
     return result
 
 
+def _vectors(inputs: Iterable[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=list(inputs), outputCol="features")
+
+
+def _binned_vectors(inputs: Sequence[str], binning: Binning) -> PipelineModel:
+    # MLlib would take the bucketizer's columns for unordered categories, so they are made plain numbers again.
+    numbers = ", ".join(f"{name}_bin + 0 AS {_level(name)}" for name in inputs)
+    ordered = SQLTransformer(statement=f"SELECT *, {numbers} FROM __THIS__")
+    return PipelineModel([binning.bucketizer(inputs), ordered, _vectors(map(_level, inputs))])
+
+
+def _level(feature: str) -> str:
+    return f"{feature}_level"
+
+
 def _restricted(learner: Estimator, features: Sequence[str]) -> Estimator:
     if not features:
         return learner
     column = f"{learner.getPredictionCol()}_features"
-    slicer = VectorSlicer(inputCol="features", outputCol=column, names=list(features))
+    slicer = VectorSlicer(inputCol="features", outputCol=column, names=list(map(_level, features)))
     return Pipeline(stages=[slicer, learner.setFeaturesCol(column)])
 
 

@@ -43,6 +43,10 @@ class Buckets:
         with _catalog_entry(spark) as name:
             writer = rows.write.bucketBy(self.count, self.key).sortBy(*self.order)
             writer.saveAsTable(name, "parquet", "overwrite", path=files.qualified(spark, path))
+            if not files.holds(spark, path, "part-*"):
+                # Empty buckets get no file, which would leave a table without rows without columns too.
+                spark.table(name).limit(0).write.mode("append").parquet(path)
+                return spark.read.parquet(path)
             files.write_text(spark, f"{path}/{_LAYOUT_FILE}", json.dumps(asdict(self)))
             return spark.table(name)
 

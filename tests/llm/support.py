@@ -2,13 +2,13 @@
 
 import random
 from collections.abc import Iterable
-from importlib import resources
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcast.llm import sql
 from tests.support import make_table, records
 
 DOCUMENTS = {"doc_id": "bigint", "text": "string"}
@@ -47,7 +47,7 @@ def stated_result(name: str, documents: DataFrame) -> pa.Table:
     """What one of the package's SQL statements gives for these documents, computed by DuckDB."""
     with duckdb.connect() as connection:
         connection.register("documents", documents.toArrow())
-        return connection.sql(resources.files("panelcast.llm").joinpath(f"sql/{name}.sql").read_text()).to_arrow_table()
+        return connection.sql(sql.statement(name)).to_arrow_table()
 
 
 def smallest_reachable(nodes: Iterable[int], links: Iterable[tuple[int, int]]) -> dict[int, int]:

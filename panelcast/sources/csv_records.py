@@ -121,7 +121,8 @@ def _numbered(splits: DataFrame) -> DataFrame:
 
 
 def _all_records(splits: DataFrame, path: str, *kept: str) -> DataFrame:
-    n_marks, most_marks = splits.selectExpr("coalesce(sum(size(marks)), 0)", "coalesce(max(size(marks)), 0)").first()
+    sizes = (f"coalesce({total}(size(marks)), 0)" for total in ("sum", "max"))
+    n_marks, most_marks, has_line_breaks = splits.selectExpr(*sizes, "any(array_contains(marks.is_open, true))").first()
     layouts = project(splits, *kept, "first", "last", "marks", "offset", "header_seq", split=_SPLIT_ID)
     lines = project(_lines(splits.sparkSession, path), "split_start", "place", "line", split=_SPLIT_ID)
     lines = lines.join(layouts.hint("broadcast" if n_marks <= MAX_BROADCAST_MARKS else "merge"), "split", "left")
@@ -140,7 +141,7 @@ def _all_records(splits: DataFrame, path: str, *kept: str) -> DataFrame:
     lines, keys = project(lines, "*", is_header="row_seq = header_seq"), (*kept, "row_seq", "is_header")
 
     records = project(lines.filter(f"NOT is_part AND NOT {_IS_BLANK}"), *keys, record="line")
-    if not splits.filter("exists(marks, mark -> mark.is_open)").isEmpty():
+    if has_line_breaks:
         joined = r"array_join(sort_array(collect_list(struct(split_start, place, line))).line, '\n')"
         records = records.unionByName(aggregate(lines.filter("is_part"), *keys, record=joined))
     return project(records, *keys, record=_without_return("record"))

@@ -8,7 +8,7 @@ Training runs on Spark. One pass counts the terms by label and picks those that
 Then shards of the examples are fitted side by side, and their parameters averaged after every round.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from math import ceil
@@ -24,6 +24,7 @@ from panelcast.functions.expressions import aggregate, literal, project
 from panelcast.llm.groups import bounded_sample
 from panelcast.llm.words import (
     TEXT,
+    cut_bytes,
     hash_strings,
     limit_batches,
     normalise,
@@ -33,13 +34,17 @@ from panelcast.llm.words import (
     small_batches,
     split_words,
 )
-from panelcast.runtime.workspace import temporary_tables
+from panelcast.runtime.workspace import temporary_folder, temporary_tables
+from panelcast.sources.buckets import Buckets
 
 THRESHOLD = 0.5
 
 # Terms without a weight are hashed into this many rows of factors.
 N_BUCKETS = 2**17
 
+# An example's entries take 32 bits each: a row of the parameters, and above it a count of up to 4,095.
+_ROW_BITS = 20
+
 # Factors start at about this size, and below it their penalty is smooth.
 _SMALL_FACTOR = 0.01
 
@@ -100,9 +105,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
     Null ids and labels are ignored, and a null text is empty. A document with several labels is toxic if any
     says so, and a repeated document counts each time. Without examples, every text scores just below 0.5.
     """
-    limit_batches(docs.sparkSession)
+    if training.max_terms + N_BUCKETS >= 2**_ROW_BITS:
+        raise ValueError(f"max_terms must be below {2**_ROW_BITS - N_BUCKETS}")
+    spark = docs.sparkSession
+    limit_batches(spark)
     known = labels.filter("doc_id IS NOT NULL AND toxic IN (0, 1)")
-    with temporary_tables(docs.sparkSession, "toxicity") as store:
+    with temporary_tables(spark, "toxicity") as store, temporary_folder(spark, "examples") as folder:
         sample = bounded_sample(aggregate(known, "doc_id", label="int(max(toxic))"), "doc_id", training.max_examples)
         texts = project(docs, "doc_id", text=TEXT).join(F.broadcast(store(sample)), "doc_id")
         n_examples, n_toxic = aggregate(texts, n_examples="count(*)", n_toxic="count_if(label = 1)").first()
@@ -114,18 +122,16 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: Training = Traini
         counts = store(aggregate(partial_counts, "term", n_docs="sum(n_docs)", n_toxic="sum(n_toxic)"))
         terms = _choose_terms(counts, prior, training)
         keyed = project(texts, "text", "label", key="xxhash64(doc_id, text)")
-        schema = "key long, label int, columns array<int>, values array<float>"
+        schema = "key long, label int, n_words long, entries binary"
         encoded = keyed.mapInArrow(partial(_encode, terms), schema)
-        shard = f"pmod(key, {ceil(n_examples / training.shard_rows)}) AS shard"
-        shards = store(aggregate(encoded, shard, examples="collect_list(struct(*))"))
+        n_shards = ceil(n_examples / training.shard_rows)
+        # Bucketing spares the rounds a shuffle. With spare buckets, shards seldom have to share a task.
+        layout = Buckets(8 * n_shards, "shard", ["shard"])
+        shards = layout.write(layout.arrange(project(encoded, "*", shard=f"pmod(key, {n_shards})")), f"{folder}/rows")
 
         parameters = _initial_parameters(len(terms), prior, training)
         for round_number in range(training.n_rounds):
-            fit = partial(_fit_shards, parameters, round_number, n_examples, training)
-            # There is one model per shard, and `max_examples` bounds the shards.
-            fitted = shards.mapInArrow(fit, "shard long, model array<float>").repartition(1)
-            mean = pc.list_flatten(fitted.mapInArrow(_average, "model array<float>").toArrow()["model"])
-            parameters = np.asfortranarray(mean.to_numpy().reshape(parameters.shape))
+            parameters = _fit_round(shards, parameters, round_number, n_examples, training)
         return ToxicityModel(terms, parameters)
 
 
@@ -180,23 +186,34 @@ def _choose_terms(counts: DataFrame, prior: float, training: Training) -> np.nda
     return np.sort(associated.orderBy(F.desc("g"), "term").limit(training.max_terms).toArrow()["term"].to_numpy())
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> _Features:
+def _counts(texts: pa.Array, terms: np.ndarray) -> tuple[_Features, np.ndarray]:
+    """How often each text uses each row of the parameters, the constant's being its last, and its number of words."""
     owners, codes, hashes = _terms(texts)
-    own, constant = positions_in(terms, hashes.ravel()).reshape(hashes.shape), len(terms) + N_BUCKETS
+    own = positions_in(terms, hashes.ravel()).reshape(hashes.shape)
     columns = np.where(own < 0, len(terms) + hashes % N_BUCKETS, own)[:, codes]
-    mentions = np.append(owners << 32 | columns, np.arange(len(texts)) << 32 | constant)
+    mentions = np.append(owners << 32 | columns, np.arange(len(texts)) << 32 | len(terms) + N_BUCKETS)
     cells, counts = np.unique(mentions, return_counts=True)
-    rows, columns = cells >> 32, (cells & 0xFFFFFFFF).astype(np.int32)
-    lengths = np.bincount(owners, minlength=len(texts))[rows] / _TYPICAL_WORDS
-    values = counts * (_SATURATION + 1) / (counts + _SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * lengths))
-    return _Features(run_bounds(rows), columns, np.where(columns == constant, 1, values).astype(np.float32))
+    return _Features(run_bounds(cells >> 32), cells & 0xFFFFFFFF, counts), np.bincount(owners, minlength=len(texts))
+
+
+def _weighted(counted: _Features, n_words: np.ndarray) -> _Features:
+    half_way = (_SATURATION * (1 - _LENGTH_WEIGHT + _LENGTH_WEIGHT * n_words / _TYPICAL_WORDS)).astype(np.float32)
+    counts = counted.values.astype(np.float32)
+    values = counts * (_SATURATION + 1) / (counts + np.repeat(half_way, np.diff(counted.bounds)))
+    values[counted.bounds[1:] - 1] = 1
+    return counted._replace(values=values)
+
+
+def _features(texts: pa.Array, terms: np.ndarray) -> _Features:
+    return _weighted(*_counts(texts, terms))
 
 
 def _encode(terms: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in small_batches(batches):
-        bounds, *entries = _features(batch["text"], terms)
-        columns, values = (pa.ListArray.from_arrays(bounds.astype(np.int32), flat) for flat in entries)
-        yield pa.record_batch({"key": batch["key"], "label": batch["label"], "columns": columns, "values": values})
+        (bounds, columns, counts), n_words = _counts(batch["text"], terms)
+        packed = (np.minimum(counts, 2 ** (32 - _ROW_BITS) - 1) << _ROW_BITS | columns).astype(np.uint32)
+        entries = cut_bytes(packed.view(np.uint8), bounds * packed.itemsize).cast(pa.binary())
+        yield pa.record_batch({"key": batch["key"], "label": batch["label"], "n_words": n_words, "entries": entries})
 
 
 def _initial_parameters(n_terms: int, prior: float, training: Training) -> np.ndarray:
@@ -215,26 +232,42 @@ def _forward(parameters: np.ndarray, features: _Features) -> tuple[np.ndarray, n
     return np.exp(-np.logaddexp(0, -logits)), others
 
 
-def _fit_shards(
-    start: np.ndarray, round_number: int, n_examples: int, training: Training, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """One round on each shard. Only the rows that its examples use are fitted; the penalties make the others 0."""
-    for shard, listed in (row for shards in batches for row in zip(*shards.columns, strict=True)):
-        examples = pa.RecordBatch.from_struct_array(listed.values).sort_by("key")
-        used = examples["columns"].values.dictionary_encode()
-        renumbered = pa.ListArray.from_arrays(examples["columns"].offsets, used.indices)
-        examples = examples.drop_columns("columns").append_column("columns", renumbered)
-        rows = used.dictionary.to_numpy()
-        roles = rows < len(start) - N_BUCKETS - 1, rows == len(start) - 1
-        fitted = np.zeros_like(start)
-        fitted[rows] = _descend(np.asfortranarray(start[rows]), roles, examples, round_number, n_examples, training)
-        yield pa.record_batch({"shard": [shard.as_py()], "model": [fitted.ravel()]})
+def _fit_round(shards: DataFrame, start: np.ndarray, number: int, n_examples: int, training: Training) -> np.ndarray:
+    """The mean of the shards' parameters after one more round.
+
+    A shard fits only the rows that its examples use, since the penalties would make the others 0.
+    """
+
+    def fit(shard: pa.Table) -> pa.Table:
+        order = pc.sort_indices(shard["key"]).to_numpy()
+        labels, n_words = (shard[name].to_numpy() for name in ("label", "n_words"))
+        entries = [np.frombuffer(packed.as_buffer(), np.uint32) for packed in shard["entries"]]
+        is_used = np.zeros(len(start), bool)
+        for own in entries:
+            is_used[own % 2**_ROW_BITS] = True
+        rows, renumbered = np.flatnonzero(is_used), np.cumsum(is_used) - 1
+
+        def draw(random: np.random.Generator) -> tuple[_Features, np.ndarray]:
+            chosen = random.choice(order, min(len(order), training.batch_rows), replace=False)
+            packed = np.concatenate([entries[example] for example in chosen])
+            bounds = np.cumsum([0, *(len(entries[example]) for example in chosen)])
+            counted = _Features(bounds, renumbered.take(packed & 2**_ROW_BITS - 1), packed >> _ROW_BITS)
+            return _weighted(counted, n_words[chosen]), labels[chosen]
+
+        fitted, roles = np.zeros_like(start), (rows < len(start) - N_BUCKETS - 1, rows == len(start) - 1)
+        fitted[rows] = _descend(np.asfortranarray(start[rows]), roles, draw, number, n_examples, training)
+        return pa.table({"shard": [shard["shard"][0].as_py()], "model": [fitted.ravel()]})
+
+    # There is one model per shard, and `max_examples` bounds the shards.
+    models = shards.groupBy("shard").applyInArrow(fit, "shard long, model array<float>").repartition(1)
+    mean = pc.list_flatten(models.mapInArrow(_average, "model array<float>").toArrow()["model"])
+    return np.asfortranarray(mean.to_numpy().reshape(start.shape))
 
 
 def _descend(
     parameters: np.ndarray,
     roles: tuple[np.ndarray, np.ndarray],
-    examples: pa.RecordBatch,
+    draw: Callable[[np.random.Generator], tuple[_Features, np.ndarray]],
     round_number: int,
     n_examples: int,
     training: Training,
@@ -246,8 +279,7 @@ def _descend(
     random = np.random.default_rng([training.seed, round_number])
     mean, square = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(1, training.n_steps + 1):
-        batch = examples.take(random.choice(len(examples), min(len(examples), training.batch_rows), replace=False))
-        gradient = _loss_gradient(parameters, batch, training.toxic_weight)
+        gradient = _loss_gradient(parameters, *draw(random), training.toxic_weight)
         progress = (round_number + (step - 1) / training.n_steps) / training.n_rounds
         sizes = np.linalg.norm(parameters[:, 1:], axis=1, keepdims=True) + _SMALL_FACTOR
         shrinkage = training.factor_penalty + training.term_penalty * min(2 * progress, 1) / sizes
@@ -264,11 +296,9 @@ def _average(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield pa.record_batch({"model": [pc.list_flatten(fitted["model"]).to_numpy().reshape(len(fitted), -1).mean(0)]})
 
 
-def _loss_gradient(parameters: np.ndarray, examples: pa.RecordBatch, toxic_weight: float) -> np.ndarray:
-    columns, values = (examples[name].values.to_numpy() for name in ("columns", "values"))
-    features = _Features(examples["columns"].offsets.to_numpy(), columns.astype(np.intp), values)
+def _loss_gradient(parameters: np.ndarray, features: _Features, labels: np.ndarray, toxic_weight: float) -> np.ndarray:
     scores, others = _forward(parameters, features)
-    errors = np.where(examples["label"].to_numpy(), toxic_weight * (scores - 1), scores) / len(examples)
+    errors = np.where(labels, toxic_weight * (scores - 1), scores) / len(labels)
     slopes = np.repeat(errors, np.diff(features.bounds)) * features.values
     sums = [np.bincount(features.columns, row, len(parameters)) for row in (slopes, *slopes * others)]
     return np.array(sums, np.float32).T

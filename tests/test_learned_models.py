@@ -246,6 +246,8 @@ def test_study_tries_fifty_different_versions_of_each_model(spark, sample_dir):
 
     settings = trials.set_index("variant").settings.map(json.loads)
     assert sorted(len(forest["kept_features"]) for forest in settings["feature_pruning"]) == list(range(4, 28, 2))
+    assert {booster["n_rounds"] for pair in settings["plain"].iloc[1:3] for booster in pair.values()} == {250}
+    assert {forest["n_trees"] for forest in settings["sampling"]} == {100}
     lengths = [booster["n_rounds"] for pair in settings["early_stopping"] for booster in pair.values()]
     assert len(lengths) == 48 and min(lengths) < max(lengths) <= ablation.MAX_ROUNDS
 

@@ -1,6 +1,6 @@
 """Fitting the learned models on the feature table, and applying them to feature rows."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -14,6 +14,7 @@ from panelcast.learners.binning import Binning, fit_binnings
 from panelcast.learners.blocks import Blocks, with_predictions
 from panelcast.learners.boosted_trees import Ensemble
 from panelcast.learners.boosting import fit_boosters
+from panelcast.learners.factorization import Factorization, FittedFactorization, fit_factorizations
 from panelcast.learners.layout import spread_evenly
 from panelcast.learners.moments import Moments
 from panelcast.learners.networks import FittedNetwork, Network, Scaling, fit_networks
@@ -42,7 +43,7 @@ class FittedPair:
         return np.column_stack([self.standard.predict(features), self.premium.predict(features)])
 
 
-Fitted = FittedTrees | FittedPair | FittedNetwork
+Fitted = FittedTrees | FittedPair | FittedNetwork | FittedFactorization
 
 # A model's name, and the month before which it is trained.
 FitKey = tuple[str, date]
@@ -55,23 +56,27 @@ def fit_models(features: DataFrame, wanted: Mapping[FitKey, ModelSettings], rece
     The families are fitted side by side, and a failure in one does not stop the others. `features` must hold no
     nulls. It is read several times, so it should be a stored table.
     """
-    forests, pairs, networks = (
+    forests, pairs, networks, machines = (
         {key: settings for key, settings in wanted.items() if isinstance(settings, family)}
-        for family in (Forest, BoostedPair, Network)
+        for family in (Forest, BoostedPair, Network, Factorization)
     )
     binnings = fit_binnings(features, FEATURES, _cutoffs(forests | pairs))
     fits = [
         partial(_fit_pairs, features, pairs, binnings, receive),
         partial(_fit_networks, features, networks, receive),
+        *(partial(_fit_machines, features, machines, cutoff, receive) for cutoff in _cutoffs(machines)),
         *(partial(_fit_forests, features, forests, cutoff, binnings[cutoff], receive) for cutoff in _cutoffs(forests)),
     ]
     run_together(features.sparkSession, fits)
 
 
-def with_forecasts(rows: DataFrame, models: Mapping[str, Fitted], inputs: Iterable[str] = FEATURES) -> DataFrame:
+def with_forecasts(rows: DataFrame, models: Mapping[str, Fitted], inputs: Sequence[str] = FEATURES) -> DataFrame:
     """Add `<name>_p44` and `<name>_p70` for each model. They depend on nothing but the row's `inputs`."""
     rows = trees.transform_all(rows, [model for model in models.values() if isinstance(model, FittedTrees)])
-    others = {name: model for name, model in models.items() if not isinstance(model, FittedTrees)}
+    for name, model in models.items():
+        if isinstance(model, FittedFactorization):
+            rows = model.transform(rows, inputs, forecast_columns([name]))
+    others = {name: model for name, model in models.items() if isinstance(model, FittedPair | FittedNetwork)}
 
     def predict(values: np.ndarray) -> np.ndarray:
         return np.hstack([model.predict(values) for model in others.values()])
@@ -121,6 +126,15 @@ def _fit_networks(features: DataFrame, wanted: Mapping[FitKey, Network], receive
         receive((name, cutoff), fitted[network, cutoff])
 
 
+def _fit_machines(
+    features: DataFrame, wanted: Mapping[FitKey, Factorization], cutoff: date, receive: _Receiver
+) -> None:
+    models = {name: settings for (name, own), settings in wanted.items() if own == cutoff}
+    training, moments = features.filter(f"month < {literal(cutoff)}"), fold_moments(features, FEATURES, [cutoff])
+    for name, fitted in zip(models, fit_factorizations(training, moments[cutoff], [*models.values()]), strict=True):
+        receive((name, cutoff), fitted)
+
+
 def _input_scale(moments: Moments) -> np.ndarray:
     """An input that never varied in training is scaled to 0, where any later change would be blown up."""
     return np.where(np.diag(moments.scatter) > 0, moments.scale, np.inf)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from panelcast.functions.expressions import literal
 from panelcast.models import ablation, studies
 from panelcast.models.backtest import backtest
-from panelcast.models.lineup import DEFAULT_MODELS
+from panelcast.models.lineup import DEFAULT_MODELS, FACTORIZATION, ModelSettings
 from panelcast.models.supplied import score_with_network
 from panelcast.plans import backtests, deployment, preparation
 from panelcast.plans.full_run import RunFolder, run_all
@@ -18,17 +18,17 @@ from panelcast.sources.tables import literal_table, open_table
 
 def forecast_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both counts forecast by random forests of 100 trees."""
-    return _backtest(spark, data_dir, "m1")
+    return _backtest(spark, data_dir, DEFAULT_MODELS["m1"])
 
 
 def forecast_poisson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard meals forecast by Poisson boosting, and the rare Western meals by absolute-error boosting."""
-    return _backtest(spark, data_dir, "m2")
+    return _backtest(spark, data_dir, DEFAULT_MODELS["m2"])
 
 
 def forecast_boosted_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both counts forecast by 250 boosted trees under absolute error."""
-    return _backtest(spark, data_dir, "m3")
+    return _backtest(spark, data_dir, DEFAULT_MODELS["m3"])
 
 
 def forecast_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -36,7 +36,7 @@ def forecast_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is an echo state network under Huber loss, a substitute for a fully trained recurrent network.
     """
-    return _backtest(spark, data_dir, "m4")
+    return _backtest(spark, data_dir, DEFAULT_MODELS["m4"])
 
 
 def forecast_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,15 @@ def forecast_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The model is a random-feature network under Huber loss, a substitute for a fully trained residual network.
     """
-    return _backtest(spark, data_dir, "m5")
+    return _backtest(spark, data_dir, DEFAULT_MODELS["m5"])
+
+
+def forecast_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both counts forecast by a Huber trend plus learned interactions of feature pairs, averaged over three seeds.
+
+    The interactions come from factorization machines. Fitting and scoring need no Python worker.
+    """
+    return _backtest(spark, data_dir, FACTORIZATION)
 
 
 def backtest_tree_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,8 +120,8 @@ def model_ablation_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return ablation.trial_table(spark, ablation.run_study(inputs.training_table(spark, data_dir), VALIDATION_MONTHS))
 
 
-def _backtest(spark: SparkSession, data_dir: str, model: str) -> DataFrame:
-    forecasts = backtest(inputs.training_table(spark, data_dir), TEST_MONTHS, {model: DEFAULT_MODELS[model]})
+def _backtest(spark: SparkSession, data_dir: str, model: ModelSettings) -> DataFrame:
+    forecasts = backtest(inputs.training_table(spark, data_dir), TEST_MONTHS, {"model": model})
     return forecasts.toDF(*PANEL_KEY, *TARGETS, *TARGETS.values())
 
 

@@ -6,8 +6,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import FMRegressor
+from pyspark.ml.regression import FMRegressor, LinearRegression
 
+from panelcast.learners import factorization
 from panelcast.learners.factorization import MAX_DEVIATIONS, Factorization, Machine
 from panelcast.models import ablation, lineup
 from panelcast.models.backtest import backtest
@@ -128,3 +129,31 @@ def test_versions_that_are_tuned_together_score_as_they_do_alone(rows):
     assert len({trial.mae_cost for trial in trials}) == 3
     alone = backtest(rows, [TEST_MONTH], {"m5": default}).selectExpr("n44", "greatest(m5_p44, 0) AS m5_p44")
     assert trials[-1].mae_cost == pytest.approx(44_000 * error(alone))
+
+
+def test_counts_and_seeds_share_their_passes(spark, rows):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "shared passes")
+    try:
+        backtest(rows, [TEST_MONTH], MODEL)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    n_jobs = len(context.statusTracker().getJobIdsForGroup("shared passes"))
+    assert FACTORIZATION.n_passes < n_jobs < 3 * FACTORIZATION.n_passes
+
+
+def test_trend_and_machine_take_the_steps_that_mllib_takes(spark):
+    values = spark.range(50, numPartitions=1).selectExpr("array(sin(id), cos(id), id / 50) AS x", "sin(2 * id) label")
+    examples, table = values.withColumn("features", array_to_vector("x")), frame(values)
+    inputs, labels = np.column_stack([np.ones(50), np.stack(table.x)]), table.label.to_numpy()
+    linear, both = LinearRegression(regParam=0.1, solver="normal").fit(examples), np.column_stack([inputs, labels])
+    assert factorization._ridge(both.T @ both, 0.1) == pytest.approx([linear.intercept, *linear.coefficients])
+
+    expected = Machine.mean_of([FMRegressor(factorSize=2, maxIter=6, stepSize=0.3, seed=7).fit(examples)])
+    ((reached,),) = factorization._descend(
+        lambda parameters: factorization._gradients(parameters, inputs, labels[None])["sum"] / 50,
+        factorization._first_parameters(spark, 3, 2, seed=7)[None, None],
+        Factorization(n_factors=2, n_passes=6, step_size=0.3),
+    )
+    assert reached[0] == pytest.approx(expected.weights)
+    assert reached[1:, 1:] == pytest.approx(np.array(expected.factors))

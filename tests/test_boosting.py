@@ -8,7 +8,7 @@ import pytest
 from panelcast.learners import boosting
 from panelcast.learners.binning import N_BINS, fit_binnings
 from panelcast.learners.blocks import MAX_PARTIALS, Blocks
-from panelcast.learners.boosted_trees import Booster
+from panelcast.learners.boosted_trees import Booster, Tree
 from panelcast.learners.boosting import fit_boosters
 from panelcast.runtime import files
 from panelcast.runtime.workspace import shared_root
@@ -138,3 +138,19 @@ def test_each_fold_is_binned_by_its_own_rows(rows):
 def test_sums_of_many_blocks_are_reduced_in_a_tree(rows):
     with Blocks.pack(rows.repartition(MAX_PARTIALS + 1), ["n44"]) as blocks:
         assert blocks.total(lambda block: {"n44": block["values"].sum()}) == {"n44": frame(rows).n44.sum()}
+
+
+@pytest.mark.parametrize(("loss", "scale"), [("absolute", 1), ("absolute", 2**20), ("squared", 1), ("poisson", 1)])
+def test_trees_that_are_summed_together_get_their_own_histograms(loss, scale):
+    random, n_rows = np.random.default_rng(1), 4_000
+    bins, residuals = random.integers(0, N_BINS, (3, n_rows), np.uint8), random.integers(-9, 9, n_rows) * scale / 4
+    weights = random.integers(1, 9, n_rows) / 8 if loss == "poisson" else np.ones(n_rows)
+    trees = [Tree([level % 2, 2], [(k, 9 + level) for k in range(level)], np.arange(2**level)) for level in (3, 2, 1)]
+    halves = slice(1_500), slice(1_500, None)
+    runs = [boosting._Rows(bins[:, at], residuals[at], weights[at] if loss == "poisson" else None) for at in halves]
+    assert len(boosting._groups(trees, n_rows // boosting._ROWS_PER_JOINT_LEAF)) == 2
+    by_sign = [np.abs(residuals), weights, np.sign(residuals), residuals == 0]
+    for tree, sums in zip(trees, boosting._level_sums(loss, trees, runs), strict=True):
+        for values, own in zip(by_sign if loss == "absolute" else [residuals, weights], sums, strict=True):
+            slots = (tree.leaves(bins) * N_BINS + bins[feature] for feature in tree.offered)
+            assert np.array_equal(own, np.ravel([np.bincount(each, values, tree.n_leaves * N_BINS) for each in slots]))

@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.functions.dates import month_of
 from panelcast.functions.expressions import one_of, project
 from panelcast.runtime import files
+from panelcast.runtime.splits import in_small_splits
 from panelcast.sources.schemas import Schema, ddl
 from panelcast.sources.tables import literal_table
 
@@ -70,7 +71,11 @@ class AppendLog:
         folders = [f"{self.path}/month={month}" for month in self._months(spark) if months is None or month in months]
         if not folders:
             return literal_table(spark, [], schema)
-        return spark.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders).drop("month")
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.read.schema(ddl(schema)).option("basePath", self.path).parquet(*folders)
+
+        return in_small_splits(spark, read, self.path).drop("month")
 
 
 @dataclass(frozen=True)

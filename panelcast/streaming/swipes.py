@@ -16,6 +16,7 @@ from panelcast.functions.expressions import distinct_values
 from panelcast.operators import cleaning, daily, profiling
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
+from panelcast.runtime.splits import in_small_splits
 from panelcast.runtime.workspace import cached
 from panelcast.sources import exports, schemas
 from panelcast.sources.schemas import Schema
@@ -60,21 +61,21 @@ def start_cleaning(
             new, _ = _ingest(log.meals(), batch, meal_log(folder))
             _store_batch(log.rejected(new), f"{folder}/quarantine", batch)
 
-    return sinks.start(watch_table(spark, inbox, schemas.RAW_LOG, files_per_batch), handle, folder, every)
+    return sinks.start(_watch_swipes(spark, inbox, files_per_batch), handle, folder, every)
 
 
 def start_daily_rollup(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep one row per employee and day current from the swipes that appear in `inbox`."""
-    return _start_summary(watch_table(spark, inbox, schemas.RAW_LOG, files_per_batch), DAILY_ROLLUP, folder, every)
+    return _start_summary(_watch_swipes(spark, inbox, files_per_batch), DAILY_ROLLUP, folder, every)
 
 
 def start_hourly_demand(
     spark: SparkSession, inbox: str, folder: str, files_per_batch: int | None = None, every: str | None = None
 ) -> StreamingQuery:
     """Keep the meals per clock hour and shift current from the swipes that appear in `inbox`."""
-    return _start_summary(watch_table(spark, inbox, schemas.RAW_LOG, files_per_batch), HOURLY_DEMAND, folder, every)
+    return _start_summary(_watch_swipes(spark, inbox, files_per_batch), HOURLY_DEMAND, folder, every)
 
 
 def start_export_ingest(
@@ -100,6 +101,10 @@ def start_export_ingest(
     return sinks.start(exports.watch_deliveries(spark, inbox, files_per_batch), handle, folder, every)
 
 
+def _watch_swipes(spark: SparkSession, inbox: str, files_per_batch: int | None) -> DataFrame:
+    return in_small_splits(spark, lambda session: watch_table(session, inbox, schemas.RAW_LOG, files_per_batch))
+
+
 def _start_summary(swipes: DataFrame, summary: Summary, folder: str, every: str | None) -> StreamingQuery:
     def handle(raw: DataFrame, batch: int) -> None:
         _revise(summary, folder, *_ingest(cleaning.clean_log(raw), batch, meal_log(folder, schemas.ANALYSED_MEALS)))

@@ -1,14 +1,16 @@
 """The distributed booster, and the bins that it shares with the forest."""
 
+import tracemalloc
 from datetime import date
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from panelcast.learners import boosting
-from panelcast.learners.binning import N_BINS, fit_binnings
+from panelcast.learners.binning import N_BINS, Binning, fit_binnings
 from panelcast.learners.blocks import MAX_PARTIALS, Blocks
-from panelcast.learners.boosted_trees import Booster, Tree
+from panelcast.learners.boosted_trees import Booster, Ensemble, Tree
 from panelcast.learners.boosting import fit_boosters
 from panelcast.runtime import files
 from panelcast.runtime.workspace import shared_root
@@ -154,3 +156,35 @@ def test_trees_that_are_summed_together_get_their_own_histograms(loss, scale):
         for values, own in zip(by_sign if loss == "absolute" else [residuals, weights], sums, strict=True):
             slots = (tree.leaves(bins) * N_BINS + bins[feature] for feature in tree.offered)
             assert np.array_equal(own, np.ravel([np.bincount(each, values, tree.n_leaves * N_BINS) for each in slots]))
+
+
+@pytest.mark.parametrize("n_rows", [300, 60_000])
+def test_histograms_are_exact_whether_trees_or_features_share_a_step(n_rows):
+    random = np.random.default_rng(5)
+    bins, residuals = random.integers(0, N_BINS, (5, n_rows), np.uint8), random.integers(-9, 9, n_rows) / 4
+    trees = [Tree([*range(5)], [(k, 9 + level) for k in range(level)], np.arange(2**level)) for level in (3, 2, 1)]
+    histograms = boosting._level_sums("absolute", trees, [boosting._Rows(bins, residuals, None)])
+    for tree, sums in zip(trees, histograms, strict=True):
+        slots = tree.leaves(bins) * N_BINS + bins
+        for values, own in zip([np.abs(residuals), None, np.sign(residuals), residuals == 0], sums, strict=True):
+            assert np.array_equal(own, np.ravel([np.bincount(each, values, tree.n_leaves * N_BINS) for each in slots]))
+
+
+def test_a_pass_takes_no_more_memory_for_a_larger_partition():
+    random, n_rows = np.random.default_rng(6), 10_000
+    model = Ensemble(Booster("n44", "poisson", 0.1, depth=2), Binning({"a": [0.5], "b": [0.5]}, n_rows), 0.0)
+    model.grow([])
+    bins = [feature.tobytes() for feature in random.integers(0, N_BINS, (2, n_rows), np.uint8)]
+    numbers = {"targets": [random.integers(0, 9, n_rows) / 1], "scores": [np.zeros(n_rows)]}
+    run = pa.record_batch({"model": [0], "is_training": [True], "bins": [bins], **numbers})
+
+    def summed(n_runs: int) -> tuple[np.ndarray, int]:
+        tracemalloc.start()
+        try:
+            (cells,) = boosting._partial_histograms({0: model}, [run] * n_runs)
+            return cells["amount"].to_numpy(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (few, small_peak), (many, large_peak) = summed(20), summed(100)
+    assert np.array_equal(many, 5 * few) and large_peak < 1.2 * small_peak

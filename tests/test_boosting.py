@@ -188,3 +188,12 @@ def test_a_pass_takes_no_more_memory_for_a_larger_partition():
 
     (few, small_peak), (many, large_peak) = summed(20), summed(100)
     assert np.array_equal(many, 5 * few) and large_peak < 1.2 * small_peak
+
+
+def test_a_large_model_keeps_all_partitions_when_another_stops(rows, monkeypatch):
+    monkeypatch.setattr(boosting, "TASK_ROWS", 1)
+    tasks = [(Booster(target, "absolute", 0.1, depth=2), CUTOFF) for target in ("n44", "n70")]
+    fits = boosting._start(rows, tasks, fit_binnings(rows, COLUMNS[:3], [CUTOFF]))
+    examples, n_partitions = boosting._examples(rows, fits, validate=True)
+    used = examples.selectExpr("model", "spark_partition_id()").distinct().groupBy("model").count()
+    assert dict(used.collect()) == {0: n_partitions, 1: n_partitions}

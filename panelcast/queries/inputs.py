@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcast.operators import alignment, cleaning, features, monthly
 from panelcast.runtime.concurrency import on_all_cores
-from panelcast.runtime.splits import in_small_splits
+from panelcast.runtime.splits import in_small_splits, with_small_shuffles
 from panelcast.runtime.workspace import materialize
 from panelcast.sources import schemas
 
@@ -34,7 +34,7 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def raw_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw swipe log."""
     read = partial(table, data_dir=data_dir, name="meal_checkins")
-    return on_all_cores(in_small_splits(spark, read, path(data_dir, "meal_checkins")), "row_seq")
+    return on_all_cores(with_small_shuffles(in_small_splits(spark, read, path(data_dir, "meal_checkins"))), "row_seq")
 
 
 def holidays(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.dates import month_of
-from panelcast.functions.expressions import one_of, project
+from panelcast.functions.expressions import distinct_values, one_of, project
 from panelcast.runtime import files
 from panelcast.runtime.splits import in_small_splits
 from panelcast.sources.schemas import Schema, ddl
@@ -51,10 +51,15 @@ class AppendLog:
         spark = rows.sparkSession
         for month in self.months_of(spark, batch):
             literal_table(spark, [], self.schema).write.mode("overwrite").parquet(self._folder(month, batch))
-        rows, stored = rows.alias("new"), self.read_days(spark, days).filter(f"batch != {batch}").alias("stored")
-        # Narrowing the stored side first lets Spark ship a small batch to it, rather than shuffle whole days.
-        repeated = stored.join(rows, F.expr(self.is_repeat), "left_semi")
-        new = rows.join(repeated, F.expr(self.is_repeat), "left_anti")
+        stored = self.read_days(spark, days).filter(f"batch != {batch}").alias("stored")
+        # Only a day that has stored rows can have repeats, so the rows of all other days skip the joins.
+        new = rows
+        if known_days := distinct_values(stored, self.day):
+            is_known = one_of(self.day, known_days)
+            unsure = rows.filter(is_known).alias("new")
+            # Narrowing the stored side first lets Spark ship a small batch to it, rather than shuffle whole days.
+            repeated = stored.join(unsure, F.expr(self.is_repeat), "left_semi")
+            new = rows.filter(f"NOT {is_known}").unionByName(unsure.join(repeated, F.expr(self.is_repeat), "left_anti"))
         placed = project(new, *self.schema, day=self.day, month=month_of(self.day), batch=f"{batch}L")
         replace_partitions(placed.sortWithinPartitions("month", "batch", "day"), self.path, "month", "batch")
         return self.read_days(spark, days).filter(f"batch = {batch}")

@@ -16,7 +16,7 @@ from panelcast.functions.expressions import distinct_values
 from panelcast.operators import cleaning, daily, profiling
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
-from panelcast.runtime.splits import in_small_splits
+from panelcast.runtime.splits import in_small_splits, with_small_shuffles
 from panelcast.runtime.workspace import cached
 from panelcast.sources import exports, schemas
 from panelcast.sources.schemas import Schema
@@ -57,7 +57,7 @@ def start_cleaning(
     """Append the swipes that appear in `inbox` to a clean table and a quarantine."""
 
     def handle(raw: DataFrame, batch: int) -> None:
-        with cleaning.routed_log(raw) as log:
+        with cleaning.routed_log(with_small_shuffles(raw)) as log:
             new, _ = _ingest(log.meals(), batch, meal_log(folder))
             _store_batch(log.rejected(new), f"{folder}/quarantine", batch)
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from panelcast.functions.dates import month_of
 from panelcast.functions.expressions import distinct_values, one_of, project
 from panelcast.runtime import files
-from panelcast.runtime.splits import in_small_splits
+from panelcast.runtime.splits import in_small_splits, with_small_shuffles
 from panelcast.sources.schemas import Schema, ddl
 from panelcast.sources.tables import literal_table
 
@@ -101,8 +101,12 @@ class KeyedTable:
         folder, batches = self._current(spark)
         if not batches:
             return literal_table(spark, [], self.schema)
-        reader = spark.read.schema(ddl({**self.schema, "is_deleted": "boolean", "batch": "bigint"}))
-        rows = reader.option("basePath", folder).parquet(*batches)
+        schema = {**self.schema, "is_deleted": "boolean", "batch": "bigint"}
+
+        def read(session: SparkSession) -> DataFrame:
+            return session.read.schema(ddl(schema)).option("basePath", folder).parquet(*batches)
+
+        rows = with_small_shuffles(in_small_splits(spark, read, folder))
         if among is not None:
             rows = rows.join(among, among.columns, "left_semi")
         if len(batches) > 1:

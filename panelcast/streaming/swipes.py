@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from panelcast.functions.dates import day_of
-from panelcast.functions.expressions import distinct_values
+from panelcast.functions.expressions import aggregate, distinct_values, one_of
 from panelcast.operators import cleaning, daily, profiling
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import run_together
@@ -107,7 +107,8 @@ def _watch_swipes(spark: SparkSession, inbox: str, files_per_batch: int | None)
 
 def _start_summary(swipes: DataFrame, summary: Summary, folder: str, every: str | None) -> StreamingQuery:
     def handle(raw: DataFrame, batch: int) -> None:
-        _revise(summary, folder, *_ingest(cleaning.clean_log(raw), batch, meal_log(folder, schemas.ANALYSED_MEALS)))
+        meals = cleaning.clean_log(with_small_shuffles(raw))
+        _revise(summary, folder, *_ingest(meals, batch, meal_log(folder, schemas.ANALYSED_MEALS)))
 
     return sinks.start(swipes, handle, folder, every)
 
@@ -121,9 +122,20 @@ def _ingest(meals: DataFrame, batch: int, log: AppendLog) -> tuple[DataFrame, Da
 
 
 def _revise(summary: Summary, folder: str, new: DataFrame, affected: DataFrame) -> None:
-    """Recompute the summary rows that the `new` meals belong to. Unlike adding to them, that can be repeated."""
-    touched = summary.compute(new).select(*summary.key)
-    summary.table(folder).upsert(summary.compute(affected).join(touched, list(summary.key), "left_semi"))
+    """Recompute the summary rows that the `new` meals belong to. Unlike adding to them, that can be repeated.
+
+    Only on days that several batches share must those rows be picked from others.
+    """
+    day = day_of("checkin_time")
+    days = aggregate(affected, f"{day} AS day", is_shared="min(batch) != max(batch)")
+    shared_days = distinct_values(days.filter("is_shared"), "day")
+    is_shared = one_of(day, shared_days)
+    changes = summary.compute(new.filter(f"NOT {is_shared}"))
+    if shared_days:
+        touched = summary.compute(new.filter(is_shared)).select(*summary.key)
+        revised = summary.compute(affected.filter(is_shared)).join(touched, list(summary.key), "left_semi")
+        changes = changes.unionByName(revised)
+    summary.table(folder).upsert(changes)
 
 
 def _refuse(deliveries: DataFrame, inbox: str, path: str, batch: int) -> None:

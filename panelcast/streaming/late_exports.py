@@ -15,6 +15,7 @@ from panelcast.operators import cleaning, monthly
 from panelcast.plans.result import JobResult
 from panelcast.runtime import files
 from panelcast.runtime.concurrency import on_all_cores
+from panelcast.runtime.splits import with_small_shuffles
 from panelcast.runtime.workspace import cached, temporary_tables
 from panelcast.settings import PANEL_KEY
 from panelcast.sources import schemas
@@ -66,7 +67,7 @@ def run_export_merge(spark: SparkSession, log_path: str, folder: str, first_merg
 
     A load that an earlier run finished is skipped, unless any of its rows or of an earlier load's has changed.
     """
-    raw = read_table(spark, log_path, schemas.RAW_LOG)
+    raw = with_small_shuffles(read_table(spark, log_path, schemas.RAW_LOG))
     first_load = f"add_months({literal(first_merged_month)}, -1)"
     row_hash = f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in raw.columns)})"
     loads = aggregate(

@@ -197,3 +197,18 @@ def test_a_large_model_keeps_all_partitions_when_another_stops(rows, monkeypatch
     examples, n_partitions = boosting._examples(rows, fits, validate=True)
     used = examples.selectExpr("model", "spark_partition_id()").distinct().groupBy("model").count()
     assert dict(used.collect()) == {0: n_partitions, 1: n_partitions}
+
+
+def test_a_pass_fetches_one_row_per_task_of_a_small_model_without_a_shuffle(rows, monkeypatch):
+    fetched, to_arrow = [], type(rows).toArrow
+
+    def record(table):
+        plan = table._sc._jvm.PythonSQLUtils.explainString(table._jdf.queryExecution(), "simple")
+        result = to_arrow(table)
+        if "model" in table.columns:
+            fetched.append((len(result), "Exchange" in plan))
+        return result
+
+    monkeypatch.setattr(type(rows), "toArrow", record)
+    fit(rows, Booster("n44", "squared", learning_rate=0.5, depth=2, n_rounds=2))
+    assert set(fetched) == {(2, False)}

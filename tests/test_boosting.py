@@ -2,6 +2,7 @@
 
 import tracemalloc
 from datetime import date
+from threading import Barrier
 
 import numpy as np
 import pyarrow as pa
@@ -212,3 +213,20 @@ def test_a_pass_fetches_one_row_per_task_of_a_small_model_without_a_shuffle(rows
     monkeypatch.setattr(type(rows), "toArrow", record)
     fit(rows, Booster("n44", "squared", learning_rate=0.5, depth=2, n_rounds=2))
     assert set(fetched) == {(2, False)}
+
+
+def test_teams_take_their_passes_side_by_side_and_grow_the_same_trees(rows, monkeypatch):
+    boosters = [Booster(c, loss, 0.3, depth=2, n_rounds=3) for c in ("n44", "n70") for loss in ("absolute", "poisson")]
+    alone, meeting, sum_histograms = fit(rows, *boosters, patience=9), Barrier(2), boosting._sum_histograms
+
+    def with_the_other_team(examples, models, n_partitions):
+        assert len(models) == 2
+        meeting.wait(timeout=120)
+        return sum_histograms(examples, models, n_partitions)
+
+    monkeypatch.setattr(boosting, "_TEAM_ROWS", 10_000)
+    monkeypatch.setattr(boosting, "_sum_histograms", with_the_other_team)
+    for ours, theirs in zip(fit(rows, *boosters, patience=9), alone, strict=True):
+        assert (ours.train_mae, ours.validation_mae) == (theirs.train_mae, theirs.validation_mae)
+        for tree, expected in zip(ours.model.trees, theirs.model.trees, strict=True):
+            assert tree.splits == expected.splits and np.array_equal(tree.values, expected.values)

@@ -1,6 +1,9 @@
 """The passes of a network's fit, against reweighted least squares on the whole matrix."""
 
+from dataclasses import replace
 from datetime import date
+from types import SimpleNamespace
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -29,3 +32,29 @@ def test_later_passes_sum_only_large_errors_and_reach_the_same_readout(kind):
     for target, start, readout in zip(targets.T, before.T, run.readout.T, strict=True):
         weighted = units.T / np.maximum(np.abs(units @ start - target), 1)
         assert readout == pytest.approx(np.linalg.solve(weighted @ units + penalties, weighted @ target), abs=1e-6)
+
+
+def fitted_readouts(*wanted: Network) -> list[dict[int, list]]:
+    """Each network's output layers by seed, from a single slice of random rows."""
+    block = {"months": np.zeros(200, int), "values": np.random.default_rng(3).normal(size=(200, 10))}
+    one_slice, cutoff = SimpleNamespace(total=lambda summarize: summarize(block)), date(2026, 1, 1)
+    fitted = networks.fit_networks(one_slice, [(network, cutoff) for network in wanted], {cutoff: SCALING})
+    return [{seed: own.tolist() for seed, own in fitted[network, cutoff].readouts.items()} for network in wanted]
+
+
+@pytest.mark.parametrize("kind", ["recurrent", "residual"])
+def test_versions_of_a_network_share_their_hidden_units_and_their_runs(kind, monkeypatch):
+    base = Network(kind, width=4, max_passes=2, seeds=(42,))
+    changes = [{}, {"huber_delta": 0.5}, {"penalty": 1.0}, {"seeds": (1, 42)}, {"width": 5}, {"n_layers": 1}]
+    versions = [replace(base, **change) for change in changes]
+    alone = [fitted_readouts(version)[0] for version in versions]
+    for name in ("_hidden", "_terms"):
+        monkeypatch.setattr(networks, name, Mock(wraps=getattr(networks, name)))
+    assert fitted_readouts(*versions) == alone
+    assert (networks._hidden.call_count, networks._terms.call_count) == (2 * 4, 2 * 6)
+
+
+def test_a_pass_scales_the_inputs_once_for_all_seeds(monkeypatch):
+    monkeypatch.setattr(networks, "_inputs", Mock(wraps=networks._inputs))
+    (readouts,) = fitted_readouts(Network("recurrent", width=4, max_passes=2))
+    assert list(readouts) == [42, 100, 2024] and networks._inputs.call_count == 2

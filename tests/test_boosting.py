@@ -230,3 +230,18 @@ def test_teams_take_their_passes_side_by_side_and_grow_the_same_trees(rows, monk
         assert (ours.train_mae, ours.validation_mae) == (theirs.train_mae, theirs.validation_mae)
         for tree, expected in zip(ours.model.trees, theirs.model.trees, strict=True):
             assert tree.splits == expected.splits and np.array_equal(tree.values, expected.values)
+
+
+def test_bands_that_are_looked_up_equal_those_of_the_logarithm():
+    residuals = np.concatenate([np.arange(-17, 17, boosting._RESOLUTION), [-1e9, -40.5, 40.5, 1e9]])
+    expected = np.sign(residuals) * np.minimum(np.ceil(16 * np.log1p(20 * np.abs(residuals))), 256) + 256
+    assert np.array_equal(boosting._bands(residuals), expected)
+
+
+@pytest.mark.parametrize(("loss", "n_bands"), [("absolute", 513), ("poisson", 1), ("squared", 1)])
+def test_only_medians_have_their_leaves_summed_by_band(loss, n_bands):
+    tree = Tree([0], [(0, 0)], np.arange(2))
+    model = Ensemble(Booster("n44", loss, 0.1, depth=1), Binning({"a": [0.5]}, 3), 0.0, growing=[tree])
+    sums = boosting._leaf_sums(loss, tree, boosting._Rows(np.uint8([[0, 1, 1]]), np.array([-2.0, 0.5, 30.0]), None))
+    assert boosting._shapes(model)[-1] == (2, n_bands)
+    assert sums.reshape(2, 2, n_bands).sum(axis=-1).tolist() == [[-2.0, 30.5], [1, 2]]

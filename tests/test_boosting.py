@@ -245,3 +245,13 @@ def test_only_medians_have_their_leaves_summed_by_band(loss, n_bands):
     sums = boosting._leaf_sums(loss, tree, boosting._Rows(np.uint8([[0, 1, 1]]), np.array([-2.0, 0.5, 30.0]), None))
     assert boosting._shapes(model)[-1] == (2, n_bands)
     assert sums.reshape(2, 2, n_bands).sum(axis=-1).tolist() == [[-2.0, 30.5], [1, 2]]
+
+
+def test_scoring_places_rows_once_for_like_trees_and_skips_those_that_move_nothing(monkeypatch):
+    bins, placed, cells = np.uint8([[0, 1, 2]]), [], Tree.cells
+    steps = [(0, [1.0, 2.0]), (1, [0.0, 0.0]), (0, [0.25, 0.5]), (1, [0.0, -8.0])]
+    trees = [Tree([0], [(0, highest)], np.arange(2), np.array(values)) for highest, values in steps]
+    model = Ensemble(Booster("n70", "absolute", 0.1, depth=1), Binning({"a": [0.5, 1.5]}, 3), 0.0, trees)
+    monkeypatch.setattr(Tree, "cells", lambda tree, own: placed.append(tree.splits) or cells(tree, own))
+    assert model.advance(bins, 10.0).tolist() == [11.25, 12.5, 4.5]
+    assert placed == [[(0, 0)], [(0, 1)]]

@@ -19,6 +19,7 @@ from pyspark.sql.types import ArrayType, BinaryType, DoubleType, LongType, Struc
 
 from panelcast.functions.dates import month_index, month_index_of
 from panelcast.functions.expressions import array, project
+from panelcast.runtime.workers import settle_worker
 
 # A fresh block has `months` (month indexes, ascending) and `values` (one row of doubles for each).
 Block = dict[str, Any]
@@ -53,6 +54,7 @@ class Blocks:
         """The summaries of all slices of all blocks, added up key by key. Their size must not depend on the rows."""
 
         def summarize_all(batches):
+            settle_worker()
             yield _encode(_add_up(summarize(piece) for block in _decode(batches) for piece in _slices(block)))
 
         def merge(batches):

@@ -1,5 +1,6 @@
 """The passes of a network's fit, against reweighted least squares on the whole matrix."""
 
+import gc
 from dataclasses import replace
 from datetime import date
 from types import SimpleNamespace
@@ -58,3 +59,10 @@ def test_a_pass_scales_the_inputs_once_for_all_seeds(monkeypatch):
     monkeypatch.setattr(networks, "_inputs", Mock(wraps=networks._inputs))
     (readouts,) = fitted_readouts(Network("recurrent", width=4, max_passes=2))
     assert list(readouts) == [42, 100, 2024] and networks._inputs.call_count == 2
+
+
+def test_workers_of_a_pass_do_not_collect_garbage_among_their_libraries(spark):
+    rows = spark.range(40, numPartitions=4).selectExpr("DATE '2026-01-01' AS month", "id")
+    with blocks.Blocks.pack(rows, ["id"]) as packed:
+        settled = packed.total(lambda _: {"n": int(gc.get_freeze_count() > len(gc.get_objects()))})
+    assert settled == {"n": 4}
